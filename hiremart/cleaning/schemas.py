@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from hiremart.functions.parsing import (
     DAY_FIRST_DATE,
@@ -24,6 +24,7 @@ from hiremart.functions.parsing import (
     TEXT,
     YEAR_MONTH,
     Style,
+    read,
 )
 
 
@@ -182,6 +183,13 @@ def field_of(source: str, name: str) -> Field:
     return next(field for field in SCHEMAS[source] if field.name == name)
 
 
+def audit_time(raw: DataFrame, source: str) -> Column:
+    """When each raw row was last modified, from whichever column and in whichever style its system uses."""
+    field = field_of(source, "modified_at")
+    header = field.header_in(source, raw.columns)
+    return read(header, field.style, f"{source}.{header}")
+
+
 def conform(raw: DataFrame, source: str) -> DataFrame:
     """Selects, renames and types the columns of a source, as a batch or as a stream."""
     delivered = dict(raw.dtypes)

@@ -21,7 +21,9 @@ def literal_array(rows: Iterable[Mapping[str, object]], schema: str) -> Column:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
     """A handful of rows that live in the plan, so that reading them starts no Python worker."""
-    return spark.range(0, 1, 1, 1).select(F.inline(literal_array(rows, schema)))
+    rows = list(rows)
+    listed = spark.range(0, 1, 1, 1).select(F.inline(literal_array(rows, schema)))
+    return listed if rows else listed.where("false")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
