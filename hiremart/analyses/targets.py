@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -95,14 +96,17 @@ def attainment_distribution(model: Model, least_target: int = 20_000, settled_af
     """
     settings = model.settings
     fiscal = FiscalCalendar(settings.fiscal_start_month)
-    years = summarise(model, ["attributed_gbp", "target_gbp"], ["consultant_key", "fiscal_year_number"])
+    first_year = fiscal.year_containing(settings.reporting_start - timedelta(days=1)) + 1
+    last_year = fiscal.year_containing(settings.as_of + timedelta(days=1)) - 1
+    whole_years = model.between(fiscal.first_day(first_year), fiscal.last_day(last_year))
+    years = summarise(whole_years, ["attributed_gbp", "target_gbp"], ["consultant_key", "fiscal_year_number"])
 
     income, target, year = F.zeroifnull("attributed_gbp"), F.col("target_gbp"), F.col("fiscal_year_number")
     settled = (F.datediff(fiscal.year_start(year), "start_date") >= settled_after_days) & (
         F.isnull("leave_date") | (F.col("leave_date") >= fiscal.year_start(year + 1))
     )
     attainments = (
-        years.where(year.isin(fiscal.whole_years(settings.reporting_start, settings.as_of)) & (target > least_target))
+        years.where(target > least_target)
         .join(staff(model.tables), "consultant_key")
         .select(
             F.explode(F.when(settled, F.lit(["all", "settled"])).otherwise(F.lit(["all"]))).alias("population"),

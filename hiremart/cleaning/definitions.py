@@ -69,20 +69,26 @@ def _placements(tables: Tables, needs: Needs) -> DataFrame:
     return conform(raw, "fin_placements")
 
 
-def _row_by_row(source: str, clean: Callable[[DataFrame], DataFrame]) -> Definition:
-    return lambda tables, needs: clean(tables.get(source))
-
+def _row_by_row(name: str) -> Definition:
+    """A table that is cleaned without looking at any other. It is planned once, whatever is asked of it."""
+    source = CLEANED_FROM[name]
+    clean = _MORE_THAN_TYPING.get(name, partial(conform, source=source))
+    return lambda tables, needs: tables.get(name) if needs.columns else clean(tables.get(source))
+
+
+_MORE_THAN_TYPING: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "clean_job_orders": records.clean_job_orders,
+    "clean_users": records.clean_users,
+    "clean_grants": records.clean_grants,
+    "fx_daily_rates": documents.flatten_rates,
+    "bank_holidays": documents.flatten_holidays,
+}
 
 DEFINITIONS: dict[str, Definition] = {
-    **{name: _row_by_row(source, partial(conform, source=source)) for name, source in CLEANED_FROM.items()},
+    **{name: _row_by_row(name) for name in CLEANED_FROM},
     "status_events": _status_events,
     "clean_status_history": _status_history,
     "clean_candidates": _candidates,
     "clean_placements": _placements,
     "clean_transactions": _transactions,
-    "clean_job_orders": _row_by_row("crm_joborder", records.clean_job_orders),
-    "clean_users": _row_by_row("crm_user", records.clean_users),
-    "clean_grants": _row_by_row("sec_user_team", records.clean_grants),
-    "fx_daily_rates": _row_by_row("api_fx_rates", documents.flatten_rates),
-    "bank_holidays": _row_by_row("api_bank_holidays", documents.flatten_holidays),
 }

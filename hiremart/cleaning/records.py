@@ -43,7 +43,7 @@ def with_surviving_candidate(rows: DataFrame, merges: DataFrame, row_id: str) ->
 def status_events(raw: DataFrame, merges: DataFrame) -> DataFrame:
     """The typed status log on surviving candidate records. Repeated deliveries are still in it."""
     typed = conform(raw, "crm_status_history")
-    return with_surviving_candidate(typed, merges, "history_id").select(*HISTORY_COLUMNS)
+    return with_surviving_candidate(typed, merges, "history_id").selectExpr(*HISTORY_COLUMNS)
 
 
 def drop_merged(candidates: DataFrame, merges: DataFrame) -> DataFrame:
@@ -53,24 +53,19 @@ def drop_merged(candidates: DataFrame, merges: DataFrame) -> DataFrame:
 
 def clean_job_orders(raw: DataFrame) -> DataFrame:
     """Vacancies, with the least and greatest number in the salary text as their salary range."""
-    return (
-        conform(raw, "crm_joborder")
-        .withColumn("amounts", amounts_in("salary_text"))
-        .withColumns(
-            {
-                "salary_min": F.array_min("amounts"),
-                "salary_max": F.array_max("amounts"),
-                "expected_start_date": F.to_date("expected_start_at"),
-            }
-        )
-        .select(*JOB_COLUMNS)
-    )
+    derived = {
+        "salary_min": "array_min(amounts)",
+        "salary_max": "array_max(amounts)",
+        "expected_start_date": "date(expected_start_at)",
+    }
+    typed = conform(raw, "crm_joborder").withColumn("amounts", amounts_in("salary_text"))
+    return typed.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in JOB_COLUMNS))
 
 
 def clean_placements(raw: DataFrame, merges: DataFrame) -> DataFrame:
     """Finance's placements on surviving candidate records."""
     typed = conform(raw, "fin_placements")
-    return with_surviving_candidate(typed, merges, "placement_ref").select(*PLACEMENT_COLUMNS)
+    return with_surviving_candidate(typed, merges, "placement_ref").selectExpr(*PLACEMENT_COLUMNS)
 
 
 def signed_documents(raw: DataFrame) -> DataFrame:

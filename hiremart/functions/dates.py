@@ -14,9 +14,12 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def date_key(day: Column | str) -> Column:
-    """A date or time as the integer yyyymmdd."""
-    return month_key(day) * 100 + F.dayofmonth(day)
+def date_key(day: str) -> Column:
+    """A date or time column as the integer yyyymmdd.
+
+    The column is named only once, so a filter that Spark pushes down to raw text parses it only once.
+    """
+    return F.expr(f"int(replace(string(date({day})), '-', ''))")
 
 
 def month_key(day: Column | str) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,8 +16,7 @@ SAFE_RADIX = 10**19
 
 def application_id(radix: int = SAFE_RADIX) -> Column:
     """The candidate and vacancy ids packed into one number that is the same in every rebuild."""
-    packed = F.col("candidate_id").cast("decimal(19,0)") * F.lit(Decimal(radix)) + F.col("joborder_id")
-    return packed.cast("decimal(38,0)")
+    return F.expr(f"CAST(CAST(candidate_id AS decimal(19,0)) * {radix}BD + joborder_id AS decimal(38,0))")
 
 
 def or_unknown_key(key: Column | str) -> Column:

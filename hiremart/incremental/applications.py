@@ -12,14 +12,7 @@ from hiremart.operators.rows import stack
 from hiremart.session import checkpointed
 from hiremart.settings import DEFAULTS, FunnelCodes
 from hiremart.sources.batches import DELETED, BatchTable
-from hiremart.star.funnel import (
-    MILESTONE_DATES,
-    MILESTONE_KEYS,
-    fold_events,
-    funnel_flags,
-    merge_states,
-    milestone_keys,
-)
+from hiremart.star.funnel import MILESTONE_DATES, MILESTONE_KEYS, fold_events, merge_states, with_funnel_columns
 
 _PAIR = "candidate_id bigint, joborder_id bigint"
 
@@ -59,8 +52,8 @@ class ApplicationSnapshot:
         return True
 
     def read(self) -> DataFrame:
-        shown = {**milestone_keys(), "is_open": funnel_flags()["is_open"], "current_status": F.col("latest.status_to")}
-        return self.table.read().withColumns(shown).select(*APPLICATION, *shown, "first_batch", "last_batch")
+        shown = (*MILESTONE_KEYS, "is_open", "current_status")
+        return with_funnel_columns(self.table.read(), *shown).select(*APPLICATION, *shown, "first_batch", "last_batch")
 
 
 class RestatedSnapshot:
@@ -104,4 +97,4 @@ class RestatedSnapshot:
     def _fold(self, events: DataFrame) -> DataFrame:
         once = events.select("history_id", *APPLICATION, "event_at", "status_to").distinct()
         folded = fold_events(once, self.codes, F.count("*").alias("event_count"))
-        return folded.withColumns(milestone_keys()).select(*APPLICATION, *self.VALUES)
+        return with_funnel_columns(folded, *MILESTONE_KEYS).select(*APPLICATION, *self.VALUES)

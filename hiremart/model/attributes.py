@@ -9,7 +9,16 @@ from hiremart.functions.dates import FiscalCalendar
 from hiremart.operators.grouping import levels
 from hiremart.settings import DEFAULTS
 from hiremart.star.calendar import HOLIDAY_ATTRIBUTES
-from hiremart.star.definitions import APPLICATIONS, FACT_COLUMNS, FEES, LINES, PLACEMENTS, TARGETS, dimension_of
+from hiremart.star.definitions import (
+    APPLICATIONS,
+    FACT_COLUMNS,
+    FACT_DATES,
+    FEES,
+    LINES,
+    PLACEMENTS,
+    TARGETS,
+    dimension_of,
+)
 from hiremart.star.dimensions import CONSULTANT_COLUMNS, UNKNOWN_STAGE, VACANCY_COLUMNS
 from hiremart.star.keys import DIMENSION_KEYS, STAFF_KEYS
 
@@ -53,13 +62,13 @@ ATTRIBUTES: dict[str, Attribute] = {
 # Dimensions that come from short, hand-kept lists and so do not grow with the business.
 LIST_DIMENSIONS = frozenset({"office", "industry", "discipline", "stage"})
 
-# The keys that each fact is filtered and grouped through, unless a measure or a request names another.
+# The keys, besides its date, that each fact is filtered and grouped through unless another is named.
 ACTIVE_KEYS = {
-    APPLICATIONS: ("submitted_date_key", "current_stage_key", *DIMENSION_KEYS),
-    LINES: ("event_date_key", "status_to_key", *DIMENSION_KEYS),
-    PLACEMENTS: ("placed_date_key", *DIMENSION_KEYS),
-    FEES: ("document_date_key", *DIMENSION_KEYS),
-    TARGETS: ("date_key", *STAFF_KEYS),
+    APPLICATIONS: ("current_stage_key", *DIMENSION_KEYS),
+    LINES: ("status_to_key", *DIMENSION_KEYS),
+    PLACEMENTS: DIMENSION_KEYS,
+    FEES: DIMENSION_KEYS,
+    TARGETS: STAFF_KEYS,
 }
 
 # Drill paths. Names are not keys, so the lowest level of people and firms includes the key.
@@ -99,6 +108,6 @@ def links_of(fact: str, roles: Iterable[str] = ()) -> dict[str, str]:
     `roles` are key columns to use instead of the active ones. Those that the fact lacks are ignored.
     """
     columns = FACT_COLUMNS[fact]
-    keys = [*ACTIVE_KEYS[fact], *(role for role in roles if role in columns)]
+    keys = [FACT_DATES[fact], *ACTIVE_KEYS[fact], *(role for role in roles if role in columns)]
     own = [column for dimension, column in ATTRIBUTES.values() if dimension is None and column in columns]
     return {**{f"{dimension_of(key)}_key": key for key in keys}, **dict(zip(own, own))}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.dates import key_of
 from hiremart.model.attributes import attribute, links_of
 from hiremart.operators.lookups import distinct_keys
-from hiremart.settings import DEFAULTS, Settings
+from hiremart.settings import Settings
 from hiremart.star.calendar import HOLIDAY_ATTRIBUTES, with_date_attributes
 from hiremart.star.definitions import FACT_COLUMNS
 from hiremart.tables import Tables
@@ -98,19 +99,26 @@ class Model:
 
     def restrict(self, rows: DataFrame, links: Iterable[str]) -> DataFrame:
         """Keeps the rows whose values in these link columns are selected."""
-        columns = rows.columns
         for link in links:
             dimension = attribute(link).dimension
-            if dimension in (None, "date"):
-                tests = self._tests_on(link)
-                rows = self.label(rows, [name for name, _ in tests])
-                for name, test in tests:
-                    rows = rows.where(test(F.col(name)))
-                rows = rows.select(*columns)
-            else:
+            if dimension not in (None, "date"):
                 rows = rows.join(self.members(dimension, link), link, "left_semi")
+                continue
+            tests = self._tests_on(link)
+            for name, test in tests:
+                if name == link:
+                    rows = rows.where(test(F.col(link)))
+            if any(name != link for name, _ in tests):
+                rows = rows.where(self._on_selected_days)
         return rows
 
+    @cached_property
+    def _on_selected_days(self) -> Column:
+        """The chosen days of the calendar as a range of plain keys, by which a scan can skip files."""
+        key = F.col("date_key")
+        days = [row.date_key for row in self.members("date", "date_key").collect()]
+        return key.between(min(days), max(days)) & key.isin(days) if days else F.lit(False)
+
     def label(self, rows: DataFrame, attributes: Iterable[str]) -> DataFrame:
         """Adds attributes to rows that hold their links. A key without a member gets null labels."""
         computed: list[str] = []
@@ -139,8 +147,8 @@ class Model:
         return rows if list(columns) == list(columns.values()) else rows.toDF(*columns)
 
 
-def open_model(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Model:
-    """The whole firm, unfiltered, from a folder with a built warehouse or with Parquet extracts."""
+def open_model(spark: SparkSession, folder: str, settings: Settings | None = None) -> Model:
+    """The whole firm, unfiltered, from a published export, a warehouse or a folder of Parquet extracts."""
     return Model(open_tables(spark, folder, settings))
 
 

@@ -35,18 +35,16 @@ def aggregate_by_each(
     One all-null row is added for that, so count a column rather than `*`.
     """
     columns = columns_of(groupings)
-    cases = F
-    for name, grouping in groupings.items():
-        left_out = sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in grouping)
-        cases = cases.when(F.col("_grouping") == left_out, name)
 
-    bookkeeping = [F.grouping_id().alias("_grouping")]
+    def grouping_id(grouping: Sequence[str]) -> int:
+        return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in grouping)
+
+    names = " ".join(f"WHEN {grouping_id(grouping)} THEN {name!r}" for name, grouping in groupings.items())
+    aggregates = (F.expr(f"CASE grouping_id() {names} END AS {label}"), *aggregates)
     if always_total:
         rows = with_row(rows, _padding=True)
-        is_total = F.grouping_id() == 2 ** len(columns) - 1
-        bookkeeping.append((is_total | (F.count("*") > F.count("_padding"))).alias("_wanted"))
-    sets = [list(grouping) for grouping in groupings.values()]
-    grouped = rows.groupingSets(sets, *columns).agg(*aggregates, *bookkeeping)
+        aggregates += (F.expr(f"grouping_id() = {grouping_id([])} OR count(*) > count(_padding) AS _wanted"),)
+    grouped = rows.groupingSets([list(grouping) for grouping in groupings.values()], *columns).agg(*aggregates)
     if always_total:
         grouped = grouped.where("_wanted")
-    return grouped.select(cases.alias(label), "*").drop("_grouping", "_wanted")
+    return grouped.selectExpr(label, *(name for name in grouped.columns if name not in (label, "_wanted")))

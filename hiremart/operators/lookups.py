@@ -16,7 +16,7 @@ from hiremart.functions.keys import or_unknown_key
 
 def resolve_key(rows: DataFrame, value: str, members: DataFrame, name: str, key: str, to: str) -> DataFrame:
     """Adds column `to`: the `key` of the member whose `name` equals `value`, or -1 without one."""
-    keys = members.select(F.col(name).alias(value), F.col(key).alias(to))
+    keys = members.selectExpr(f"{name} AS {value}", f"{key} AS {to}")
     return rows.join(keys, value, "left").withColumn(to, or_unknown_key(to))
 
 

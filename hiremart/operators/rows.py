@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def one_row(spark: SparkSession) -> DataFrame:
     """A single row without columns, to select literals from."""
-    return spark.range(0, 1, 1, 1).drop("id")
+    return spark.sql("VALUES (0)").select()
 
 
 def literal_array(rows: Iterable[Mapping[str, object]], schema: str) -> Column:
@@ -22,7 +22,7 @@ def literal_array(rows: Iterable[Mapping[str, object]], schema: str) -> Column:
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
     """A handful of rows that live in the plan, so that reading them starts no Python worker."""
     rows = list(rows)
-    listed = spark.range(0, 1, 1, 1).select(F.inline(literal_array(rows, schema)))
+    listed = one_row(spark).select(F.inline(literal_array(rows, schema)))
     return listed if rows else listed.where("false")
 
 
@@ -38,5 +38,5 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 def with_row(rows: DataFrame, **values: object) -> DataFrame:
     """Appends one literal row. Columns that are not given are null."""
-    literal = one_row(rows.sparkSession).select(*(F.lit(value).alias(name) for name, value in values.items()))
+    literal = one_row(rows.sparkSession).withColumns({name: F.lit(value) for name, value in values.items()})
     return stack([rows, literal])

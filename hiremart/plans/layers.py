@@ -15,12 +15,15 @@ from hiremart.session import concurrently, work_folder
 from hiremart.sources.files import find_exports, read_csv_export, read_document
 from hiremart.sources.layout import DOCUMENT_SOURCES, SOURCES
 from hiremart.sources.releases import Release, begin_release
-from hiremart.star.definitions import STAR_TABLES
+from hiremart.star.definitions import FACT_DATES, STAR_TABLES
 from hiremart.tables import Tables
 from hiremart.warehouse import BRONZE, GOLD, SILVER
 
 log = logging.getLogger(__name__)
 
+# With a shorter status log, splitting the facts by date would only make their files too small.
+BY_DATE_ABOVE = 50_000_000
+
 
 def load_bronze(
     spark: SparkSession, source_dir: str, warehouse_dir: str, locations: Mapping[str, str] | None = None, **notes: Any
@@ -47,13 +50,18 @@ def load_bronze(
 def build_silver(sources: Tables, warehouse_dir: str, **notes: Any) -> Release:
     """Stores the 17 cleaned tables. Writing reads every value, so an unreadable one fails here."""
     release = begin_release(sources.spark, f"{warehouse_dir}/{SILVER}")
-    return _store(sources, list(CLEANED_FROM), release).publish(**notes)
+    return _store(sources, list(CLEANED_FROM), release, {}).publish(**notes)
+
 
+def build_gold(cleaned: Tables, warehouse_dir: str, by_date_above: int = BY_DATE_ABOVE, **notes: Any) -> Release:
+    """Stores the 15 tables of the star, and the vacancy keys that four of its facts share.
 
-def build_gold(cleaned: Tables, warehouse_dir: str, **notes: Any) -> Release:
-    """Stores the 15 tables of the star, and the vacancy keys that four of its facts share."""
+    If the status log has more than `by_date_above` rows, the facts are partitioned by year and sorted
+    by date, so that a report on a date range reads only that range.
+    """
     release = begin_release(cleaned.spark, f"{warehouse_dir}/{GOLD}")
-    return _store(cleaned, ["vacancy_keys", *STAR_TABLES], release).publish(**notes)
+    is_large = cleaned.get("status_events", "history_id").count() > by_date_above
+    return _store(cleaned, ["vacancy_keys", *STAR_TABLES], release, FACT_DATES if is_large else {}).publish(**notes)
 
 
 def built(tables: Tables) -> Tables:
@@ -67,7 +75,7 @@ def built(tables: Tables) -> Tables:
     return tables
 
 
-def _store(tables: Tables, names: Sequence[str], release: Release) -> Release:
+def _store(tables: Tables, names: Sequence[str], release: Release, dates: Mapping[str, str]) -> Release:
     """Writes tables side by side. One that needs another waits for it and reads the stored copy."""
     locks = {name: Lock() for name in names}
 
@@ -79,7 +87,7 @@ def _store(tables: Tables, names: Sequence[str], release: Release) -> Release:
         with locks[name]:
             if name not in release.schemas:
                 siblings = {other: partial(stored, other) for other in names if other != name}
-                release.write(name, tables.without_stored(name).with_stored(siblings).get(name))
+                release.write(name, tables.without_stored(name).with_stored(siblings).get(name), dates.get(name))
 
     concurrently(tables.spark, write, names)
     return release

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremart.model import Model
-from hiremart.plans.export import export_warehouse, load_star, summarise_export
+from hiremart.model import open_model
+from hiremart.plans.export import export_warehouse, summarise_export
 from hiremart.plans.layers import build_gold, build_silver
 from hiremart.plans.summaries import summarise_silver, summarise_star
 from hiremart.reports.performance import firm_measures
@@ -40,7 +40,7 @@ def model_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Loads an export of the star as the reporting model, and evaluates its measures for the whole firm."""
     export_dir = work_folder(spark, "export")
     _build_and_export(spark, folder, export_dir)
-    return firm_measures(Model(load_star(spark, export_dir)))
+    return firm_measures(open_model(spark, export_dir))
 
 
 def _build_and_export(spark: SparkSession, folder: str, export_dir: str) -> Release:

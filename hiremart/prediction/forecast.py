@@ -47,8 +47,11 @@ class _Frame:
     def months_before(self, day: Column | str) -> Column:
         return (self.as_of.year - F.year(day)) * 12 + self.as_of.month - F.month(day)
 
-    def each_month_ahead(self) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(self.horizon - 1)))
+    def each_day(self, latest: Column, earliest: Column) -> Column:
+        """Generates `back` and `day`: the reporting day as it was `latest` to `earliest` months ago."""
+        days = ", ".join(f"struct({n} AS back, add_months('{self.as_of}', -{n}) AS day)" for n in range(self.history + 1))
+        first = F.greatest(latest, F.lit(0))
+        return F.inline(F.slice(F.expr(f"array({days})"), first + 1, F.greatest(earliest - first + 1, F.lit(0))))
 
 
 def income_forecast(model: Model, as_of: date | None = None, horizon: int = 6, history: int = 24) -> DataFrame:
@@ -120,44 +123,43 @@ def _timelines(model: Model, documents: DataFrame) -> DataFrame:
     return rows.groupBy(*APPLICATION).agg(*(F.min(name).alias(name) for name in rows.columns[len(APPLICATION) :]))
 
 
-def _with_segment(timelines: DataFrame, frame: _Frame) -> DataFrame:
-    """Adds where each application stood `back` months before the reporting day, and its `weight` there.
+def _with_segment(timelines: DataFrame) -> DataFrame:
+    """Adds where each application stood on `day`, and its `weight` there.
 
     Billing follows the start date, so booked work is timed by that and weighted by its fee.
     """
-    day = F.add_months(F.lit(frame.as_of), -F.col("back"))
+    day = F.col("day")
 
-    def segment(stage: str, since: Column | str = day, weight: Column | int = 1) -> Column:
-        weeks = F.least(F.floor(F.datediff(day, since) / 7), F.lit(LONGEST_WAIT_WEEKS))
-        return F.struct(F.lit(stage).alias("stage"), weeks.alias("weeks"), F.lit(weight).cast(TOTAL).alias("weight"))
+    def standing(stage: str, since: str = "day", weight: str = "NULL") -> Column:
+        return F.expr(f"struct('{stage}' AS stage, {since} AS since, bigint({weight}) AS weight)")
 
-    standing = (
-        F.when(F.datediff(day, "billed_date") > BILLING_TAIL_DAYS, segment(NEW_BUSINESS))
-        .when(F.col("billed_date") <= day, segment(BILLED, "start_date", F.col("fee")))
-        .when(F.col("booked_date") <= day, segment(BOOKED, "start_date", F.col("fee")))
-        .when(F.col("exit_date") <= day, segment(NEW_BUSINESS))
+    cases = (
+        F.when(F.datediff(day, "billed_date") > BILLING_TAIL_DAYS, standing(NEW_BUSINESS))
+        .when(F.col("billed_date") <= day, standing(BILLED, "start_date", "fee"))
+        .when(F.col("booked_date") <= day, standing(BOOKED, "start_date", "fee"))
+        .when(F.col("exit_date") <= day, standing(NEW_BUSINESS))
     )
     for stage in OPEN_STAGES:
-        standing = standing.when(F.col(f"{stage}_date") <= day, segment(stage, f"{stage}_date"))
-    return timelines.withColumn("standing", standing.otherwise(segment(NEW_BUSINESS))).select("*", "standing.*")
+        cases = cases.when(F.col(f"{stage}_date") <= day, standing(stage, f"{stage}_date", "1"))
+    weeks = F.least(F.floor(F.datediff(day, "since") / 7), F.lit(LONGEST_WAIT_WEEKS))
+    placed = timelines.withColumn("standing", cases.otherwise(standing(NEW_BUSINESS)))
+    return placed.select("*", "standing.*").withColumn("weeks", weeks)
 
 
 def _stock(timelines: DataFrame, frame: _Frame) -> DataFrame:
     """Per segment and month ahead: the weight `in_hand`, and that `held_before` on days whose outcome is known."""
     entered = F.least(*(f"{stage}_date" for stage in (*OPEN_STAGES, BOOKED, BILLED)))
     left = F.coalesce(F.date_add("billed_date", BILLING_TAIL_DAYS), F.when(F.isnull("booked_date"), F.col("exit_date")))
-    latest = F.greatest(frame.months_before(left), F.lit(0))
-    earliest = F.least(frame.months_before(entered), F.lit(frame.history))
-    held = timelines.where(latest <= earliest).withColumn("back", F.explode(F.sequence(latest, earliest)))
-    in_hand = _with_segment(held, frame).where(F.col("stage") != NEW_BUSINESS)
+    held = _with_segment(timelines.select("*", frame.each_day(frame.months_before(left), frame.months_before(entered))))
     new_business = one_row(timelines.sparkSession).selectExpr(
         f"'{NEW_BUSINESS}' AS stage", "0L AS weeks", f"explode(sequence(0, {frame.history})) AS back", "1 AS weight"
     )
+    sums = ("sum(IF(back = 0, weight, 0)) AS in_hand", "sum(IF(back > ahead, weight, 0)) AS held_before")
     return (
-        stack([in_hand.groupBy(*SEGMENT, "back").agg(F.sum("weight").alias("weight")), new_business])
-        .withColumn("ahead", frame.each_month_ahead())
+        stack([held.groupBy(*SEGMENT, "back").agg(F.sum("weight").alias("weight")), new_business])
+        .withColumn("ahead", F.expr(f"explode(sequence(0, {frame.horizon - 1}))"))
         .groupBy(*SEGMENT, "ahead")
-        .agg(F.expr("sum(IF(back = 0, weight, 0)) AS in_hand"), F.expr("sum(IF(back > ahead, weight, 0)) AS held_before"))
+        .agg(*map(F.expr, sums))
     )
 
 
@@ -167,15 +169,13 @@ def _proceeds(documents: DataFrame, timelines: DataFrame, frame: _Frame) -> Data
     followed = (
         documents.where(age >= 1)
         .join(timelines, APPLICATION, "left")
-        .withColumn("ahead", frame.each_month_ahead())
-        .withColumn("back", age + F.col("ahead"))
-        .where(F.col("back") <= frame.history)
-        .where(F.col("document_date") > F.add_months(F.lit(frame.as_of), -F.col("back")))
+        .select("*", frame.each_day(age, age + frame.horizon - 1))
+        .where("document_date > day")
     )
     is_refund, amount = F.col("doc_type") == CREDIT_NOTE, F.col("net_amount_gbp")
     return (
-        _with_segment(followed, frame)
-        .groupBy(*SEGMENT, "ahead")
+        _with_segment(followed)
+        .groupBy(*SEGMENT, (F.col("back") - age).alias("ahead"))
         .agg(
             F.sum(F.when(is_refund, 0).otherwise(amount)).alias("billed"),
             F.sum(F.when(is_refund, amount).otherwise(0)).alias("refunded"),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,11 @@ TRAIN, TEST, RECENT = "train", "test", "recent"
 FEATURE_SLOTS = 2**15
 # How far one attribute's value is expected to move the log odds. Rare values stay near zero.
 TYPICAL_EFFECT = 0.2
-MAX_PASSES = 40
+# By how many standard deviations a feature must beat chance to be used.
+EVIDENCE = 2
+MAX_PASSES = 30
+# Every pass is a job of its own, so its tasks should not be much smaller than this.
+ROWS_PER_TASK = 250_000
 # The resolution at which scores are compared for the area under the ROC curve.
 SCORE_BINS = 10_000
 
@@ -46,21 +51,52 @@ def learn_and_score(rows: DataFrame, keys: Sequence[str], features: Mapping[str,
     """Fits a logistic model on the rows whose `split` is 'train', and gives every row a `score`.
 
     Features are categories. Null is a category of its own, and one not seen in training has no effect.
-    If training holds only one kind of `label`, everyone gets the smoothed base rate.
+    If no feature tells the training labels apart, everyone gets the smoothed base rate.
     """
     categories = [F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in features.items()]
     examples = checkpointed(rows.select(*keys, "split", "label", *categories))
-    is_training = F.col("split") == TRAIN
-    seen, positive = examples.where(is_training).agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if positive in (0, seen):
+    training = examples.where(F.col("split") == TRAIN)
+    seen, positive, telling = _screen(training, list(features))
+    if not telling:
         return examples.select(*keys, "split", "label", F.lit((positive + 1) / (seen + 2)).alias("score"))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
-    hashed = hasher.transform(examples)
-    penalty = 1 / (seen * TYPICAL_EFFECT**2)
-    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_PASSES, tol=1e-4)
-    scored = learner.fit(hashed.where(is_training)).transform(hashed)
-    return scored.select(*keys, "split", "label", vector_to_array(F.col("probability"))[1].alias("score"))
+    hasher = FeatureHasher(inputCols=telling, outputCol="features", numFeatures=FEATURE_SLOTS)
+    # A fixed order of summation keeps the fit the same from run to run.
+    in_order = training.repartition(seen // ROWS_PER_TASK + 1, *keys).sortWithinPartitions(*keys)
+    learner = LogisticRegression(regParam=1 / (seen * TYPICAL_EFFECT**2), standardization=False, maxIter=MAX_PASSES)
+    fitted = learner.fit(hasher.transform(in_order))
+    return hasher.transform(examples).select(*keys, "split", "label", _probability(fitted).alias("score"))
+
+
+def _screen(training: DataFrame, features: Sequence[str]) -> tuple[int, int, list[str]]:
+    """The number of rows and of positives, and the features that pass a chi-squared test against the label."""
+    tallies = (
+        training.unpivot("label", list(features), "feature", "value")
+        .groupBy("feature", "value")
+        .agg(F.count("*").alias("rows"), F.sum("label").alias("hits"))
+        .groupBy("feature")
+        .agg(F.count("*") - 1, F.sum("rows"), F.sum("hits"), F.sum(F.col("hits") ** 2 / F.col("rows")))
+        .collect()
+    )
+    seen, positive, telling = 0, 0, []
+    for feature, freedom, seen, positive, concentration in sorted(tallies):
+        rate = positive / seen
+        by_chance = (freedom + EVIDENCE * math.sqrt(2 * freedom)) * rate * (1 - rate)
+        if 0 < by_chance < concentration - positive * rate:
+            telling.append(feature)
+    return seen, positive, telling
+
+
+def _probability(fitted: LogisticRegressionModel) -> Column:
+    """The model as an expression over the hashed features.
+
+    `fitted.transform` would ship the model's training summary and with it the Spark session, which
+    Spark 4.1 cannot serialise once any job in that session has used an `Observation`.
+    """
+    weights = F.from_json(F.lit(json.dumps(fitted.coefficients.toArray().tolist())), "array<double>")
+    present = F.unwrap_udt("features")
+    effects = F.zip_with(present["indices"], present["values"], lambda slot, count: weights[slot] * count)
+    return 1 / (1 + F.exp(-F.aggregate(effects, F.lit(fitted.intercept), lambda total, effect: total + effect)))
 
 
 def accuracy(scores: DataFrame) -> DataFrame:

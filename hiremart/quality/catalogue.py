@@ -127,7 +127,6 @@ STAR_REFERENCES = (
 
 # Columns that identify a row, so each must be both filled and unique.
 PRIMARY_KEYS = (
-    "clean_status_history.history_id",
     "clean_candidates.candidate_id",
     "clean_merges.new_candidate_id",
     "clean_job_orders.joborder_id",
@@ -147,8 +146,10 @@ PRIMARY_KEYS = (
     f"{PLACEMENTS}.placement_ref",
     f"{FEES}.doc_no",
 )
-# Columns without which a fact row cannot be placed in any report.
+# Columns without which a row cannot be placed in any report. The log's ids are checked for repeats on
+# the line fact, which the reconciliation ties to the log row for row.
 ANCHORS = (
+    "clean_status_history.history_id",
     "dim_date.fiscal_year",
     "fact_application.application_id",
     "fact_application_line.application_id",

@@ -1,4 +1,4 @@
-"""Entry points for the reports. `folder` holds Parquet extracts or a built warehouse."""
+"""Entry points for the reports. `folder` holds a published export, a warehouse or Parquet extracts."""
 
 from __future__ import annotations
 

@@ -30,6 +30,10 @@ class Request:
 
 def answer(model: Model, request: Request) -> DataFrame:
     """The rows that a chart of the request would show, in display order and without blank groups."""
+    if not request.measures:
+        raise ValueError("A request needs at least one measure.")
+    if request.largest_first not in (None, *request.measures):
+        raise ValueError(f"{request.largest_first!r} is not among the requested measures.")
     model = model.where(**request.filters).using(*request.roles)
     if request.viewer is not None:
         model = model.for_viewer(request.viewer)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
+
 # A key of -1 means "a value should exist and is missing". Null means "it has not happened".
 UNKNOWN_KEY = -1
 UNKNOWN = "Unknown"
@@ -39,5 +41,18 @@ class Settings:
     executive_email: str = "ceo@example.com"
     codes: FunnelCodes = FunnelCodes()
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> Settings:
+        """The defaults, overridden by Spark settings such as `spark.hiremart.as_of=2026-10-31`."""
+        given = {field: spark.conf.get(f"spark.hiremart.{field.name}", None) for field in fields(cls)}
+        return cls(**{field.name: _READERS[type(field.default)](text) for field, text in given.items() if text})
+
+
+_READERS = {
+    str: str,
+    int: int,
+    date: date.fromisoformat,
+    FunnelCodes: lambda text: FunnelCodes(*map(int, text.split(","))),
+}
 
 DEFAULTS = Settings()

@@ -9,7 +9,6 @@ from __future__ import annotations
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hiremart.tables import Reader
 
@@ -71,9 +70,9 @@ def extract_readers(spark: SparkSession, folder: str) -> dict[str, Reader]:
     def read(source: str) -> DataFrame:
         rows = extract(extract_of(source))
         if source in LIST_SOURCES:
-            return rows.where(F.col("list_name") == LIST_SOURCES[source])
+            return rows.where(f"list_name = '{LIST_SOURCES[source]}'")
         if source in DOCUMENT_SOURCES:
-            return rows.where(F.col("filename") == DOCUMENT_SOURCES[source])
+            return rows.where(f"filename = '{DOCUMENT_SOURCES[source]}'")
         return rows
 
     return {source: partial(read, source) for source in SOURCES}

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -42,14 +41,18 @@ class Release:
     def location(self, table: str) -> str:
         return self.folder / f"{self.name}/{table}"
 
-    def write(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
-    ) -> None:
-        rows.write.parquet(self.location(table), partitionBy=list(partition_by), compression=compression)
+    def write(self, table: str, rows: DataFrame, by_date: str | None = None, compression: str | None = None) -> None:
+        """Stores a table. With the date key `by_date`, each year gets a folder and each file is in date order."""
+        writer = rows.write
+        if by_date:
+            yearly = rows.selectExpr("*", f"{by_date} DIV 10000 AS year")
+            writer = yearly.sortWithinPartitions("year", by_date).write.partitionBy("year")
+        writer.parquet(self.location(table), compression=compression)
         self.schemas[table] = rows.schema.jsonValue()
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(self.location(table))
+        schema = StructType.fromJson(self.schemas[table])
+        return self.spark.read.schema(schema).parquet(self.location(table), recursiveFileLookup=True)
 
     def readers(self) -> dict[str, Reader]:
         return {table: partial(self.read, table) for table in list(self.schemas)}

@@ -7,12 +7,11 @@ the day of its event, so it answers questions about activity.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hiremart.functions.dates import date_key
 from hiremart.functions.keys import APPLICATION, application_id
 from hiremart.operators.sequences import days_since_previous
-from hiremart.star.funnel import MILESTONE_KEYS, fold_events, funnel_flags, funnel_speeds, milestone_keys
+from hiremart.star.funnel import FUNNEL_COLUMNS, MILESTONE_KEYS, fold_events, with_funnel_columns
 from hiremart.star.keys import DIMENSION_KEYS, with_relocation, with_stage_key, with_vacancy_keys
 from hiremart.tables import Needs, Tables
 
@@ -50,13 +49,11 @@ def fact_application(tables: Tables, needs: Needs) -> DataFrame:
     """One row per candidate and vacancy: milestone dates, funnel flags, current stage and speed."""
     rows = fold_events(tables.get("status_events"), tables.settings.codes)
     if needs("current_stage_key"):
-        rows = rows.withColumn("current_status", F.col("latest.status_to"))
-        rows = with_stage_key(rows, "current_status", tables, "current_stage_key")
+        rows = with_stage_key(with_funnel_columns(rows, "current_status"), "current_status", tables, "current_stage_key")
     if needs("can_relocate"):
         rows = with_relocation(rows, tables)
     rows = with_vacancy_keys(rows, needs.among(DIMENSION_KEYS), tables)
-    derived = {"application_id": application_id(), **milestone_keys(), **funnel_flags(), **funnel_speeds()}
-    return rows.withColumns(derived).select(*needs.among(APPLICATION_COLUMNS))
+    return needs.finish(rows, APPLICATION_COLUMNS, application_id=application_id, **FUNNEL_COLUMNS)
 
 
 def fact_application_line(tables: Tables, needs: Needs) -> DataFrame:
@@ -77,6 +74,4 @@ def fact_application_line(tables: Tables, needs: Needs) -> DataFrame:
         if needs(f"{code}_key"):
             rows = with_stage_key(rows, code, tables, f"{code}_key")
     rows = with_vacancy_keys(rows, needs.among(DIMENSION_KEYS), tables)
-    if needs("application_id"):
-        rows = rows.withColumn("application_id", application_id())
-    return rows.withColumn("event_date_key", date_key("event_at")).select(*needs.among(LINE_COLUMNS))
+    return needs.finish(rows, LINE_COLUMNS, application_id=application_id, event_date_key=lambda: date_key("event_at"))

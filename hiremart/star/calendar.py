@@ -48,7 +48,8 @@ def dim_date(holidays: DataFrame, settings: Settings) -> DataFrame:
     """One row per day with calendar, ISO and fiscal labels, holidays and working days."""
     length = (settings.calendar_end - settings.calendar_start).days + 1
     day = F.date_add(F.lit(settings.calendar_start), F.col("id").cast("int"))
-    keys = holidays.sparkSession.range(0, length, 1, 1).select(date_key(day).alias("date_key"))
+    keys = holidays.sparkSession.range(0, length, 1, 1).withColumn("day", day)
+    keys = keys.select(date_key("day").alias("date_key"))
     names = list(FiscalCalendar(settings.fiscal_start_month).attributes())
     days = with_date_attributes(with_row(keys, date_key=UNKNOWN_KEY), names, settings)
 

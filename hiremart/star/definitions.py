@@ -22,6 +22,14 @@ FACT_COLUMNS = {
     FEES: finance.FEE_COLUMNS,
     TARGETS: finance.TARGET_COLUMNS,
 }
+# The date on which each fact's rows count, unless a report asks for another.
+FACT_DATES = {
+    APPLICATIONS: "submitted_date_key",
+    LINES: "event_date_key",
+    PLACEMENTS: "placed_date_key",
+    FEES: "document_date_key",
+    TARGETS: "date_key",
+}
 # Dimension `x` is the table `dim_x`, with the key `x_key`.
 DIMENSIONS = ("date", "office", "industry", "discipline", "stage", "consultant", "client", "vacancy")
 

@@ -37,8 +37,8 @@ def with_unknown_member(members: DataFrame, key: str, *labels: str, **values: ob
 def keyed_offices(offices: DataFrame) -> DataFrame:
     """Numbers the offices from 1 by name. The list is kept by hand and has no ids of its own."""
     details = [name for name in offices.columns if name not in ("office_name", "modified_at")]
-    in_order = offices.agg(F.sort_array(F.collect_list(F.struct("office_name", *details))).alias("offices"))
-    return in_order.select(F.posexplode("offices")).select((F.col("pos") + 1).alias("office_key"), "col.*")
+    in_order = F.sort_array(F.collect_list(F.struct("office_name", *details)))
+    return offices.select(F.posexplode(in_order)).selectExpr("pos + 1 AS office_key", "col.*")
 
 
 def dim_office(offices: DataFrame) -> DataFrame:
@@ -115,25 +115,24 @@ def dim_consultant(tables: Tables, needs: Needs) -> DataFrame:
         members = members.join(managers, "consultant_key", "left").fillna({"is_manager": False})
     labels = ("consultant_name", "first_name", "last_name", "title", "team", "consultant_office")
     members = with_unknown_member(members, "consultant_key", *labels, is_manager=False, is_active=False)
-    return members.select(*needs.among(CONSULTANT_COLUMNS))
+    return needs.finish(members, CONSULTANT_COLUMNS)
 
 
 def dim_vacancy(tables: Tables, needs: Needs) -> DataFrame:
     """Vacancies. Salaries are in the owning office's currency, whatever their text says."""
-    members = tables.get("clean_job_orders").withColumns(
-        {
-            "vacancy_key": F.col("joborder_id"),
-            "job_title": F.col("title"),
-            "discipline": F.coalesce("discipline", F.lit(UNKNOWN)),
-            "created_date": F.to_date("created_at"),
-        }
+    members = tables.get("clean_job_orders").selectExpr(
+        "* EXCEPT (discipline)",
+        "joborder_id AS vacancy_key",
+        "title AS job_title",
+        f"coalesce(discipline, '{UNKNOWN}') AS discipline",
+        "to_date(created_at) AS created_date",
     )
     if needs("salary_currency"):
         offices = tables.get("clean_offices")
         currencies = offices.selectExpr("office_name AS owning_office", "currency_code AS salary_currency")
         members = members.join(currencies, "owning_office", "left")
     labels = ("job_title", "job_status", "discipline", "work_arrangement", "owning_office", "city")
-    return with_unknown_member(members, "vacancy_key", *labels).select(*needs.among(VACANCY_COLUMNS))
+    return needs.finish(with_unknown_member(members, "vacancy_key", *labels), VACANCY_COLUMNS)
 
 
 def list_lookup_members(tables: Tables) -> DataFrame:

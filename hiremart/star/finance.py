@@ -73,7 +73,6 @@ def fact_placement(tables: Tables, needs: Needs) -> DataFrame:
     """One row per placement. Consultant and office are the ones that finance credited, not the job's."""
     of_candidate = needs("candidate_id", "application_id", "days_to_fill", "can_relocate")
     rows = tables.get("clean_placements", *_AS_BOOKED, *(["candidate_id"] if of_candidate else []))
-    fee = percent_of(F.col("salary"), F.col("fee_pct"))
     if needs("days_to_fill"):
         rows = with_fill_dates(rows, tables).withColumn("days_to_fill", F.datediff("offer_date", "created_date"))
     if needs("can_relocate"):
@@ -84,18 +83,25 @@ def fact_placement(tables: Tables, needs: Needs) -> DataFrame:
         rows = with_office_key(rows, "booking_office", tables)
     rows = with_vacancy_keys(rows, needs.among(JOB_KEYS), tables)
     if needs("salary_gbp", "booked_fee_gbp"):
-        amounts = {"salary_gbp": F.col("salary"), "booked_fee_gbp": fee}
+        amounts = {"salary_gbp": F.col("salary"), "booked_fee_gbp": _exact_fee()}
         rows = convert_currency(rows, tables.get("fx_monthly_rates"), "placed_date", amounts)
-    if needs("application_id"):
-        rows = rows.withColumn("application_id", application_id())
-    derived = {
-        **{f"{day}_key": date_key(day) for day in ("placed_date", "start_date", "leave_date")},
-        "salary_local": F.col("salary"),
-        "booked_fee_local": to_pennies(fee),
-        "is_fall_off": indicator(F.isnotnull("leave_date")),
-        "weeks_worked": weeks_worked("start_date", "leave_date"),
-    }
-    return rows.withColumns(derived).select(*needs.among(PLACEMENT_COLUMNS))
+    return needs.finish(
+        rows,
+        PLACEMENT_COLUMNS,
+        application_id=application_id,
+        placed_date_key=lambda: date_key("placed_date"),
+        start_date_key=lambda: date_key("start_date"),
+        leave_date_key=lambda: date_key("leave_date"),
+        salary_local=lambda: F.col("salary"),
+        booked_fee_local=lambda: to_pennies(_exact_fee()),
+        is_fall_off=lambda: indicator(F.isnotnull("leave_date")),
+        weeks_worked=lambda: weeks_worked("start_date", "leave_date"),
+    )
+
+
+def _exact_fee() -> Column:
+    """Both the local fee and the fee in pounds start from this, so neither is rounded twice."""
+    return percent_of(F.col("salary"), F.col("fee_pct"))
 
 
 def with_original_invoice(documents: DataFrame) -> DataFrame:
@@ -131,7 +137,7 @@ def fact_fee_transaction(tables: Tables, needs: Needs) -> DataFrame:
         rows = rows.withColumns({key: or_unknown_key(key) for key in needs.among(DIMENSION_KEYS)})
     if needs("net_amount_gbp"):
         rows = with_amount_in_pounds(rows, tables.get("fx_monthly_rates"))
-    return rows.select(*needs.among(FEE_COLUMNS))
+    return needs.finish(rows, FEE_COLUMNS)
 
 
 def fact_target(tables: Tables, needs: Needs) -> DataFrame:
@@ -143,4 +149,4 @@ def fact_target(tables: Tables, needs: Needs) -> DataFrame:
             users = with_office_key(users, "office", tables)
         rows = rows.join(users, "user_id", "left")
         rows = rows.withColumns({key: or_unknown_key(key) for key in needs.among(STAFF_KEYS)})
-    return rows.select(*needs.among(TARGET_COLUMNS))
+    return needs.finish(rows, TARGET_COLUMNS)

@@ -7,6 +7,9 @@ full build, the batch upsert and the stream all rely on that.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,24 +47,27 @@ def merge_states(states: DataFrame, *more: Column) -> DataFrame:
     return states.groupBy(*APPLICATION).agg(*earliest, F.max("latest").alias("latest"), *more)
 
 
-def milestone_keys() -> dict[str, Column]:
-    """Every application should have been submitted, so only that missing date is Unknown, not null."""
-    keys = {key: date_key(day) for key, day in zip(MILESTONE_KEYS, MILESTONE_DATES)}
-    return {**keys, "submitted_date_key": or_unknown_key(keys["submitted_date_key"])}
+def _flag(condition: str) -> Callable[[], Column]:
+    return lambda: indicator(F.expr(condition))
 
 
-def funnel_flags() -> dict[str, Column]:
-    """The flags are independent: a stage can be skipped, and an exit can follow a placement."""
-    return {
-        "reached_interview": indicator(F.isnotnull("interview_date")),
-        "reached_offer": indicator(F.isnotnull("offer_date")),
-        "is_placed": indicator(F.isnotnull("placed_date")),
-        "is_exited": indicator(F.isnotnull("exit_date")),
-        "is_open": indicator(F.isnull("placed_date") & F.isnull("exit_date")),
-    }
+# What follows from a folded application. The flags are independent: a stage can be skipped, and an
+# exit can follow a placement. Every application should have been submitted, so that is the only
+# missing date that is Unknown rather than null.
+FUNNEL_COLUMNS: dict[str, Callable[[], Column]] = {
+    **{key: partial(date_key, day) for key, day in zip(MILESTONE_KEYS, MILESTONE_DATES)},
+    "submitted_date_key": lambda: or_unknown_key(date_key("submitted_date")),
+    "reached_interview": _flag("interview_date IS NOT NULL"),
+    "reached_offer": _flag("offer_date IS NOT NULL"),
+    "is_placed": _flag("placed_date IS NOT NULL"),
+    "is_exited": _flag("exit_date IS NOT NULL"),
+    "is_open": _flag("placed_date IS NULL AND exit_date IS NULL"),
+    "days_to_interview": partial(F.datediff, "interview_date", "submitted_date"),
+    "days_to_offer": partial(F.datediff, "offer_date", "submitted_date"),
+    "days_to_placed": partial(F.datediff, "placed_date", "submitted_date"),
+    "current_status": partial(F.col, "latest.status_to"),
+}
 
 
-def funnel_speeds() -> dict[str, Column]:
-    """Calendar days from submission to each later stage."""
-    stages = ("interview", "offer", "placed")
-    return {f"days_to_{stage}": F.datediff(f"{stage}_date", "submitted_date") for stage in stages}
+def with_funnel_columns(states: DataFrame, *names: str) -> DataFrame:
+    return states.withColumns({name: FUNNEL_COLUMNS[name]() for name in names})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.keys import or_unknown_key
 from hiremart.operators.lookups import resolve_key
+from hiremart.settings import UNKNOWN_KEY
 from hiremart.star.dimensions import keyed_offices
 from hiremart.tables import Needs, Tables
 
@@ -39,9 +40,9 @@ def vacancy_keys(tables: Tables, needs: Needs) -> DataFrame:
 
     The client key is the job's company id even if that company is missing; the checks report it.
     """
-    jobs = tables.get("clean_job_orders").select(
-        F.col("joborder_id").alias("vacancy_key"),
-        or_unknown_key("company_id").alias("client_key"),
+    jobs = tables.get("clean_job_orders").selectExpr(
+        "joborder_id AS vacancy_key",
+        f"coalesce(company_id, {UNKNOWN_KEY}) AS client_key",
         "company_id",
         "discipline",
         "recruiter_id",
@@ -58,7 +59,7 @@ def vacancy_keys(tables: Tables, needs: Needs) -> DataFrame:
         jobs = with_consultant_key(jobs, "recruiter_id", tables)
     if needs("office_key"):
         jobs = with_office_key(jobs, "owning_office", tables)
-    return jobs.select(*needs.among(DIMENSION_KEYS))
+    return needs.finish(jobs, DIMENSION_KEYS)
 
 
 def with_vacancy_keys(rows: DataFrame, keys: Sequence[str], tables: Tables) -> DataFrame:
@@ -66,7 +67,7 @@ def with_vacancy_keys(rows: DataFrame, keys: Sequence[str], tables: Tables) -> D
     if not keys:
         return rows
     resolved = tables.get("vacancy_keys", "vacancy_key", *keys)
-    matched = rows.join(resolved, F.col("joborder_id") == F.col("vacancy_key"), "left")
+    matched = rows.join(resolved, F.expr("joborder_id = vacancy_key"), "left")
     return matched.withColumns({key: or_unknown_key(key) for key in keys})
 
 

@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.functions.dates import month_key
 from hiremart.functions.money import at_mean_rate
 
 # The mean rate as an exact fraction. Conversions use these; `rate_per_gbp` is for people.
 EXACT_RATE = ("quote_total", "quote_count")
+_QUOTE_TOTAL = "sum(CAST(quote AS decimal(38,20)))"
 
 
 def fx_monthly_rates(daily: DataFrame, base_currency: str) -> DataFrame:
@@ -21,30 +21,22 @@ def fx_monthly_rates(daily: DataFrame, base_currency: str) -> DataFrame:
     instead of borrowing another month's rate. Quotes are added as decimals, which makes the mean
     independent of the order in which tasks finish.
     """
-    quoted = F.struct("currency", F.col("rate_per_gbp").alias("quote"), F.lit(1).alias("days"))
-    base = F.struct(F.lit(base_currency).alias("currency"), F.lit(1.0).alias("quote"), F.lit(None).alias("days"))
-    return (
-        daily.select(F.trunc("rate_date", "month").alias("month_start"), F.inline(F.array(quoted, base)))
-        .groupBy("month_start", "currency")
-        .agg(
-            F.sum(F.col("quote").cast("decimal(38,20)")).alias("quote_total"),
-            F.count("quote").cast("int").alias("quote_count"),
-            F.sum("days").cast("int").alias("days_used"),
-        )
-        .select(
-            "month_start",
-            "currency",
-            month_key("month_start").alias("year_month_key"),
-            F.try_divide("quote_total", "quote_count").cast("double").alias("rate_per_gbp"),
-            "days_used",
-            *EXACT_RATE,
-        )
+    with_base = daily.selectExpr(
+        "trunc(rate_date, 'month') AS month_start",
+        f"stack(2, currency, rate_per_gbp, 1, '{base_currency}', 1D, NULL) AS (currency, quote, days)",
+    )
+    return with_base.groupBy("month_start", "currency").agg(
+        F.expr("year(month_start) * 100 + month(month_start) AS year_month_key"),
+        F.expr(f"double(try_divide({_QUOTE_TOTAL}, count(quote))) AS rate_per_gbp"),
+        F.expr("int(sum(days)) AS days_used"),
+        F.expr(f"{_QUOTE_TOTAL} AS quote_total"),
+        F.expr("int(count(quote)) AS quote_count"),
     )
 
 
 def convert_currency(rows: DataFrame, rates: DataFrame, day: Column | str, amounts: Mapping[str, Column]) -> DataFrame:
     """Adds each amount converted from the row's `currency` at the rate of `day`'s month, or null."""
-    monthly = rates.select(F.col("month_start").alias("_month"), "currency", *EXACT_RATE)
+    monthly = rates.selectExpr("month_start AS _month", "currency", *EXACT_RATE)
     total, count = map(F.col, EXACT_RATE)
     return (
         rows.withColumn("_month", F.trunc(day, "month"))

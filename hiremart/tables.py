@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from hiremart.settings import Settings
 
@@ -26,6 +26,12 @@ class Needs:
     def among(self, names: Iterable[str]) -> list[str]:
         return [name for name in names if not self.columns or name in self.columns]
 
+    def finish(self, rows: DataFrame, layout: Iterable[str], **derived: Callable[[], Column]) -> DataFrame:
+        """Adds the `derived` columns that were asked for. A whole table is put in its `layout`."""
+        if wanted := self.among(derived):
+            rows = rows.withColumns({name: derived[name]() for name in wanted})
+        return rows if self.columns else rows.selectExpr(*layout)
+
 
 Reader = Callable[[], DataFrame]
 Definition = Callable[["Tables", Needs], DataFrame]
@@ -81,5 +87,5 @@ class Tables:
         elif name in self._definitions:
             rows = self._definitions[name](self, Needs(columns))
         else:
-            raise KeyError(f"Table {name!r} is not stored here and cannot be derived.")
-        return rows.select(*columns) if columns else rows
+            raise LookupError(f"Table {name!r} is not stored here and cannot be derived.")
+        return rows.selectExpr(*columns) if columns else rows

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiremart.cleaning import definitions as cleaning
 from hiremart.operators.rows import literal_rows
-from hiremart.settings import DEFAULTS, Settings
+from hiremart.settings import Settings
 from hiremart.sources.layout import SOURCES, extract_of, extract_readers, extract_schema
-from hiremart.sources.releases import latest_release
+from hiremart.sources.releases import MARKERS, Release, current_release, latest_release
 from hiremart.sources.storage import Folder
 from hiremart.star import definitions as star
 from hiremart.tables import Reader, Tables
@@ -22,19 +22,17 @@ BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 DEFINITIONS = {**cleaning.DEFINITIONS, **star.DEFINITIONS}
 
 
-def tables_over(spark: SparkSession, stored: Mapping[str, Reader], settings: Settings = DEFAULTS) -> Tables:
-    """Tables that are read through `stored`, or derived from those."""
-    return Tables(spark, stored, DEFINITIONS, settings)
+def tables_over(spark: SparkSession, stored: Mapping[str, Reader], settings: Settings | None = None) -> Tables:
+    """Tables that are read through `stored`, or derived from those. Settings default to the session's."""
+    return Tables(spark, stored, DEFINITIONS, settings or Settings.of(spark))
 
 
-def from_dataframes(spark: SparkSession, frames: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> Tables:
+def from_dataframes(spark: SparkSession, frames: Mapping[str, DataFrame], settings: Settings | None = None) -> Tables:
     """Tables derived from DataFrames of any origin, named as sources, cleaned tables or star tables."""
     return tables_over(spark, {name: partial(frames.get, name) for name in frames}, settings)
 
 
-def open_warehouse(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, up_to: str = GOLD
-) -> Tables:
+def open_warehouse(spark: SparkSession, folder: str, settings: Settings | None = None, up_to: str = GOLD) -> Tables:
     """The current release of each layer of a warehouse, ignoring the layers after `up_to`.
 
     A source that had no export when bronze was loaded reads as an empty table.
@@ -50,8 +48,25 @@ def open_warehouse(
     return tables_over(spark, stored, settings)
 
 
-def open_tables(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Tables:
-    """The tables in a folder that holds either a built warehouse or Parquet extracts of the sources."""
-    if any(map(Folder(spark, folder).has, LAYERS)):
+def exported_tables(release: Release, settings: Settings | None = None) -> Tables:
+    """The tables of an export, under the warehouse's column names instead of their labels."""
+
+    def read(name: str) -> DataFrame:
+        return release.read(name).toDF(*release.notes["columns"][name])
+
+    return tables_over(release.spark, {name: partial(read, name) for name in release.schemas}, settings)
+
+
+def open_export(spark: SparkSession, folder: str, settings: Settings | None = None) -> Tables:
+    """The star that was last published to an export folder."""
+    return exported_tables(current_release(spark, folder), settings)
+
+
+def open_tables(spark: SparkSession, folder: str, settings: Settings | None = None) -> Tables:
+    """The tables in a folder that holds a published export, a warehouse or Parquet extracts of the sources."""
+    contents = Folder(spark, folder)
+    if contents.has(MARKERS):
+        return open_export(spark, folder, settings)
+    if any(map(contents.has, LAYERS)):
         return open_warehouse(spark, folder, settings)
     return tables_over(spark, extract_readers(spark, folder), settings)

@@ -44,6 +44,15 @@ def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns as plain tuples, in a fixed order."""
+    return sorted(map(tuple, result.select(*columns or "*").collect()), key=repr)
+
+
+def keyed(result: DataFrame, key: str, value: str) -> dict:
+    return dict(result.select(key, value).collect())
+
+
 def assert_matches_sql(result: DataFrame, name: str, folder: str, files: Mapping[str, str] = SQL) -> None:
     columns, rows = run_sql(name, folder, files)
     assert result.dtypes == columns, f"found {result.dtypes}, expected {columns}"
