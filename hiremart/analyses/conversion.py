@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.money import ratio
 from hiremart.model import Model, summarise
 from hiremart.operators.lookups import with_constants
+from hiremart.session import checkpointed
 
 # Where the firm finds candidates hardest to come by.
 SCARCE_DISCIPLINES = ("Marine Engineering", "Rail Signalling")
@@ -28,7 +29,7 @@ def cohort_conversion(model: Model) -> DataFrame:
 def client_conversion(model: Model) -> DataFrame:
     """Each client's offers per interview beside the firm's, to find those who interview and don't hire."""
     measures = ["cvs_sent", "reached_interview", "reached_offer", "interview_to_offer"]
-    clients = summarise(model, measures, ["client_key"])
+    clients = checkpointed(summarise(model, measures, ["client_key"]))
     firm = clients.agg(ratio(F.sum("reached_offer"), F.sum("reached_interview")).alias("firm_interview_to_offer"))
     named = model.label(clients, ["client_name"]).select("client_key", "client_name", *measures)
     return with_constants(named, firm).withColumnsRenamed(_COUNT_NAMES)

@@ -66,10 +66,11 @@ def time_to_offer(model: Model) -> DataFrame:
 def working_days_to_fill(tables: Tables) -> DataFrame:
     """Each placement's time to fill in working days, counted after the opening day up to the offer.
 
-    The calendar, a few thousand rows, is numbered once. A span is then the difference of two numbers.
+    The calendar has one row per day whatever the size of the firm, so it is numbered in one task and
+    broadcast. A span is then the difference of two numbers.
     """
     so_far = F.sum(F.col("is_working_day").cast("int")).over(Window.orderBy("calendar_date"))
-    numbered = tables.get("dim_date", "calendar_date", "is_working_day").select("calendar_date", so_far)
+    numbered = F.broadcast(tables.get("dim_date", "calendar_date", "is_working_day").select("calendar_date", so_far))
     elapsed = F.col("until_offer") - F.col("until_created")
     return (
         with_fill_dates(tables.get("clean_placements", "placement_ref", *APPLICATION), tables)

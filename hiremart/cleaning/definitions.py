@@ -44,8 +44,16 @@ def _status_events(tables: Tables, needs: Needs) -> DataFrame:
 
 
 def _status_history(tables: Tables, needs: Needs) -> DataFrame:
-    """Copies count once. Rows that share an id but differ all stay, for the key check to find."""
-    return tables.get("status_events", "history_id", *needs.among(records.HISTORY_COLUMNS)).distinct()
+    """Copies count once. Rows that share an id but differ all stay, for the checks to find.
+
+    Copies go before merges are applied. The other way about, Spark would look for them within the
+    join's partitions, where one busy candidate is one task.
+    """
+    typed = conform(tables.get("crm_status_history"), "crm_status_history")
+    once = typed.selectExpr(*dict.fromkeys(["history_id", "source_candidate_id", *needs.among(typed.columns)])).distinct()
+    if needs("candidate_id"):
+        once = records.with_surviving_candidate(once, tables.get("clean_merges"), "history_id")
+    return needs.finish(once, records.HISTORY_COLUMNS)
 
 
 def _transactions(tables: Tables, needs: Needs) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.cleaning.records import status_events
+from hiremart.cleaning.records import drop_merged, status_events
+from hiremart.cleaning.schemas import conform
 from hiremart.functions.keys import APPLICATION
 from hiremart.operators.lookups import distinct_keys
 from hiremart.operators.rows import stack
@@ -77,7 +78,10 @@ class RestatedSnapshot:
         """
         records = late_merges.selectExpr("explode(array(old_candidate_id, new_candidate_id)) AS candidate_id")
         affected = distinct_keys(records, ["candidate_id"])
-        events = status_events(raw_history, merges).join(affected, "candidate_id", "left_semi")
+        merged_in = merges.selectExpr("new_candidate_id AS source_candidate_id", "old_candidate_id AS candidate_id")
+        kept = drop_merged(affected, merges).withColumn("source_candidate_id", F.col("candidate_id"))
+        survivors = stack([kept, merged_in.join(affected, "candidate_id", "left_semi")])
+        events = conform(raw_history, "crm_status_history").join(survivors, "source_candidate_id")
         after = self._fold(events).select(*APPLICATION, F.struct(*self.VALUES).alias("after"))
         stored = self.table.matching(records, ["candidate_id"])
         before = stored.select(*APPLICATION, F.struct(*self.VALUES).alias("before"))

@@ -26,8 +26,6 @@ TYPICAL_EFFECT = 0.2
 # By how many standard deviations a feature must beat chance to be used.
 EVIDENCE = 2
 MAX_PASSES = 30
-# Every pass is a job of its own, so its tasks should not be much smaller than this.
-ROWS_PER_TASK = 250_000
 # The resolution at which scores are compared for the area under the ROC curve.
 SCORE_BINS = 10_000
 
@@ -62,7 +60,7 @@ def learn_and_score(rows: DataFrame, keys: Sequence[str], features: Mapping[str,
 
     hasher = FeatureHasher(inputCols=telling, outputCol="features", numFeatures=FEATURE_SLOTS)
     # A fixed order of summation keeps the fit the same from run to run.
-    in_order = training.repartition(seen // ROWS_PER_TASK + 1, *keys).sortWithinPartitions(*keys)
+    in_order = training.repartition(*keys).sortWithinPartitions(*keys)
     learner = LogisticRegression(regParam=1 / (seen * TYPICAL_EFFECT**2), standardization=False, maxIter=MAX_PASSES)
     fitted = learner.fit(hasher.transform(in_order))
     return hasher.transform(examples).select(*keys, "split", "label", _probability(fitted).alias("score"))
