@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
+from hiremart.errors import UnreadableSource
 from hiremart.functions.parsing import (
     DAY_FIRST_DATE,
     DAY_FIRST_TIME,
@@ -28,10 +29,6 @@ from hiremart.functions.parsing import (
 )
 
 
-class MissingColumn(ValueError):
-    """An export lacks a column that its schema declares."""
-
-
 class Field(NamedTuple):
     """A typed column, and the headers under which exports deliver it, most specific first."""
 
@@ -43,7 +40,7 @@ class Field(NamedTuple):
         for header in self.headers:
             if header in columns:
                 return header
-        raise MissingColumn(f"{source} has no column {' or '.join(self.headers)}.")
+        raise UnreadableSource(f"{source} has no column {' or '.join(self.headers)}.")
 
 
 def _field(name: str, style: Style = TEXT, *headers: str) -> Field:

@@ -11,6 +11,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hiremart.errors import UnreadableSource, naming_bad_data
 from hiremart.incremental.applications import ApplicationSnapshot
 from hiremart.incremental.bronze import load_modified
 from hiremart.incremental.finance import FeeLedger, PlacementStore
@@ -22,8 +23,10 @@ from hiremart.plans.summaries import summarise_bronze, summarise_silver, summari
 from hiremart.quality.gate import run_checks, violations
 from hiremart.reports.requests import Request, answer
 from hiremart.session import build_session
-from hiremart.sources.files import find_exports, read_csv_export
+from hiremart.sources.csv_exports import read_csv_export
+from hiremart.sources.files import find_exports
 from hiremart.sources.layout import RECORD_SOURCES
+from hiremart.sources.releases import superseded_folders
 from hiremart.streaming.applications import ApplicationStates
 from hiremart.streaming.runner import Pace, read_stream
 from hiremart.streaming.totals import TeamIncome, WeeklyActivity
@@ -49,11 +52,11 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _deliver(rows: DataFrame, args: Namespace, status: int = SUCCESS) -> int:
+def _deliver(rows: DataFrame, args: Namespace, status: int = SUCCESS, in_order: bool = False) -> int:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        rows.show(args.rows, truncate=60)
+        (rows if in_order else rows.orderBy(*rows.columns)).show(args.rows, truncate=60)
     return status
 
 
@@ -111,7 +114,7 @@ def _ask(spark: SparkSession, args: Namespace) -> int:
     for name, value in args.where:
         filters.setdefault(name, []).append(value)
     request = Request(args.measures, args.by, filters, args.role, args.viewer, args.largest_first)
-    return _deliver(answer(open_model(spark, args.folder), request), args)
+    return _deliver(answer(open_model(spark, args.folder), request), args, in_order=True)
 
 
 def _load_modified(spark: SparkSession, args: Namespace) -> int:
@@ -151,6 +154,13 @@ def _stream(spark: SparkSession, args: Namespace) -> int:
     return SUCCESS
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> int:
+    """List the release folders of a layer, export or stored table that are no longer in use."""
+    for path in superseded_folders(spark, args.folder):
+        print(path)
+    return SUCCESS
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -187,6 +197,7 @@ def _parser() -> ArgumentParser:
     command("violations", _violations, "folder", "family", "check")
     command("export", _export, "warehouse", "export")
     command("query", _query, "name", "folder")
+    command("superseded", _superseded, "folder")
     command("load-modified", _load_modified, "sources", "store")
 
     ask = command("ask", _ask, "folder")
@@ -225,7 +236,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("hiremart").setLevel(logging.INFO)
     try:
-        return args.run(build_session(args.master, dict(args.conf)), args)
-    except (ValueError, LookupError, FileNotFoundError) as error:
+        with naming_bad_data():
+            return args.run(build_session(args.master, dict(args.conf)), args)
+    except (UnreadableSource, ValueError, LookupError, FileNotFoundError) as error:
         print(f"hiremart: {error}", file=sys.stderr)
-        return MISUSED
+        return BLOCKED if isinstance(error, UnreadableSource) else MISUSED

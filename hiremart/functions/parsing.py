@@ -12,7 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNREADABLE = "Unreadable value"
+from hiremart.errors import UNREADABLE
+
+
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _as_written(text: str) -> str:

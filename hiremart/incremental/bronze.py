@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.cleaning.schemas import audit_time
+from hiremart.operators.rows import schema_of
 from hiremart.session import concurrently
 from hiremart.sources.batches import BatchTable
 
@@ -24,8 +25,7 @@ class Loaded(NamedTuple):
 
 def stored_source(export: DataFrame, source: str, store_dir: str) -> BatchTable:
     """The stored table of a source, which has the columns of its export."""
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in export.dtypes)
-    return BatchTable(export.sparkSession, f"{store_dir}/{source}", schema)
+    return BatchTable(export.sparkSession, f"{store_dir}/{source}", schema_of(export))
 
 
 def append_modified(export: DataFrame, source: str, store_dir: str) -> Loaded:
@@ -47,4 +47,5 @@ def append_modified(export: DataFrame, source: str, store_dir: str) -> Loaded:
 
 def load_modified(spark: SparkSession, exports: Mapping[str, DataFrame], store_dir: str) -> list[Loaded]:
     """One run over several sources, each of which keeps its own position."""
-    return list(concurrently(spark, lambda source: append_modified(exports[source], source, store_dir), exports).values())
+    loaded = concurrently(spark, lambda source: append_modified(exports[source], source, store_dir), exports)
+    return list(loaded.values())

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremart.functions.parsing import quoted
+
 
 def one_row(spark: SparkSession) -> DataFrame:
     """A single row without columns, to select literals from."""
@@ -26,6 +28,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], sche
     return listed if rows else listed.where("false")
 
 
+def schema_of(rows: DataFrame) -> str:
+    """A table's columns and types, as SQL declares them."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null."""
     tables = list(tables)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from hiremart.operators.rows import literal_rows
+from hiremart.operators.rows import literal_rows, schema_of, stack
 
 # A key with more events than this is not sorted in one task.
 CROWDED_ABOVE = 100_000
@@ -34,10 +34,9 @@ def days_since_previous(
     crowded = _crowded_keys(events, keys, crowded_above)
     if not crowded:
         return _event_by_event(events, keys, time, event_id, to)
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in events.select(*keys).dtypes)
-    listed = F.broadcast(literal_rows(events.sparkSession, map(Row.asDict, crowded), schema))
-    ordinary = _event_by_event(events.join(listed, list(keys), "left_anti"), keys, time, event_id, to)
-    return ordinary.unionByName(_day_by_day(events.join(listed, list(keys), "left_semi"), keys, time, event_id, to))
+    listed = F.broadcast(literal_rows(events.sparkSession, map(Row.asDict, crowded), schema_of(events.select(*keys))))
+    ordinary, outsized = (events.join(listed, list(keys), how) for how in ("left_anti", "left_semi"))
+    return stack([_event_by_event(ordinary, keys, time, event_id, to), _day_by_day(outsized, keys, time, event_id, to)])
 
 
 def _crowded_keys(events: DataFrame, keys: Sequence[str], threshold: int) -> list[Row]:

@@ -11,8 +11,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremart.cleaning.definitions import CLEANED_FROM
+from hiremart.errors import naming_bad_data
 from hiremart.session import concurrently, work_folder
-from hiremart.sources.files import find_exports, read_csv_export, read_document
+from hiremart.sources.csv_exports import read_csv_export
+from hiremart.sources.files import find_exports, read_document
 from hiremart.sources.layout import DOCUMENT_SOURCES, SOURCES
 from hiremart.sources.releases import Release, begin_release
 from hiremart.star.definitions import FACT_DATES, STAR_TABLES
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 BY_DATE_ABOVE = 50_000_000
 
 
+@naming_bad_data()
 def load_bronze(
     spark: SparkSession, source_dir: str, warehouse_dir: str, locations: Mapping[str, str] | None = None, **notes: Any
 ) -> Release:
@@ -75,6 +78,7 @@ def built(tables: Tables) -> Tables:
     return tables
 
 
+@naming_bad_data()
 def _store(tables: Tables, names: Sequence[str], release: Release, dates: Mapping[str, str]) -> Release:
     """Writes tables side by side. One that needs another waits for it and reads the stored copy."""
     locks = {name: Lock() for name in names}

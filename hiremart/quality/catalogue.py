@@ -151,8 +151,10 @@ PRIMARY_KEYS = (
 ANCHORS = (
     "clean_status_history.history_id",
     "dim_date.fiscal_year",
-    "fact_application.application_id",
-    "fact_application_line.application_id",
+    "fact_application.candidate_id",
+    "fact_application.joborder_id",
+    "fact_application_line.candidate_id",
+    "fact_application_line.joborder_id",
     "fact_application_line.status_to_key",
     "fact_application_line.status_from_key",
     "fact_application_line.event_date_key",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.keys import APPLICATION
-from hiremart.operators.lookups import distinct_keys
 from hiremart.operators.rows import stack
 from hiremart.quality.checks import repeated_keys
 from hiremart.star.definitions import APPLICATIONS, FEES, LINES, PLACEMENTS, TARGETS
@@ -23,14 +22,17 @@ def reconcile_facts(tables: Tables) -> DataFrame:
     def measured(fact: str, side: str, rows: DataFrame, *more: str) -> DataFrame:
         return rows.selectExpr(f"'{fact}' AS fact_name", f"count(*) AS {side}_rows", *more)
 
-    applications, targets = tables.get(APPLICATIONS), tables.get(TARGETS)
-    known = distinct_keys(applications, APPLICATION).withColumn("has_application", F.lit(True))
-    lines = tables.get(LINES).join(known, APPLICATION, "left")
+    targets = tables.get(TARGETS)
+    crm_rows = stack(tables.get(fact).selectExpr(*APPLICATION, f"1 AS {fact}") for fact in (APPLICATIONS, LINES))
+    pairs = crm_rows.groupBy(*APPLICATION).agg(F.count(APPLICATIONS).alias("heads"), F.count(LINES).alias("lines"))
     measurements = [
+        pairs.selectExpr(
+            f"""stack(2,
+                '{APPLICATIONS}', zeroifnull(sum(heads)), 0L,
+                '{LINES}', zeroifnull(sum(lines)), sum(IF(heads = 0, lines, 0))) AS (fact_name, fact_rows, defects)"""
+        ),
         measured(APPLICATIONS, "source", tables.get("status_events", *APPLICATION).distinct()),
-        measured(APPLICATIONS, "fact", applications),
         measured(LINES, "source", tables.get("clean_status_history")),
-        measured(LINES, "fact", lines, "count_if(has_application IS NULL) AS defects"),
         measured(PLACEMENTS, "source", tables.get("clean_placements")),
         measured(PLACEMENTS, "fact", tables.get(PLACEMENTS)),
         measured(TARGETS, "source", tables.get("clean_targets"), "sum(target_gbp) AS source_amount"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +20,7 @@ SPARK_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh generates several hundred classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column makes plans several times slower to build.
@@ -62,17 +63,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run `job` for every item at once, so that small tables don't queue behind large ones.
 
-    The jobs inherit the caller's job group and scheduler pool. If one fails, those that have not
-    started are dropped and its error is raised.
+    The jobs inherit the caller's job group and scheduler pool. The first failure cancels the others
+    and is raised.
     """
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+
+    def tagged(item: Item) -> Result:
+        context.addJobTag(tag)
+        return job(item)
+
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
-        try:
-            return {item: future.result() for item, future in running.items()}
-        finally:
-            pool.shutdown(cancel_futures=True)
+        futures = {item: pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items}
+        finished, unfinished = wait(futures.values(), return_when=FIRST_EXCEPTION)
+        while unfinished := [future for future in unfinished if not future.cancel()]:
+            context.cancelJobsWithTag(tag)
+            unfinished = wait(unfinished, timeout=0.5).not_done
+    for future in finished:
+        future.result()
+    return {item: future.result() for item, future in futures.items()}

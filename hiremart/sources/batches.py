@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from hiremart.operators.lookups import distinct_keys
 from hiremart.operators.ranking import top
 from hiremart.operators.rows import literal_rows
-from hiremart.sources.releases import latest_release, release_after
+from hiremart.sources.releases import PARTS, latest_release, release_after
 
 # A boolean column that marks, in a batch for a keyed table, the keys to remove.
 DELETED = "_deleted"
@@ -61,7 +61,7 @@ class BatchTable:
 
     @property
     def _parts(self) -> list[str]:
-        return self.notes.get("parts", [])
+        return self.notes.get(PARTS, [])
 
     def _publish(self, rows: DataFrame, earlier: list[str], notes: dict[str, Any]) -> None:
         release = release_after(self.spark, self.path, self._release)
@@ -70,7 +70,7 @@ class BatchTable:
             rows = rows.withColumns({DELETED: deleted, "_release": F.lit(release.number)})
         release.write(_ROWS, rows.to(StructType.fromDDL(self._schema)))
         notes = {name: note() if callable(note) else note for name, note in notes.items()}
-        self._release = release.publish(**{**self.notes, **notes, "parts": [*earlier, release.name]})
+        self._release = release.publish(**{**self.notes, **notes, PARTS: [*earlier, release.name]})
 
     def _all_versions(self) -> DataFrame:
         if not self._parts:

@@ -7,7 +7,7 @@ writes to a new folder and then adds one small marker file, and readers follow t
     gold/_releases/00000002.json
 
 A build that stops early leaves no marker and is never seen. Earlier folders stay in place for
-readers that still use them; expiring them is left to the storage's retention policy.
+readers that still use them. `superseded_folders` lists them for whoever manages the storage.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from hiremart.sources.storage import Folder
 from hiremart.tables import Reader
 
 MARKERS = "_releases"
+# The note under which a release lists the release folders that its tables consist of.
+PARTS = "parts"
 
 
 @dataclass
@@ -89,3 +91,11 @@ def release_after(spark: SparkSession, path: str, previous: Release | None) -> R
 def begin_release(spark: SparkSession, path: str) -> Release:
     """An empty, unpublished release that will replace the current one."""
     return release_after(spark, path, latest_release(spark, path))
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that neither the current release nor a build in progress can still need."""
+    current = current_release(spark, path)
+    in_use = {current.name, *current.notes.get(PARTS, ())}
+    older = (name for name in current.folder.matching("[0-9]" * 8 + "-*") if int(name[:8]) <= current.number)
+    return [current.folder / name for name in older if name not in in_use]

@@ -22,9 +22,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 
-    def size_of(self, name: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def matching(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        return [status.getPath().getName() for status in self._files.globStatus(self._hadoop_path(self / pattern))]
 
     def last_matching(self, pattern: str) -> str | None:
         """The full path of the match that sorts last, if anything matches."""

@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 
 from hiremart.cleaning import queries
-from hiremart.cleaning.schemas import MissingColumn, conform
+from hiremart.cleaning.schemas import conform
+from hiremart.errors import UnreadableSource
 from hiremart.operators.rows import literal_rows
 from tests.comparison import keyed, rows_of
 from tests.firm import Firm, small_firm
@@ -71,5 +72,5 @@ def test_a_list_can_be_exported_under_its_own_headers(spark):
     row["date_modified"] = "2022-10-01 09:00:00"
     raw = literal_rows(spark, [row], ", ".join(f"{name} string" for name in row))
     assert rows_of(conform(raw, "ref_discipline")) == [(4, "Audit", date(2022, 10, 1), None, datetime(2022, 10, 1, 9))]
-    with pytest.raises(MissingColumn, match="valid_to"):
+    with pytest.raises(UnreadableSource, match="valid_to"):
         conform(raw.drop("valid_to"), "ref_discipline")

@@ -1,49 +1,60 @@
 from __future__ import annotations
 
 import csv
-from types import SimpleNamespace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from hiremart.session import shared_folder
+from hiremart.errors import UnreadableSource, naming_bad_data
 from hiremart.sources import batches
 from hiremart.sources.batches import DELETED, BatchTable
-from hiremart.sources.files import fingerprint, read_csv_export, read_document
-from hiremart.sources.releases import begin_release, latest_release
+from hiremart.sources.csv_exports import read_csv_export
+from hiremart.sources.files import fingerprint, read_document
+from hiremart.sources.releases import begin_release, latest_release, superseded_folders
 from tests.comparison import assert_same_rows, keyed, rows_of
 
 # Awkward field values, made up for the test.
 ONE_LINE = ['a, "b"', "back\\slash\\", '\\"', " padded ", "# hash", "NULL", "007", "naïve 急募 🚂", "x" * 20_000, None]
 MANY_LINES = ["two\nlines", "two\r\nlines", "\n\n", 'ends in "\r']
 
+# The size limits at which a file of a few lines is treated as a small, a large or a very large one.
+SIZES = {"small": (10**9, 10**9), "large": (0, 10**9), "very large": (0, 0)}
+
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("split_above", [0, 10**9])
+@pytest.mark.parametrize("size", SIZES)
 @pytest.mark.parametrize("values", [ONE_LINE, ONE_LINE + MANY_LINES], ids=["one line", "many lines"])
-def test_text_survives_a_csv_export(spark, tmp_path, values, split_above, line_end):
+def test_text_survives_a_csv_export(spark, tmp_path, values, size, line_end):
     rows = [(str(number), value, value) for number, value in enumerate(values)]
-    path = tmp_path / "export.csv"
-    with open(path, "w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file, lineterminator=line_end).writerows([("id", "free text", "last"), *rows])
-    landed = read_csv_export(spark, str(path), split_above)
+    for part in ("a.csv", "b.csv"):
+        with open(tmp_path / part, "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("id", "free text", "last"), *rows])
+    landed = read_csv_export(spark, str(tmp_path), *SIZES[size])
     assert landed.dtypes == [("id", "string"), ("free text", "string"), ("last", "string")]
-    assert_same_rows(landed.collect(), rows)
+    assert_same_rows(landed.collect(), rows * 2)
 
 
-def test_a_large_export_without_line_breaks_is_read_in_parallel(spark, configure, tmp_path):
-    configure({"spark.sql.files.maxPartitionBytes": "10000"})
-    (tmp_path / "log.csv").write_text("id,note\n" + "".join(f'{n},"a, ""b"""\n' for n in range(5000)))
-    landed = read_csv_export(spark, str(tmp_path / "log.csv"), split_above=0)
-    tasks = landed.groupBy(F.spark_partition_id(), "note").count().collect()
-    assert len(tasks) > 4 and {row.note for row in tasks} == {'a, "b"'}
-    assert sum(row["count"] for row in tasks) == 5000
+@pytest.mark.parametrize("note", ['a, "b"', 'a,\n1,"b"\n\nc'], ids=["one line", "many lines"])
+def test_a_very_large_file_is_read_in_parallel(spark, configure, tmp_path, note):
+    configure({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(str(number), note) for number in range(5000)]
+    with open(tmp_path / "log.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    landed = read_csv_export(spark, str(tmp_path / "log.csv"), *SIZES["very large"])
+    found = landed.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in found}) > 4
+    assert_same_rows((row[:2] for row in found), rows)
 
 
-def test_a_row_with_too_many_fields_fails_the_load(spark, tmp_path):
-    (tmp_path / "bad.csv").write_text("a,b\n1,2,3\n")
-    with pytest.raises(Exception, match="MALFORMED"):
-        read_csv_export(spark, str(tmp_path / "bad.csv")).collect()
+# The broken files are made up for the test.
+@pytest.mark.parametrize("size", SIZES)
+@pytest.mark.parametrize("second_file", ['a,b\n1,2,3\n', 'b,a\n1,2\n', 'a,b\n"1,2\n3,4\n'])
+def test_a_malformed_export_fails_the_load(spark, tmp_path, second_file, size):
+    (tmp_path / "1.csv").write_text('a,b\n"one\nline more",2\n')
+    (tmp_path / "2.csv").write_text(second_file)
+    with pytest.raises(UnreadableSource), naming_bad_data():
+        read_csv_export(spark, str(tmp_path), *SIZES[size]).collect()
 
 
 def test_a_document_is_read_whole(spark, tmp_path):
@@ -81,11 +92,6 @@ def test_later_batches_replace_and_delete_rows_across_compaction(spark, tmp_path
         expected.pop(batch * 2, None)
         assert keyed(table.read(), "id", "batch") == expected
         assert table.notes["position"] == batch and len(table.notes["parts"]) <= 2
-
-
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
-    assert shared_folder(configured) == "hdfs:///shared"
+    assert [Path(folder).name[:8] for folder in superseded_folders(spark, str(tmp_path))] == [
+        f"{number:08d}" for number in (1, 2, 3)
+    ]
