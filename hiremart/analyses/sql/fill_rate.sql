@@ -1,5 +1,6 @@
 WITH mature AS (
-    SELECT ifnull(discipline, 'Unknown') AS discipline, joborder_id IN (SELECT joborder_id FROM fin_placements) AS filled
+    SELECT ifnull(discipline, 'Unknown') AS discipline,
+           joborder_id IN (SELECT joborder_id FROM fin_placements) AS filled
     FROM clean_job_orders
     WHERE created_at::DATE <= DATE '2026-05-15'
 )

@@ -50,7 +50,8 @@ def _status_history(tables: Tables, needs: Needs) -> DataFrame:
     join's partitions, where one busy candidate is one task.
     """
     typed = conform(tables.get("crm_status_history"), "crm_status_history")
-    once = typed.selectExpr(*dict.fromkeys(["history_id", "source_candidate_id", *needs.among(typed.columns)])).distinct()
+    compared = dict.fromkeys(["history_id", "source_candidate_id", *needs.among(typed.columns)])
+    once = typed.selectExpr(*compared).distinct()
     if needs("candidate_id"):
         once = records.with_surviving_candidate(once, tables.get("clean_merges"), "history_id")
     return needs.finish(once, records.HISTORY_COLUMNS)

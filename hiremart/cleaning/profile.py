@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.cleaning.schemas import field_of
+from hiremart.functions.parsing import try_read
 from hiremart.operators.rows import stack
 from hiremart.tables import Tables
 
@@ -29,10 +30,7 @@ def profile_dates(tables: Tables, fields: Mapping[str, Sequence[str]] = PROFILED
 def _profile(raw: DataFrame, source: str, names: Sequence[str]) -> DataFrame:
     fields = [field_of(source, name) for name in names]
     styles = {field.header_in(source, raw.columns): field.style for field in fields}
-    values = raw.selectExpr(
-        *styles,
-        *(f"CAST({style.lenient_sql(text)} AS timestamp_ntz) AS read_{text}" for text, style in styles.items()),
-    )
+    times = {f"read_{text}": try_read(text, style).cast("timestamp_ntz") for text, style in styles.items()}
     summaries = [
         F.expr(
             f"""struct(
@@ -45,4 +43,4 @@ def _profile(raw: DataFrame, source: str, names: Sequence[str]) -> DataFrame:
         )
         for text in styles
     ]
-    return values.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    return raw.withColumns(times).agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))

@@ -38,7 +38,8 @@ STREAMS = {
     "weekly-activity": ("crm_status_history", WeeklyActivity),
     "income-vs-target": ("fin_transactions", TeamIncome),
 }
-SUCCESS, BLOCKED, MISUSED = 0, 1, 2
+# Exit statuses. 1 is left to crashes, so that a scheduler can retry those and only those.
+SUCCESS, MISUSED, BLOCKED = 0, 2, 3
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -226,7 +227,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Returns 0 on success, 1 if bad data blocked publication, and 2 for a request that makes no sense."""
+    """Returns 0 on success, 2 for a request that makes no sense, and 3 if bad data stopped the job."""
     args = _parser().parse_args(arguments)
     if args.run is None:
         for name, query in named_queries().items():

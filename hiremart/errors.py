@@ -28,4 +28,4 @@ def naming_bad_data() -> Iterator[None]:
         complaints = [line[line.index(sign) :] for sign in _SIGNS_OF_BAD_DATA for line in lines if sign in line]
         if not complaints:
             raise
-        raise UnreadableSource(complaints[0]) from error
+        raise UnreadableSource(complaints[0].partition(" SQLSTATE")[0]) from error

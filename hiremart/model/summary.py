@@ -27,7 +27,7 @@ def summarise(model: Model, measures: Sequence[str], by: Sequence[str] = ()) ->
 
     A fact that is not related to one of the attributes is not split by it: its figure is repeated.
     """
-    totals = totals_behind(measures)
+    totals, by = totals_behind(measures), list(dict.fromkeys(by))
     parts = _labelled_sums(model, totals, by)
     complete = parts.get(tuple(by))
     rows = stack(

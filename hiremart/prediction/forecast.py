@@ -47,11 +47,11 @@ class _Frame:
     def months_before(self, day: Column | str) -> Column:
         return (self.as_of.year - F.year(day)) * 12 + self.as_of.month - F.month(day)
 
-    def each_day(self, latest: Column, earliest: Column) -> Column:
-        """Generates `back` and `day`: the reporting day as it was `latest` to `earliest` months ago."""
-        days = ", ".join(f"struct({n} AS back, add_months('{self.as_of}', -{n}) AS day)" for n in range(self.history + 1))
-        first = F.greatest(latest, F.lit(0))
-        return F.inline(F.slice(F.expr(f"array({days})"), first + 1, F.greatest(earliest - first + 1, F.lit(0))))
+    def each_day(self, condition: str) -> Column:
+        """Generates the reporting `day` as it was some months `back`, for each `past` that meets a condition."""
+        months = range(self.history + 1)
+        days = ", ".join(f"struct({back} AS back, add_months('{self.as_of}', -{back}) AS day)" for back in months)
+        return F.expr(f"inline(filter(array({days}), past -> {condition}))")
 
 
 def income_forecast(model: Model, as_of: date | None = None, horizon: int = 6, history: int = 24) -> DataFrame:
@@ -150,7 +150,8 @@ def _stock(timelines: DataFrame, frame: _Frame) -> DataFrame:
     """Per segment and month ahead: the weight `in_hand`, and that `held_before` on days whose outcome is known."""
     entered = F.least(*(f"{stage}_date" for stage in (*OPEN_STAGES, BOOKED, BILLED)))
     left = F.coalesce(F.date_add("billed_date", BILLING_TAIL_DAYS), F.when(F.isnull("booked_date"), F.col("exit_date")))
-    held = _with_segment(timelines.select("*", frame.each_day(frame.months_before(left), frame.months_before(entered))))
+    spans = timelines.withColumns({"entered": entered, "until": F.coalesce(left, F.lit(frame.as_of))})
+    held = _with_segment(spans.select("*", frame.each_day("entered <= past.day AND past.day <= until")))
     new_business = one_row(timelines.sparkSession).selectExpr(
         f"'{NEW_BUSINESS}' AS stage", "0L AS weeks", f"explode(sequence(0, {frame.history})) AS back", "1 AS weight"
     )
@@ -165,17 +166,16 @@ def _stock(timelines: DataFrame, frame: _Frame) -> DataFrame:
 
 def _proceeds(documents: DataFrame, timelines: DataFrame, frame: _Frame) -> DataFrame:
     """Per segment and month ahead: what was `billed` and `refunded` for work that had stood there."""
-    age = frame.months_before("document_date")
     followed = (
-        documents.where(age >= 1)
+        documents.withColumn("age", frame.months_before("document_date"))
+        .where("age >= 1")
         .join(timelines, APPLICATION, "left")
-        .select("*", frame.each_day(age, age + frame.horizon - 1))
-        .where("document_date > day")
+        .select("*", frame.each_day(f"past.day < document_date AND past.back < age + {frame.horizon}"))
     )
     is_refund, amount = F.col("doc_type") == CREDIT_NOTE, F.col("net_amount_gbp")
     return (
         _with_segment(followed)
-        .groupBy(*SEGMENT, (F.col("back") - age).alias("ahead"))
+        .groupBy(*SEGMENT, F.expr("back - age AS ahead"))
         .agg(
             F.sum(F.when(is_refund, 0).otherwise(amount)).alias("billed"),
             F.sum(F.when(is_refund, amount).otherwise(0)).alias("refunded"),

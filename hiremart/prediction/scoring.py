@@ -51,14 +51,14 @@ def learn_and_score(rows: DataFrame, keys: Sequence[str], features: Mapping[str,
     Features are categories. Null is a category of its own, and one not seen in training has no effect.
     If no feature tells the training labels apart, everyone gets the smoothed base rate.
     """
-    categories = [F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in features.items()]
+    categories = [F.xxhash64(value).alias(name) for name, value in features.items()]
     examples = checkpointed(rows.select(*keys, "split", "label", *categories))
     training = examples.where(F.col("split") == TRAIN)
     seen, positive, telling = _screen(training, list(features))
     if not telling:
         return examples.select(*keys, "split", "label", F.lit((positive + 1) / (seen + 2)).alias("score"))
 
-    hasher = FeatureHasher(inputCols=telling, outputCol="features", numFeatures=FEATURE_SLOTS)
+    hasher = FeatureHasher(inputCols=telling, categoricalCols=telling, outputCol="features", numFeatures=FEATURE_SLOTS)
     # A fixed order of summation keeps the fit the same from run to run.
     in_order = training.repartition(*keys).sortWithinPartitions(*keys)
     learner = LogisticRegression(regParam=1 / (seen * TYPICAL_EFFECT**2), standardization=False, maxIter=MAX_PASSES)

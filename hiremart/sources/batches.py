@@ -18,10 +18,11 @@ from hiremart.operators.lookups import distinct_keys
 from hiremart.operators.ranking import top
 from hiremart.operators.rows import literal_rows
 from hiremart.sources.releases import PARTS, latest_release, release_after
+from hiremart.sources.storage import Folder
 
 # A boolean column that marks, in a batch for a keyed table, the keys to remove.
 DELETED = "_deleted"
-# Readers must merge the batches, so after this many the table is written out whole.
+# Beyond this many parts, the small recent ones are combined so that readers open fewer files.
 COMPACT_AFTER = 24
 
 _ROWS = "rows"
@@ -37,23 +38,21 @@ class BatchTable:
 
     @property
     def notes(self) -> dict[str, Any]:
-        """What the last batch noted, such as how far it had read."""
+        """What the batches so far have noted, such as how far they had read."""
         return self._release.notes if self._release else {}
 
     def read(self) -> DataFrame:
-        return self._current(self._all_versions())
+        return self._current(self._versions(self._parts))
 
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that agree with some of `rows` in columns that never change."""
-        if not self._parts:
-            return self.read()
-        return self._current(self._all_versions().join(distinct_keys(rows, on), list(on), "left_semi"))
+        return self._current(self._versions(self._parts).join(distinct_keys(rows, on), list(on), "left_semi"))
 
     def commit(self, rows: DataFrame, **notes: Any) -> None:
         """Stores a batch of new, changed and deleted rows. A note may be a function, called after the write."""
         self._publish(rows, self._parts, notes)
-        if self.key and len(self._parts) > COMPACT_AFTER:
-            self.replace(self.read())
+        if len(self._parts) > COMPACT_AFTER:
+            self._compact()
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Stores `rows` as the whole table."""
@@ -72,15 +71,25 @@ class BatchTable:
         notes = {name: note() if callable(note) else note for name, note in notes.items()}
         self._release = release.publish(**{**self.notes, **notes, PARTS: [*earlier, release.name]})
 
-    def _all_versions(self) -> DataFrame:
-        if not self._parts:
+    def _compact(self) -> None:
+        """Leaves alone the old parts that outweigh all later ones, so small batches never rewrite a large table."""
+        sizes = [Folder(self.spark, f"{self.path}/{part}").size() for part in self._parts]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        recent = self._versions(self._parts[kept:])
+        self._publish(self._newest(recent) if self.key else recent, self._parts[:kept], {})
+
+    def _versions(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
             return literal_rows(self.spark, [], self._schema)
-        folders = (self._release.folder / f"{part}/{_ROWS}" for part in self._parts)
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{part}/{_ROWS}" for part in parts))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return top(versions, 1, self.key, [F.desc("_release")]).drop("position")
 
     def _current(self, versions: DataFrame) -> DataFrame:
         if not self.key:
             return versions
-        if len(self._parts) > 1:
-            versions = top(versions, 1, self.key, [F.desc("_release")]).drop("position")
-        return versions.where(~F.col(DELETED)).drop(DELETED, "_release")
+        newest = self._newest(versions) if len(self._parts) > 1 else versions
+        return newest.where(~F.col(DELETED)).drop(DELETED, "_release")

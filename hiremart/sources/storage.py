@@ -19,6 +19,9 @@ class Folder:
         """The full path of an entry. A name that is already a full path stays as it is."""
         return name if name.startswith("/") or ":/" in name else f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        return self._files.exists(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 

@@ -49,7 +49,8 @@ def fact_application(tables: Tables, needs: Needs) -> DataFrame:
     """One row per candidate and vacancy: milestone dates, funnel flags, current stage and speed."""
     rows = fold_events(tables.get("status_events"), tables.settings.codes)
     if needs("current_stage_key"):
-        rows = with_stage_key(with_funnel_columns(rows, "current_status"), "current_status", tables, "current_stage_key")
+        rows = with_funnel_columns(rows, "current_status")
+        rows = with_stage_key(rows, "current_status", tables, "current_stage_key")
     if needs("can_relocate"):
         rows = with_relocation(rows, tables)
     rows = with_vacancy_keys(rows, needs.among(DIMENSION_KEYS), tables)

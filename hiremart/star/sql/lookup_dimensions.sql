@@ -3,7 +3,8 @@ SELECT 'dim_office' AS dimension, rank() OVER (ORDER BY entry) AS member_key, en
        NULL::DATE AS valid_from, NULL::DATE AS valid_to, NULL::VARCHAR AS stage_type
 FROM ref_lists WHERE list_name = 'office'
 UNION ALL
-SELECT 'dim_industry', entry_id, entry, industry, industry_id::INTEGER, NULL, NULL, valid_from::DATE, valid_to::DATE, NULL
+SELECT 'dim_industry', entry_id, entry, industry, industry_id::INTEGER, NULL, NULL,
+       valid_from::DATE, valid_to::DATE, NULL
 FROM ref_lists WHERE list_name = 'industry'
 UNION ALL
 SELECT 'dim_discipline', entry_id, entry, NULL, NULL, NULL, NULL, valid_from::DATE, valid_to::DATE, NULL

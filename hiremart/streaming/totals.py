@@ -6,6 +6,8 @@ hot vacancy or placement is a few rows by then, and is added to the stored total
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,7 @@ from hiremart.model import Model, summarise
 from hiremart.model.measures import add_up
 from hiremart.operators.lookups import join_null_safe
 from hiremart.operators.rows import stack
+from hiremart.session import checkpointed
 from hiremart.sources.batches import BatchTable
 from hiremart.star.finance import with_amount_in_pounds
 from hiremart.streaming import runner
@@ -75,6 +78,12 @@ class TeamIncome:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @cached_property
+    def _targets(self) -> DataFrame:
+        """Totalled once per run rather than once per micro-batch."""
+        by_team = summarise(self.model, ["target_gbp"], ["team", "month_start_date"])
+        return checkpointed(by_team.toDF(*self.KEY, "target_gbp"))
+
     def _add(self, documents: DataFrame, batch_id: int) -> None:
         tables = self.model.tables
         added = (
@@ -85,6 +94,5 @@ class TeamIncome:
             .withColumn("consultant_key", or_unknown_key("consultant_key"))
         )
         months = stack([self.read(), self.model.label(added, ["team"])]).groupBy(*self.KEY)
-        targets = summarise(self.model, ["target_gbp"], ["team", "month_start_date"]).toDF(*self.KEY, "target_gbp")
-        figures = join_null_safe(months.agg(*add_up(["documents", "income_gbp"])), targets, self.KEY, "left")
+        figures = join_null_safe(months.agg(*add_up(["documents", "income_gbp"])), self._targets, self.KEY, "left")
         self.table.replace(figures.withColumn("income_vs_target", ratio("income_gbp", "target_gbp")), batch_id=batch_id)

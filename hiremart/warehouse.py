@@ -65,6 +65,8 @@ def open_export(spark: SparkSession, folder: str, settings: Settings | None = No
 def open_tables(spark: SparkSession, folder: str, settings: Settings | None = None) -> Tables:
     """The tables in a folder that holds a published export, a warehouse or Parquet extracts of the sources."""
     contents = Folder(spark, folder)
+    if not contents.exists():
+        raise FileNotFoundError(f"There is no folder {folder}.")
     if contents.has(MARKERS):
         return open_export(spark, folder, settings)
     if any(map(contents.has, LAYERS)):

@@ -143,7 +143,8 @@ def small_firm() -> Firm:
     firm.event(6, 2, 10, "2025-01-08 10:00:00", 400, 999)
     firm.event(7, 3, 10, "2025-01-09 10:00:00", 0, 400)
 
-    firm.add("fin_placements", "P1", 10, 9, 2, "Southport", "03/03/2025", "10/3/2025", "7/4/2025", "100000", "20", "EUR")
+    placed_started_left = ("03/03/2025", "10/3/2025", "7/4/2025")
+    firm.add("fin_placements", "P1", 10, 9, 2, "Southport", *placed_started_left, "100000", "20", "EUR")
     firm.add("fin_transactions", "I1", "INV", "P1", "14/03/2025", "20000", "EUR")
     firm.add("fin_transactions", "C1", "CRN", "P1", "20/04/2025", "10000", "EUR")
     firm.add("fin_transactions", "C2", "CRN", "P404", "22/04/2025", "500", "GBP")

@@ -146,4 +146,5 @@ def test_settings_can_come_from_the_session(spark):
     assert Settings.of(session) == DEFAULTS
     for name, text in {"as_of": "2027-01-31", "fiscal_start_month": "1", "codes": "1,2,3,4"}.items():
         session.conf.set(f"spark.hiremart.{name}", text)
-    assert Settings.of(session) == Settings(as_of=date(2027, 1, 31), fiscal_start_month=1, codes=FunnelCodes(1, 2, 3, 4))
+    expected = Settings(as_of=date(2027, 1, 31), fiscal_start_month=1, codes=FunnelCodes(1, 2, 3, 4))
+    assert Settings.of(session) == expected

@@ -89,7 +89,8 @@ def test_an_older_placement_never_replaces_a_newer_one(spark, tmp_path):
     store = PlacementStore(spark, str(tmp_path))
     first = export(("P1", "1", "31/01/2025 09:00"), ("P2", "1", "31/01/2025 09:00"))
     edits = export(("P1", "2", "1/2/2025 09:00"), ("P1", "3", "1/2/2025 09:01"), ("P2", "9", "31/01/2025 09:00"))
-    assert [store.upsert(rows) for rows in (first, edits, first, export())] == [(2, 0, 0), (0, 1, 2), (0, 0, 2), (0, 0, 0)]
+    outcomes = [store.upsert(rows) for rows in (first, edits, first, export())]
+    assert outcomes == [(2, 0, 0), (0, 1, 2), (0, 0, 2), (0, 0, 0)]
     assert keyed(store.read(), "placement_ref", "salary") == {"P1": 3, "P2": 1}
 
 

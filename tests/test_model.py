@@ -35,7 +35,7 @@ def test_both_views_of_income_have_the_same_total(model):
     assert total(model, "income_gbp", "attributed_gbp") == (5500, 5500)
 
 
-def test_a_ratio_across_facts_is_taken_from_each_level_s_own_sums(model):
+def test_a_ratio_across_facts_is_taken_from_the_sums_of_each_level(model):
     assert by(model, "income_vs_target", "month_name") == {"March": 0.8, "April": None}
     assert total(model, "income_vs_target") == (0.275,)
 
@@ -45,7 +45,7 @@ def test_waiting_time_belongs_to_the_stage_being_left(model):
     assert waits == {"CV Sent": 0.5, "Interview": 20, "Offer": 35}
 
 
-def test_a_filter_follows_each_measure_s_own_key(model):
+def test_a_filter_follows_the_key_of_each_measure(model):
     assert total(model.where(fiscal_year="FY24/25"), "income_gbp", "attributed_gbp") == (16000, 6000)
     assert total(model.where(fiscal_year="Unknown"), "income_gbp", "attributed_gbp") == (None, -500)
     assert total(model.where(funnel_stage="CV Sent"), "cvs_sent", "status_changes", "avg_days_in_stage") == (1, 3, 0.5)
@@ -72,7 +72,8 @@ def test_an_unrelated_filter_leaves_a_fact_whole(model):
 
 def test_a_target_is_repeated_over_what_it_cannot_be_split_by(model):
     measures = ["income_gbp", "target_gbp"]
-    assert by(model.where(industry=["Food", "Transport"]), "target_gbp", "sub_sector") == {"Dairy": 20000, "Rail": 20000}
+    two_industries = model.where(industry=["Food", "Transport"])
+    assert by(two_industries, "target_gbp", "sub_sector") == {"Dairy": 20000, "Rail": 20000}
     assert rows_of(summarise(model, measures, ["client_name"])) == [("Railco", 6000, 20000), ("Unknown", -500, 20000)]
     assert rows_of(summarise(model, measures, ["client_name", "team"])) == [
         ("Railco", "A", 6000, 20000),

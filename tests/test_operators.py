@@ -65,7 +65,8 @@ def test_totals_count_everyone_below_exactly_once(spark):
 
 def test_positions_run_on_across_slices(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(3000).selectExpr("IF(id % 9 = 0, NULL, id % 10 DIV 9) AS part", "nullif(id * 7 % 5, 0) AS n", "id")
+    lopsided = "IF(id % 9 = 0, NULL, id % 10 DIV 9) AS part"
+    rows = spark.range(3000).selectExpr(lopsided, "nullif(id * 7 % 5, 0) AS n", "id")
     ordered = sorted(rows.collect(), key=lambda row: (repr(row.part), row.n is None, -(row.n or 0), row.id))
     groups = [list(members) for _, members in groupby(ordered, key=lambda row: row.part)]
     expected = [(*row, place, len(group)) for group in groups for place, row in enumerate(group, start=1)]

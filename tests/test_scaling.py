@@ -91,6 +91,8 @@ def test_a_placement_with_a_third_of_the_credit_notes_is_split(spark, configure)
 def test_an_application_with_a_third_of_the_log_is_split(spark, configure, days):
     configure(AS_IF_LARGE)
     log = spark.range(0, 30_000, 1, 16).selectExpr(
-        "id", "IF(id % 3 = 0, -1, id DIV 4) AS key", f"CAST(DATE '2024-01-01' + int(id % {days}) AS timestamp_ntz) AS at"
+        "id",
+        "IF(id % 3 = 0, -1, id DIV 4) AS key",
+        f"CAST(DATE '2024-01-01' + int(id % {days}) AS timestamp_ntz) AS at",
     )
     assert largest_task_share(days_since_previous(log, ["key"], "at", "id", "gap", crowded_above=1000)) < 0.1

@@ -95,3 +95,14 @@ def test_later_batches_replace_and_delete_rows_across_compaction(spark, tmp_path
     assert [Path(folder).name[:8] for folder in superseded_folders(spark, str(tmp_path))] == [
         f"{number:08d}" for number in (1, 2, 3)
     ]
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER", 2)
+    table = BatchTable(spark, str(tmp_path), "id bigint, batch int", ["id"])
+    table.commit(spark.range(100_000).withColumn("batch", F.lit(0)))
+    [large] = table.notes["parts"]
+    table.commit(spark.range(2).withColumns({"batch": F.lit(1), DELETED: F.col("id") == 0}))
+    table.commit(spark.range(2, 3).withColumn("batch", F.lit(2)))
+    assert table.notes["parts"][:-1] == [large]
+    assert keyed(table.read().where("id < 4"), "id", "batch") == {1: 1, 2: 2, 3: 0}

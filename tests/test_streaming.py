@@ -54,7 +54,7 @@ def stream(spark, tables, tmp_path, monkeypatch):
 
         monkeypatch.setattr(Release, "publish", unreliable)
         for _ in range(2):
-            with pytest.raises(StreamingQueryException):
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 follow()
         follow()
         assert job(tables, path).table.notes["batch_id"] == 2
@@ -72,7 +72,8 @@ def test_application_states(stream, tables):
     for pair, events in applications.items():
         codes = [event.status_to for event in events]
         furthest, is_open = max(set(codes) & set(PROGRESS), default=None), set(codes) <= set(PROGRESS[:3])
-        expected.append((*pair, len(events), events[0].event_at, events[-1].event_at, codes[-1], furthest, int(is_open)))
+        first, last = events[0].event_at, events[-1].event_at
+        expected.append((*pair, len(events), first, last, codes[-1], furthest, int(is_open)))
     assert_same_rows(stream(ApplicationStates, "crm_status_history"), expected)
 
 
