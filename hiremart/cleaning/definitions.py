@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def _candidates(tables: Tables, needs: Needs) -> DataFrame:
     typed = conform(tables.get("crm_candidate"), "crm_candidate")
     if needs("modified_at"):
         # Spark would drop merged records before typing them. Counting the values has them all read.
-        typed = typed.observe("typed_candidates", *(F.count(name) for name in typed.columns))
+        typed = typed.observe(f"candidates_{uuid4().hex}", *(F.count(name) for name in typed.columns))
     return records.drop_merged(typed, tables.get("clean_merges"))
 
 

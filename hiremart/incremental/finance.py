@@ -17,11 +17,16 @@ from hiremart.star.finance import with_amount_in_pounds, with_original_invoice
 
 
 class FeeLedger:
-    """The stored fee ledger. After every batch it equals a full build over the documents seen so far."""
+    """The stored fee ledger. After every batch it equals a full build over the documents seen so far.
+
+    Documents that can affect each other share a `thread`: their placement or, without one, their own
+    number. One lookup by thread finds both the repeats in a batch and the credit notes to restate.
+    """
 
     SCHEMA = (
         "doc_no string, doc_type string, placement_ref string, document_date_key int, original_invoice_date_key int, "
-        "net_amount_local decimal(18,2), net_amount_gbp decimal(18,2), first_batch int, first_invoice_date_key int"
+        "net_amount_local decimal(18,2), net_amount_gbp decimal(18,2), first_batch int, first_invoice_date_key int, "
+        "thread string"
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -36,14 +41,19 @@ class FeeLedger:
         finished = self.table.notes.get("batches", [])
         if batch in finished:
             return False
-        posted = signed_documents(raw_documents).drop("modified_at").distinct()
-        new = posted.join(self.table.matching(posted, ["doc_no"]), "doc_no", "left_anti")
-        new = with_amount_in_pounds(new, rates).withColumns(
-            {"document_date_key": date_key("document_date"), "first_batch": F.lit(batch)}
+        posted = signed_documents(raw_documents).withColumns(
+            {
+                "thread": F.coalesce("placement_ref", "doc_no"),
+                "document_date_key": date_key("document_date"),
+                "first_batch": F.lit(batch),
+            }
         )
-        related = self.table.matching(posted, ["placement_ref"])
-        together = checkpointed(stack([new, related.withColumnRenamed("original_invoice_date_key", "stored_key")]))
-        changed = with_original_invoice(together).where("NOT original_invoice_date_key <=> stored_key")
+        stored = self.table.matching(posted, ["thread"]).withColumnRenamed("original_invoice_date_key", "stored_key")
+        # Only a stored row has a `stored_key`, so it wins over any copy of it in the batch.
+        one_copy = F.max(F.struct("stored_key", *stored.drop("doc_no", "stored_key").columns)).alias("kept")
+        together = stack([with_amount_in_pounds(posted, rates), stored]).groupBy("doc_no").agg(one_copy)
+        dated = with_original_invoice(checkpointed(together.select("doc_no", "kept.*")))
+        changed = dated.where("NOT original_invoice_date_key <=> stored_key")
         first_key = F.coalesce("first_invoice_date_key", "original_invoice_date_key")
         self.table.commit(changed.withColumn("first_invoice_date_key", first_key), batches=[*finished, batch])
         return True
@@ -51,7 +61,7 @@ class FeeLedger:
     def read(self) -> DataFrame:
         """The ledger. `restated` marks documents whose invoice date has moved since they were first stored."""
         restated = F.col("original_invoice_date_key") != F.col("first_invoice_date_key")
-        return self.table.read().withColumn("restated", restated).drop("first_invoice_date_key")
+        return self.table.read().withColumn("restated", restated).drop("first_invoice_date_key", "thread")
 
 
 class Upserted(NamedTuple):

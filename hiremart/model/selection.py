@@ -40,7 +40,10 @@ class Model:
         return self.tables.settings
 
     def where(self, **choices: object) -> Model:
-        """Narrows the selection. A choice is a value, a list of values or a function of the column."""
+        """Narrows the selection. A choice is a value, a list of values or a function of the column.
+
+        Choices are made among a dimension's members, so a date label selects days of the calendar only.
+        """
         for name in choices:
             attribute(name)
         added = tuple((name, _as_test(choice)) for name, choice in choices.items())

@@ -19,6 +19,7 @@ from hiremart.model.selection import Model
 from hiremart.operators.grouping import Groupings, aggregate_by_each, columns_of
 from hiremart.operators.lookups import join_null_safe, with_constants
 from hiremart.operators.rows import stack
+from hiremart.session import concurrently
 from hiremart.star.calendar import MONTH_ATTRIBUTES
 
 
@@ -60,16 +61,18 @@ def _related(fact: str, attributes: Sequence[str]) -> tuple[str, ...]:
 
 def _labelled_sums(model: Model, totals: Mapping[str, Total], by: Sequence[str]) -> dict[tuple[str, ...], DataFrame]:
     """Partial sums with their labels, filed under the attributes that their facts are related to."""
+    facts = dict.fromkeys(total.fact for total in totals.values())
+    # Analysing a fact's plan from its raw sources is slow enough to be worth doing side by side.
+    planned = concurrently(model.tables.spark, lambda fact: _sums_by_key(model, fact, totals, by), facts)
     sums: dict[tuple[str, ...], list[DataFrame]] = {}
-    for fact in dict.fromkeys(total.fact for total in totals.values()):
-        related = _related(fact, by)
-        of_fact = {name: total for name, total in totals.items() if total.fact == fact}
-        sums.setdefault(related, []).append(_sums_by_key(model, fact, of_fact, related))
-    return {related: model.label(stack(facts), related) for related, facts in sums.items()}
+    for fact, rows in planned.items():
+        sums.setdefault(_related(fact, by), []).append(rows)
+    return {related: model.label(stack(parts), related) for related, parts in sums.items()}
 
 
 def _sums_by_key(model: Model, fact: str, totals: Mapping[str, Total], by: Sequence[str]) -> DataFrame:
-    """One fact's selected rows, summed by the links of the attributes."""
+    """One fact's selected rows, summed by the links of the attributes that it is related to."""
+    totals, by = {name: total for name, total in totals.items() if total.fact == fact}, _related(fact, by)
     filtered = [link for link in model.filtered_links if link in links_of(fact)]
     # Filters that need no join go down to the scan. The others wait until there are fewer rows.
     in_scan = [link for link in filtered if attribute(link).dimension in (None, "date")]

@@ -6,30 +6,35 @@ one scan per table, and values are counted before they are shuffled, so a hot ke
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremart.operators.rows import literal_rows, stack
 from hiremart.quality.checks import Accepted, ColumnCheck, NotNull, References, Unique
+from hiremart.session import concurrently
 from hiremart.tables import Tables
 
+# Checks under their position in the list that they came from.
+Numbered = Mapping[int, ColumnCheck]
+
 # Any key fits these columns: up to two integers stay integers, and anything else becomes text.
 VALUE = ("first_number", "second_number", "text")
 
 
 def count_nulls(tables: Tables, checks: Sequence[NotNull]) -> DataFrame:
     """Per check: `checked_rows`, and as `failures` those with a null."""
-    counts = []
-    for rows, numbered in _per_table(tables, checks):
+
+    def counted(rows: DataFrame, numbered: Numbered) -> DataFrame:
         results = ", ".join(
             f"struct({number} AS number, count_if({check.where}) AS checked_rows, "
             f"count_if(({check.where}) AND NOT ({check.has_value})) AS failures)"
             for number, check in numbered.items()
         )
-        counts.append(rows.selectExpr(f"inline(array({results}))"))
-    return _named(stack(counts), checks)
+        return rows.selectExpr(f"inline(array({results}))")
+
+    return _named(_scan_each_table(tables, checks, counted), checks)
 
 
 def count_repeats(tables: Tables, checks: Sequence[Unique]) -> DataFrame:
@@ -81,25 +86,30 @@ def count_orphans(tables: Tables, checks: Sequence[References]) -> DataFrame:
     return _named(counts, checks)
 
 
-def _per_table(tables: Tables, checks: Sequence[ColumnCheck]) -> Iterator[tuple[DataFrame, dict[int, ColumnCheck]]]:
-    """Each checked table, with its checks under their position in the list."""
-    for table in dict.fromkeys(check.table for check in checks):
+def _scan_each_table(
+    tables: Tables, checks: Sequence[ColumnCheck], scan: Callable[[DataFrame, Numbered], DataFrame]
+) -> DataFrame:
+    """Applies `scan` to each checked table together with its checks, and stacks the results."""
+
+    def scanned(table: str) -> DataFrame:
         numbered = {number: check for number, check in enumerate(checks) if check.table == table}
         columns = [column for check in numbered.values() for column in (*check.columns, *check.where_on)]
-        yield tables.get(table, *columns), numbered
+        return scan(tables.get(table, *columns), numbered)
+
+    return stack(concurrently(tables.spark, scanned, dict.fromkeys(check.table for check in checks)).values())
 
 
 def _value_counts(tables: Tables, checks: Sequence[ColumnCheck]) -> DataFrame:
     """The `count` of every non-null value among the rows that each check covers."""
-    values = []
-    for rows, numbered in _per_table(tables, checks):
-        types = dict(rows.dtypes)
+
+    def values(rows: DataFrame, numbered: Numbered) -> DataFrame:
         cells = ", ".join(
-            f"IF(({check.where}) AND {check.has_value}, {number}, NULL), {_as_value(check, types)}"
+            f"IF(({check.where}) AND {check.has_value}, {number}, NULL), {_as_value(check, dict(rows.dtypes))}"
             for number, check in numbered.items()
         )
-        values.append(rows.selectExpr(f"stack({len(numbered)}, {cells}) AS (number, {', '.join(VALUE)})"))
-    return stack(values).where("number IS NOT NULL").groupBy("number", *VALUE).count()
+        return rows.selectExpr(f"stack({len(numbered)}, {cells}) AS (number, {', '.join(VALUE)})")
+
+    return _scan_each_table(tables, checks, values).where("number IS NOT NULL").groupBy("number", *VALUE).count()
 
 
 def _as_value(check: ColumnCheck, types: Mapping[str, str]) -> str:

@@ -10,12 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hiremart.operators.lookups import distinct_keys
-from hiremart.operators.ranking import top
 from hiremart.operators.rows import literal_rows
 from hiremart.sources.releases import PARTS, latest_release, release_after
 from hiremart.sources.storage import Folder
@@ -86,7 +85,9 @@ class BatchTable:
         return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{part}/{_ROWS}" for part in parts))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return top(versions, 1, self.key, [F.desc("_release")]).drop("position")
+        """A key has at most one row in each part, so this window stays small."""
+        last = F.max("_release").over(Window.partitionBy(*self.key))
+        return versions.withColumn("_last", last).where("_release = _last").drop("_last")
 
     def _current(self, versions: DataFrame) -> DataFrame:
         if not self.key:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.dates import FiscalCalendar, date_key, date_of
-from hiremart.operators.rows import with_row
+from hiremart.operators.rows import one_row, with_row
 from hiremart.settings import UNKNOWN, UNKNOWN_KEY, Settings
 
 HOLIDAY_ATTRIBUTES = ("is_bank_holiday", "bank_holiday_name", "is_working_day")
@@ -46,10 +46,8 @@ def with_date_attributes(rows: DataFrame, attributes: Iterable[str], settings: S
 
 def dim_date(holidays: DataFrame, settings: Settings) -> DataFrame:
     """One row per day with calendar, ISO and fiscal labels, holidays and working days."""
-    length = (settings.calendar_end - settings.calendar_start).days + 1
-    day = F.date_add(F.lit(settings.calendar_start), F.col("id").cast("int"))
-    keys = holidays.sparkSession.range(0, length, 1, 1).withColumn("day", day)
-    keys = keys.select(date_key("day").alias("date_key"))
+    every_day = F.explode(F.sequence(F.lit(settings.calendar_start), F.lit(settings.calendar_end))).alias("day")
+    keys = one_row(holidays.sparkSession).select(every_day).select(date_key("day").alias("date_key"))
     names = list(FiscalCalendar(settings.fiscal_start_month).attributes())
     days = with_date_attributes(with_row(keys, date_key=UNKNOWN_KEY), names, settings)
 

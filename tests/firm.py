@@ -154,7 +154,7 @@ def small_firm() -> Firm:
 def awkward_firm() -> Firm:
     """The small firm plus every oddity that is still readable: nulls, copies, loops, ties and huge ids."""
     firm, huge = small_firm(), 2**62 + 5
-    firm.entry("office", "de Éa").entry("industry", "Loose").entry("discipline", "Unknown")
+    firm.entry("office", "de Éa").entry("discipline", "Unknown").add("ref_lists", huge, "industry", "Loose")
     firm.entry("status", 675).entry("funnel_stage", 675).entry("status", 42).entry("funnel_stage", 725)
     quotes = {"2025-03-03": {"EUR": 1.2, "USD": None, "CHF": 2.0}, "2025-03-04": {"EUR": 1.3}, "2025-04-01": {"EUR": 1}}
     firm.document("fx_rates.json", {"rates": {**quotes, "2026-09-01": {"USD": 1.3333}, "2026-08-03": {}}})
