@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hiremart.cleaning.schemas import conform
 from hiremart.functions.money import signed_amount
 from hiremart.functions.parsing import amounts_in
-from hiremart.operators.lookups import salted_lookup
+from hiremart.operators.skew import salted_lookup
 
 HISTORY_COLUMNS = (
     "history_id candidate_id source_candidate_id joborder_id event_at status_from status_to modified_at"
@@ -23,7 +23,7 @@ JOB_COLUMNS = (
     "created_at modified_at"
 ).split()
 
-# Over how many tasks a stream spreads the events of one candidate.
+# Spark does not split hot keys in a stateful stream, so each candidate is spread over this many tasks.
 STREAM_SPREAD = 8
 
 

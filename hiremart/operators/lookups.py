@@ -46,13 +46,3 @@ def with_constants(rows: DataFrame, single_row: DataFrame) -> DataFrame:
     """Adds the columns of a one-row result, such as a grand total, to every row."""
     packed = rows.withColumn("_constants", single_row.select(F.struct(*single_row.columns)).scalar())
     return packed.select(*rows.columns, "_constants.*")
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, ways: int) -> DataFrame:
-    """A left join that spreads every key over `ways` tasks, for streams, where Spark cannot adapt.
-
-    The salt is a hash of `spread_by`, so a task that is run again sends its rows to the same place.
-    """
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(ways)))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")

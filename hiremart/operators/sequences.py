@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hiremart.operators.rows import literal_rows, schema_of, stack
-
-# A key with more events than this is not sorted in one task.
-CROWDED_ABOVE = 100_000
-# A key beyond the largest thousand holds under a thousandth of the log, which one task can sort.
-MOST_CROWDED_KEYS = 1_000
-# How often a key at the threshold is expected to show up in the size estimate.
-SIGHTINGS_AT_THRESHOLD = 100
+from hiremart.operators.skew import CROWDED_ABOVE, crowded_keys
 
 
 def days_since_previous(
@@ -31,7 +25,7 @@ def days_since_previous(
     counts once. Ordinary keys take one shuffle and one window. Keys with very many events take a
     longer way that gives the same rows without bringing them together.
     """
-    crowded = _crowded_keys(events, keys, crowded_above)
+    crowded = crowded_keys(events, keys, crowded_above)
     if not crowded:
         return _event_by_event(events, keys, time, event_id, to)
     listed = F.broadcast(literal_rows(events.sparkSession, map(Row.asDict, crowded), schema_of(events.select(*keys))))
@@ -39,14 +33,6 @@ def days_since_previous(
     return stack([_event_by_event(ordinary, keys, time, event_id, to), _day_by_day(outsized, keys, time, event_id, to)])
 
 
-def _crowded_keys(events: DataFrame, keys: Sequence[str], threshold: int) -> list[Row]:
-    """Estimates which keys exceed the threshold. This picks each key's way, never its result."""
-    fraction = min(1.0, SIGHTINGS_AT_THRESHOLD / threshold)
-    sightings = events.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    largest = sightings.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
-    return largest.select(*keys).take(MOST_CROWDED_KEYS)
-
-
 def _event_by_event(events: DataFrame, keys: Sequence[str], time: str, event_id: str, to: str) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(time, event_id)
     return (

@@ -20,6 +20,8 @@ SPARK_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 partitions Spark otherwise records only mean block sizes, and cannot see a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh generates several hundred classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -53,7 +53,7 @@ def fact_application(tables: Tables, needs: Needs) -> DataFrame:
         rows = with_stage_key(rows, "current_status", tables, "current_stage_key")
     if needs("can_relocate"):
         rows = with_relocation(rows, tables)
-    rows = with_vacancy_keys(rows, needs.among(DIMENSION_KEYS), tables)
+    rows = with_vacancy_keys(rows, needs.among(DIMENSION_KEYS), tables, spread_by="candidate_id")
     return needs.finish(rows, APPLICATION_COLUMNS, application_id=application_id, **FUNNEL_COLUMNS)
 
 
@@ -74,5 +74,5 @@ def fact_application_line(tables: Tables, needs: Needs) -> DataFrame:
     for code in ("status_to", "status_from"):
         if needs(f"{code}_key"):
             rows = with_stage_key(rows, code, tables, f"{code}_key")
-    rows = with_vacancy_keys(rows, needs.among(DIMENSION_KEYS), tables)
+    rows = with_vacancy_keys(rows, needs.among(DIMENSION_KEYS), tables, spread_by="history_id")
     return needs.finish(rows, LINE_COLUMNS, application_id=application_id, event_date_key=lambda: date_key("event_at"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.keys import or_unknown_key
 from hiremart.operators.lookups import resolve_key
+from hiremart.operators.skew import crowded_keys, fits_in_broadcast, salted_lookup
 from hiremart.settings import UNKNOWN_KEY
 from hiremart.star.dimensions import keyed_offices
 from hiremart.tables import Needs, Tables
@@ -21,6 +22,9 @@ JOB_KEYS = ("vacancy_key", "client_key", "industry_key", "discipline_key")
 STAFF_KEYS = ("consultant_key", "office_key")
 DIMENSION_KEYS = (*JOB_KEYS, *STAFF_KEYS)
 
+# Salts land on tasks at random, so it takes several for each task to even the load.
+SALTS_PER_TASK = 8
+
 
 def with_consultant_key(rows: DataFrame, user_id: str, tables: Tables) -> DataFrame:
     return resolve_key(rows, user_id, tables.get("clean_users"), "user_id", "user_id", "consultant_key")
@@ -62,12 +66,24 @@ def vacancy_keys(tables: Tables, needs: Needs) -> DataFrame:
     return needs.finish(jobs, DIMENSION_KEYS)
 
 
-def with_vacancy_keys(rows: DataFrame, keys: Sequence[str], tables: Tables) -> DataFrame:
-    """Adds the given keys of each row's `joborder_id`; all are -1 for a job that the CRM lacks."""
+def with_vacancy_keys(rows: DataFrame, keys: Sequence[str], tables: Tables, spread_by: str | None = None) -> DataFrame:
+    """Adds the given keys of each row's `joborder_id`; all are -1 for a job that the CRM lacks.
+
+    Rows from the status log name a `spread_by` column, because a standing vacancy can hold a large
+    part of that log. For them the keys are broadcast while a count shows that they fit, and beyond
+    that the busiest vacancies are salted.
+    """
     if not keys:
         return rows
-    resolved = tables.get("vacancy_keys", "vacancy_key", *keys)
-    matched = rows.join(resolved, F.expr("joborder_id = vacancy_key"), "left")
+    resolved = tables.get("vacancy_keys", "vacancy_key", *keys).selectExpr("vacancy_key AS joborder_id", *keys)
+    if spread_by is None:
+        matched = rows.join(resolved, "joborder_id", "left")
+    elif fits_in_broadcast(resolved, tables.get("vacancy_keys", "vacancy_key").count()):
+        matched = rows.join(F.broadcast(resolved), "joborder_id", "left")
+    else:
+        busiest = [job for (job,) in crowded_keys(tables.get("status_events", "joborder_id"), ["joborder_id"])]
+        tasks = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
+        matched = salted_lookup(rows, resolved, "joborder_id", spread_by, SALTS_PER_TASK * tasks, only=busiest)
     return matched.withColumns({key: or_unknown_key(key) for key in keys})
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from hiremart.operators.chains import follow_links, total_below
 from hiremart.operators.grouping import aggregate_by_each, levels
-from hiremart.operators.lookups import salted_lookup
 from hiremart.operators.ranking import with_position
 from hiremart.operators.rows import literal_rows
 from hiremart.operators.sequences import days_since_previous
+from hiremart.operators.skew import salted_lookup
 from tests.comparison import assert_same_rows
 
 
@@ -104,8 +104,9 @@ def test_a_null_group_is_told_apart_from_the_total(spark):
     assert_same_rows(totals(rows.where("n > 5")), [(0, None, None)])
 
 
-def test_a_salted_lookup_equals_a_plain_one(spark):
+@pytest.mark.parametrize("only", [None, [], [1, 6]])
+def test_a_salted_lookup_equals_a_plain_one(spark, only):
     rows = spark.range(200).selectExpr("id", "nullif(IF(id < 100, 1, id % 7), 0) AS key")
     table = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
-    salted = salted_lookup(rows, table, "key", "id", ways=4)
+    salted = salted_lookup(rows, table, "key", "id", ways=4, only=only)
     assert_same_rows(salted.collect(), rows.join(table, "key", "left").collect())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hiremart.cli import named_queries
 from hiremart.model import Model, summarise
+from hiremart.operators import skew
 from hiremart.operators.sequences import days_since_previous
 from hiremart.session import concurrently
 from hiremart.warehouse import from_dataframes, open_tables
@@ -73,6 +74,27 @@ def test_a_vacancy_with_a_third_of_the_applications_is_split(spark, configure, d
     assert largest_task_share(fact) < 0.1
 
 
+@pytest.mark.parametrize("fact", ["fact_application", "fact_application_line"])
+def test_a_standing_vacancy_is_salted_once_the_vacancies_are_too_many_to_broadcast(spark, configure, monkeypatch, fact):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", 1000)
+    log = spark.range(600_000).selectExpr(
+        "id AS history_id",
+        "id AS candidate_id",
+        "IF(id % 3 = 0, 1, id DIV 100) AS joborder_id",
+        "TIMESTAMP_NTZ '2025-01-01 09:00:00' AS event_at",
+        "0 AS status_from",
+        "400 AS status_to",
+    )
+    keys = spark.range(5000).selectExpr("id AS vacancy_key", "id * 10 AS client_key")
+    tables = from_dataframes(spark, {"clean_status_history": log, "vacancy_keys": keys})
+    rows = tables.get(fact, "joborder_id", "client_key")
+    is_right = F.expr("client_key = IF(joborder_id < 5000, joborder_id * 10, -1)")
+    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()]
+    assert "Broadcast" not in plan_of(rows)
+    assert sum(per_task) == 600_000 and max(per_task) < 0.2 * 600_000
+
+
 def test_a_placement_with_a_third_of_the_credit_notes_is_split(spark, configure):
     configure(AS_IF_LARGE)
     documents = spark.range(0, 30_000, 1, 16).selectExpr(
