@@ -21,12 +21,12 @@ def client_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relocation_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether candidates who can relocate win more offers where jobs are hard to fill."""
+    """Offer rates with and without willingness to move, to see where that willingness pays off."""
     return conversion.relocation_conversion(open_model(spark, folder))
 
 
 def fill_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of vacancies that get filled, among those old enough to judge."""
+    """How often a vacancy ends in a placement. Young ones are left out, as they would drag the rate down."""
     return vacancies.fill_rate(open_tables(spark, folder))
 
 
@@ -36,7 +36,7 @@ def vacancy_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_to_offer(spark: SparkSession, folder: str) -> DataFrame:
-    """Days from opening a vacancy to the winning offer, by work arrangement and discipline."""
+    """Which kinds of vacancy take longest to reach the offer that fills them."""
     return vacancies.time_to_offer(open_model(spark, folder))
 
 
@@ -51,12 +51,12 @@ def rebate_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refund_fx_residue(spark: SparkSession, folder: str) -> DataFrame:
-    """The gain or loss from converting a refund at a later month's rate than its invoice."""
+    """What each credit note gained or lost because the exchange rate moved after the invoice."""
     return refunds.refund_fx_residue(open_tables(spark, folder))
 
 
 def matured_fall_off(spark: SparkSession, folder: str) -> DataFrame:
-    """Fall-off rates by team and work arrangement, over placements whose guarantee has run out."""
+    """Where hires leave early, counting only those who started long enough ago to know."""
     return refunds.matured_fall_off(open_model(spark, folder))
 
 
@@ -71,7 +71,7 @@ def tenure_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settled_productivity(spark: SparkSession, folder: str) -> DataFrame:
-    """Placements per year of consultants who are past their first year, by team."""
+    """Each team's yearly placements per established consultant, so that newcomers don't blur the comparison."""
     return workforce.settled_productivity(open_tables(spark, folder))
 
 
@@ -81,22 +81,22 @@ def reporting_line_income(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attainment_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """How consultants' yearly income spreads around their targets."""
+    """Percentiles of income over target per consultant and year, to show whether targets are set fairly."""
     return targets.attainment_distribution(open_model(spark, folder))
 
 
 def plan_targets(spark: SparkSession, folder: str, plan: PlanningAssumptions = STANDARD_PLAN) -> DataFrame:
-    """A monthly income target for every consultant, from tenure, role, growth and seasonality."""
+    """Proposed targets per consultant and month, under a set of planning assumptions."""
     return targets.plan_targets(open_tables(spark, folder), plan)
 
 
 def last_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """When each candidate, vacancy and client was last active."""
+    """Event counts and idle days of candidates, vacancies and clients, to find those that have gone quiet."""
     return activity.last_activity(open_tables(spark, folder))
 
 
 def approx_candidate_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many different people the firm worked with, per fiscal year and discipline."""
+    """Estimated distinct candidates by fiscal year and discipline, each person once in every subtotal."""
     return activity.candidate_reach(open_tables(spark, folder))
 
 

@@ -22,7 +22,7 @@ def _jobs_with_placements(tables: Tables) -> DataFrame:
 
 
 def fill_rate(tables: Tables, mature_after_days: int = 120) -> DataFrame:
-    """The share of vacancies with a placement, among those old enough to judge, by discipline."""
+    """The share of vacancies with a placement, among those that have had time to get one, by discipline."""
     jobs = _jobs_with_placements(tables).where(F.col("age") >= mature_after_days)
     return aggregate_by_each(
         jobs.select(or_unknown("discipline").alias("discipline"), "placements"),

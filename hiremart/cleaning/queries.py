@@ -14,7 +14,7 @@ def source_date_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_status_history(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per status change, on the surviving record of a candidate who was entered twice."""
+    """The typed status log without repeated deliveries, and with each person under a single candidate id."""
     return open_tables(spark, folder).get("clean_status_history")
 
 

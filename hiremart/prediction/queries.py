@@ -31,7 +31,7 @@ def prediction_accuracy(spark: SparkSession, folder: str, periods: Periods = STA
 
 
 def income_forecast(spark: SparkSession, folder: str, horizon: int = 6) -> DataFrame:
-    """The coming months' net fee income from open applications, unbilled placements and expected refunds."""
+    """What the work in hand should bill and refund, month by month, going by how earlier work turned out."""
     return forecast.income_forecast(open_model(spark, folder), horizon=horizon)
 
 

@@ -29,7 +29,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the keys of cleaned tables, dimensions and facts hold any value twice."""
+    """Counts repeats in each identifying column. A repeated key would double whatever is joined to it."""
     return counting.count_repeats(open_tables(spark, folder), catalogue.UNIQUE_KEYS)
 
 
@@ -39,7 +39,7 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_source_references(spark: SparkSession, folder: str) -> DataFrame:
-    """Links between CRM, finance and lookup data that point to nothing."""
+    """Counts the records whose parent is missing from its own system or list."""
     return counting.count_orphans(open_tables(spark, folder), catalogue.SOURCE_REFERENCES)
 
 
@@ -54,7 +54,7 @@ def check_business_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_fx_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether an exchange rate exists for every month and currency in the ledger."""
+    """The ledger by month and currency, marking the groups that cannot be converted to pounds."""
     return rules.fx_coverage(open_tables(spark, folder))
 
 
@@ -64,7 +64,7 @@ def check_access_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated business keys in the exports, as evidence for their owners."""
+    """What the source systems delivered or booked more than once, for their owners to clear up."""
     return rules.duplicate_keys(open_tables(spark, folder))
 
 

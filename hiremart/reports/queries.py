@@ -25,17 +25,17 @@ SAVED_REQUEST = Request(
 
 
 def performance_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The executive's five headline figures, for every fiscal year and for all time."""
+    """Income, placements, interview rate, attainment and time to fill: the firm at a glance, year by year."""
     return performance.performance_kpis(open_model(spark, folder))
 
 
 def income_vs_target_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    """Net fee income against target for every fiscal period, per year and with the years merged."""
+    """Each fiscal month's attainment. The rows labelled 'All' pool the years to show the seasonal shape."""
     return performance.income_vs_target_by_period(open_model(spark, folder))
 
 
 def team_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Income against target, fall-off and time to fill for every team and fiscal year."""
+    """A manager's yearly view of each team: attainment, placements, early leavers and speed."""
     return performance.team_kpis(open_model(spark, folder))
 
 
@@ -45,12 +45,12 @@ def days_to_fill_by_team(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consultant_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Income, target, placements and fall-off for every consultant."""
+    """Each consultant's all-time record: what they earned against plan, and how many of their hires stayed."""
     return performance.consultant_scorecard(open_model(spark, folder))
 
 
 def drill_across_industry(spark: SparkSession, folder: str) -> DataFrame:
-    """All five facts by fiscal year and industry, although targets have no industry."""
+    """Each industry's yearly activity and income, and its contribution to the firm's whole target."""
     return performance.drill_across_industry(open_model(spark, folder))
 
 
@@ -60,7 +60,7 @@ def relative_date_window(spark: SparkSession, folder: str, reporting_day: date |
 
 
 def metric_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Each funnel metric and its share of CVs sent, by fiscal year, quarter and period."""
+    """How the six funnel metrics develop over fiscal time, by the date on which the CV was sent."""
     return funnel.metric_trend(open_model(spark, folder))
 
 
@@ -85,12 +85,12 @@ def stage_bottleneck(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def funnel_steps(spark: SparkSession, folder: str) -> DataFrame:
-    """The funnel as four ordered steps with their conversion rates."""
+    """How many are left at each step from CV to placement, and what share of the step before that is."""
     return funnel.funnel_steps(open_model(spark, folder))
 
 
 def cohort_vs_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The funnel per month by submission cohort, by milestone date, by event and by finance's dates."""
+    """Monthly funnel counts under every date that they can be counted on, to explain why reports differ."""
     return funnel.cohort_vs_activity(open_model(spark, folder))
 
 
@@ -105,7 +105,7 @@ def booked_invoiced_net(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_clients(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
-    """The clients with the highest income, per fiscal year and over all time."""
+    """The most valuable clients of each fiscal year and overall, with the placements behind their income."""
     return income.top_clients(open_model(spark, folder), count)
 
 
@@ -135,7 +135,7 @@ def income_by_client(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def application_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Funnel counts and speeds by twelve vacancy, client, candidate and consultant attributes."""
+    """The table behind the funnel charts: outcomes and speeds per job, client and consultant."""
     return detail.application_detail(open_model(spark, folder))
 
 
@@ -150,7 +150,7 @@ def drill_through(
 
 
 def placement_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Every placement with its client, consultant, date, booked fee and fall-off."""
+    """The table behind the income charts: one line per deal, with names in place of keys."""
     return detail.placement_detail(open_model(spark, folder))
 
 
@@ -160,7 +160,7 @@ def secured_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secured_scorecard(spark: SparkSession, folder: str, sign_ins: Sequence[str] = SAVED_SIGN_INS) -> DataFrame:
-    """The consultant scorecard for each signed-in person, limited to the teams they may see."""
+    """The scorecard rows that each of the given addresses is allowed to read."""
     return access.secured_scorecard(open_model(spark, folder), sign_ins)
 
 

@@ -58,7 +58,7 @@ def fact_application(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_application_line(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per status change, with both stages and the days spent in the one just left."""
+    """The status log with dimension keys and waiting times, for questions about activity."""
     return open_tables(spark, folder).get("fact_application_line").drop("application_id", "status_to")
 
 
