@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hiremart.session import configured
 from hiremart.sources.batches import BatchTable
 from hiremart.sources.layout import extract_schema
 
@@ -56,21 +56,6 @@ def start(rows: DataFrame, table: BatchTable, apply: Callable[[DataFrame, int],
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     partitions = {"spark.sql.shuffle.partitions": str(pace.state_partitions)} if pace.state_partitions else {}
-    with _configured(rows.sparkSession, {**STATE_ON_DISK, **partitions}):
+    # A stream copies the session's settings as it starts, so the caller's can be put back afterwards.
+    with configured(rows.sparkSession, {**STATE_ON_DISK, **partitions}):
         return writer.start(checkpointLocation=f"{table.path}/_stream")
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the caller's can be put back afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
