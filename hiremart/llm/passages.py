@@ -2,9 +2,9 @@
 
 Short seeds are the minimizers among the runs of a few words, so edited copies still share some. Each is matched
 with its first occurrence in the corpus, which keeps the join linear however often it recurs. Wherever shared
-short seeds lie close together, every run of a full passage's length is then matched in the same way, so that
-no verbatim repeat can be missed. The matches between two documents are chained, and only the words around a
-chain's anchors are fetched to align it.
+short seeds lie close together without already proving a copy, every run of a full passage's length is then
+matched in the same way, so that no verbatim repeat can be missed. The matches between two documents are
+chained, and only the words around a chain's anchors are fetched to align it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -62,10 +63,9 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     """
     corpus = texts(unique_documents(docs))
     with Scratch(docs.sparkSession) as scratch:
-        short = _with_first_occurrence(_short_seeds(corpus, rules), scratch)
-        long = _with_first_occurrence(_long_seeds(corpus, short, rules), scratch)
-        anchors = short.withColumn("length", F.lit(rules.seed_words)).union(long.select("*", F.lit(rules.least_words)))
-        chained = scratch.store(_chained(anchors.where("doc_id != source_id"), rules))
+        short = _with_first_occurrence(_short_seeds(corpus, rules), rules.seed_words, rules, scratch)
+        long = _with_first_occurrence(_long_seeds(corpus, short, rules, scratch), rules.least_words, rules, scratch)
+        chained = scratch.store(_chained(short.union(long).where("doc_id != source_id"), rules), narrow=True)
         passage = F.struct("start", "end", "source_id", "source_start", "source_end", "edits")
         passages = _aligned(_with_words_around(chained, corpus, rules.longest_gap), rules).groupBy("doc_id")
         passages = stored(passages.agg(F.sort_array(F.collect_set(passage)).alias("passages")), "passages")
@@ -73,20 +73,28 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     return _cut_out(listed.withColumn("passages", F.coalesce("passages", F.array())))
 
 
-def _seeds(rows: DataFrame, width: int, choose: Callable[[pa.RecordBatch, Tokens], np.ndarray]) -> DataFrame:
-    """The chosen runs of `width` words: `key`, `doc_id`, `position`, and whether it is the document's `first`."""
+def _seeds(rows: DataFrame, width: int, reach: int, choose: Callable[[pa.RecordBatch, Tokens], np.ndarray]) -> DataFrame:
+    """The chosen runs of `width` words: `key`, `doc_id`, `position`, and whether it is the document's `first`.
+
+    Where a run is shorter than `reach` words and that many are left, `onward` is a hash of them.
+    """
 
     def list_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            runs = windows(Words(chunk["text"], lower=True).tokens(), width)
+            words = Words(chunk["text"], lower=True).tokens()
+            runs = windows(words, width)
             chosen, bounds = np.flatnonzero(choose(chunk, runs)), bounds_of(runs.counts)
             keys, owners = runs.keys[chosen], np.searchsorted(bounds, chosen, "right") - 1
             order, first = np.argsort(keys, kind="stable"), np.empty(len(keys), bool)
             first[order] = run_starts(keys[order], owners[order])
-            doc_ids = chunk["doc_id"].take(owners)
-            yield pa.record_batch({"key": keys, "doc_id": doc_ids, "position": chosen - bounds[owners], "first": first})
 
-    return rows.mapInArrow(list_seeds, "key long, doc_id long, position long, first boolean")
+            positions, longer = chosen - bounds[owners], windows(words, reach)
+            fits = (positions < longer.counts[owners]) & (width < reach)
+            at = pa.array(bounds_of(longer.counts)[owners] + positions, mask=~fits)
+            columns = [keys, chunk["doc_id"].take(owners), positions, first, pc.take(longer.keys.astype(np.int32), at)]
+            yield pa.record_batch(columns, ["key", "doc_id", "position", "first", "onward"])
+
+    return rows.mapInArrow(list_seeds, "key long, doc_id long, position long, first boolean, onward int")
 
 
 def _short_seeds(corpus: DataFrame, rules: PassageRules) -> DataFrame:
@@ -101,44 +109,58 @@ def _short_seeds(corpus: DataFrame, rules: PassageRules) -> DataFrame:
             chosen[shift] |= in_one_text & (runs.keys[shift] == lowest)
         return chosen
 
-    return _seeds(corpus, rules.seed_words, minimizers)
+    return _seeds(corpus, rules.seed_words, rules.seed_window, minimizers)
 
 
-def _long_seeds(corpus: DataFrame, shared: DataFrame, rules: PassageRules) -> DataFrame:
-    """The runs of a passage's length that have a shared short seed in every window, as all repeated ones do."""
+def _long_seeds(corpus: DataFrame, shared: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
+    """The runs of a passage's length that have a shared short seed in every window, as all repeated ones do.
 
-    def without_holes(chunk: pa.RecordBatch, runs: Tokens) -> np.ndarray:
-        owners, _ = ragged(chunk["shared"].value_lengths().to_numpy())
-        positions = chunk["shared"].flatten().to_numpy()
-        opens = run_starts(owners) | (np.diff(positions, prepend=0) > rules.seed_window)
-        owners, firsts, lasts = owners[opens], positions[opens], positions[np.roll(opens, -1)]
-        starts = np.maximum(firsts - rules.seed_window + 1, 0)
-        ends = np.minimum(lasts + rules.seed_window + rules.seed_words - rules.least_words, runs.counts[owners])
-        stretch, place = ragged(np.maximum(ends - starts, 0))
-        chosen = np.zeros(len(runs.keys), bool)
-        chosen[(bounds_of(runs.counts)[owners] + starts)[stretch] + place] = True
+    One that lies in an exact match with an earlier document is left out: it is found, and is nobody's source.
+    """
+
+    def in_doubt(chunk: pa.RecordBatch, runs: Tokens) -> np.ndarray:
+        chosen, seeds = np.zeros(len(runs.keys), bool), chunk["seeds"].flatten()
+
+        def mark(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, wanted: bool) -> None:
+            starts, ends = np.maximum(starts, 0), np.minimum(ends - rules.least_words + 1, runs.counts[owners])
+            stretch, place = ragged(np.maximum(ends - starts, 0))
+            chosen[(bounds_of(runs.counts)[owners] + starts)[stretch] + place] = wanted
+
+        rows = {field.name: seeds.field(field.name).to_numpy() for field in seeds.type}
+        owners, at = ragged(chunk["seeds"].value_lengths().to_numpy())[0], rows["position"]
+        opens, slack = run_starts(owners) | (np.diff(at, prepend=0) > rules.seed_window), rules.seed_window - 1
+        mark(owners[opens], at[opens] - slack, at[np.roll(opens, -1)] + slack + rules.seed_words, True)
+        exact = _exact_runs({**rows, "doc_id": owners})
+        copied = exact[exact[:, 1] != chunk["doc_id"].to_numpy()[exact[:, 0]]]
+        mark(copied[:, 0], copied[:, 2], copied[:, 3], False)
         return chosen
 
-    positions = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("position")).alias("shared"))
+    seed = F.struct("position", "source_id", "source_position", "length")
     enough = (rules.least_words - rules.seed_words + 1) // rules.seed_window
-    wanted = shared.groupBy("doc_id").count().where(F.col("count") >= enough).select("doc_id")
-    involved = corpus.join(broadcast_if_small(wanted), "doc_id", "left_semi")
-    return _seeds(involved.join(positions.hint("shuffle_hash"), "doc_id"), rules.least_words, without_holes)
+    listed = shared.repartition("doc_id").groupBy("doc_id").agg(F.sort_array(F.collect_list(seed)).alias("seeds"))
+    listed = scratch.store(listed.where(F.size("seeds") >= enough))
+    involved = corpus.join(broadcast_if_small(listed.select("doc_id")), "doc_id", "left_semi")
+    return _seeds(involved.join(listed.hint("shuffle_hash"), "doc_id"), rules.least_words, rules.seed_window, in_doubt)
+
 
+def _with_first_occurrence(seeds: DataFrame, width: int, rules: PassageRules, scratch: Scratch) -> DataFrame:
+    """The seeds that several documents have: `doc_id`, `position`, and the first `source_id` and `source_position`.
 
-def _with_first_occurrence(seeds: DataFrame, scratch: Scratch) -> DataFrame:
-    """The seeds that several documents have: `doc_id`, `position`, and the first `source_id` and `source_position`."""
+    `length` words agree from there. That reaches to the next seed where it can, so that copies fuse into one run.
+    """
     with Scratch(seeds.sparkSession) as own:
-        seeds = own.store(seeds)
+        seeds, first_in = own.store(seeds), F.when(F.col("first"), F.col("doc_id"))
         sources = seeds.groupBy("key").agg(
             F.min("doc_id").alias("source_id"),
-            F.min_by("position", F.when(F.col("first"), F.col("doc_id"))).alias("source_position"),
+            F.min_by("position", first_in).alias("source_position"),
+            F.min_by("onward", first_in).alias("source_onward"),
             F.max("doc_id").alias("last_id"),
             F.count("*").alias("count"),
         )
         sources = own.store(sources.where("source_id < last_id").drop("last_id"))
-        table = sources.drop("count")
-        return scratch.store(spread_join(seeds.drop("first"), table, ["key"], counts=sources).drop("key"))
+        matched = spread_join(seeds.drop("first"), sources.drop("count"), ["key"], counts=sources)
+        length = F.when(F.col("onward") == F.col("source_onward"), rules.seed_window).otherwise(width)
+        return scratch.store(matched.select("doc_id", "position", "source_id", "source_position", length.alias("length")))
 
 
 def _chained(anchors: DataFrame, rules: PassageRules) -> DataFrame:

@@ -7,14 +7,20 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremart.session import work_folder
+from hiremart.session import configured, work_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Once a table is written nothing needs the shuffles behind it, so their disk space is given back at once.
+_WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", _BATCH_BYTES: "8m"}
+# Without a limit Spark doesn't weigh a batch after every row, which costs more than a narrow row itself.
+_FOR_NARROW_ROWS = {**_WHILE_WRITING, _BATCH_BYTES: str(2**31 - 1)}
+# Most columns are hashes, for which a dictionary is wasted work.
+_PARQUET = {"parquet.block.size": str(32 * 2**20), "parquet.enable.dictionary": "false"}
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Computes `rows` now and reads them back from a new table, which stays for the caller to use."""
-    return _written(rows, work_folder(rows.sparkSession, purpose))
+    return _written(rows, work_folder(rows.sparkSession, purpose), _WHILE_WRITING)
 
 
 class Scratch:
@@ -24,9 +30,9 @@ class Scratch:
         self._spark = spark
         self._folder = work_folder(spark, "scratch")
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Computes `rows` now and reads them back, without their lineage."""
-        return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
+    def store(self, rows: DataFrame, narrow: bool = False) -> DataFrame:
+        """Computes `rows` now and reads them back. `narrow` says that only rows of a few numbers go to Python."""
+        return _written(rows, f"{self._folder}/{uuid.uuid4().hex}", _FOR_NARROW_ROWS if narrow else _WHILE_WRITING)
 
     def __enter__(self) -> Self:
         return self
@@ -36,13 +42,7 @@ class Scratch:
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    """Once a table is written nothing needs the shuffles behind it, so their disk space is given back at once."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.option("parquet.block.size", 32 * 2**20).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+def _written(rows: DataFrame, path: str, settings: dict[str, str]) -> DataFrame:
+    with configured(rows.sparkSession, settings):
+        rows.write.options(**_PARQUET).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
