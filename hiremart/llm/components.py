@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremart.llm.scratch import Scratch
@@ -18,26 +18,30 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     while True:
-        edges = scratch.store(edges.distinct())
-        tangled = scratch.store(_tangled_nodes(edges))
-        if tangled.isEmpty():
-            return edges.toDF("node", "component")
-        lowered = spread_join(edges, tangled.select("low", "lowest"), ["low"], "left", counts=tangled)
+        edges = scratch.store(edges)
+        nodes = scratch.store(_with_lower_neighbours(edges))
+        if nodes.where("has_several OR count > 0").isEmpty():
+            return nodes.selectExpr("node", "lowest AS component")
+        inner = nodes.where("count > 0").withColumnRenamed("node", "low")
+        lowered = spread_join(edges, inner.select("low", "lowest"), ["low"], "left", counts=inner)
         edges = lowered.select("high", F.coalesce("lowest", "low").alias("low"))
         # A first step on salted shares leaves even a node that touches everything with one edge per share.
-        edges = _small_star(_small_star(edges, F.pmod(F.xxhash64("low"), F.lit(tasks))))
+        edges = _small_star(_small_star(edges, shares=tasks), shares=1)
 
 
-def _tangled_nodes(edges: DataFrame) -> DataFrame:
-    """The nodes that keep the graph from being stars, with their lowest neighbour and `count` of higher ones."""
+def _with_lower_neighbours(edges: DataFrame) -> DataFrame:
+    """The nodes that have any: with the `lowest`, whether there are several, and their `count` of higher ones."""
     ends = edges.select(F.col("high").alias("node"), "low").union(edges.select("low", F.lit(None)))
     nodes = ends.groupBy("node").agg(
-        F.min("low").alias("lowest"), F.count("low").alias("below"), F.count_if(F.isnull("low")).alias("count")
+        F.min("low").alias("lowest"),
+        (F.min("low") < F.max("low")).alias("has_several"),
+        F.count_if(F.isnull("low")).alias("count"),
     )
-    return nodes.where("below > 1 OR (below = 1 AND count > 0)").select(F.col("node").alias("low"), "lowest", "count")
+    return nodes.where(F.isnotnull("lowest"))
 
 
-def _small_star(edges: DataFrame, *share: Column) -> DataFrame:
-    """Points each node and its lower neighbours at the lowest of them."""
-    around = edges.distinct().withColumn("lowest", F.min("low").over(Window.partitionBy("high", *share)))
+def _small_star(edges: DataFrame, shares: int) -> DataFrame:
+    """Points each node and its lower neighbours at the lowest of them, within each share of those neighbours."""
+    dealt = edges.withColumn("share", F.pmod(F.xxhash64("low"), F.lit(shares))).repartition("high", "share")
+    around = dealt.distinct().withColumn("lowest", F.min("low").over(Window.partitionBy("high", "share")))
     return around.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")

@@ -88,7 +88,7 @@ def sum_by_document(
         begun = scratch.store(corpus.mapInArrow(add_frequent, "doc_id long, n_keys long, total double, rare array<long>"))
         rare = begun.select("doc_id", F.explode("rare").alias("key"))
         wanted = scratch.store(rare.groupBy("key").count())
-        looked_up = spread_join(rare, values_of(wanted.select("key")), ["key"], counts=wanted)
+        looked_up = spread_join(rare, scratch.store(values_of(wanted.select("key"))), ["key"], counts=wanted)
         parts = begun.selectExpr("doc_id", "n_keys", "n_keys - size(rare) AS n_known", "total").union(
             looked_up.selectExpr("doc_id", "0", "bigint(known)", "value")
         )

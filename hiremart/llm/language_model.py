@@ -37,7 +37,8 @@ _END_OF_WORDS = 0
 class ContextTrie(NamedTuple):
     """The trie's leaves, from which all inner counts follow: a `count` per `key` of `order + 1` bytes.
 
-    A key's lowest byte is the oldest of its context, and its highest the one that followed.
+    A key's lowest byte is the oldest of its context, and its highest the one that followed. `value` is the
+    log10 probability of that byte, which needs no escape.
     """
 
     order: int
@@ -48,7 +49,9 @@ def train_ppm(docs: DataFrame, order: int = 4) -> ContextTrie:
     """Counts every byte of every text in its context. Rows without an id are left out; a repeated id counts once."""
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"The order must be from 0 to {_HIGHEST_ORDER}.")
-    return ContextTrie(order, stored(count_keys(texts(unique_documents(docs)), partial(_grams, order=order)), "ppm"))
+    counts = count_keys(texts(unique_documents(docs)), partial(_grams, order=order))
+    value = F.log10(F.col("count") / F.sum(F.col("count") + 1).over(_same_context(order)))
+    return ContextTrie(order, stored(counts.withColumn("value", value), "ppm"))
 
 
 def score_ppm(docs: DataFrame, model: ContextTrie, most_broadcast: int = MOST_BROADCAST_KEYS) -> DataFrame:
@@ -57,15 +60,13 @@ def score_ppm(docs: DataFrame, model: ContextTrie, most_broadcast: int = MOST_BR
     A null or empty text is just the end mark, and a model trained on nothing finds all bytes equally likely.
     Rows without an id are left out, and a repeated id counts once. `most_broadcast` affects only the speed.
     """
-    context = _same_context(model.order)
-    seen = model.leaves.withColumn("value", F.log10(F.col("count") / F.sum(F.col("count") + 1).over(context)))
 
     def code_lengths(grams: DataFrame) -> DataFrame:
-        leaves = model.leaves.union(grams.withColumn("count", F.lit(0)))
+        leaves = model.leaves.drop("value").union(grams.withColumn("count", F.lit(0)))
         return _log_probabilities(leaves, model.order).select("key", "value", (F.col("count") > 0).alias("known"))
 
     corpus, grams = texts(unique_documents(docs)), partial(_grams, order=model.order)
-    sums = sum_by_document(corpus, grams, most_frequent(seen, most_broadcast), code_lengths)
+    sums = sum_by_document(corpus, grams, most_frequent(model.leaves, most_broadcast), code_lengths)
     bits = -F.col("total") * math.log2(10) / F.col("n_keys")
     return sums.select("doc_id", sums.total.alias("score"), sums.n_keys.alias("n_symbols"), bits.alias("bits_per_symbol"))
 
@@ -106,6 +107,8 @@ def _log_probabilities(leaves: DataFrame, order: int) -> DataFrame:
             uniform = {"shorter_count": 1, "shorter_mass": _ALPHABET, "shorter_value": -math.log10(_ALPHABET)}
             nodes = nodes.withColumns({name: F.lit(value) for name, value in uniform.items()})
         else:
+            # The first two levels have no more than 256² nodes.
+            shorter = F.broadcast(shorter) if length <= 2 else shorter
             nodes = nodes.withColumn("suffix", F.shiftright("key", 8)).join(shorter, "suffix")
         context = _same_context(length)
         escapes = F.count_if(count > 0).over(context)

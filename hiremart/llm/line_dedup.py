@@ -75,7 +75,7 @@ def _removed_lines(corpus: DataFrame, rule: Jaccard, rarity_bits: int) -> DataFr
         firsts = scratch.store(top(signatures, 1, ["digest"], ["doc_id", "line"]).drop("digest", "position"))
         matches = partial(_matched, corpus=corpus, rule=rule, rarity=rarity, scratch=scratch)
 
-        promising = scratch.store(_promising_candidates(firsts, rule, scratch))
+        promising = scratch.store(_promising_candidates(firsts, rule, scratch), narrow=True)
         matched = matches(promising.where("a != b"))
         doubtful = promising.where("a = b").select("a.*").join(matched, ["doc_id", "line"], "left_anti")
         doubtful = scratch.store(doubtful.distinct())
@@ -214,4 +214,4 @@ def _matched(candidates: DataFrame, corpus: DataFrame, rule: Jaccard, rarity: Br
         list_words, "doc_id long, line long, tokens array<long>"
     )
     sets = scratch.store(sets.selectExpr("struct(doc_id, line) AS id", "tokens"))
-    return scratch.store(rule.verified(pairs, sets).select("a.*").distinct())
+    return scratch.store(rule.verified(pairs, sets, scratch).select("a.*").distinct())

@@ -78,6 +78,7 @@ class _GroupedJoin:
 
         alike = ["size", "prefix_digest"]
         sets = self.signatures.where("size > 0").groupBy("digest", *alike).agg(F.min("doc_id").alias("member"))
+        sets = scratch.store(sets)
         groups = scratch.store(sets.groupBy(*alike).agg(F.min("member").alias("group"), F.count("*").alias("count")))
         members = spread_join(sets, groups.drop("count"), alike, counts=groups)
         self.members = scratch.store(members.select("member", "group", "digest"))
@@ -92,14 +93,16 @@ class _GroupedJoin:
         """Members with their group's first, and groups with the one that has fewest rarer tokens before theirs."""
         centres = self.postings.groupBy("token").agg(F.min(F.struct("position", "group", "size", "reach")).alias("b"))
         sides = self.postings.select("token", F.struct("group", "size", "reach").alias("a"))
-        between = self._filtered(self._by_token(sides, centres).where("a.group != b.group"), "group")
+        met = self._by_token(sides, self.scratch.store(centres))
+        between = self._filtered(met.where("a.group != b.group"), "group")
         within = self.members.where("member != group").select("member", "group")
         return between.selectExpr("a.group AS a", "b.group AS b").union(within)
 
     def remaining_pairs(self, members: DataFrame) -> DataFrame:
         """Every pair of members of different classes that passes the filters."""
         part = ["group", "component"]
-        postings = self.scratch.store(spread_join(members.select(*part).distinct(), self.postings, ["group"]))
+        parts = self.scratch.store(members.select(*part).distinct())
+        postings = self.scratch.store(spread_join(parts, self.postings, ["group"]))
         disputed = postings.groupBy("token").agg(
             F.min(F.struct("position", *part))["component"].alias("central"),
             (F.min("component") < F.max("component")).alias("mixed"),
@@ -110,10 +113,10 @@ class _GroupedJoin:
         outsiders = postings.where("component != central").select("token", "central", side.alias("a"))
         left, right = tiled(outsiders, postings.select("token", side.alias("b")), "token", GROUPS_PER_TILE, self.scratch)
         met = left.join(right, ["token", "tile"]).where("b.component = central OR b.component < a.component")
-        pairs = self.scratch.store(self._filtered(met, *part))
+        pairs = self._filtered(met, *part)
         for end in ("a", "b"):
-            listed = members.select(F.struct(*part).alias(end), "member")
-            pairs = spread_join(listed, pairs, [end]).withColumn(end, F.col("member")).drop("member")
+            listed = spread_join(members.select(F.struct(*part).alias(end), "member"), self.scratch.store(pairs), [end])
+            pairs = listed.drop(end).withColumnRenamed("member", end)
         return pairs
 
     def merged(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -123,11 +126,12 @@ class _GroupedJoin:
             return members
         wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
         sets = self.scratch.store(_shingle_sets(self.corpus.join(wanted, "doc_id", "left_semi"), self.sets_of))
-        links = self.scratch.store(self.rule.verified(pairs, sets))
+        links = self.scratch.store(self.rule.verified(pairs, sets, self.scratch))
         if links.isEmpty():
             return members
         classes = connected_components(links.union(members.select("member", "component")), self.scratch)
-        joined = members.drop("component").join(classes.withColumnRenamed("node", "member"), "member", "left")
+        classes = broadcast_if_small(classes.withColumnRenamed("node", "member"))
+        joined = members.drop("component").join(classes, "member", "left")
         return self.scratch.store(joined.withColumn("component", F.coalesce("component", "member")))
 
     def _by_token(self, postings: DataFrame, table: DataFrame) -> DataFrame:

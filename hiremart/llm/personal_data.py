@@ -101,6 +101,7 @@ def _bootstrapped(seeds: DataFrame, edges: DataFrame, rules: Bootstrap, scratch:
         precision = F.round(F.sum("confidence") / (F.col("size") + rules.doubt), 9)
         scored = evidence.agg(precision.alias("confidence"), F.count("*").alias("support"))
         trusted = scored.where(confident & (F.col("support") >= rules.least_support)).drop("size", "support")
+        trusted = scratch.store(trusted)
 
         unknown = labelled.where(F.col("kind").isNull()).select("value", "pattern")
         votes = spread_join(unknown, trusted, ["pattern"], counts=sizes).groupBy("value", "kind")

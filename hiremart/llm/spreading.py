@@ -9,19 +9,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from hiremart.llm.scratch import Scratch
 
 ROWS_PER_SALT = 128
 # A key beyond this many larger ones holds under a ten-thousandth of the rows, and is joined without salt.
 MOST_SALTED_KEYS = 10_000
-MOST_BROADCAST_VALUES = 1_000_000
+MOST_BROADCAST_BYTES = 8 * 2**20
 
 
-def broadcast_if_small(numbers: DataFrame) -> DataFrame:
-    """A table of numbers, marked for broadcast if a count shows it to be small, and otherwise left to shuffle."""
-    small = numbers.count() * len(numbers.columns) <= MOST_BROADCAST_VALUES
-    return F.broadcast(numbers) if small else numbers
+def is_small(table: DataFrame) -> bool:
+    """Measures whether a table may be copied to every executor. It should be stored, or it is computed twice."""
+    sizes = (_bytes_in(table[field.name], field.dataType) for field in table.schema)
+    return (table.agg(F.sum(sum(sizes))).first()[0] or 0) <= MOST_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it `is_small`, and otherwise left to be shuffled."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def salted(
@@ -45,7 +51,9 @@ def salted(
 def spread_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join in which no key's rows all go to one task."""
+    """An inner or left join in which no key's rows all go to one task: by broadcast if that fits, else by salt."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     dealt, copies = salted(rows, table, keys, counts)
     return dealt.join(copies, [*keys, "salt"], how).drop("salt")
 
@@ -63,10 +71,8 @@ def tiled(left: DataFrame, right: DataFrame, key: str, block: int, scratch: Scra
 
     A tile holds about `block` rows of each side at most, however many rows the key has.
     """
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    grids = sides.groupBy(key).agg(
-        F.ceil(F.count_if("is_left") / block).alias("height"), F.ceil(F.count_if(~F.col("is_left")) / block).alias("width")
-    )
+    sides = left.selectExpr(key, "1 AS height", "0 AS width").union(right.selectExpr(key, "0", "1"))
+    grids = sides.groupBy(key).agg(*(F.ceil(F.sum(side) / block).alias(side) for side in ("height", "width")))
     plan = broadcast_if_small(scratch.store(grids.where("height * width > 1")))
     tile = (F.col("down") * _parts("width").cast("long") + F.col("across")).alias("tile")
     lefts = left.join(plan, key, "left").withColumn("down", _own_part(left, "height"))
@@ -77,6 +83,15 @@ def tiled(left: DataFrame, right: DataFrame, key: str, block: int, scratch: Scra
     )
 
 
+def _bytes_in(value: Column, data_type: DataType) -> Column:
+    """Eight for each number, also inside structs and flat arrays, and their length for strings."""
+    if isinstance(data_type, StructType):
+        return sum(_bytes_in(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return 8 + 8 * F.zeroifnull(F.array_size(value)).cast("long")
+    return 8 + F.zeroifnull(F.octet_length(value)) if isinstance(data_type, StringType | BinaryType) else F.lit(8)
+
+
 def _parts(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(1)).cast("int")
 

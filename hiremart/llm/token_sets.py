@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.llm.arrays import bounds_of, list_array, ragged, run_starts, text_chunks
-from hiremart.llm.spreading import spread_join
+from hiremart.llm.scratch import Scratch
+from hiremart.llm.spreading import ROWS_PER_SALT, spread_join
 from hiremart.llm.words import Tokens
 
 RARITY_BITS = 22
@@ -61,11 +62,12 @@ class Jaccard:
         """Whether an overlap is enough for two sets whose sizes add up to `both_sizes`."""
         return overlap * (100 + self.percent) >= both_sizes * self.percent
 
-    def verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    def verified(self, pairs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """Those pairs of ids `a` and `b` that are similar, given each `id` with its `tokens`."""
-        with_b = spread_join(pairs, sets.selectExpr("id AS b", "tokens AS b_tokens"), ["b"])
-        a_counts = pairs.groupBy("a").count()
-        both = spread_join(with_b, sets.selectExpr("id AS a", "tokens AS a_tokens"), ["a"], counts=a_counts)
+        counts = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
+        both, counts = pairs, scratch.store(counts.where(F.col("count") > ROWS_PER_SALT))
+        for end in ("b", "a"):
+            both = spread_join(both, sets.toDF(end, f"{end}_tokens"), [end], counts=counts.toDF(end, "count"))
         overlap = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long")
         return both.where(self.met_by(overlap, F.size("a_tokens").cast("long") + F.size("b_tokens"))).select("a", "b")
 
