@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 # How this library's complaints about a value begin.
 UNREADABLE = "Unreadable value"
 # Those, and how Spark's own CSV and JSON readers complain.
-_SIGNS_OF_BAD_DATA = (UNREADABLE, "MALFORMED_RECORD_IN_PARSING", "CSV header")
+_SIGNS_OF_BAD_DATA = (UNREADABLE, "MALFORMED_RECORD_IN_PARSING", "CSV header", "TextParsingException")
 
 
 class UnreadableSource(Exception):
