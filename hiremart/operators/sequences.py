@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -21,43 +23,40 @@ def days_since_previous(
 ) -> DataFrame:
     """One row per event, with the calendar days since its key's previous event in column `to`.
 
-    Events are ordered by `time` and then `event_id`; an event that was delivered several times
-    counts once. Ordinary keys take one shuffle and one window. Keys with very many events take a
-    longer way that gives the same rows without bringing them together.
+    Events are ordered by `time`, then `event_id`, then their other columns. Exact copies count once, and
+    rows that share an id but differ all stay. Ordinary keys take one shuffle and one window. Keys with
+    very many events take a longer way that gives the same rows without bringing them together.
     """
+    order = list(dict.fromkeys([time, event_id, *(name for name in events.columns if name not in keys)]))
     crowded = crowded_keys(events, keys, crowded_above)
     if not crowded:
-        return _event_by_event(events, keys, time, event_id, to)
+        return _event_by_event(events, keys, order, to)
     listed = F.broadcast(literal_rows(events.sparkSession, map(Row.asDict, crowded), schema_of(events.select(*keys))))
     ordinary, outsized = (events.join(listed, list(keys), how) for how in ("left_anti", "left_semi"))
-    return stack([_event_by_event(ordinary, keys, time, event_id, to), _day_by_day(outsized, keys, time, event_id, to)])
+    return stack([_event_by_event(ordinary, keys, order, to), _day_by_day(outsized, keys, order, to)])
 
 
-def _event_by_event(events: DataFrame, keys: Sequence[str], time: str, event_id: str, to: str) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy(time, event_id)
-    return (
-        events.withColumns(
-            {
-                to: F.datediff(time, F.lag(time).over(in_order)),
-                "_repeat": F.lag(event_id).over(in_order) == F.col(event_id),
-            }
-        )
-        .where("_repeat IS NOT TRUE")
-        .drop("_repeat")
-    )
+def _event_by_event(events: DataFrame, keys: Sequence[str], order: Sequence[str], to: str) -> DataFrame:
+    in_order, time = Window.partitionBy(*keys).orderBy(*order), order[0]
+    as_before = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in order)
+    is_copy = reduce(and_, as_before, F.row_number().over(in_order) > 1)
+    gaps = events.withColumns({to: F.datediff(time, F.lag(time).over(in_order)), "_copy": is_copy})
+    return gaps.where("NOT _copy").drop("_copy")
 
 
-def _day_by_day(events: DataFrame, keys: Sequence[str], time: str, event_id: str, to: str) -> DataFrame:
+def _day_by_day(events: DataFrame, keys: Sequence[str], order: Sequence[str], to: str) -> DataFrame:
     """Only a day's first event can follow a gap, so the window needs just one row per key and day."""
+    whole_row = F.struct(*order, *keys)
     previous_day = F.lag("_day").over(Window.partitionBy(*keys).orderBy("_day"))
     openers = (
-        events.groupBy(*keys, F.to_date(time).alias("_day"))
-        .agg(F.min_by(event_id, F.struct(time, event_id)).alias(event_id))
-        .select(event_id, F.datediff("_day", previous_day).alias(to), F.lit(True).alias("_opens_day"))
+        events.groupBy(*keys, F.to_date(order[0]).alias("_day"))
+        .agg(F.min(whole_row).alias("_opener"))
+        .select("_opener", F.datediff("_day", previous_day).alias(to))
     )
+    same_day = F.datediff(order[0], order[0])
     return (
         events.distinct()
-        .join(openers, event_id, "left")
-        .withColumn(to, F.when(F.col("_opens_day"), F.col(to)).otherwise(0))
-        .drop("_opens_day")
+        .join(openers, whole_row == F.col("_opener"), "left")
+        .withColumn(to, F.when(F.isnull("_opener"), same_day).otherwise(F.col(to)))
+        .drop("_opener")
     )

@@ -93,6 +93,15 @@ def test_gaps_are_the_same_for_crowded_and_ordinary_keys(spark, crowded_above):
     assert_same_rows(gaps.select("key", "at", "id", "gap").collect(), expected)
 
 
+@pytest.mark.parametrize("crowded_above", [1, 1000])
+def test_events_that_share_an_id_but_differ_all_stay_on_either_route(spark, crowded_above):
+    events = [("01", 7, "a"), ("01", 7, "b"), ("01", 7, "a"), ("04", 7, None), ("04", 7, None), ("09", 8, "c")]
+    delivered = [{"key": 1, "at": f"2025-01-{day}T09:00:00", "id": number, "to": to} for day, number, to in events]
+    log = literal_rows(spark, delivered, "key bigint, at timestamp_ntz, id bigint, to string")
+    gaps = days_since_previous(log, ["key"], "at", "id", "gap", crowded_above)
+    assert_same_rows(gaps.select("to", "gap").collect(), [("a", None), ("b", 0), (None, 3), ("c", 5)])
+
+
 def test_a_null_group_is_told_apart_from_the_total(spark):
     rows = literal_rows(spark, [{"team": "A", "n": 1}, {"n": 2}], "team string, n int")
 
