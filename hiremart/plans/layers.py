@@ -16,15 +16,15 @@ from hiremart.session import concurrently, work_folder
 from hiremart.sources.csv_exports import read_csv_export
 from hiremart.sources.files import find_exports, read_document
 from hiremart.sources.layout import DOCUMENT_SOURCES, SOURCES
-from hiremart.sources.releases import Release, begin_release
+from hiremart.sources.releases import Release, begin_release, latest_release, release_after
 from hiremart.star.definitions import FACT_DATES, STAR_TABLES
 from hiremart.tables import Tables
 from hiremart.warehouse import BRONZE, GOLD, SILVER
 
 log = logging.getLogger(__name__)
 
-# With a shorter status log, splitting the facts by date would only make their files too small.
-BY_DATE_ABOVE = 50_000_000
+# What a load did with a source: it read an export, kept the last table for want of one, or has neither.
+LOADED, KEPT, ABSENT = "loaded", "kept", "absent"
 
 
 @naming_bad_data()
@@ -33,10 +33,12 @@ def load_bronze(
 ) -> Release:
     """Lands every export as text. Nothing is cast, trimmed, filtered or deduplicated.
 
-    A source without an export is skipped, logged and listed under `skipped` in the release's notes.
+    A source without an export keeps its last loaded table, or is skipped if it never had one. Both are
+    logged, and `outcomes` in the release's notes says what became of each source.
     """
     exports = find_exports(spark, source_dir, locations)
-    release = begin_release(spark, f"{warehouse_dir}/{BRONZE}")
+    previous = latest_release(spark, f"{warehouse_dir}/{BRONZE}")
+    release = release_after(spark, f"{warehouse_dir}/{BRONZE}", previous)
 
     def land(source: str) -> None:
         read = read_document if source in DOCUMENT_SOURCES else read_csv_export
@@ -44,27 +46,35 @@ def load_bronze(
             release.write(source, rows)
 
     concurrently(spark, land, exports)
-    skipped = [source for source in SOURCES if source not in release.schemas]
-    if skipped:
-        log.warning("Skipped, for want of an export in %s: %s", source_dir, ", ".join(skipped))
-    return release.publish(skipped=skipped, **notes)
+    outcomes = {source: LOADED if source in release.schemas else ABSENT for source in SOURCES}
+    for source in previous.schemas.keys() - release.schemas.keys() if previous else ():
+        release.keep(source, previous)
+        outcomes[source] = KEPT
+    if missing := [f"{source} ({outcome})" for source, outcome in outcomes.items() if outcome != LOADED]:
+        log.warning("No export in %s for: %s", source_dir, ", ".join(missing))
+    return release.publish(outcomes=outcomes, **notes)
 
 
 def build_silver(sources: Tables, warehouse_dir: str, **notes: Any) -> Release:
     """Stores the 17 cleaned tables. Writing reads every value, so an unreadable one fails here."""
     release = begin_release(sources.spark, f"{warehouse_dir}/{SILVER}")
-    return _store(sources, list(CLEANED_FROM), release, {}).publish(**notes)
+    return _store(sources, list(CLEANED_FROM), release).publish(**notes)
 
 
-def build_gold(cleaned: Tables, warehouse_dir: str, by_date_above: int = BY_DATE_ABOVE, **notes: Any) -> Release:
+def build_gold(cleaned: Tables, warehouse_dir: str, only: Sequence[str] = STAR_TABLES, **notes: Any) -> Release:
     """Stores the 15 tables of the star, and the vacancy keys that four of its facts share.
 
-    If the status log has more than `by_date_above` rows, the facts are partitioned by year and sorted
-    by date, so that a report on a date range reads only that range.
+    Facts are partitioned by year and sorted by date, so that a report on a date range reads only that range.
     """
     release = begin_release(cleaned.spark, f"{warehouse_dir}/{GOLD}")
-    is_large = cleaned.get("status_events", "history_id").count() > by_date_above
-    return _store(cleaned, ["vacancy_keys", *STAR_TABLES], release, FACT_DATES if is_large else {}).publish(**notes)
+    return _store(cleaned, ["vacancy_keys", *only], release).publish(**notes)
+
+
+def with_stored_facts(tables: Tables, *facts: str) -> Tables:
+    """The same tables with these facts stored, in a working folder if they aren't yet."""
+    if all(map(tables.is_stored, facts)):
+        return tables
+    return tables.with_stored(build_gold(tables, work_folder(tables.spark, "warehouse"), facts).readers())
 
 
 def built(tables: Tables) -> Tables:
@@ -79,7 +89,7 @@ def built(tables: Tables) -> Tables:
 
 
 @naming_bad_data()
-def _store(tables: Tables, names: Sequence[str], release: Release, dates: Mapping[str, str]) -> Release:
+def _store(tables: Tables, names: Sequence[str], release: Release) -> Release:
     """Writes tables side by side. One that needs another waits for it and reads the stored copy."""
     locks = {name: Lock() for name in names}
 
@@ -90,8 +100,8 @@ def _store(tables: Tables, names: Sequence[str], release: Release, dates: Mappin
     def write(name: str) -> None:
         with locks[name]:
             if name not in release.schemas:
-                siblings = {other: partial(stored, other) for other in names if other != name}
-                release.write(name, tables.without_stored(name).with_stored(siblings).get(name), dates.get(name))
+                rows = tables.building(name, {other: partial(stored, other) for other in names}).get(name)
+                release.write(name, rows, by_date=FACT_DATES.get(name))
 
     concurrently(tables.spark, write, names)
     return release

@@ -8,13 +8,18 @@ writes to a new folder and then adds one small marker file, and readers follow t
 
 A build that stops early leaves no marker and is never seen. Earlier folders stay in place for
 readers that still use them. `superseded_folders` lists them for whoever manages the storage.
+
+Readers outside this library know nothing of markers, so an export is also given a fixed path:
+
+    published/current/fact_placement/part-*.parquet
+    published/superseded/00000001-9b2e44d0/fact_placement/part-*.parquet
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -22,16 +27,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hiremart.sources.storage import Folder
-from hiremart.tables import Reader
+from hiremart.tables import YEAR, Reader
 
 MARKERS = "_releases"
+CURRENT, SUPERSEDED = "current", "superseded"
+# A file in a release that remembers its name while it stands at the fixed path.
+_NAME_FILE = "_name"
 # The note under which a release lists the release folders that its tables consist of.
 PARTS = "parts"
 
 
 @dataclass
 class Release:
-    """One build's tables, with whatever its job noted about it."""
+    """One build's tables, with whatever its job noted about it. `homes` has those that lie in another folder."""
 
     spark: SparkSession
     folder: Folder
@@ -39,22 +47,27 @@ class Release:
     name: str
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    homes: dict[str, str] = field(default_factory=dict)
 
     def location(self, table: str) -> str:
-        return self.folder / f"{self.name}/{table}"
+        return self.folder / f"{self.homes.get(table, self.name)}/{table}"
 
-    def write(self, table: str, rows: DataFrame, by_date: str | None = None, compression: str | None = None) -> None:
+    def write(self, table: str, rows: DataFrame, by_date: str | None = None, **options: str) -> None:
         """Stores a table. With the date key `by_date`, each year gets a folder and each file is in date order."""
-        writer = rows.write
         if by_date:
-            yearly = rows.selectExpr("*", f"{by_date} DIV 10000 AS year")
-            writer = yearly.sortWithinPartitions("year", by_date).write.partitionBy("year")
-        writer.parquet(self.location(table), compression=compression)
+            rows = rows.selectExpr("*", f"int({by_date} DIV 10000) AS {YEAR}").sortWithinPartitions(YEAR, by_date)
+            options["partitionBy"] = YEAR
+        # The release's marker says when a table is complete, so the table needs none of its own.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(self.location(table), **options)
         self.schemas[table] = rows.schema.jsonValue()
 
+    def keep(self, table: str, earlier: Release) -> None:
+        """Makes a table of an earlier release part of this one, without copying it."""
+        self.schemas[table], self.homes[table] = earlier.schemas[table], earlier.homes.get(table, earlier.name)
+
     def read(self, table: str) -> DataFrame:
-        schema = StructType.fromJson(self.schemas[table])
-        return self.spark.read.schema(schema).parquet(self.location(table), recursiveFileLookup=True)
+        return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(self.location(table))
 
     def readers(self) -> dict[str, Reader]:
         return {table: partial(self.read, table) for table in list(self.schemas)}
@@ -62,10 +75,28 @@ class Release:
     def publish(self, **notes: Any) -> Release:
         """Makes this the current release. Fails if another writer has published since it was begun."""
         self.notes.update(notes)
-        marker = {"number": self.number, "name": self.name, "schemas": self.schemas, "notes": self.notes}
+        marker = {name: getattr(self, name) for name in ("number", "name", "schemas", "notes", "homes")}
         self.folder.create_text(f"{MARKERS}/{self.number:08d}.json", json.dumps(marker))
         return self
 
+    def at_fixed_path(self) -> Release:
+        """Brings this published release to `CURRENT`. The one that stood there is kept, whole, under `SUPERSEDED`.
+
+        All tables change with one rename. After a stop at any point, calling this again finishes the job.
+        """
+        folder = self.folder
+        if folder.has(self.name):
+            if not folder.has(f"{self.name}/{_NAME_FILE}"):
+                folder.create_text(f"{self.name}/{_NAME_FILE}", self.name)
+            if folder.has(f"{CURRENT}/{_NAME_FILE}"):
+                folder.rename(CURRENT, f"{SUPERSEDED}/{folder.read_text(f'{CURRENT}/{_NAME_FILE}')}")
+            folder.rename(self.name, CURRENT)
+        return self.wherever_it_stands()
+
+    def wherever_it_stands(self) -> Release:
+        """This release, read from the fixed path once it has got there."""
+        return self if self.folder.has(self.name) else replace(self, homes=dict.fromkeys(self.schemas, CURRENT))
+
 
 def latest_release(spark: SparkSession, path: str) -> Release | None:
     """The current release in a folder, or None if nothing was ever published there."""
@@ -96,6 +127,7 @@ def begin_release(spark: SparkSession, path: str) -> Release:
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders that neither the current release nor a build in progress can still need."""
     current = current_release(spark, path)
-    in_use = {current.name, *current.notes.get(PARTS, ())}
-    older = (name for name in current.folder.matching("[0-9]" * 8 + "-*") if int(name[:8]) <= current.number)
+    in_use = {current.name, *current.notes.get(PARTS, ()), *current.homes.values()}
+    older = [name for name in current.folder.matching("[0-9]" * 8 + "-*") if int(name[:8]) <= current.number]
+    older += [f"{SUPERSEDED}/{name}" for name in current.folder.matching(f"{SUPERSEDED}/*")]
     return [current.folder / name for name in older if name not in in_use]

@@ -38,6 +38,13 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(self / pattern))
         return matches[-1].getPath().toString() if matches else None
 
+    def rename(self, name: str, to: str) -> None:
+        """Gives an entry another path inside this folder. Fails if something is already there."""
+        target = self._hadoop_path(self / to)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._hadoop_path(self / name), target):
+            raise FileExistsError(self / to)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self / name))
         try:

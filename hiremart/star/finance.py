@@ -9,6 +9,7 @@ from hiremart.functions.dates import date_key, weeks_worked
 from hiremart.functions.keys import APPLICATION, application_id, indicator, or_unknown_key
 from hiremart.functions.money import INVOICE, percent_of, to_pennies
 from hiremart.operators.lookups import one_per_key
+from hiremart.operators.rows import stack
 from hiremart.star.keys import (
     DIMENSION_KEYS,
     JOB_KEYS,
@@ -104,21 +105,17 @@ def _exact_fee() -> Column:
     return percent_of(F.col("salary"), F.col("fee_pct"))
 
 
-def with_original_invoice(documents: DataFrame) -> DataFrame:
+def with_original_invoice(documents: DataFrame, *inherited: DataFrame) -> DataFrame:
     """Adds `original_invoice_date_key`, by which a refund can be moved back to the income it undoes.
 
     An invoice keeps its own `document_date_key`. Any other document takes that of its placement's
-    earliest invoice, or -1. Only those others, a small part of a ledger, go through the join.
+    earliest invoice, or -1. Columns that are `inherited` by `placement_ref` come with the same join.
     """
-    is_invoice = F.col("doc_type").eqNullSafe(INVOICE)
-    invoices = documents.where(is_invoice).withColumn("original_invoice_date_key", F.col("document_date_key"))
-    earliest = one_per_key(invoices, ["placement_ref"], F.min("document_date_key").alias("original_invoice_date_key"))
-    others = (
-        documents.where(~is_invoice)
-        .join(earliest, "placement_ref", "left")
-        .withColumn("original_invoice_date_key", or_unknown_key("original_invoice_date_key"))
-    )
-    return invoices.unionByName(others)
+    is_invoice, key = F.col("doc_type") == INVOICE, "original_invoice_date_key"
+    known = stack([documents.where(is_invoice).selectExpr("placement_ref", f"document_date_key AS {key}"), *inherited])
+    per_placement = one_per_key(known, ["placement_ref"], *(F.min(name).alias(name) for name in known.columns[1:]))
+    dated = F.when(is_invoice, F.col("document_date_key")).otherwise(or_unknown_key(key))
+    return documents.join(per_placement, "placement_ref", "left").withColumn(key, dated)
 
 
 def with_amount_in_pounds(documents: DataFrame, rates: DataFrame) -> DataFrame:
@@ -130,11 +127,13 @@ def fact_fee_transaction(tables: Tables, needs: Needs) -> DataFrame:
     """The fee ledger. A document without a placement stays, with Unknown keys, so that totals tie."""
     posted = ("doc_no", "doc_type", "placement_ref", "document_date", "currency", "net_amount_local")
     rows = tables.get("clean_transactions", *posted).withColumn("document_date_key", date_key("document_date"))
+    inherited = needs.among(("application_id", *APPLICATION, *DIMENSION_KEYS))
+    placements = [tables.get("fact_placement", "placement_ref", *inherited)] if inherited else []
     if needs("original_invoice_date_key"):
-        rows = with_original_invoice(rows)
-    if inherited := needs.among(("application_id", *APPLICATION, *DIMENSION_KEYS)):
-        rows = rows.join(tables.get("fact_placement", "placement_ref", *inherited), "placement_ref", "left")
-        rows = rows.withColumns({key: or_unknown_key(key) for key in needs.among(DIMENSION_KEYS)})
+        rows = with_original_invoice(rows, *placements)
+    elif inherited:
+        rows = rows.join(*placements, "placement_ref", "left")
+    rows = rows.withColumns({key: or_unknown_key(key) for key in needs.among(DIMENSION_KEYS)})
     if needs("net_amount_gbp"):
         rows = with_amount_in_pounds(rows, tables.get("fx_monthly_rates"))
     return needs.finish(rows, FEE_COLUMNS)

@@ -8,6 +8,7 @@ full build, the batch upsert and the stream all rely on that.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -31,9 +32,19 @@ def first_dates(codes: FunnelCodes) -> list[Column]:
     ]
 
 
-def latest_event() -> Column:
-    """Aggregate: the last event by time, with ties going to the higher history id."""
-    return F.max(F.struct("event_at", "history_id", "status_to")).alias("latest")
+def latest_event(within: str = "") -> Column:
+    """Aggregate: the last event by time, with ties going to the higher history id. `within` prefixes the columns.
+
+    Time and id are packed into one number, because Spark would sort all rows to find the greatest struct.
+    """
+    at, history_id, status = (F.col(within + name) for name in ("event_at", "history_id", "status_to"))
+    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), at)
+    order = micros.cast("decimal(18,0)") * F.lit(Decimal(2**64)) + history_id
+    return F.struct(
+        F.max(at).alias("event_at"),
+        F.max_by(history_id, order).alias("history_id"),
+        F.max_by(status, order).alias("status_to"),
+    ).alias("latest")
 
 
 def fold_events(events: DataFrame, codes: FunnelCodes, *more: Column) -> DataFrame:
@@ -44,7 +55,7 @@ def fold_events(events: DataFrame, codes: FunnelCodes, *more: Column) -> DataFra
 def merge_states(states: DataFrame, *more: Column) -> DataFrame:
     """Combines several results of `fold_events` into what folding all their events would give."""
     earliest = [F.min(name).alias(name) for name in MILESTONE_DATES]
-    return states.groupBy(*APPLICATION).agg(*earliest, F.max("latest").alias("latest"), *more)
+    return states.groupBy(*APPLICATION).agg(*earliest, latest_event("latest."), *more)
 
 
 def _flag(condition: str) -> Callable[[], Column]:

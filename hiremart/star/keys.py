@@ -78,15 +78,27 @@ def with_vacancy_keys(rows: DataFrame, keys: Sequence[str], tables: Tables, spre
     resolved = tables.get("vacancy_keys", "vacancy_key", *keys).selectExpr("vacancy_key AS joborder_id", *keys)
     if spread_by is None:
         matched = rows.join(resolved, "joborder_id", "left")
-    elif fits_in_broadcast(resolved, tables.get("vacancy_keys", "vacancy_key").count()):
+    elif fits_in_broadcast(resolved, tables.measured(_vacancy_count)):
         matched = rows.join(F.broadcast(resolved), "joborder_id", "left")
     else:
-        busiest = [job for (job,) in crowded_keys(tables.get("status_events", "joborder_id"), ["joborder_id"])]
-        tasks = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
-        matched = salted_lookup(rows, resolved, "joborder_id", spread_by, SALTS_PER_TASK * tasks, only=busiest)
+        matched = salted_by_vacancy(rows, resolved, tables, spread_by)
     return matched.withColumns({key: or_unknown_key(key) for key in keys})
 
 
+def salted_by_vacancy(events: DataFrame, jobs: DataFrame, tables: Tables, spread_by: str) -> DataFrame:
+    """A left join of rows from the status log to one row per `joborder_id`, with the busiest vacancies salted."""
+    ways = SALTS_PER_TASK * int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
+    return salted_lookup(events, jobs, "joborder_id", spread_by, ways, only=tables.measured(_busiest_vacancies))
+
+
+def _vacancy_count(tables: Tables) -> int:
+    return tables.get("vacancy_keys", "vacancy_key").count()
+
+
+def _busiest_vacancies(tables: Tables) -> list[int]:
+    return [job for (job,) in crowded_keys(tables.get("status_events", "joborder_id"), ["joborder_id"])]
+
+
 def with_relocation(rows: DataFrame, tables: Tables) -> DataFrame:
     """Copies `can_relocate` onto a fact. The star holds no personal data, so no candidate dimension."""
     return rows.join(tables.get("clean_candidates", "candidate_id", "can_relocate"), "candidate_id", "left")

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hiremart.settings import Settings
 
+Figure = TypeVar("Figure")
+
+# The column by which stored facts are partitioned. It is not part of any table, and is read only when asked for.
+YEAR = "year"
+
 
 @dataclass(frozen=True)
 class Needs:
@@ -50,11 +56,14 @@ class Tables:
         stored: Mapping[str, Reader],
         definitions: Mapping[str, Definition],
         settings: Settings,
+        figures: dict[Callable, Any] | None = None,
     ) -> None:
         self.spark = spark
         self.settings = settings
         self._stored = dict(stored)
         self._definitions = definitions
+        self._figures = {} if figures is None else figures
+        self._files: dict[str, DataFrame] = {}
         self._plans: dict[tuple[str, tuple[str, ...]], DataFrame] = {}
 
     def get(self, name: str, *columns: str) -> DataFrame:
@@ -67,6 +76,20 @@ class Tables:
     def is_stored(self, name: str) -> bool:
         return name in self._stored
 
+    def is_stored_by_year(self, name: str) -> bool:
+        return self.is_stored(name) and YEAR in self._read(name).columns
+
+    def measured(self, measure: Callable[[Tables], Figure]) -> Figure:
+        """A figure that plans are chosen by, such as a row count. It is worked out once and then shared."""
+        if measure not in self._figures:
+            self._figures[measure] = measure(self)
+        return self._figures[measure]
+
+    def building(self, name: str, siblings: Mapping[str, Reader]) -> Tables:
+        """The view of one job in a build: it derives `name` afresh, reads its siblings, and shares their figures."""
+        stored = {other: reader for other, reader in {**self._stored, **siblings}.items() if other != name}
+        return Tables(self.spark, stored, self._definitions, self.settings, self._figures)
+
     def with_stored(self, stored: Mapping[str, Reader]) -> Tables:
         """The same tables, with these ones read instead of derived."""
         return Tables(self.spark, {**self._stored, **stored}, self._definitions, self.settings)
@@ -81,9 +104,14 @@ class Tables:
         for name in names:
             self.get(name).createOrReplaceTempView(name)
 
+    def _read(self, name: str) -> DataFrame:
+        if name not in self._files:
+            self._files[name] = self._stored[name]()
+        return self._files[name]
+
     def _plan(self, name: str, columns: tuple[str, ...]) -> DataFrame:
         if name in self._stored:
-            rows = self.get(name) if columns else self._stored[name]()
+            rows = self._read(name) if columns else self._read(name).drop(YEAR)
         elif name in self._definitions:
             rows = self._definitions[name](self, Needs(columns))
         else:

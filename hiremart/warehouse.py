@@ -35,7 +35,7 @@ def from_dataframes(spark: SparkSession, frames: Mapping[str, DataFrame], settin
 def open_warehouse(spark: SparkSession, folder: str, settings: Settings | None = None, up_to: str = GOLD) -> Tables:
     """The current release of each layer of a warehouse, ignoring the layers after `up_to`.
 
-    A source that had no export when bronze was loaded reads as an empty table.
+    A source that has never been loaded reads as an empty table.
     """
     stored: dict[str, Reader] = {}
     for layer in LAYERS[: LAYERS.index(up_to) + 1]:
@@ -59,7 +59,7 @@ def exported_tables(release: Release, settings: Settings | None = None) -> Table
 
 def open_export(spark: SparkSession, folder: str, settings: Settings | None = None) -> Tables:
     """The star that was last published to an export folder."""
-    return exported_tables(current_release(spark, folder), settings)
+    return exported_tables(current_release(spark, folder).wherever_it_stands(), settings)
 
 
 def open_tables(spark: SparkSession, folder: str, settings: Settings | None = None) -> Tables:

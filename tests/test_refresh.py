@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -15,9 +16,10 @@ from hiremart.plans.layers import build_gold, load_bronze
 from hiremart.plans.refresh import CHECKS, TYPING, refresh
 from hiremart.plans.summaries import summarise_bronze
 from hiremart.reports import queries as reports
-from hiremart.sources.releases import Release, latest_release
+from hiremart.sources.releases import CURRENT, Release, latest_release, superseded_folders
+from hiremart.sources.storage import Folder
 from hiremart.warehouse import LAYERS, open_tables
-from tests.comparison import assert_matches_sql, keyed, rows_of
+from tests.comparison import assert_matches_sql, keyed, plan_of, rows_of
 from tests.firm import small_firm
 
 
@@ -112,17 +114,60 @@ def test_exporting_again_replaces_and_a_faulty_export_is_never_published(spark,
     assert (latest_release(spark, export_dir).number, income_in(spark, export_dir)) == (2, 5500)
 
 
-def test_a_reload_replaces_bronze_and_reports_missing_sources(spark, tmp_path):
-    first = load_bronze(spark, small_firm().write_exports(tmp_path / "monday"), str(tmp_path))
-    second = load_bronze(spark, small_firm().remove("fin_targets").write_exports(tmp_path / "tuesday"), str(tmp_path))
-    assert (first.notes["skipped"], second.notes["skipped"]) == ([], ["fin_targets"])
-    assert rows_of(summarise_bronze(second)) == rows_of(summarise_bronze(first).where("source <> 'fin_targets'"))
+def test_each_table_has_a_fixed_path_that_holds_its_current_rows_once(spark, published, tmp_path, monkeypatch):
+    def power_cut_halfway(folder, name, to):
+        if to == CURRENT:
+            raise InterruptedError
+        rename(folder, name, to)
+
+    warehouse_dir, export_dir, rename = f"{published[0]}/warehouse", str(tmp_path), Folder.rename
+    first = export_warehouse(spark, warehouse_dir, export_dir)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", power_cut_halfway)
+        export_warehouse(spark, warehouse_dir, export_dir)
+    assert income_in(spark, export_dir) == 5500
+    latest_release(spark, export_dir).at_fixed_path()
+
+    assert pq.read_table(tmp_path / "current" / "fact_application").num_rows == 3
+    assert spark.read.parquet(f"{tmp_path}/*/fact_application").count() == 3
+    assert superseded_folders(spark, export_dir) == [f"{tmp_path}/superseded/{first.name}"]
+    assert pq.read_table(tmp_path / "superseded" / first.name / "fact_application").num_rows == 3
+
+
+def test_a_reload_replaces_what_came_and_keeps_what_did_not(spark, tmp_path):
+    def load(day, firm):
+        release = load_bronze(spark, firm.remove("fin_targets").write_exports(tmp_path / day), str(tmp_path))
+        return release, {source: what for source, what in release.notes["outcomes"].items() if what != "loaded"}
+
+    first, missing = load("monday", small_firm())
+    assert missing == {"fin_targets": "absent"}
+    for day in ("tuesday", "wednesday"):
+        last, missing = load(day, small_firm().remove("crm_user"))
+        assert missing == {"fin_targets": "absent", "crm_user": "kept"}
+    assert rows_of(summarise_bronze(last)) == rows_of(summarise_bronze(first))
+    assert [Path(folder).name[:8] for folder in superseded_folders(spark, f"{tmp_path}/bronze")] == ["00000002"]
     assert open_tables(spark, str(tmp_path)).get("fact_target").count() == 0
 
 
-def test_large_facts_are_stored_by_date_and_read_the_same(spark, awkward_folder, tmp_path):
-    gold = build_gold(open_tables(spark, awkward_folder), str(tmp_path), by_date_above=0)
+def test_a_forgotten_ledger_file_does_not_empty_the_export(spark, tmp_path):
+    folders = (f"{tmp_path}/warehouse", f"{tmp_path}/export")
+    load_bronze(spark, small_firm().write_exports(tmp_path / "monday"), folders[0])
+    outcome = refresh(spark, small_firm().remove("fin_transactions").write_exports(tmp_path / "tuesday"), *folders)
+    assert outcome.published and outcome.sources["fin_transactions"] == "kept"
+    assert income_in(spark, folders[1]) == 5500
+
+
+def test_facts_are_stored_by_year_and_a_date_filter_skips_the_others(spark, configure, awkward_folder, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    gold = build_gold(open_tables(spark, awkward_folder), str(tmp_path))
     years = {folder.name for folder in Path(gold.location("fact_application")).glob("year=*")}
     assert years == {"year=0", "year=2025", "year=2026", "year=2029"}
     assert_matches_sql(reports.cohort_vs_activity(spark, str(tmp_path)), "cohort_vs_activity", awkward_folder)
     assert open_model(spark, str(tmp_path)).between(date(2029, 1, 1)).fact("fact_application").count() == 1
+
+    # The other years' files are ruined on purpose, so reading them would fail.
+    for file in Path(gold.location("fact_application")).glob("year=202[56]/*.parquet"):
+        file.write_bytes(b"ruined")
+    sent = summarise(open_model(spark, str(tmp_path)).where(fiscal_year="FY29/30"), ["cvs_sent"])
+    assert sent.collect() == [(1,)]
+    assert re.search(r"PartitionFilters: \[[^]]*year", plan_of(sent))
