@@ -59,8 +59,12 @@ ATTRIBUTES: dict[str, Attribute] = {
     **_of(None, ["can_relocate", "currency", "doc_no", "doc_type", "placement_ref"]),
 }
 
-# Dimensions that come from short, hand-kept lists and so do not grow with the business.
-LIST_DIMENSIONS = frozenset({"office", "industry", "discipline", "stage"})
+# Attributes with few values, which don't grow with the business: those of hand-kept lists, and coded columns.
+SHORT_LISTS = frozenset(
+    {name for name, (dimension, _) in ATTRIBUTES.items() if dimension in ("office", "industry", "discipline", "stage")}
+    | {"work_arrangement", "job_status", "vacancy_discipline", "owning_office", "country", "salary_currency"}
+    | {"client_country", "client_industry", "client_sub_sector", "can_relocate", "currency", "doc_type"}
+)
 
 # The keys, besides its date, that each fact is filtered and grouped through unless another is named.
 ACTIVE_KEYS = {

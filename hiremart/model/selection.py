@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.functions.dates import key_of
+from hiremart.functions.dates import FiscalCalendar, date_key, date_of, key_of
 from hiremart.model.attributes import attribute, links_of
 from hiremart.operators.lookups import distinct_keys
-from hiremart.settings import Settings
+from hiremart.settings import UNKNOWN_KEY, Settings
 from hiremart.star.calendar import HOLIDAY_ATTRIBUTES, with_date_attributes
-from hiremart.star.definitions import FACT_COLUMNS
-from hiremart.tables import Tables
+from hiremart.star.definitions import FACT_COLUMNS, FACT_DATES
+from hiremart.tables import YEAR, Tables
 from hiremart.warehouse import open_tables
 
 Test = Callable[[Column], Column]
@@ -42,7 +43,7 @@ class Model:
     def where(self, **choices: object) -> Model:
         """Narrows the selection. A choice is a value, a list of values or a function of the column.
 
-        Choices are made among a dimension's members, so a date label selects days of the calendar only.
+        It selects the rows that grouping by the attribute would show under those values, with None for blank.
         """
         for name in choices:
             attribute(name)
@@ -94,33 +95,64 @@ class Model:
         """The selected and visible rows of a fact."""
         columns = columns or FACT_COLUMNS[name]
         links = {link: key for link, key in links_of(name, self.roles).items() if link in self.filtered_links}
-        rows = self.tables.get(name, *columns, *links.values())
+        rows = self.scan(name, [*columns, *links.values()], [links_of(name, self.roles)["date_key"]])
         if not links:
             return rows
         linked = rows.withColumns({link: F.col(key) for link, key in links.items()})
         return self.restrict(linked, links).select(*columns)
 
+    def scan(self, fact: str, columns: Sequence[str], date_keys: Collection[str]) -> DataFrame:
+        """Columns of a fact that is about to be restricted through `date_keys`, less the years it can skip."""
+        if not self._tests_on("date_key"):
+            return self.tables.get(fact, *columns)
+        if self.tables.is_stored_by_year(fact) and set(date_keys) == {FACT_DATES[fact]}:
+            return self.tables.get(fact, *columns, YEAR).where(self._in_selected_years).drop(YEAR)
+        rows = self.tables.get(fact, *columns)
+        # The generator keeps the filter off the raw text, where each mention of the date would parse it again.
+        return rows if self.tables.is_stored(fact) else rows.selectExpr("inline(array(struct(*)))")
+
     def restrict(self, rows: DataFrame, links: Iterable[str]) -> DataFrame:
-        """Keeps the rows whose values in these link columns are selected."""
+        """Keeps the rows whose values in these link columns are selected and visible."""
         for link in links:
-            dimension = attribute(link).dimension
-            if dimension not in (None, "date"):
-                rows = rows.join(self.members(dimension, link), link, "left_semi")
-                continue
             tests = self._tests_on(link)
-            for name, test in tests:
-                if name == link:
-                    rows = rows.where(test(F.col(link)))
-            if any(name != link for name, _ in tests):
-                rows = rows.where(self._on_selected_days)
+            for test in (test for name, test in tests if name == link):
+                rows = rows.where(test(F.col(link)))
+            if others := [(name, test) for name, test in tests if name != link]:
+                rows = rows.where(self._on_selected_days) if link == "date_key" else self._passing(rows, link, others)
+            if link == "consultant_key" and self.viewers:
+                rows = rows.join(self.members("consultant", link), link, "left_semi")
         return rows
 
+    def _passing(self, rows: DataFrame, link: str, tests: Sequence[tuple[str, Test]]) -> DataFrame:
+        """A key without a member is tested as blank, which is how `label` shows it."""
+        members = self._dimension(attribute(link).dimension, [link, *(name for name, _ in tests)])
+        labelled = rows.join(members.toDF(link, *(f"_{name}" for name in members.columns[1:])), link, "left")
+        return labelled.where(reduce(and_, (test(F.col(f"_{name}")) for name, test in tests))).select(*rows.columns)
+
     @cached_property
     def _on_selected_days(self) -> Column:
-        """The chosen days of the calendar as a range of plain keys, by which a scan can skip files."""
-        key = F.col("date_key")
+        """Inside the calendar, the chosen keys and a range by which a scan can skip rows. Outside it, the rules."""
+        key, settings = F.col("date_key"), self.settings
         days = [row.date_key for row in self.members("date", "date_key").collect()]
-        return key.between(min(days), max(days)) & key.isin(days) if days else F.lit(False)
+        in_calendar = key.between(key_of(settings.calendar_start), key_of(settings.calendar_end))
+        outside = key.isNull() | (~in_calendar & (key != UNKNOWN_KEY))
+        tests = self._tests_on("date_key")
+        no_holidays = (test(F.lit(None)) for name, test in tests if name in HOLIDAY_ATTRIBUTES)
+        by_rule = reduce(and_, no_holidays, self._by_calendar_rules(date_of("date_key")))
+        in_range = key.between(min(days, default=0), max(days, default=0))
+        return (in_range | outside) & F.when(outside, by_rule).otherwise(key.isin(days))
+
+    @cached_property
+    def _in_selected_years(self) -> Column:
+        """Whether any day of a `YEAR` can be selected. Spark evaluates this once per folder, not per row."""
+        year = F.col(YEAR)
+        days = F.sequence(F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31)))
+        return F.when(year > 0, F.exists(days, lambda day: self._by_calendar_rules(day))).otherwise(True)
+
+    def _by_calendar_rules(self, day: Column) -> Column:
+        """Whether a day passes the filters on the attributes that follow from a date alone."""
+        rules = {"date_key": date_key, **FiscalCalendar(self.settings.fiscal_start_month).attributes()}
+        return reduce(and_, (test(rules[name](day)) for name, test in self.filters if name in rules), F.lit(True))
 
     def label(self, rows: DataFrame, attributes: Iterable[str]) -> DataFrame:
         """Adds attributes to rows that hold their links. A key without a member gets null labels."""
@@ -159,4 +191,5 @@ def _as_test(choice: object) -> Test:
     if callable(choice):
         return choice
     values = list(choice) if isinstance(choice, list | tuple | set | frozenset) else [choice]
-    return lambda column: column.isin(values)
+    given = [value for value in values if value is not None]
+    return lambda column: column.isin(given) | column.isNull() if None in values else column.isin(given)

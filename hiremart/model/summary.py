@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.dates import first_of_month_key
-from hiremart.model.attributes import LIST_DIMENSIONS, attribute, links_of
+from hiremart.model.attributes import SHORT_LISTS, attribute, links_of
 from hiremart.model.measures import MEASURES, Total, add_up, evaluate, totals_behind
 from hiremart.model.selection import Model
 from hiremart.operators.grouping import Groupings, aggregate_by_each, columns_of
@@ -21,6 +21,7 @@ from hiremart.operators.lookups import join_null_safe, with_constants
 from hiremart.operators.rows import stack
 from hiremart.session import concurrently
 from hiremart.star.calendar import MONTH_ATTRIBUTES
+from hiremart.star.definitions import FACT_COLUMNS
 
 
 def summarise(model: Model, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -103,7 +104,8 @@ def _linked_values(model: Model, fact: str, totals: Mapping[str, Total], links:
     ]
     columns = [key for view in views.values() for key in view]
     columns += [column for total in totals.values() for column in total.columns]
-    rows = model.tables.get(fact, *(columns or [links_of(fact)["date_key"]]))
+    date_keys = [links_of(fact, (*model.roles, *total.roles))["date_key"] for total in totals.values()]
+    rows = model.scan(fact, columns or date_keys, date_keys)
     if len(projections) == 1:
         return rows.selectExpr(*projections[0])
     structs = ", ".join(f"struct({', '.join(projection)})" for projection in projections)
@@ -115,19 +117,37 @@ def _repeated(
 ) -> DataFrame:
     """Repeats sums that only have the `shared` attributes over the values of the others.
 
-    A lookup list is short, so they are shown for all of its members. Clients and vacancies are
-    many, so there they are shown only beside the `complete` sums of the facts that have them.
+    Short lists are shown in full. Clients and vacancies are too many to pair with every month or
+    consultant, so there the sums stand beside the `complete` ones of the facts that have them, and a
+    sum that nothing stands beside is shown once, with those attributes blank.
     """
     sums = sums.groupBy(*shared).agg(*add_up(name for name in sums.columns if name in MEASURES))
-    missing = [name for name in by if name not in shared]
-    dimensions = dict.fromkeys(attribute(name).dimension for name in missing)
-    if LIST_DIMENSIONS.issuperset(dimensions):
-        for dimension in dimensions:
-            names = [name for name in missing if attribute(name).dimension == dimension]
-            members = model.members(dimension, *names).agg(F.collect_set(F.struct(*names)).alias("_members"))
-            sums = with_constants(sums, members).select(*sums.columns, F.inline("_members"))
-        return sums
-    if complete is None:
-        raise ValueError(f"None of the measures can be split by all of {list(by)}.")
-    groups = complete.select(*by).distinct()
-    return join_null_safe(groups, sums, shared) if shared else with_constants(groups, sums)
+    missing: dict[str, list[str]] = {}
+    for name in by:
+        if name not in shared:
+            missing.setdefault(attribute(name).link, []).append(name)
+    long = [names for names in missing.values() if not SHORT_LISTS.issuperset(names)]
+    if long and complete is not None:
+        return _beside(complete.select(*by).distinct(), sums, shared)
+    if len(long) == 1 and not shared:
+        sums = _beside(_values(model, long.pop()).distinct(), sums, shared)
+    for names in missing.values():
+        if SHORT_LISTS.issuperset(names):
+            values = _values(model, names).agg(F.collect_set(F.struct(*names)).alias("_values"))
+            sums = with_constants(sums, values).select(*sums.columns, F.inline("_values"))
+    return stack([sums, *(_values(model, names).limit(0) for names in long)])
+
+
+def _beside(groups: DataFrame, sums: DataFrame, shared: Sequence[str]) -> DataFrame:
+    """Each sum with every group that has its `shared` values, or on its own if there is none."""
+    if shared:
+        return join_null_safe(sums, groups, shared, "left")
+    alone = with_constants(sums, groups.agg(F.count("*").alias("_groups"))).where("_groups = 0").drop("_groups")
+    return stack([with_constants(groups, sums), alone])
+
+
+def _values(model: Model, names: Sequence[str]) -> DataFrame:
+    """The selected values of some attributes of one dimension, or of one that facts carry themselves."""
+    if dimension := attribute(names[0]).dimension:
+        return model.members(dimension, *names)
+    return stack(model.fact(fact, *names) for fact in FACT_COLUMNS if _related(fact, names))

@@ -30,9 +30,10 @@ def drill_through(model: Model, metric: MetricChoice = None, **selection: object
 
     The selection can be on any attribute, such as `office_name`, `region`, `office_city`,
     `country_name`, `team`, `consultant_office`, `industry`, `sub_sector`, `discipline` or
-    `work_arrangement`.
+    `work_arrangement`. A blank never matches.
     """
-    rows = summarise(model.where(**selection), ["cvs_sent", *DETAIL_MEASURES], DETAIL_ATTRIBUTES)
+    selected = model.where(**selection).where(**dict.fromkeys(selection, F.isnotnull))
+    rows = summarise(selected, ["cvs_sent", *DETAIL_MEASURES], DETAIL_ATTRIBUTES)
     return rows.where(F.col(FUNNEL_METRICS[selected_metric(metric)]) > 0).drop("cvs_sent")
 
 

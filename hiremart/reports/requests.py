@@ -16,8 +16,8 @@ from hiremart.model.attributes import SORTED_BY, attribute
 class Request:
     """A question to the model.
 
-    `filters` maps attributes to a value or a list of values. `roles` names fact keys to relate dates
-    or stages by. `largest_first` names a measure to sort by ahead of the attributes.
+    `filters` maps attributes to a value or a list of values, with None for blank. `roles` names fact keys
+    to relate dates or stages by. `largest_first` names a measure to sort by ahead of the attributes.
     """
 
     measures: Sequence[str]

@@ -14,6 +14,7 @@ from hiremart.reports.requests import Request, answer
 from hiremart.star.definitions import DIMENSIONS, FACT_COLUMNS
 from hiremart.warehouse import open_tables
 from tests.comparison import keyed, rows_of
+from tests.firm import small_firm
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +83,38 @@ def test_a_target_is_repeated_over_what_it_cannot_be_split_by(model):
     assert {row.target_gbp for row in drill(model, measures, HIERARCHIES["industry"]).collect()} == {20000}
 
 
+def test_a_figure_repeats_even_where_no_measure_can_be_split(model):
+    assert by(model, "target_gbp", "work_arrangement") == {"Hybrid": 20000, "Unknown": 20000}
+    assert by(model, "target_gbp", "client_name") == {"Railco": 20000, "Unknown": 20000}
+    assert by(model, "income_gbp", "can_relocate") == {True: 5500, False: 5500, None: 5500}
+
+
+def test_a_month_with_only_a_target_stays_without_being_paired_with_every_client(model):
+    by_client = ["month_name", "client_name"]
+    march = ("March", None, None, 20000)
+    assert rows_of(summarise(model, ["cvs_sent", "target_gbp"], by_client)) == [("January", "Railco", 3, None), march]
+    assert rows_of(summarise(model, ["target_gbp"], by_client)) == [("March", None, 20000)]
+    assert rows_of(summarise(model.where(month_number=3), ["cvs_sent", "target_gbp"], ["client_name"])) == [march[1:]]
+
+
+@pytest.mark.parametrize(
+    ("attribute", "value", "cvs"),
+    [
+        ("fiscal_year", "FY21/22", 1),
+        ("month_name", "March", 1),
+        ("calendar_date", date(2022, 3, 1), 1),
+        ("is_working_day", None, 1),
+        ("can_relocate", None, 2),
+        ("client_name", None, 1),
+    ],
+)
+def test_filtering_on_a_label_equals_grouping_by_it(spark, tmp_path, attribute, value, cvs):
+    """One more CV is from before the calendar begins, for a client that the CRM lacks."""
+    firm = small_firm().add("crm_joborder", 11, 404).event(8, 3, 11, "2022-03-01 10:00:00", 0, 400)
+    early = Model(open_tables(spark, firm.write_extracts(tmp_path)))
+    assert total(early.where(**{attribute: [value]}), "cvs_sent")[0] == by(early, "cvs_sent", attribute)[value] == cvs
+
+
 def test_a_range_that_misses_the_first_of_the_month_misses_its_target(model):
     targets = keyed(performance.relative_date_window(model, date(2025, 3, 14)), "window_name", "target_gbp")
     assert (targets["last_7_days"], targets["month_to_date"], len(targets)) == (None, 20000, 6)
@@ -112,6 +145,7 @@ def test_a_selection_carries_through_to_the_detail(model):
     assert detail.drill_through(model, "Placed", office_city="Nord", team="A").count() == 1
     assert detail.drill_through(model, "CVs Sent", region="Isles").count() == 3
     assert detail.drill_through(model, "CVs Sent", region="Mainland").count() == 0
+    assert detail.drill_through(model, "CVs Sent", country_name=None).count() == 0
 
 
 def test_answers_come_in_display_order(model):
@@ -142,7 +176,6 @@ def test_a_request_that_makes_no_sense_is_refused(model):
         (Request(["cvs_sent"], ["colour"]), "Unknown attribute"),
         (Request(["cvs_sent"], roles=["birthday_key"]), "No fact has"),
         (Request(["cvs_sent"], ["team"], largest_first="placed"), "not among"),
-        (Request(["target_gbp"], ["client_name"]), "None of the measures"),
     ):
         with pytest.raises(ValueError, match=complaint):
             answer(model, request)
