@@ -56,7 +56,9 @@ REQUIRED_VALUES = (
     NotNull(*_on("access_list.team")),
     NotNull(*_on("access_list.role_description")),
     NotNull(*_on("fx_daily_rates.rate_per_gbp")),
+    NotNull(*_on("fx_monthly_rates.rate_per_gbp")),
     NotNull(*_on("bank_holidays.holiday_date")),
+    NotNull(*_on("dim_stage.funnel_stage")),
     NotNull(*_on("dim_vacancy.salary_currency"), where="vacancy_key <> -1", where_on=("vacancy_key",)),
     NotNull(*_on("fact_placement.salary_gbp")),
     NotNull(*_on("fact_fee_transaction.net_amount_gbp")),
@@ -165,10 +167,10 @@ ANCHORS = (
 )
 
 
-def _extended(checks: Sequence[Check], kind: type[NotNull | Unique], paths: Sequence[str]) -> tuple[Check, ...]:
-    """`checks`, and one of the same kind for each path that they don't cover yet."""
+def _beyond(checks: Sequence[Check], kind: type[NotNull | Unique], paths: Sequence[str]) -> tuple[Check, ...]:
+    """A check of this kind for each path that `checks` don't cover."""
     covered = {(check.table, check.columns) for check in checks}
-    return (*checks, *(kind(*_on(path)) for path in paths if _at(path) not in covered))
+    return tuple(kind(*_on(path)) for path in paths if _at(path) not in covered)
 
 
 def _rows_without(flag: str, report: Callable[[Tables], DataFrame]) -> Callable[[Tables], DataFrame]:
@@ -177,9 +179,9 @@ def _rows_without(flag: str, report: Callable[[Tables], DataFrame]) -> Callable[
 
 FAMILIES: dict[str, Sequence[Check]] = {
     "check_star_references": STAR_REFERENCES,
-    "check_unique": _extended(UNIQUE_KEYS, Unique, PRIMARY_KEYS),
+    "check_unique": UNIQUE_KEYS,
     "check_source_references": SOURCE_REFERENCES,
-    "check_not_null": _extended(REQUIRED_VALUES, NotNull, PRIMARY_KEYS + ANCHORS),
+    "check_not_null": REQUIRED_VALUES,
     "reconcile_facts": (Rule("facts_match_sources", _rows_without("matches", reconciliation.reconcile_facts)),),
     "reconcile_fees": (Rule("fees_match_ledger", _rows_without("matches", reconciliation.reconcile_fees)),),
     "check_accepted_values": ACCEPTED_VALUES,
@@ -189,4 +191,14 @@ FAMILIES: dict[str, Sequence[Check]] = {
     ),
     "check_fx_coverage": (Rule("every_document_has_a_rate", rules.documents_without_rate),),
     "check_access_coverage": (Rule("executive_sees_every_team", _rows_without("ceo_can_see", rules.access_coverage)),),
+    "check_keys_filled": _beyond(REQUIRED_VALUES, NotNull, PRIMARY_KEYS + ANCHORS),
+    "check_keys_unique": (
+        *_beyond(UNIQUE_KEYS, Unique, PRIMARY_KEYS),
+        # An office that is really called 'Unknown' would share its line in reports with the Unknown member.
+        Unique(*_on("dim_office.office_name"), severity=WARN),
+    ),
 }
+
+# Families that guard what the source systems' own keys guarantee, each with the family whose scans it shares.
+# A defect that they find mostly shows in that family too, so they can block a build but are left out of its totals.
+SAFEGUARDS = {"check_keys_filled": "check_not_null", "check_keys_unique": "check_unique"}

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremart.plans.layers import built
+from hiremart.plans.layers import built, with_stored_facts
 from hiremart.quality import catalogue, counting, reconciliation, rules
 from hiremart.quality.gate import run_checks
+from hiremart.star.definitions import APPLICATIONS, LINES, PLACEMENTS, TARGETS
 from hiremart.warehouse import open_tables
 
 
@@ -75,7 +76,8 @@ def application_ids(spark: SparkSession, folder: str, radix: int = rules.SHORT_R
 
 def reconcile_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and money of the application, line, placement and target facts against their sources."""
-    return reconciliation.reconcile_facts(open_tables(spark, folder))
+    tables = with_stored_facts(open_tables(spark, folder), APPLICATIONS, LINES, PLACEMENTS, TARGETS)
+    return reconciliation.reconcile_facts(tables)
 
 
 def reconcile_fees(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,14 +25,16 @@ def reconcile_facts(tables: Tables) -> DataFrame:
     targets = tables.get(TARGETS)
     crm_rows = stack(tables.get(fact).selectExpr(*APPLICATION, f"1 AS {fact}") for fact in (APPLICATIONS, LINES))
     pairs = crm_rows.groupBy(*APPLICATION).agg(F.count(APPLICATIONS).alias("heads"), F.count(LINES).alias("lines"))
+    logged = tables.get("clean_status_history").groupBy(*APPLICATION).agg(F.count("*").alias("events"))
     measurements = [
         pairs.selectExpr(
             f"""stack(2,
                 '{APPLICATIONS}', zeroifnull(sum(heads)), 0L,
                 '{LINES}', zeroifnull(sum(lines)), sum(IF(heads = 0, lines, 0))) AS (fact_name, fact_rows, defects)"""
         ),
-        measured(APPLICATIONS, "source", tables.get("status_events", *APPLICATION).distinct()),
-        measured(LINES, "source", tables.get("clean_status_history")),
+        logged.selectExpr(
+            f"stack(2, '{APPLICATIONS}', count(*), '{LINES}', zeroifnull(sum(events))) AS (fact_name, source_rows)"
+        ),
         measured(PLACEMENTS, "source", tables.get("clean_placements")),
         measured(PLACEMENTS, "fact", tables.get(PLACEMENTS)),
         measured(TARGETS, "source", tables.get("clean_targets"), "sum(target_gbp) AS source_amount"),

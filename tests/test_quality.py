@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hiremart.plans.layers import built
 from hiremart.quality import reconciliation
-from hiremart.quality.catalogue import FAMILIES
+from hiremart.quality.catalogue import FAMILIES, SAFEGUARDS
 from hiremart.quality.checks import ERROR, WARN
 from hiremart.quality.gate import run_checks, violations
 from hiremart.session import concurrently
@@ -53,13 +53,26 @@ def test_broken_sources_block(spark, tmp_path):
         "clean_companies.company_id": 1,
         "dim_client.client_key": 1,
     }
+    families = verdict.by_family(spark)
+    errors = keyed(families.where("severity = 'error'"), "family", "failures")
+    assert (families.count(), errors["check_unique"], errors["check_not_null"]) == (12, 1, 1)
+    assert verdict.failures(ERROR) == sum(errors.values()) == 8
+
+
+def test_a_blank_stage_a_month_without_quotes_and_an_office_called_unknown_are_found(spark, tmp_path):
+    firm = small_firm().entry("status", 675).entry("funnel_stage", 675).entry("office", "Unknown", currency_code="GBP")
+    firm.document("fx_rates.json", {"rates": {"2025-03-03": {"EUR": 1.2, "USD": None}, "2025-04-01": {"EUR": 1}}})
+    verdict = run_checks(built(open_tables(spark, firm.write_extracts(tmp_path))))
+    blanks = ("dim_stage.funnel_stage", "fx_daily_rates.rate_per_gbp", "fx_monthly_rates.rate_per_gbp")
+    assert failures(verdict, ERROR) == dict.fromkeys(blanks, 1)
+    assert failures(verdict, WARN)["dim_office.office_name"] == 1
 
 
 def test_the_violations_of_every_failed_check_can_be_retrieved(spark, awkward_folder):
     tables = built(open_tables(spark, awkward_folder))
     verdict = run_checks(tables)
     failed = verdict.failed(ERROR) + verdict.failed(WARN)
-    assert {result.family for result in failed} == set(FAMILIES) - {"reconcile_fees"}
+    assert {result.family for result in failed} == set(FAMILIES) - {"reconcile_fees", *SAFEGUARDS}
     found = concurrently(spark, lambda result: violations(tables, result.family, result.check_name).count(), failed)
     assert found == {result: result.failures for result in failed}
 
