@@ -10,6 +10,7 @@ from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hiremart.errors import UnreadableSource
 from hiremart.functions.parsing import (
@@ -187,6 +188,14 @@ def audit_time(raw: DataFrame, source: str) -> Column:
     return read(header, field.style, f"{source}.{header}")
 
 
+def modified_after(raw: DataFrame, source: str, iso_time: str) -> DataFrame:
+    """The raw rows that were modified after a time. ISO times also sort as text, by which a scan can skip files."""
+    field = field_of(source, "modified_at")
+    if field.style is ISO_TIME:
+        raw = raw.where(raw[field.header_in(source, raw.columns)] > iso_time)
+    return raw.where(audit_time(raw, source) > F.lit(iso_time).cast("timestamp_ntz"))
+
+
 def conform(raw: DataFrame, source: str) -> DataFrame:
     """Selects, renames and types the columns of a source, as a batch or as a stream."""
     delivered = dict(raw.dtypes)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.cleaning.schemas import audit_time
+from hiremart.cleaning.schemas import audit_time, modified_after
 from hiremart.operators.rows import schema_of
 from hiremart.session import concurrently
 from hiremart.sources.batches import BatchTable
@@ -35,7 +35,7 @@ def append_modified(export: DataFrame, source: str, store_dir: str) -> Loaded:
     """
     table, modified = stored_source(export, source, store_dir), audit_time(export, source)
     position, stored = table.notes.get("loaded_until"), table.notes.get("stored_rows", 0)
-    fresh = export.where(modified > F.lit(position).cast("timestamp_ntz")) if position else export
+    fresh = modified_after(export, source, position) if position else export
     written = Observation()
     table.commit(
         fresh.observe(written, F.count("*").alias("rows"), F.max(modified).cast("string").alias("until")),

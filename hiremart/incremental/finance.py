@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.cleaning.records import signed_documents
@@ -30,7 +30,7 @@ class FeeLedger:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(spark, path, self.SCHEMA, ["doc_no"])
+        self.table = BatchTable(spark, path, self.SCHEMA, ["doc_no"], bucket_by="thread")
 
     def merge(self, raw_documents: DataFrame, rates: DataFrame, batch: int) -> bool:
         """Merges raw documents as batch number `batch`. Returns False if that batch was already finished.
@@ -86,14 +86,13 @@ class PlacementStore:
         details = [name for name in typed.columns if name not in ("placement_ref", "modified_at")]
         newest = typed.groupBy("placement_ref").agg(F.max(F.struct("modified_at", *details)).alias("version"))
         stored = self.table.matching(typed, ["placement_ref"]).selectExpr("placement_ref", "modified_at AS stored_at")
-        written = Observation()
-        self.table.commit(
+        changes = checkpointed(
             newest.select("placement_ref", "version.*")
             .join(stored, "placement_ref", "left")
             .where("stored_at IS NULL OR modified_at > stored_at")
-            .observe(written, F.count("*").alias("rows"), F.count("stored_at").alias("updated"))
         )
-        rows, updated = written.get["rows"], written.get["updated"]
+        self.table.commit(changes)
+        rows, updated = changes.agg(F.count("*"), F.count("stored_at")).first()
         return Upserted(rows - updated, updated, raw_placements.count() - rows)
 
     def read(self) -> DataFrame:

@@ -3,6 +3,8 @@
 Each batch writes only its new and changed rows, as a release that also lists the releases before it.
 The rows and the job's position are published by the same marker, so a stopped job has either applied
 a batch or not, and can tell which.
+
+A keyed table is laid out in hash buckets, so a batch opens only the buckets that its own keys fall in.
 """
 
 from __future__ import annotations
@@ -10,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hiremart.operators.lookups import distinct_keys
-from hiremart.operators.rows import literal_rows
+from hiremart.operators.rows import literal_rows, stack
 from hiremart.sources.releases import PARTS, latest_release, release_after
 from hiremart.sources.storage import Folder
 
@@ -23,17 +25,26 @@ from hiremart.sources.storage import Folder
 DELETED = "_deleted"
 # Beyond this many parts, the small recent ones are combined so that readers open fewer files.
 COMPACT_AFTER = 24
+# How many buckets a new table gets, unless `spark.hiremart.buckets` says otherwise. A table keeps its number.
+BUCKETS = 32
 
 _ROWS = "rows"
 
 
 class BatchTable:
-    """With a `key`, a later row replaces the earlier one with that key. Without one, rows only add up."""
+    """With a `key`, a later row replaces the earlier one with that key. Without one, rows only add up.
+
+    Rows are bucketed and looked up by `bucket_by`, a column that never changes: by default the key's first.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), bucket_by: str | None = None
+    ) -> None:
         self.spark, self.path, self.key = spark, path, list(key)
-        self._schema = f"{schema}, {DELETED} boolean, _release int" if key else schema
+        self._schema = f"{schema}, {DELETED} boolean, _release int, _bucket int" if key else schema
         self._release = latest_release(spark, path)
+        self._bucket_by = bucket_by or next(iter(key), None)
+        self._buckets = self.notes.get("buckets") or int(spark.conf.get("spark.hiremart.buckets", str(BUCKETS)))
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -41,11 +52,25 @@ class BatchTable:
         return self._release.notes if self._release else {}
 
     def read(self) -> DataFrame:
-        return self._current(self._versions(self._parts))
+        """The current rows. The oldest part is usually most of the table, and only meets the keys of the others."""
+        if not self.key:
+            return self._versions(self._parts)
+        rows = self._versions(self._parts[:1])
+        if later := self._parts[1:]:
+            changed = self._versions(later)
+            rows = stack([rows.join(changed, _same(rows, changed, self.key), "left_anti"), self._newest(changed)])
+        return self._live(rows)
 
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The current rows that agree with some of `rows` in columns that never change."""
-        return self._current(self._versions(self._parts).join(distinct_keys(rows, on), list(on), "left_semi"))
+        """The current rows that agree with some of `rows` in columns that never change, `bucket_by` among them."""
+        versions = self._versions(self._parts)
+        if self._parts:
+            wanted = distinct_keys(rows, on)
+            buckets = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+            # Parts that were written without buckets can hold any key.
+            versions = versions.where(F.col("_bucket").isin(buckets) | F.isnull("_bucket"))
+            versions = versions.join(wanted, _same(versions, wanted, on), "left_semi")
+        return self._live(self._newest(versions))
 
     def commit(self, rows: DataFrame, **notes: Any) -> None:
         """Stores a batch of new, changed and deleted rows. A note may be a function, called after the write."""
@@ -61,12 +86,20 @@ class BatchTable:
     def _parts(self) -> list[str]:
         return self.notes.get(PARTS, [])
 
+    @property
+    def _bucket(self) -> Column:
+        """Hashed as text, so that it doesn't matter how wide a batch's integers are."""
+        return F.pmod(F.hash(F.col(self._bucket_by).cast("string")), F.lit(self._buckets))
+
     def _publish(self, rows: DataFrame, earlier: list[str], notes: dict[str, Any]) -> None:
         release = release_after(self.spark, self.path, self._release)
+        layout = {}
         if self.key:
             deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-            rows = rows.withColumns({DELETED: deleted, "_release": F.lit(release.number)})
-        release.write(_ROWS, rows.to(StructType.fromDDL(self._schema)))
+            rows = rows.withColumns({DELETED: deleted, "_release": F.lit(release.number), "_bucket": self._bucket})
+            rows, layout = rows.hint("rebalance", "_bucket"), {"partitionBy": "_bucket"}
+            notes = {**notes, "buckets": self._buckets}
+        release.write(_ROWS, rows.to(StructType.fromDDL(self._schema)), **layout)
         notes = {name: note() if callable(note) else note for name, note in notes.items()}
         self._release = release.publish(**{**self.notes, **notes, PARTS: [*earlier, release.name]})
 
@@ -82,15 +115,17 @@ class BatchTable:
     def _versions(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return literal_rows(self.spark, [], self._schema)
-        return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{part}/{_ROWS}" for part in parts))
+        reader = self.spark.read.schema(self._schema)
+        return stack(reader.parquet(f"{self.path}/{part}/{_ROWS}") for part in parts)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         """A key has at most one row in each part, so this window stays small."""
         last = F.max("_release").over(Window.partitionBy(*self.key))
         return versions.withColumn("_last", last).where("_release = _last").drop("_last")
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        if not self.key:
-            return versions
-        newest = self._newest(versions) if len(self._parts) > 1 else versions
-        return newest.where(~F.col(DELETED)).drop(DELETED, "_release")
+    def _live(self, newest: DataFrame) -> DataFrame:
+        return newest.where(~F.col(DELETED)).drop(DELETED, "_release", "_bucket")
+
+
+def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> list[Column]:
+    return [left[name].eqNullSafe(right[name]) for name in columns]

@@ -1,7 +1,8 @@
 """Running totals: weekly funnel activity, and monthly income against target.
 
 The stream only removes repeats. Each micro-batch is then reduced before it meets a lookup, so that a
-hot vacancy or placement is a few rows by then, and is added to the stored totals.
+hot vacancy or placement is a few rows by then, and is added to the stored totals. Only the totals
+that it changes are written, and the lookups are prepared once per run.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hiremart.cleaning.records import signed_documents
 from hiremart.cleaning.schemas import conform
-from hiremart.functions.keys import or_unknown, or_unknown_key
+from hiremart.functions.keys import or_unknown
 from hiremart.functions.money import ratio
 from hiremart.model import Model, summarise
 from hiremart.model.measures import add_up
 from hiremart.operators.lookups import join_null_safe
 from hiremart.operators.rows import stack
 from hiremart.session import checkpointed
+from hiremart.settings import UNKNOWN
 from hiremart.sources.batches import BatchTable
 from hiremart.star.finance import with_amount_in_pounds
 from hiremart.streaming import runner
@@ -31,11 +33,12 @@ from hiremart.tables import Tables
 class WeeklyActivity:
     """A stored table of status changes per week and owning office, by the time they happened."""
 
+    KEY = ("week_start", "office")
     COUNTS = ("cv_events", "interview_events", "offer_events", "placed_events", "other_events")
     SCHEMA = f"week_start date, office string, {', '.join(f'{name} bigint' for name in COUNTS)}"
 
     def __init__(self, tables: Tables, path: str) -> None:
-        self.tables, self.table = tables, BatchTable(tables.spark, path, self.SCHEMA)
+        self.tables, self.table = tables, BatchTable(tables.spark, path, self.SCHEMA, self.KEY)
 
     def follow(self, raw_history: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Starts or resumes following a stream of raw log rows."""
@@ -45,17 +48,23 @@ class WeeklyActivity:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @cached_property
+    def _offices(self) -> DataFrame:
+        return checkpointed(self.tables.get("clean_job_orders", "joborder_id", "owning_office"))
+
     def _add(self, events: DataFrame, batch_id: int) -> None:
         codes, status = self.tables.settings.codes, F.col("status_to")
         kinds = [*(status == code for code in codes), ~status.isin(*codes)]
-        added = (
+        sums = [F.sum(name).alias(name) for name in self.COUNTS]
+        added = checkpointed(
             events.groupBy("joborder_id", F.trunc("event_at", "week").alias("week_start"))
             .agg(*(F.count_if(kind).alias(name) for kind, name in zip(kinds, self.COUNTS)))
-            .join(self.tables.get("clean_job_orders", "joborder_id", "owning_office"), "joborder_id", "left")
-            .withColumn("office", or_unknown("owning_office"))
+            .join(self._offices, "joborder_id", "left")
+            .groupBy("week_start", or_unknown("owning_office").alias("office"))
+            .agg(*sums)
         )
-        weeks = stack([self.read(), added]).groupBy("week_start", "office")
-        self.table.replace(weeks.agg(*(F.sum(name).alias(name) for name in self.COUNTS)), batch_id=batch_id)
+        weeks = stack([self.table.matching(added, self.KEY), added]).groupBy(*self.KEY)
+        self.table.commit(weeks.agg(*sums), batch_id=batch_id)
 
 
 class TeamIncome:
@@ -68,7 +77,7 @@ class TeamIncome:
     )
 
     def __init__(self, tables: Tables, path: str) -> None:
-        self.model, self.table = Model(tables), BatchTable(tables.spark, path, self.SCHEMA)
+        self.model, self.table = Model(tables), BatchTable(tables.spark, path, self.SCHEMA, self.KEY)
 
     def follow(self, raw_documents: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Starts or resumes following a stream of raw invoices and credit notes."""
@@ -80,19 +89,29 @@ class TeamIncome:
 
     @cached_property
     def _targets(self) -> DataFrame:
-        """Totalled once per run rather than once per micro-batch."""
         by_team = summarise(self.model, ["target_gbp"], ["team", "month_start_date"])
         return checkpointed(by_team.toDF(*self.KEY, "target_gbp"))
 
+    @cached_property
+    def _rates(self) -> DataFrame:
+        return checkpointed(self.model.tables.get("fx_monthly_rates"))
+
+    @cached_property
+    def _teams(self) -> DataFrame:
+        placements = self.model.tables.get("fact_placement", "placement_ref", "consultant_key")
+        return checkpointed(self.model.label(placements, ["team"]))
+
     def _add(self, documents: DataFrame, batch_id: int) -> None:
-        tables = self.model.tables
-        added = (
-            with_amount_in_pounds(documents, tables.get("fx_monthly_rates"))
+        sums = add_up(["documents", "income_gbp"])
+        added = checkpointed(
+            with_amount_in_pounds(documents, self._rates)
             .groupBy("placement_ref", F.trunc("document_date", "month").alias("month_start"))
             .agg(F.count("*").alias("documents"), F.sum("net_amount_gbp").alias("income_gbp"))
-            .join(tables.get("fact_placement", "placement_ref", "consultant_key"), "placement_ref", "left")
-            .withColumn("consultant_key", or_unknown_key("consultant_key"))
+            .join(self._teams, "placement_ref", "left")
+            .withColumn("team", F.when(F.isnull("consultant_key"), UNKNOWN).otherwise(F.col("team")))
+            .groupBy(*self.KEY)
+            .agg(*sums)
         )
-        months = stack([self.read(), self.model.label(added, ["team"])]).groupBy(*self.KEY)
-        figures = join_null_safe(months.agg(*add_up(["documents", "income_gbp"])), self._targets, self.KEY, "left")
-        self.table.replace(figures.withColumn("income_vs_target", ratio("income_gbp", "target_gbp")), batch_id=batch_id)
+        months = stack([self.table.matching(added, self.KEY), added]).groupBy(*self.KEY)
+        figures = join_null_safe(months.agg(*sums), self._targets, self.KEY, "left")
+        self.table.commit(figures.withColumn("income_vs_target", ratio("income_gbp", "target_gbp")), batch_id=batch_id)

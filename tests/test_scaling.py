@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.cleaning.schemas import modified_after
 from hiremart.cli import named_queries
 from hiremart.model import Model, summarise
 from hiremart.operators import skew
 from hiremart.operators.sequences import days_since_previous
 from hiremart.session import concurrently
 from hiremart.warehouse import from_dataframes, open_tables
+from tests.comparison import plan_of
 
 # Makes a test table behave like a large one: nothing is broadcast, and a few kilobytes count as a lot.
 AS_IF_LARGE = {
@@ -27,10 +29,6 @@ AS_IF_LARGE = {
 }
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_task_share(rows: DataFrame) -> float:
     tasks = [row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()]
     return max(map(tasks.count, set(tasks))) / len(tasks)
@@ -59,7 +57,26 @@ def test_a_filter_on_a_date_label_reaches_the_scan(spark, configure, sample_fold
     tables.get("fact_target").write.parquet(f"{tmp_path}/targets")
     model = Model(tables.with_stored({"fact_target": lambda: spark.read.parquet(f"{tmp_path}/targets")}))
     plan = plan_of(summarise(model.where(fiscal_year="FY24/25"), ["target_gbp"]))
-    assert "GreaterThanOrEqual(date_key,20240401), LessThanOrEqual(date_key,20250331)" in plan
+    assert "And(GreaterThanOrEqual(date_key,20240401),LessThanOrEqual(date_key,20250331))" in plan
+
+
+def test_the_log_is_folded_without_sorting_it(spark, sample_folder):
+    assert "SortAggregate" not in plan_of(named_queries()["fact_application"](spark, sample_folder))
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "scans"), [("fact_fee_transaction", "doc_no", 2), ("last_activity", "event_date", 1)]
+)
+def test_a_large_source_is_scanned_no_more_than_it_must_be(spark, sample_folder, query, column, scans):
+    plan = plan_of(named_queries()[query](spark, sample_folder))
+    assert len(re.findall(rf"FileScan parquet \[[^]]*{column}#", plan)) == scans
+
+
+def test_a_later_load_skips_old_rows_by_their_text(spark, configure, sample_folder):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    log = open_tables(spark, sample_folder).get("crm_status_history")
+    plan = plan_of(modified_after(log, "crm_status_history", "2026-01-01 00:00:00"))
+    assert "GreaterThan(date_modified,2026-01-01 00:00:00)" in plan
 
 
 def test_top_clients_are_limited_before_the_shuffle(spark, sample_folder):

@@ -3,6 +3,7 @@ from __future__ import annotations
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,45 +17,68 @@ from tests.comparison import assert_same_rows, keyed, rows_of
 
 # Awkward field values, made up for the test.
 ONE_LINE = ['a, "b"', "back\\slash\\", '\\"', " padded ", "# hash", "NULL", "007", "naïve 急募 🚂", "x" * 20_000, None]
-MANY_LINES = ["two\nlines", "two\r\nlines", "\n\n", 'ends in "\r']
+MANY_LINES = ["two\nlines", "two\r\nlines", "\n\n", 'ends in "\r', ",\n,", '"\n"']
 
-# The size limits at which a file of a few lines is treated as a small, a large or a very large one.
-SIZES = {"small": (10**9, 10**9), "large": (0, 10**9), "very large": (0, 0)}
+# How many ordinary rows come before the interesting ones, in a file of a few bytes and one of many blocks.
+PADDING = {"small": 0, "large": 60_000}
+
+
+def padded_export(folder: Path, size: str, text: str) -> str:
+    (folder / "jobs.csv").write_text("id,title\n" + f"0,{'Clerk' * 16}\n" * PADDING[size] + text)
+    return str(folder / "jobs.csv")
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("size", SIZES)
 @pytest.mark.parametrize("values", [ONE_LINE, ONE_LINE + MANY_LINES], ids=["one line", "many lines"])
-def test_text_survives_a_csv_export(spark, tmp_path, values, size, line_end):
+def test_text_survives_a_csv_export(spark, tmp_path, values, line_end):
     rows = [(str(number), value, value) for number, value in enumerate(values)]
     for part in ("a.csv", "b.csv"):
         with open(tmp_path / part, "w", newline="", encoding="utf-8-sig") as file:
             csv.writer(file, lineterminator=line_end).writerows([("id", "free text", "last"), *rows])
-    landed = read_csv_export(spark, str(tmp_path), *SIZES[size])
+    landed = read_csv_export(spark, str(tmp_path))
     assert landed.dtypes == [("id", "string"), ("free text", "string"), ("last", "string")]
     assert_same_rows(landed.collect(), rows * 2)
 
 
-@pytest.mark.parametrize("note", ['a, "b"', 'a,\n1,"b"\n\nc'], ids=["one line", "many lines"])
-def test_a_very_large_file_is_read_in_parallel(spark, configure, tmp_path, note):
-    configure({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize(("note", "files"), [('a, "b"', 1), ('a,\n1,"b"\n\nc', 5)], ids=["one line", "many lines"])
+def test_a_large_export_is_read_in_parallel(spark, configure, tmp_path, note, files):
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
     rows = [(str(number), note) for number in range(5000)]
-    with open(tmp_path / "log.csv", "w", newline="") as file:
-        csv.writer(file).writerows([("id", "note"), *rows])
-    landed = read_csv_export(spark, str(tmp_path / "log.csv"), *SIZES["very large"])
+    for part in range(files):
+        with open(tmp_path / f"{part}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([("id", "note"), *rows[part::files]])
+    landed = read_csv_export(spark, str(tmp_path))
     found = landed.withColumn("task", F.spark_partition_id()).collect()
     assert len({row.task for row in found}) > 4
     assert_same_rows((row[:2] for row in found), rows)
 
 
 # The broken files are made up for the test.
-@pytest.mark.parametrize("size", SIZES)
 @pytest.mark.parametrize("second_file", ['a,b\n1,2,3\n', 'b,a\n1,2\n', 'a,b\n"1,2\n3,4\n'])
-def test_a_malformed_export_fails_the_load(spark, tmp_path, second_file, size):
+def test_a_malformed_export_fails_the_load(spark, tmp_path, second_file):
     (tmp_path / "1.csv").write_text('a,b\n"one\nline more",2\n')
     (tmp_path / "2.csv").write_text(second_file)
     with pytest.raises(UnreadableSource), naming_bad_data():
-        read_csv_export(spark, str(tmp_path), *SIZES[size]).collect()
+        read_csv_export(spark, str(tmp_path)).collect()
+
+
+# The broken files are made up for the test.
+@pytest.mark.parametrize("size", PADDING)
+@pytest.mark.parametrize(
+    "text", ['1,"Fitter\n2,Welder\n3,Clerk\n', '1,"Fitter\n2,"Welder"\n', '1,Pipe 5"\n2,"\n3,Clerk\n', '1,"5" pipe\n']
+)
+def test_faulty_quoting_fails_at_every_size(spark, configure, tmp_path, text, size):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    with pytest.raises(UnreadableSource), naming_bad_data():
+        read_csv_export(spark, padded_export(tmp_path, size, text)).collect()
+
+
+@pytest.mark.parametrize("size", PADDING)
+@pytest.mark.parametrize("other", ["Welder", "Two\nlines"])
+def test_an_inch_mark_lands_at_every_size(spark, configure, tmp_path, other, size):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    landed = read_csv_export(spark, padded_export(tmp_path, size, f'1,Fitter 5" pipe\n2,"{other}"\n3,Bore 2"\n'))
+    assert rows_of(landed.where("id > 0")) == [("1", 'Fitter 5" pipe'), ("2", other), ("3", 'Bore 2"')]
 
 
 def test_a_document_is_read_whole(spark, tmp_path):
@@ -106,3 +130,25 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch
     table.commit(spark.range(2, 3).withColumn("batch", F.lit(2)))
     assert table.notes["parts"][:-1] == [large]
     assert keyed(table.read().where("id < 4"), "id", "batch") == {1: 1, 2: 2, 3: 0}
+
+
+def test_a_small_batch_opens_only_its_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BUCKETS", 100)
+    table = BatchTable(spark, str(tmp_path), "id bigint, batch int", ["id"])
+    table.commit(spark.range(100_000).withColumn("batch", F.lit(0)))
+    files, ten = list(tmp_path.rglob("*.parquet")), range(0, 100_000, 10_000)
+    # Every file that holds none of the ten keys is ruined on purpose, so reading it would fail.
+    others = [file for file in files if set(ten).isdisjoint(pq.ParquetFile(file).read()["id"].to_pylist())]
+    for file in others:
+        file.write_bytes(b"ruined")
+    stored = table.matching(spark.range(ten.start, ten.stop, ten.step).selectExpr("int(id) AS id"), ["id"])
+    assert keyed(stored, "id", "batch") == dict.fromkeys(ten, 0)
+    table.commit(stored.withColumn("batch", F.lit(1)))
+    assert len(others) >= 0.9 * len(files)
+
+
+def test_null_is_a_key_like_any_other(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "team string, batch int", ["team"])
+    for batch in range(2):
+        table.commit(rows := spark.sql(f"SELECT string(NULL) AS team, {batch} AS batch"))
+    assert table.read().collect() == table.matching(rows, ["team"]).collect() == [(None, 1)]

@@ -92,3 +92,13 @@ def test_team_income(stream, tables):
     measures = ["documents", "income_gbp", "target_gbp", "income_vs_target"]
     expected = summarise(Model(tables), measures, ["team", "month_start_date"]).where("documents > 0")
     assert_same_rows(stream(TeamIncome, "fin_transactions"), expected.collect())
+
+
+def test_a_micro_batch_writes_only_the_totals_that_it_changes(spark, tables, tmp_path):
+    firm, source, inbox, path = awkward_firm(), "crm_status_history", tmp_path / "inbox", f"{tmp_path}/table"
+    inbox.mkdir()
+    for name, rows in (("first", firm.rows[source][:-1]), ("second", firm.rows[source][-1:])):
+        pq.write_table(firm.arrow(source, rows), inbox / f"{name}.parquet")
+        job = WeeklyActivity(tables, path)
+        job.follow(read_stream(spark, str(inbox), source), Pace(state_partitions=2)).awaitTermination()
+    assert spark.read.parquet(f"{path}/00000002-*/rows").count() == 1 < job.read().count()
