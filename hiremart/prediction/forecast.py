@@ -1,33 +1,34 @@
 """A forecast of net fee income from the work in hand.
 
 On any day, each application stands in one segment: a stage and the weeks spent there. The forecast
-looks back at the same day of earlier months, measures what each segment went on to bill and refund in
-the months that followed, and applies those yields to what stands in the segments today. Nothing dated
+looks back at the same day of every earlier month, measures what each segment went on to bill and refund
+in the months that followed, and applies those yields to what stands in the segments today. Nothing dated
 after the reporting day is used, so the forecast can be made for a past day and checked.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.cleaning.schemas import audit_time
 from hiremart.functions.dates import date_of
 from hiremart.functions.keys import APPLICATION
 from hiremart.functions.money import CREDIT_NOTE, INVOICE, TOTAL, ratio, to_pennies
 from hiremart.model import Model, summarise
 from hiremart.operators.rows import one_row, stack
 from hiremart.session import checkpointed
+from hiremart.sources.layout import SOURCES
 from hiremart.star.funnel import MILESTONE_DATES, MILESTONE_KEYS
+from hiremart.tables import Tables
+from hiremart.warehouse import tables_over
 
-# Refunds and further invoices follow a first invoice for about this long.
-BILLING_TAIL_DAYS = 182
-# Segments don't tell apart waits that are longer than this.
-LONGEST_WAIT_WEEKS = 16
-# The first months of the records hold no long-running work, and would understate the yields.
-WARM_UP_MONTHS = 6
+# Sources whose rows are never edited, so that their audit time says when they became known.
+APPEND_ONLY = ("crm_status_history", "crm_candidate_duplicates", "fin_transactions")
 
 OPEN_STAGES = ("placed", "offer", "interview", "submitted")
 BOOKED, BILLED = "booked", "billed"
@@ -36,6 +37,23 @@ NEW_BUSINESS = "new"
 SEGMENT = ["stage", "weeks"]
 
 
+@dataclass(frozen=True)
+class ForecastAssumptions:
+    """How work is divided into segments, and from when the records can be learned from.
+
+    Refunds and further invoices follow a first invoice for `billing_tail_days`; later ones count as new
+    business. Waits beyond `longest_wait_weeks` share a segment. The first `warm_up_months` of the records
+    hold no long-running work yet, and as starting days would understate the yields.
+    """
+
+    billing_tail_days: int = 182
+    longest_wait_weeks: int = 16
+    warm_up_months: int = 6
+
+
+USUAL = ForecastAssumptions()
+
+
 @dataclass(frozen=True)
 class _Frame:
     """The reporting day, the number of months to forecast, and how many months to learn from."""
@@ -43,6 +61,7 @@ class _Frame:
     as_of: date
     horizon: int
     history: int
+    assumed: ForecastAssumptions
 
     def months_before(self, day: Column | str) -> Column:
         return (self.as_of.year - F.year(day)) * 12 + self.as_of.month - F.month(day)
@@ -54,15 +73,17 @@ class _Frame:
         return F.expr(f"inline(filter(array({days}), past -> {condition}))")
 
 
-def income_forecast(model: Model, as_of: date | None = None, horizon: int = 6, history: int = 24) -> DataFrame:
-    """Expected income for `horizon` months from the reporting day's month, learned from `history` months.
+def income_forecast(
+    model: Model, as_of: date | None = None, horizon: int = 6, assumed: ForecastAssumptions = USUAL
+) -> DataFrame:
+    """Expected income for `horizon` months from the reporting day's month, learned from all earlier months.
 
     `pipeline_gbp` is what open applications and unbilled placements should bring, less expected
     refunds. `forecast_gbp` adds what the month has already earned and the usual new business.
     """
     as_of, first = as_of or model.settings.as_of, model.settings.records_start
     recorded = (as_of.year - first.year) * 12 + as_of.month - first.month
-    frame = _Frame(as_of, horizon, max(0, min(history, recorded - WARM_UP_MONTHS)))
+    frame = _Frame(as_of, horizon, max(0, recorded - assumed.warm_up_months), assumed)
     documents = checkpointed(
         model.between(last=as_of)
         .fact("fact_fee_transaction", *APPLICATION, "doc_type", "document_date_key", "net_amount_gbp")
@@ -94,11 +115,25 @@ def income_forecast(model: Model, as_of: date | None = None, horizon: int = 6, h
     )
 
 
-def backtest(model: Model, made_on: date, horizon: int = 6) -> DataFrame:
-    """The forecast as it would have been made on an earlier day, beside what each month really earned."""
+def as_known_on(tables: Tables, day: date) -> Tables:
+    """The tables derived afresh from the sources, without the entries, merges and postings made after a day.
+
+    A placement's audit time is that of its last edit, so placements can only go by their own date.
+    """
+
+    def known(source: str) -> DataFrame:
+        raw = tables.get(source)
+        return raw.where(F.to_date(audit_time(raw, source)) <= F.lit(day)) if source in APPEND_ONLY else raw
+
+    return tables_over(tables.spark, {source: partial(known, source) for source in SOURCES}, tables.settings)
+
+
+def backtest(model: Model, made_on: date, horizon: int = 6, assumed: ForecastAssumptions = USUAL) -> DataFrame:
+    """The forecast from what was known on an earlier day, beside what each month really earned."""
+    then = replace(model, tables=as_known_on(model.tables, made_on))
     actual = summarise(model, ["income_gbp"], ["month_start_date"]).toDF("month_start", "actual_gbp")
     return (
-        income_forecast(model, made_on, horizon)
+        income_forecast(then, made_on, horizon, assumed)
         .select("month_start", "pipeline_gbp", "forecast_gbp")
         .join(actual, "month_start", "left")
         .withColumn("relative_error", ratio(F.col("forecast_gbp") - F.col("actual_gbp"), "actual_gbp"))
@@ -106,42 +141,45 @@ def backtest(model: Model, made_on: date, horizon: int = 6) -> DataFrame:
 
 
 def _timelines(model: Model, documents: DataFrame) -> DataFrame:
-    """One row per application: the day it reached each stage up to its first invoice, and its booked fee."""
+    """One row per application: the day it reached each stage up to its first invoice, and its `bookings`."""
     funnel = model.fact("fact_application", *APPLICATION, *MILESTONE_KEYS).select(
         *APPLICATION, *(date_of(key).alias(name) for key, name in zip(MILESTONE_KEYS, MILESTONE_DATES))
     )
     booked = model.fact("fact_placement", *APPLICATION, "placed_date_key", "start_date_key", "booked_fee_gbp")
-    first_booking = F.min(F.struct("placed_date_key", "start_date_key", "booked_fee_gbp")).alias("first")
-    bookings = booked.groupBy(*APPLICATION).agg(first_booking).select(
-        *APPLICATION,
-        date_of("first.placed_date_key").alias("booked_date"),
-        date_of("first.start_date_key").alias("start_date"),
-        F.col("first.booked_fee_gbp").alias("fee"),
+    per_day = booked.groupBy(*APPLICATION, date_of("placed_date_key").alias("booked_date")).agg(
+        F.min(date_of("start_date_key")).alias("start_date"), F.sum("booked_fee_gbp").alias("fee")
+    )
+    bookings = per_day.groupBy(*APPLICATION).agg(
+        F.min("booked_date").alias("booked_date"),
+        F.min_by("start_date", "booked_date").alias("start_date"),
+        F.collect_list(F.struct("booked_date", "fee")).alias("bookings"),
     )
     invoices = documents.where(F.col("doc_type") == INVOICE).selectExpr(*APPLICATION, "document_date AS billed_date")
-    rows = stack([funnel, bookings, invoices.dropna()])
-    return rows.groupBy(*APPLICATION).agg(*(F.min(name).alias(name) for name in rows.columns[len(APPLICATION) :]))
+    dates = [F.min(name).alias(name) for name in (*MILESTONE_DATES, "billed_date")]
+    return stack([funnel, invoices.dropna()]).groupBy(*APPLICATION).agg(*dates).join(bookings, APPLICATION, "full")
 
 
-def _with_segment(timelines: DataFrame) -> DataFrame:
+def _with_segment(timelines: DataFrame, assumed: ForecastAssumptions) -> DataFrame:
     """Adds where each application stood on `day`, and its `weight` there.
 
-    Billing follows the start date, so booked work is timed by that and weighted by its fee.
+    Billing follows the start date, so booked work is timed by that and weighted by the fees booked so far.
     """
     day = F.col("day")
+    add_fee = f"CAST(total + IF(booking.booked_date <= day, zeroifnull(booking.fee), 0) AS {TOTAL})"
+    fees = f"aggregate(bookings, CAST(0 AS {TOTAL}), (total, booking) -> {add_fee})"
 
     def standing(stage: str, since: str = "day", weight: str = "NULL") -> Column:
-        return F.expr(f"struct('{stage}' AS stage, {since} AS since, bigint({weight}) AS weight)")
+        return F.expr(f"struct('{stage}' AS stage, {since} AS since, CAST({weight} AS {TOTAL}) AS weight)")
 
     cases = (
-        F.when(F.datediff(day, "billed_date") > BILLING_TAIL_DAYS, standing(NEW_BUSINESS))
-        .when(F.col("billed_date") <= day, standing(BILLED, "start_date", "fee"))
-        .when(F.col("booked_date") <= day, standing(BOOKED, "start_date", "fee"))
+        F.when(F.datediff(day, "billed_date") > assumed.billing_tail_days, standing(NEW_BUSINESS))
+        .when(F.col("billed_date") <= day, standing(BILLED, "start_date", fees))
+        .when(F.col("booked_date") <= day, standing(BOOKED, "start_date", fees))
         .when(F.col("exit_date") <= day, standing(NEW_BUSINESS))
     )
     for stage in OPEN_STAGES:
         cases = cases.when(F.col(f"{stage}_date") <= day, standing(stage, f"{stage}_date", "1"))
-    weeks = F.least(F.floor(F.datediff(day, "since") / 7), F.lit(LONGEST_WAIT_WEEKS))
+    weeks = F.least(F.floor(F.datediff(day, "since") / 7), F.lit(assumed.longest_wait_weeks))
     placed = timelines.withColumn("standing", cases.otherwise(standing(NEW_BUSINESS)))
     return placed.select("*", "standing.*").withColumn("weeks", weeks)
 
@@ -149,9 +187,10 @@ def _with_segment(timelines: DataFrame) -> DataFrame:
 def _stock(timelines: DataFrame, frame: _Frame) -> DataFrame:
     """Per segment and month ahead: the weight `in_hand`, and that `held_before` on days whose outcome is known."""
     entered = F.least(*(f"{stage}_date" for stage in (*OPEN_STAGES, BOOKED, BILLED)))
-    left = F.coalesce(F.date_add("billed_date", BILLING_TAIL_DAYS), F.when(F.isnull("booked_date"), F.col("exit_date")))
+    tail_ends = F.date_add("billed_date", frame.assumed.billing_tail_days)
+    left = F.coalesce(tail_ends, F.when(F.isnull("booked_date"), F.col("exit_date")))
     spans = timelines.withColumns({"entered": entered, "until": F.coalesce(left, F.lit(frame.as_of))})
-    held = _with_segment(spans.select("*", frame.each_day("entered <= past.day AND past.day <= until")))
+    held = _with_segment(spans.select("*", frame.each_day("entered <= past.day AND past.day <= until")), frame.assumed)
     new_business = one_row(timelines.sparkSession).selectExpr(
         f"'{NEW_BUSINESS}' AS stage", "0L AS weeks", f"explode(sequence(0, {frame.history})) AS back", "1 AS weight"
     )
@@ -174,7 +213,7 @@ def _proceeds(documents: DataFrame, timelines: DataFrame, frame: _Frame) -> Data
     )
     is_refund, amount = F.col("doc_type") == CREDIT_NOTE, F.col("net_amount_gbp")
     return (
-        _with_segment(followed)
+        _with_segment(followed, frame.assumed)
         .groupBy(*SEGMENT, F.expr("back - age AS ahead"))
         .agg(
             F.sum(F.when(is_refund, 0).otherwise(amount)).alias("billed"),

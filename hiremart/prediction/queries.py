@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hiremart.model import open_model
 from hiremart.operators.rows import stack
 from hiremart.prediction import forecast, outcomes
+from hiremart.prediction.forecast import USUAL, ForecastAssumptions
 from hiremart.prediction.scoring import STANDARD_PERIODS, Periods, accuracy
 from hiremart.session import concurrently
 
@@ -30,12 +31,16 @@ def prediction_accuracy(spark: SparkSession, folder: str, periods: Periods = STA
     return stack(accuracy(rows).select(F.lit(score.__name__).alias("model"), "*") for score, rows in scores.items())
 
 
-def income_forecast(spark: SparkSession, folder: str, horizon: int = 6) -> DataFrame:
+def income_forecast(
+    spark: SparkSession, folder: str, horizon: int = 6, assumed: ForecastAssumptions = USUAL
+) -> DataFrame:
     """What the work in hand should bill and refund, month by month, going by how earlier work turned out."""
-    return forecast.income_forecast(open_model(spark, folder), horizon=horizon)
+    return forecast.income_forecast(open_model(spark, folder), horizon=horizon, assumed=assumed)
 
 
-def income_forecast_backtest(spark: SparkSession, folder: str, days_ago: int = 365) -> DataFrame:
+def income_forecast_backtest(
+    spark: SparkSession, folder: str, days_ago: int = 365, assumed: ForecastAssumptions = USUAL
+) -> DataFrame:
     """The forecast as it would have been made a while ago, beside the income that followed."""
     model = open_model(spark, folder)
-    return forecast.backtest(model, model.settings.as_of - timedelta(days=days_ago))
+    return forecast.backtest(model, model.settings.as_of - timedelta(days=days_ago), assumed=assumed)

@@ -14,7 +14,7 @@ from hiremart.prediction import forecast, outcomes, queries
 from hiremart.prediction.scoring import accuracy, learn_and_score
 from hiremart.warehouse import open_tables
 from tests.comparison import keyed, rows_of
-from tests.firm import Firm
+from tests.firm import Firm, small_firm
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +75,7 @@ def test_accuracy_agrees_with_counting_pairs(spark):
     assert measured.roc_auc == pytest.approx(wins / len(hits) / len(misses))
 
 
-def test_the_forecast_of_a_clockwork_firm_is_exact(spark, tmp_path):
+def clockwork_firm() -> Firm:
     """Each month brings one CV. It is placed a month later, billed after two and half refunded after three."""
     months = [(2022 + number // 12, number % 12 + 1) for number in range(9, 60)]
     firm = Firm().document("fx_rates.json", {"rates": {f"{y}-{m:02}-01": {"EUR": 1.2} for y, m in months}})
@@ -85,6 +85,17 @@ def test_the_forecast_of_a_clockwork_firm_is_exact(spark, tmp_path):
         firm.add("fin_placements", f"P{number}", 1, number, None, None, placed, billed, None, "10000", "10", "GBP")
         firm.add("fin_transactions", f"I{number}", "INV", f"P{number}", billed, "1000", "GBP")
         firm.add("fin_transactions", f"C{number}", "CRN", f"P{number}", refunded, "500", "GBP")
+    return firm
+
+
+def test_a_second_booking_counts_to_the_penny(spark, tmp_path):
+    firm = clockwork_firm().add("fin_placements", "X", 1, 34, None, None, "9/9/2025", None, None, "5005", "10", "GBP")
+    expected = forecast.income_forecast(open_model(spark, firm.write_extracts(tmp_path)), date(2025, 9, 12), horizon=2)
+    assert keyed(expected, "month_start", "unbilled_placements_gbp")[date(2025, 10, 1)] == 1500.5
+
+
+def test_the_forecast_of_a_clockwork_firm_is_exact(spark, tmp_path):
+    firm = clockwork_firm()
     expected = forecast.income_forecast(open_model(spark, firm.write_extracts(tmp_path)), date(2025, 9, 12), horizon=4)
     assert [row[1:] for row in expected.orderBy("month_start").collect()] == [
         (500, 0, 0, 0, 0, 0, 500),
@@ -94,9 +105,21 @@ def test_the_forecast_of_a_clockwork_firm_is_exact(spark, tmp_path):
     ]
 
 
-def test_the_forecast_holds_up_against_what_followed(large):
-    months = forecast.backtest(large, date(2026, 3, 12), horizon=3).collect()
-    assert len(months) == 3 and all(abs(month.relative_error) < 0.15 for month in months)
+@pytest.mark.parametrize(("made_on", "horizon"), [(date(2026, 3, 12), 3), (date(2025, 9, 12), 6)])
+def test_the_forecast_holds_up_against_what_followed(spark, data_dir, made_on, horizon):
+    """After three months most income is business that was not yet in hand, and the bound is wider."""
+    months = forecast.backtest(open_model(spark, f"{data_dir}/sf0.1"), made_on, horizon)
+    errors = [abs(month.relative_error) for month in sorted(months.collect())]
+    assert len(errors) == horizon and max(errors[:3]) < 0.15 and max(errors) < 0.25, errors
+
+
+def test_a_backtest_sees_neither_late_entries_nor_later_merges(spark, tmp_path):
+    firm = small_firm().change("crm_candidate_duplicates", 0, date_modified="2025-05-01 00:00:00")
+    firm.change("fin_transactions", 1, modified_at="01/05/2025 00:00")
+    firm.change("crm_status_history", 6, date_modified="2025-05-01 00:00:00")
+    then = forecast.as_known_on(open_tables(spark, firm.write_extracts(tmp_path)), date(2025, 4, 30))
+    assert rows_of(then.get("fact_application", "candidate_id")) == [(1,), (2,), (9,)]
+    assert rows_of(then.get("fact_fee_transaction", "doc_no")) == [("C2",), ("I1",)]
 
 
 def test_the_forecast_cannot_see_the_future(spark, sample_folder):
