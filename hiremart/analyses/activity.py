@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiremart.analyses.workforce import monthly_report_dates
 from hiremart.functions.dates import FiscalCalendar, first_of_month_key
-from hiremart.functions.keys import or_unknown
+from hiremart.functions.keys import APPLICATION, or_unknown
 from hiremart.model import Model
 from hiremart.operators.grouping import aggregate_by_each
 from hiremart.operators.rows import stack
+from hiremart.star.funnel import latest_event
+from hiremart.star.keys import salted_by_vacancy, with_vacancy_keys
 from hiremart.tables import Tables
 
 # Sketches of 2^14 registers are off by 0.8% on average, so 5% is six standard errors away.
@@ -24,34 +27,87 @@ DWELL_PERCENTILES = (50, 90, 99)
 
 
 def last_activity(tables: Tables) -> DataFrame:
-    """When each candidate, vacancy and client was last active. Without events, that is its creation."""
-    events = tables.get("clean_status_history", "candidate_id", "joborder_id", "event_at")
-
-    def with_events(table: str, key: str, *more: str) -> DataFrame:
-        seen = events.groupBy(key).agg(F.count("*").alias("events"), F.max("event_at").alias("last_event"))
-        return tables.get(table, key, "created_at", *more).join(seen, key, "left")
-
-    def listed(rows: DataFrame, entity: str, key: str) -> DataFrame:
-        return rows.selectExpr(
-            f"'{entity}' AS entity",
-            f"{key} AS entity_id",
-            "zeroifnull(events) AS event_count",
-            "coalesce(last_event, created_at) AS last_active_at",
+    """When each candidate, vacancy and client was last active. Without events, that is its creation.
+
+    The log is read once. Each event counts for its candidate and its job, and each job then for its client.
+    """
+
+    def records(entity: str, table: str, key: str, *more: str) -> DataFrame:
+        return tables.get(table, key, "created_at", *more).selectExpr(
+            f"'{entity}' AS entity", f"{key} AS entity_id", "true AS listed", "created_at", *more
         )
 
-    jobs = with_events("clean_job_orders", "joborder_id", "company_id")
-    jobs = jobs.withColumn("last_event", F.greatest("last_event", "created_at"))
-    of_jobs = jobs.groupBy("company_id").agg(F.sum("events").alias("events"), F.max("last_event").alias("last_event"))
-    rows = stack(
-        [
-            listed(with_events("clean_candidates", "candidate_id"), "candidate", "candidate_id"),
-            listed(jobs, "job", "joborder_id"),
-            listed(tables.get("clean_companies").join(of_jobs, "company_id", "left"), "client", "company_id"),
-        ]
+    def per_listed_entity(*parts: DataFrame) -> DataFrame:
+        rows = stack(parts)
+        greatest = [F.max(name).alias(name) for name in rows.columns if name not in ("entity", "entity_id", "events")]
+        return rows.groupBy("entity", "entity_id").agg(F.sum("events").alias("events"), *greatest).where("listed")
+
+    events = tables.get("clean_status_history", "candidate_id", "joborder_id", "event_at").selectExpr(
+        "stack(2, 'candidate', candidate_id, 'job', joborder_id) AS (entity, entity_id)", "1 AS events", "event_at"
+    )
+    jobs = records("job", "clean_job_orders", "joborder_id", "company_id").withColumn("event_at", F.col("created_at"))
+    counted = per_listed_entity(events, jobs, records("candidate", "clean_candidates", "candidate_id"))
+    passed_up = counted.selectExpr(
+        """stack(2, entity, entity_id, listed, created_at, 'client', company_id, false, NULL)
+            AS (entity, entity_id, listed, created_at)""",
+        "events",
+        "event_at",
+    ).where("listed OR entity_id IS NOT NULL")
+    rows = per_listed_entity(passed_up, records("client", "clean_companies", "company_id")).selectExpr(
+        "entity", "entity_id", "zeroifnull(events) AS event_count", "coalesce(event_at, created_at) AS last_active_at"
     )
     return rows.withColumn("idle_days", F.datediff(F.lit(tables.settings.as_of), "last_active_at"))
 
 
+def application_backlog(tables: Tables) -> DataFrame:
+    """The applications that stood open on each report date, by team and status, and how long they had waited.
+
+    An application is reduced to one state per report date at which something had changed. Equal spans are
+    added up before they are spread over their dates, so the work does not multiply with the number of dates.
+    """
+    settings, codes = tables.settings, tables.settings.codes
+    dates = monthly_report_dates(settings.records_start, settings.as_of)
+    months_in = (F.year("event_at") - dates[0].year) * 12 + F.month("event_at") - dates[0].month
+    next_report = F.greatest(months_in + (F.dayofmonth("event_at") > 1).cast("int"), F.lit(0))
+    stays_open = F.col("status_to").isin(codes.submitted, codes.interview, codes.offer)
+    in_order = Window.partitionBy(*APPLICATION).orderBy("since")
+    spans = (
+        tables.get("status_events", *APPLICATION, "history_id", "event_at", "status_to")
+        .where(F.to_date("event_at") <= F.lit(settings.as_of))
+        .groupBy(*APPLICATION, F.least(next_report, F.lit(len(dates) - 1)).alias("since"))
+        .agg(latest_event(), F.bool_and(stays_open).alias("is_open"))
+        .select(
+            "joborder_id",
+            F.col("latest.status_to").alias("current_status"),
+            "since",
+            (F.lead("since", default=len(dates)).over(in_order) - 1).alias("until"),
+            F.unix_date(F.to_date("latest.event_at")).alias("day"),
+            F.bool_and("is_open").over(in_order).alias("is_open"),
+        )
+        .where("is_open")
+    )
+    span = ["current_status", "since", "until"]
+    sums = (F.sum("waiting").alias("waiting"), F.sum("days").alias("days"), F.min("oldest").alias("oldest"))
+    counted = spans.withColumns({"waiting": F.lit(1), "days": F.col("day"), "oldest": F.col("day")})
+    owned = with_vacancy_keys(counted.groupBy("joborder_id", *span).agg(*sums), ["consultant_key"], tables)
+    teams = owned.join(tables.get("dim_consultant", "consultant_key", "team"), "consultant_key", "left")
+    report_date = F.explode(F.slice(F.lit(dates), F.col("since") + 1, F.col("until") - F.col("since") + 1))
+    standing = teams.groupBy("team", *span).agg(*sums).withColumn("report_date", report_date)
+    today = F.unix_date("report_date")
+    return (
+        standing.groupBy("report_date", "team", "current_status")
+        .agg(*sums)
+        .select(
+            "report_date",
+            "team",
+            "current_status",
+            F.col("waiting").alias("open_applications"),
+            ((today * F.col("waiting") - F.col("days")) / F.col("waiting")).alias("avg_wait_days"),
+            (today - F.col("oldest")).alias("max_wait_days"),
+        )
+    )
+
+
 def candidate_reach(tables: Tables) -> DataFrame:
     """An estimate of how many different people the firm worked with, by fiscal year and discipline.
 
@@ -59,9 +115,9 @@ def candidate_reach(tables: Tables) -> DataFrame:
     finest grain, and the coarser rows come from those few sketches.
     """
     fiscal = FiscalCalendar(tables.settings.fiscal_start_month)
+    events = tables.get("clean_status_history", "history_id", "candidate_id", "joborder_id", "event_at")
     sketches = (
-        tables.get("clean_status_history", "candidate_id", "joborder_id", "event_at")
-        .join(tables.get("clean_job_orders", "joborder_id", "discipline"), "joborder_id", "left")
+        salted_by_vacancy(events, tables.get("clean_job_orders", "joborder_id", "discipline"), tables, "history_id")
         .groupBy(fiscal.year("event_at").alias("year"), or_unknown("discipline").alias("discipline"))
         .agg(F.count("*").alias("events"), F.hll_sketch_agg("candidate_id", SKETCH_BITS).alias("people"))
         .withColumn("fiscal_year", fiscal.year_label(fiscal.year_start("year")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremart.analyses import activity, conversion, merges, refunds, targets, vacancies, workforce
+from hiremart.analyses import activity, billing, conversion, merges, refunds, targets, vacancies, workforce
 from hiremart.analyses.targets import STANDARD_PLAN, PlanningAssumptions
 from hiremart.model import open_model
 from hiremart.warehouse import open_tables
@@ -50,6 +50,11 @@ def rebate_audit(spark: SparkSession, folder: str) -> DataFrame:
     return refunds.rebate_audit(open_tables(spark, folder))
 
 
+def billing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The placements whose fee was never invoiced, invoiced late, or invoiced for another amount than was booked."""
+    return billing.billing_audit(open_tables(spark, folder))
+
+
 def refund_fx_residue(spark: SparkSession, folder: str) -> DataFrame:
     """What each credit note gained or lost because the exchange rate moved after the invoice."""
     return refunds.refund_fx_residue(open_tables(spark, folder))
@@ -75,6 +80,11 @@ def settled_productivity(spark: SparkSession, folder: str) -> DataFrame:
     return workforce.settled_productivity(open_tables(spark, folder))
 
 
+def ramp_up_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How long new consultants take to become productive: their output by month of service, against settled staff."""
+    return workforce.ramp_up_curve(open_tables(spark, folder))
+
+
 def reporting_line_income(spark: SparkSession, folder: str) -> DataFrame:
     """Income totalled up the management chain, to any depth."""
     return workforce.reporting_line_income(open_model(spark, folder))
@@ -95,6 +105,11 @@ def last_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.last_activity(open_tables(spark, folder))
 
 
+def application_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How many applications stood open each month, per team and stage, and how long they had been waiting."""
+    return activity.application_backlog(open_tables(spark, folder))
+
+
 def approx_candidate_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct candidates by fiscal year and discipline, each person once in every subtotal."""
     return activity.candidate_reach(open_tables(spark, folder))

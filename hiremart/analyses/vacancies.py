@@ -63,17 +63,18 @@ def time_to_offer(model: Model) -> DataFrame:
     )
 
 
-def working_days_to_fill(tables: Tables) -> DataFrame:
+def working_days_to_fill(tables: Tables, visible: Tables | None = None) -> DataFrame:
     """Each placement's time to fill in working days, counted after the opening day up to the offer.
 
     The calendar has one row per day whatever the size of the firm, so it is numbered in one task and
-    broadcast. A span is then the difference of two numbers.
+    broadcast. A span is then the difference of two numbers. `visible` limits the placements but not their
+    dates, which may come from another team's vacancy.
     """
     so_far = F.sum(F.col("is_working_day").cast("int")).over(Window.orderBy("calendar_date"))
     numbered = F.broadcast(tables.get("dim_date", "calendar_date", "is_working_day").select("calendar_date", so_far))
     elapsed = F.col("until_offer") - F.col("until_created")
     return (
-        with_fill_dates(tables.get("clean_placements", "placement_ref", *APPLICATION), tables)
+        with_fill_dates((visible or tables).get("clean_placements", "placement_ref", *APPLICATION), tables)
         .join(numbered.toDF("created_date", "until_created"), "created_date", "left")
         .join(numbered.toDF("offer_date", "until_offer"), "offer_date", "left")
         .select(

@@ -12,6 +12,7 @@ from hiremart.functions.dates import months_served
 from hiremart.functions.keys import or_unknown
 from hiremart.functions.money import TOTAL, ratio
 from hiremart.model import Model, summarise
+from hiremart.model.measures import add_up
 from hiremart.operators.chains import total_below
 from hiremart.operators.grouping import aggregate_by_each, levels
 from hiremart.operators.rows import literal_array, stack
@@ -111,6 +112,39 @@ def settled_productivity(tables: Tables, settled_after_days: int = DAYS_PER_YEAR
     return teams.withColumn("placements_per_year", ratio(F.col("placements") * DAYS_PER_YEAR, "settled_days"))
 
 
+def ramp_up_curve(tables: Tables, settled_from_month: int = 12) -> DataFrame:
+    """Non-managers' output by whole months of service, and their placement rate as a share of settled staff's.
+
+    Output counts only on the days on which its consultant was employed, within the reporting period.
+    """
+    first_day = F.greatest("start_date", F.lit(tables.settings.reporting_start))
+    spell = ["start_date", "first_day", "last_day"]
+    people = staff(tables, "is_manager").withColumn("first_day", first_day)
+    people = people.where("NOT is_manager AND first_day <= last_day").select("consultant_key", *spell)
+    service_month = F.floor(months_served("start_date", "calendar_date")).cast("int").alias("service_month")
+
+    # People with the same spell share their days, so this is bounded by the calendar and not by the firm.
+    served = (
+        people.groupBy(*spell)
+        .agg(F.count("*").alias("people"))
+        .withColumn("calendar_date", F.explode(F.sequence("first_day", "last_day")))
+        .groupBy(*spell, service_month)
+        .agg(F.max("people").alias("consultants"), F.sum("people").alias("consultant_days"))
+    )
+    measures = ["cvs_sent", "placements", "income_gbp"]
+    daily = summarise(Model(tables), measures, ["consultant_key", "calendar_date"]).join(people, "consultant_key")
+    output = daily.where("calendar_date BETWEEN first_day AND last_day").select(service_month, *measures)
+    staffing = [F.sum(name).alias(name) for name in ("consultants", "consultant_days")]
+    months = stack([served, output]).groupBy("service_month").agg(*staffing, *add_up(measures)).fillna(0, measures)
+
+    def when_settled(name: str) -> Column:
+        return F.sum(F.when(F.col("service_month") >= settled_from_month, F.col(name))).over(Window.partitionBy())
+
+    rate = ratio(F.col("placements") * DAYS_PER_YEAR, "consultant_days")
+    settled_rate = ratio(when_settled("placements") * DAYS_PER_YEAR, when_settled("consultant_days"))
+    return months.withColumns({"placements_per_year": rate, "share_of_settled": ratio(rate, settled_rate)})
+
+
 def reporting_line_income(model: Model) -> DataFrame:
     """Each person's own income, and that of everyone who reports to them at any depth."""
     nodes = (

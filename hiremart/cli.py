@@ -15,13 +15,14 @@ from hiremart.errors import UnreadableSource, naming_bad_data
 from hiremart.incremental.applications import ApplicationSnapshot
 from hiremart.incremental.bronze import load_modified
 from hiremart.incremental.finance import FeeLedger, PlacementStore
-from hiremart.model import ATTRIBUTES, MEASURES, open_model
+from hiremart.model import ATTRIBUTES, FUNNEL_METRICS, MEASURES, open_model
 from hiremart.plans.export import export_warehouse, summarise_export
 from hiremart.plans.layers import build_gold, build_silver, load_bronze
 from hiremart.plans.refresh import refresh
 from hiremart.plans.summaries import summarise_bronze, summarise_silver, summarise_star
 from hiremart.quality.gate import run_checks, violations
 from hiremart.reports.requests import Request, answer
+from hiremart.reports.serving import serve
 from hiremart.session import build_session
 from hiremart.sources.csv_exports import read_csv_export
 from hiremart.sources.files import find_exports
@@ -106,15 +107,21 @@ def _query(spark: SparkSession, args: Namespace) -> int:
     queries = named_queries()
     if args.name not in queries:
         raise ValueError(f"Unknown query {args.name!r}. The command `list` shows them all.")
-    return _deliver(queries[args.name](spark, args.folder), args)
+    if args.viewer is None and not args.where and args.metric is None:
+        return _deliver(queries[args.name](spark, args.folder), args)
+    return _deliver(serve(open_model(spark, args.folder), args.name, args.viewer, _choices(args), args.metric), args)
+
+
+def _choices(args: Namespace) -> dict[str, list[str | None]]:
+    choices: dict[str, list[str | None]] = {}
+    for name, value in args.where:
+        choices.setdefault(name, []).append(value or None)
+    return choices
 
 
 def _ask(spark: SparkSession, args: Namespace) -> int:
     """Evaluate any measures by any attributes."""
-    filters: dict[str, list[str]] = {}
-    for name, value in args.where:
-        filters.setdefault(name, []).append(value)
-    request = Request(args.measures, args.by, filters, args.role, args.viewer, args.largest_first)
+    request = Request(args.measures, args.by, _choices(args), args.role, args.viewer, args.largest_first)
     return _deliver(answer(open_model(spark, args.folder), request), args, in_order=True)
 
 
@@ -197,16 +204,17 @@ def _parser() -> ArgumentParser:
     command("check", _check, "warehouse")
     command("violations", _violations, "folder", "family", "check")
     command("export", _export, "warehouse", "export")
-    command("query", _query, "name", "folder")
     command("superseded", _superseded, "folder")
     command("load-modified", _load_modified, "sources", "store")
 
-    ask = command("ask", _ask, "folder")
+    query, ask = command("query", _query, "name", "folder"), command("ask", _ask, "folder")
+    for reading in (query, ask):
+        reading.add_argument("--where", help="an attribute's value, empty for blank; repeat it for several", **pairs)
+        reading.add_argument("--viewer", help="show only what this email address may see")
+    query.add_argument("--metric", choices=FUNNEL_METRICS)
     ask.add_argument("measures", nargs="+")
     ask.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
-    ask.add_argument("--where", help="an attribute's value; repeat it to allow several", **pairs)
     ask.add_argument("--role", action="append", default=[], help="a fact key to relate dates or stages by")
-    ask.add_argument("--viewer", help="show only what this email address may see")
     ask.add_argument("--largest-first", metavar="MEASURE")
 
     upsert = command("upsert", _upsert)

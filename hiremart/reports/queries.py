@@ -7,10 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremart.model import open_model
+from hiremart.model import Model, open_model
+from hiremart.plans.layers import built
 from hiremart.reports import access, detail, funnel, income, performance, slicers
 from hiremart.reports.funnel import MetricChoice
 from hiremart.reports.requests import Request, answer
+from hiremart.reports.serving import Page, report_pack
+from hiremart.warehouse import open_tables
 
 # The choices that the reports open with.
 SAVED_SELECTION = {"region": "Isles", "industry": "Transport", "work_arrangement": ("Hybrid", "Remote")}
@@ -22,6 +25,15 @@ SAVED_REQUEST = Request(
     roles=("original_invoice_date_key",),
     viewer="ceo@example.com",
 )
+SAVED_YEAR = {"fiscal_year": "FY25/26"}
+SAVED_PACK = (
+    Page("team_kpis", ("team", "fiscal_year"), "income_gbp", SAVED_YEAR),
+    Page("metric_by_industry", ("level", "industry", "sub_sector"), "metric_value", SAVED_YEAR, "Reached Offer"),
+    Page("stage_bottleneck", ("funnel_stage",), "transitions", SAVED_YEAR),
+    Page("fill_rate", ("level", "discipline"), "filled_jobs"),
+    Page("rebate_audit", ("placement_ref",), "difference_local"),
+    Page("headcount", ("report_date", "office"), "headcount"),
+)
 
 
 def performance_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,6 +176,16 @@ def secured_scorecard(spark: SparkSession, folder: str, sign_ins: Sequence[str]
     return access.secured_scorecard(open_model(spark, folder), sign_ins)
 
 
+def viewer_report_pack(
+    spark: SparkSession, folder: str, pages: Sequence[Page] = SAVED_PACK, sign_ins: Sequence[str] = SAVED_SIGN_INS
+) -> DataFrame:
+    """The headline figures of a pack of reports and analyses, as each of some people is allowed to see them.
+
+    The tables are stored once for all readers. Analyses read cleaned tables, so an export alone will not do.
+    """
+    return report_pack(Model(built(open_tables(spark, folder))), pages, sign_ins)
+
+
 def filter_options(spark: SparkSession, folder: str, team_search: str = "harrow") -> DataFrame:
     """The choices that the slicers offer, in display order."""
     return slicers.filter_options(open_model(spark, folder), team_search)

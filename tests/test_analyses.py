@@ -2,7 +2,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from hiremart.analyses import refunds, targets, vacancies, workforce
+from hiremart.analyses import activity, billing, refunds, targets, vacancies, workforce
+from hiremart.model import open_model
 from hiremart.operators.rows import literal_rows
 from hiremart.warehouse import open_tables
 from tests.comparison import keyed, rows_of
@@ -45,3 +46,103 @@ def test_targets_follow_the_planning_assumptions(spark, small_folder):
     salaries = literal_rows(spark, [{"team": "B", "salary_gbp": 20_000}], "team string, salary_gbp double")
     planned = targets.plan_targets(open_tables(spark, small_folder), plan, salaries)
     assert keyed(planned, "consultant_key", "target_gbp") == {1: 1250, 2: 2500, 3: 5000}
+
+
+def test_a_vacancy_matures_on_day_120_and_stops_being_active_on_day_75(spark, tmp_path):
+    firm = Firm().add("fin_placements", "P", 1, 1, date_placed="1/6/2026", currency="GBP")
+    for job, created in enumerate(["05-15 23:59:59", "05-16 00:00:00", "06-29 23:59:59", "06-30 00:00:00"], start=1):
+        firm.add("crm_joborder", job, status="OnHold", openings="1", date_created=f"2026-{created}")
+    tables = open_tables(spark, firm.write_extracts(tmp_path))
+    assert rows_of(vacancies.fill_rate(tables)) == [(0, None, 1, 1, 1.0), (1, "Unknown", 1, 1, 1.0)]
+    assert rows_of(vacancies.vacancy_status(tables), "joborder_id", "derived_status", "agrees") == [
+        (1, "Full", False),
+        (2, "Closed", True),
+        (3, "Closed", True),
+        (4, "Active", False),
+    ]
+
+
+def test_a_placement_matures_after_fifteen_weeks(spark, tmp_path):
+    firm, spells = Firm(), [("30/5/2026", "1/6/2026"), ("1/1/2026", None), ("31/5/2026", "1/6/2026"), (None, None)]
+    for ref, dates in enumerate(spells):
+        firm.add("fin_placements", str(ref), 1, 1, None, None, "1/1/2026", *dates, currency="GBP")
+    rates = refunds.matured_fall_off(open_model(spark, firm.write_extracts(tmp_path)))
+    assert rows_of(rates.where("breakdown = 'all'")) == [("all", None, 2, 1, 0.5)]
+
+
+def test_staff_move_up_and_settle_after_365_days(spark, tmp_path):
+    firm = Firm()
+    for user, hired in enumerate(["2025-09-13", "2025-09-12", "2025-09-02", "2021-09-13"], start=1):
+        firm.add("crm_user", user, team=f"T{user}", date_created=f"{hired} 09:00:00")
+    for day in (1, 2, 12, 13):
+        firm.add("fin_placements", f"P{day}", 1, 1, 3, None, f"{day}/9/2026", currency="GBP")
+    tables = open_tables(spark, firm.write_extracts(tmp_path))
+    assert rows_of(workforce.tenure_bands(tables), "consultant_key", "tenure_days", "grade", "ramp_factor") == [
+        (1, 364, "Associate Consultant", 0.7),
+        (2, 365, "Consultant", 1.0),
+        (3, 375, "Consultant", 1.0),
+        (4, 1825, "Principal Consultant", 1.0),
+    ]
+    teams = workforce.settled_productivity(tables).where("level = 1")
+    assert rows_of(teams) == [(1, "T3", 1, 10, 2, 73.0), (1, "T4", 1, 1260, 0, 0.0)]
+
+
+def test_attainment_counts_targets_above_20000_and_staff_of_450_days(spark, tmp_path):
+    firm = Firm().document("fx_rates.json", {"rates": {"2025-06-02": {"EUR": 1}}})
+    cases = [("07", "40000", "34000"), ("08", "40000", "44000"), ("07", "40000", "44000.40"), ("07", "20000", "1")]
+    for user, (hired, target, earned) in enumerate(cases, start=1):
+        firm.add("crm_user", user, date_created=f"2024-01-{hired} 09:00:00").add("fin_targets", user, "2025-06", target)
+        firm.add("fin_placements", f"P{user}", 1, 1, user, None, "1/6/2025", currency="GBP")
+        firm.add("fin_transactions", f"I{user}", "INV", f"P{user}", "2/6/2025", earned, "GBP")
+    assert rows_of(targets.attainment_distribution(open_model(spark, firm.write_extracts(tmp_path)))) == [
+        ("all", 3, 0.85, 1.1, 1.1, 2 / 3),
+        ("settled", 2, 0.85, 0.85, 0.85, 0.5),
+    ]
+
+
+def test_an_invoice_is_due_seven_days_after_the_start(spark, tmp_path):
+    cases = {
+        "no_start": (None, "10"),
+        "not_due": ("5/9/2026", "10"),
+        "unbilled": ("4/9/2026", "10"),
+        "unknown": ("1/6/2026", None, ("1/6/2026", "100")),
+        "under": ("1/6/2026", "10", ("1/7/2026", "99.99")),
+        "over": ("1/6/2026", "10", ("1/6/2026", "100.01")),
+        "late": ("1/6/2026", "10", ("9/6/2026", "100")),
+        "ok": ("1/6/2026", "10", ("8/6/2026", "60"), ("8/6/2026", "60"), ("1/8/2026", "40")),
+    }
+    firm = Firm()
+    for ref, (start, fee, *invoices) in cases.items():
+        firm.add("fin_placements", ref, 1, 1, None, None, "1/5/2026", start, None, "1000", fee, "GBP")
+        firm.add("fin_transactions", f"C-{ref}", "CRN", ref, "1/5/2026", "5", "GBP")
+        for day, amount in invoices:
+            firm.add("fin_transactions", f"I-{ref}-{day}", "INV", ref, day, amount, "GBP")
+    audit = billing.billing_audit(open_tables(spark, firm.write_extracts(tmp_path)))
+    assert keyed(audit, "placement_ref", "verdict") == dict(zip(cases, cases))
+    assert audit.where("verdict = 'ok'").collect() == [("ok", "GBP", 100, 2, 100, 0, 7, "ok")]
+
+
+def test_the_backlog_counts_events_of_the_report_date_and_never_reopens(spark, tmp_path):
+    firm = Firm().event(1, 1, 1, "2026-07-01 23:59:59", 0, 400).event(2, 1, 1, "2026-09-02 00:00:00", 400, 500)
+    firm.event(3, 2, 1, "2026-07-22 10:00:00", 0, 400).event(4, 2, 1, "2026-09-01 10:00:00", 400, 700)
+    firm.event(5, 2, 1, "2026-09-03 10:00:00", 700, 500).event(6, 1, 1, "2026-09-13 00:00:00", 500, 700)
+    backlog = activity.application_backlog(open_tables(spark, firm.write_extracts(tmp_path)))
+    assert backlog.orderBy("report_date").collect() == [
+        (date(2026, 7, 1), "Unknown", 400, 1, 0.0, 0),
+        (date(2026, 8, 1), "Unknown", 400, 2, 20.5, 31),
+        (date(2026, 9, 1), "Unknown", 400, 1, 62.0, 62),
+        (date(2026, 9, 12), "Unknown", 500, 1, 10.0, 10),
+    ]
+
+
+def test_the_ramp_up_curve_counts_only_days_of_service(spark, tmp_path):
+    firm = Firm().add("crm_user", 1, date_created="2026-06-01 09:00:00", date_left="2026-07-10 09:00:00")
+    firm.add("crm_user", 2, date_created="2022-04-01 09:00:00", date_left="2023-04-05 09:00:00")
+    for user, day in ((1, "31/5/2026"), (1, "10/7/2026"), (1, "11/7/2026"), (2, "31/3/2023"), (2, "1/4/2023")):
+        firm.add("fin_placements", day, 1, 1, user, None, day, currency="GBP")
+    curve = workforce.ramp_up_curve(open_tables(spark, firm.write_extracts(tmp_path)))
+    assert curve.orderBy("service_month").collect() == [
+        (0, 1, 30, 0, 0, 0, 0.0, 0.0),
+        (1, 1, 10, 0, 1, 0, 36.5, 0.5),
+        (12, 1, 5, 0, 1, 0, 73.0, 1.0),
+    ]

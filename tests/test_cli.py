@@ -38,6 +38,13 @@ def test_queries_and_violations_are_printed(spark, small_folder, capsys):
     assert "Reached Offer" in printed.out and "P404" in printed.out and "horoscope" in printed.err
 
 
+def test_a_named_query_takes_a_viewer_slicers_and_a_metric_or_refuses_them(spark, small_folder, tmp_path):
+    choices = ["--viewer", "A@example.com", "--where", "can_relocate=", "--metric", "Open"]
+    assert main(["query", "metric_by_industry", small_folder, *choices, "--output", f"{tmp_path}/answer"]) == SUCCESS
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/answer"), "cvs_sent", "metric_value")) == {(1, 1)}
+    assert main(["query", "fact_placement", small_folder, "--viewer", "a@example.com"]) == MISUSED
+
+
 def test_incremental_jobs_take_files(spark, small_folder, tmp_path, capsys):
     firm, lookups = small_firm(), ["--lookups", small_folder]
     sources = firm.write_exports(tmp_path / "in")
