@@ -84,8 +84,9 @@ def sum_by_document(
                 }
             )
 
+    begun = corpus.mapInArrow(add_frequent, "doc_id long, n_keys long, total double, rare array<long>")
     with Scratch(spark) as scratch:
-        begun = scratch.store(corpus.mapInArrow(add_frequent, "doc_id long, n_keys long, total double, rare array<long>"))
+        begun = scratch.store(begun)
         rare = begun.select("doc_id", F.explode("rare").alias("key"))
         wanted = scratch.store(rare.groupBy("key").count())
         looked_up = spread_join(rare, scratch.store(values_of(wanted.select("key"))), ["key"], counts=wanted)

@@ -67,8 +67,8 @@ def score_ppm(docs: DataFrame, model: ContextTrie, most_broadcast: int = MOST_BR
 
     corpus, grams = texts(unique_documents(docs)), partial(_grams, order=model.order)
     sums = sum_by_document(corpus, grams, most_frequent(model.leaves, most_broadcast), code_lengths)
-    bits = -F.col("total") * math.log2(10) / F.col("n_keys")
-    return sums.select("doc_id", sums.total.alias("score"), sums.n_keys.alias("n_symbols"), bits.alias("bits_per_symbol"))
+    scores = sums.selectExpr("doc_id", "total AS score", "n_keys AS n_symbols")
+    return scores.withColumn("bits_per_symbol", -F.col("score") * math.log2(10) / F.col("n_symbols"))
 
 
 def score_unigrams(
@@ -88,7 +88,9 @@ def score_unigrams(
 
     frequent = most_frequent(counts, most_broadcast).select("key", value)
     sums = sum_by_document(texts(unique_documents(docs)), _words_and_end, frequent, values_of)
-    return sums.selectExpr("doc_id", "n_keys AS n_tokens", "n_known", f"{total}L AS train_tokens", "total AS base_score")
+    return sums.selectExpr(
+        "doc_id", "n_keys AS n_tokens", "n_known", f"{total}L AS train_tokens", "total AS base_score"
+    )
 
 
 def _same_context(order: int) -> Window:
@@ -133,7 +135,9 @@ def _grams(text: pa.Array, order: int) -> Tokens:
 
     between = np.array([END, *[START] * order], np.uint8)
     framed = np.insert(data[kept], np.repeat(bounds_of(lengths), order + 1), np.tile(between, len(text) + 1))[1:]
-    begins_gram = np.repeat(np.tile([True, False], len(text)), np.column_stack((lengths + 1, [order] * len(text))).ravel())
+    # Grams begin at the first `length + 1` bytes of a framed text; the next `order` would run into its neighbour.
+    stretches = np.column_stack((lengths + 1, np.full(len(text), order))).ravel()
+    begins_gram = np.repeat(np.tile([True, False], len(text)), stretches)
     keys = eight_bytes(framed)[: len(begins_gram)].view(np.int64) & (_ALPHABET ** (order + 1) - 1)
     return Tokens(keys[begins_gram], lengths + 1)
 

@@ -37,13 +37,12 @@ def labelled_by_markup(pages: DataFrame) -> DataFrame:
     Each has its `html`, and the `start` and `end` of that element's content in code points.
     """
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<struct<start: long, end: long>>")
     def find_region(htmls: pa.Array) -> pa.Array:
-        return pa.array([_marked_region(page.as_py()) for page in htmls], pa.list_(pa.int64()))
+        region = pa.struct({"start": pa.int64(), "end": pa.int64()})
+        return pa.array([_marked_regions(page.as_py()) for page in htmls], pa.list_(region))
 
-    marked = pages.select(whole_text("html").alias("html")).withColumn("region", find_region("html"))
-    # A generator drops the unmarked pages. Spark would move a filter below the function and run that twice.
-    return marked.selectExpr("html", "inline(IF(region IS NULL, NULL, array(struct(region[0] AS start, region[1] AS end))))")
+    return pages.select(whole_text("html").alias("html")).select("html", F.inline(find_region("html")))
 
 
 def learn_weights(labelled: DataFrame, most_features: int = MOST_FEATURES) -> Weights:
@@ -139,13 +138,12 @@ def _log_odds(weights: Weights, kind: str, container: str) -> float:
     return _WORD_PRIOR if name == TEXT else _BORDER_PRIOR if name in _BORDERS else _LAYOUT_PRIOR
 
 
-def _marked_region(page: str) -> tuple[int, int] | None:
-    if not any(mark in page.lower() for mark in ("<article", "<main")):
-        return None
+def _marked_regions(page: str) -> list[tuple[int, int]]:
+    """The one region that a page marks, or none."""
     sequence = list(tokens(page))
     for name in ("article", "main"):
         starts = [token.offset for token in sequence if token.kind == name]
         if starts:
             ends = (token.offset for token in sequence if token.kind == f"/{name}" and token.offset > starts[0])
-            return (starts[0] + 1, next(ends, len(page))) if len(starts) == 1 else None
-    return None
+            return [(starts[0] + 1, next(ends, len(page)))] if len(starts) == 1 else []
+    return []

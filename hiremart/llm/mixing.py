@@ -85,7 +85,7 @@ def _with_words_before(rows: DataFrame, seed: int, scratch: Scratch) -> DataFram
     them: no task sorts more than about √n of its documents, or adds up more than √n of its ranges.
     """
     keyed = rows.withColumn("key", F.xxhash64("doc_id", F.lit(seed)))
-    fraction = F.shiftrightunsigned("key", 11) / 2**53
+    fraction = F.col("key") / 2.0**64 + 0.5
     ranged = scratch.store(keyed.withColumn("range", F.floor(fraction * F.ceil(F.sqrt("count")))).drop("count"))
 
     earlier_ranges = F.sum("words").over(Window.partitionBy("pool").orderBy("range")) - F.col("words")

@@ -111,7 +111,8 @@ class _GroupedJoin:
 
         side = F.struct(*part, "size", "reach")
         outsiders = postings.where("component != central").select("token", "central", side.alias("a"))
-        left, right = tiled(outsiders, postings.select("token", side.alias("b")), "token", GROUPS_PER_TILE, self.scratch)
+        everyone = postings.select("token", side.alias("b"))
+        left, right = tiled(outsiders, everyone, "token", GROUPS_PER_TILE, self.scratch)
         met = left.join(right, ["token", "tile"]).where("b.component = central OR b.component < a.component")
         pairs = self._filtered(met, *part)
         for end in ("a", "b"):

@@ -73,7 +73,9 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     return _cut_out(listed.withColumn("passages", F.coalesce("passages", F.array())))
 
 
-def _seeds(rows: DataFrame, width: int, reach: int, choose: Callable[[pa.RecordBatch, Tokens], np.ndarray]) -> DataFrame:
+def _seeds(
+    rows: DataFrame, width: int, reach: int, choose: Callable[[pa.RecordBatch, Tokens], np.ndarray]
+) -> DataFrame:
     """The chosen runs of `width` words: `key`, `doc_id`, `position`, and whether it is the document's `first`.
 
     Where a run is shorter than `reach` words and that many are left, `onward` is a hash of them.
@@ -160,7 +162,8 @@ def _with_first_occurrence(seeds: DataFrame, width: int, rules: PassageRules, sc
         sources = own.store(sources.where("source_id < last_id").drop("last_id"))
         matched = spread_join(seeds.drop("first"), sources.drop("count"), ["key"], counts=sources)
         length = F.when(F.col("onward") == F.col("source_onward"), rules.seed_window).otherwise(width)
-        return scratch.store(matched.select("doc_id", "position", "source_id", "source_position", length.alias("length")))
+        anchors = matched.select("doc_id", "position", "source_id", "source_position", length.alias("length"))
+        return scratch.store(anchors)
 
 
 def _chained(anchors: DataFrame, rules: PassageRules) -> DataFrame:
@@ -230,18 +233,17 @@ def _with_words_around(chained: DataFrame, corpus: DataFrame, margin: int) -> Da
 
 
 def _aligned(chained: DataFrame, rules: PassageRules) -> DataFrame:
+    def passages_in(row: dict) -> Iterator[tuple]:
+        chain = [Match(**anchor) for anchor in row["anchors"]]
+        for passage in aligned(chain, row["around"], row["source_around"], rules.percent):
+            if passage.end - passage.start >= rules.least_words:
+                yield row["doc_id"], row["source_id"], *passage
+
     def align_chains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _CHAINS_AT_ONCE):
-                found = [
-                    (row["doc_id"], row["source_id"], *passage)
-                    for row in batch.slice(start, _CHAINS_AT_ONCE).to_pylist()
-                    for passage in aligned(
-                        [Match(**anchor) for anchor in row["anchors"]], row["around"], row["source_around"], rules.percent
-                    )
-                    if passage.end - passage.start >= rules.least_words
-                ]
-                if found:
+                rows = batch.slice(start, _CHAINS_AT_ONCE).to_pylist()
+                if found := [passage for row in rows for passage in passages_in(row)]:
                     yield pa.record_batch(list(zip(*found)), schema=_PASSAGES)
 
     return chained.mapInArrow(align_chains, from_arrow_schema(_PASSAGES))

@@ -20,7 +20,7 @@ from hiremart.llm.scratch import Scratch
 from hiremart.llm.spreading import salted, spread_join, tiled
 from hiremart.llm.words import Words, windows
 from hiremart.session import shared_folder
-from tests.comparison import keyed, rows_of
+from tests.comparison import rows_of
 from tests.llm.samples import frame, odd_rows, one_per_id, words_of
 
 TEXTS = st.lists(st.text("aAb é\n\x0b\x00 ", max_size=40) | st.sampled_from(["a" * 8, "a" * 9, "a" * 17]))
@@ -82,7 +82,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread_and_joined_in_full(spark, monk
 
 
 def test_every_pair_meets_in_one_small_tile(spark):
-    left, right = (spark.range(size).selectExpr(f"id AS {name}", "id DIV 90 AS key") for name, size in (("a", 95), ("b", 93)))
+    left = spark.range(95).selectExpr("id AS a", "id DIV 90 AS key")
+    right = spark.range(93).selectExpr("id AS b", "id DIV 90 AS key")
     with Scratch(spark) as scratch:
         lefts, rights = tiled(left, right, "key", 10, scratch)
         met = lefts.join(rights, ["key", "tile"]).collect()
@@ -94,5 +95,5 @@ def test_components_of_a_long_chain_and_of_stars(spark):
     chain = random.Random(1).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1400)), (5000, 5000), (6001, 6000)]
     with Scratch(spark) as scratch:
-        found = keyed(connected_components(spark.createDataFrame(links, "a long, b long"), scratch), "node", "component")
+        found = dict(connected_components(spark.createDataFrame(links, "a long, b long"), scratch).collect())
     assert found == {**dict.fromkeys(range(1, 300), 0), **dict.fromkeys([*range(1001, 1400), 2000], 1000), 6001: 6000}

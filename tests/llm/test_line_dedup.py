@@ -52,7 +52,8 @@ def test_a_line_goes_even_if_its_match_went_and_an_emptied_document_is_dropped(s
     docs = frame(spark, [(1, "a b c d\nx"), (2, "a b c d e\n\nX"), (3, "a b c\na b c d e f"), (4, " "), (5, None)])
     kept = drop_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id", "text", "n_chars") == [(1, "a b c d\nx", 9), (3, "a b c", 5), (4, " ", 1), (5, None, None)]
+    expected = [(1, "a b c d\nx", 9), (3, "a b c", 5), (4, " ", 1), (5, None, None)]
+    assert rows_of(kept, "doc_id", "text", "n_chars") == expected
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -31,8 +31,9 @@ CASES = [
     (f"<p>{STORY}</p><p>cut off <a href='x", f"{STORY} cut off"),
     (
         f"<body class='has-sidebar'><header>{FILLER}</header><div id=cookieNotice>{FILLER}</div><main><article>"
-        f"<header><h1>Title</h1></header><p>{STORY}<div class='box ad-slot'><div>{FILLER}</div></div><ul><li>one<li>two</ul>"
-        f"<p>{STORY}</p><form>{FILLER}</form></article><section class=comments><article>{FILLER}</article></section></main>"
+        f"<header><h1>Title</h1></header><p>{STORY}<div class='box ad-slot'><div>{FILLER}</div></div>"
+        f"<ul><li>one<li>two</ul><p>{STORY}</p><form>{FILLER}</form></article>"
+        f"<section class=comments><article>{FILLER}</article></section></main>"
         f"<aside>{FILLER}</aside><p hidden>{FILLER}",
         f"Title {STORY} one two {STORY}",
     ),
@@ -61,7 +62,7 @@ def test_the_first_of_equal_runs_is_taken():
     assert best_run([-1, 2, -5, 2]) == slice(1, 2)
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;'\"= a9", "<p", "</p>", "<div>", "<nav>", "</nav>", "<!--", "<script", "<head>"])))
+@given(st.lists(st.sampled_from([*"<>/&#;'\"= a9", *"<p </p> <div> <nav> </nav> <!-- <script <head>".split()])))
 def test_any_markup_can_be_read(parts):
     assert "  " not in plain_text(tokens("".join(parts)))
 
@@ -88,7 +89,7 @@ def test_labelled_pages_teach_what_no_name_gives_away(spark):
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
-    twice = pages(spark, ["<p>🚂 a"] * 2).withColumns({"page_id": F.lit(None).cast("long"), "url": F.lit(None).cast("string")})
+    twice = pages(spark, ["<p>🚂 a"] * 2).selectExpr("bigint(NULL) AS page_id", "string(NULL) AS url", "html")
     assert extract_main_text(twice, {}).collect() == [(None, None, "🚂 a", 3)] * 2
     assert learn_weights(labelled_by_markup(pages(spark, []))) == {}
     assert extract_main_text(pages(spark, []), {}).collect() == []

@@ -27,7 +27,8 @@ def targets_by_resharing(sizes: dict[str | None, int]) -> dict[str | None, Fract
 
 
 def assert_on_target(plan: dict, texts: dict[int, str | None]) -> None:
-    assert {doc_id: row["size"] for doc_id, row in plan.items()} == {i: len(words_of(text)) for i, text in texts.items()}
+    assert plan.keys() == texts.keys()
+    assert all(row["size"] == len(words_of(texts[doc_id])) for doc_id, row in plan.items())
     sizes, taken = Counter(), Counter()
     for row in plan.values():
         sizes[row.source] += row["size"]
@@ -42,7 +43,7 @@ def sources() -> list[tuple]:
     """A source with most documents, one that runs out at once, one that does after resharing, and one of no words."""
     chance = random.Random(4)
     names = ["big"] * 600 + ["Tiny"] * 3 + ["é"] * 170 + ["\U0001f682"] * 200 + ["￮"] * 60
-    rows = [(number, " \n".join(prose(chance, chance.randint(0, 200))), None, name) for number, name in enumerate(names)]
+    rows = [(at, " \n".join(prose(chance, chance.randint(0, 200))), None, name) for at, name in enumerate(names)]
     return [*rows, (5000, "", None, "silent"), *odd_rows(2**40)]
 
 

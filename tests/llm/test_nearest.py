@@ -49,7 +49,7 @@ def test_ties_copies_zeros_and_uneven_lengths(spark, skip_own_id):
     chance = np.random.default_rng(5)
     points = (chance.integers(-2, 3, (200, 3)) * chance.choice([1, 1, 40], (200, 1))).tolist() + [[2, 2, 1]] * 100
     data = list(enumerate([*points, [0, 0, 0], [], [7], [2**30, 2**30 + 1, 1, 1]], start=-20))
-    asking, unusable = data[::5] + data[-4:], [(None, [9, 9, 9]), (900, None), (901, [99, None, 99]), data[0]]
+    asking, unusable = data[::5] + data[-3:], [(None, [9, 9, 9]), (900, None), (901, [99, None, 99]), data[0]]
     sides = (vectors(spark, rows + unusable) for rows in (asking, data))
     found = top_inner_products(*sides, 4, skip_own_id, SMALL_TILES)
     assert_same_rows(found.collect(), best_by_brute_force(asking, data, 4, skip_own_id))
@@ -57,7 +57,8 @@ def test_ties_copies_zeros_and_uneven_lengths(spark, skip_own_id):
 
 def test_few_rows_give_fewer_neighbours_and_huge_scores_saturate(spark):
     data = vectors(spark, [(1, [2**62, 1]), (2, [2**62, 0]), (3, [0, -1])])
-    assert sorted(top_inner_products(data.where("vec_id = 1"), data, 5).collect()) == [(1, 1, 2, 2**63 - 1), (1, 2, 3, -1)]
+    found = top_inner_products(data.where("vec_id = 1"), data, 5)
+    assert sorted(found.collect()) == [(1, 1, 2, 2**63 - 1), (1, 2, 3, -1)]
 
 
 def test_an_empty_side_gives_no_rows(spark):

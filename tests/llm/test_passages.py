@@ -130,4 +130,5 @@ def test_an_empty_table_has_no_passages(spark):
 
 def test_the_query_is_sound_and_complete(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
-    assert_sound_and_complete(by_id(queries.repeated_passages(spark, folder)), one_per_id(table_rows(folder, "documents")))
+    found = by_id(queries.repeated_passages(spark, folder))
+    assert_sound_and_complete(found, one_per_id(table_rows(folder, "documents")))

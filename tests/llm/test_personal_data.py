@@ -26,7 +26,8 @@ def spans_by_definition(text: str) -> list[tuple[int, int, str]]:
     def valid(kind: str, value: str) -> bool:
         digits = [int(character) for character in value if character.isdigit()][::-1]
         if kind == "card":
-            return 16 <= len(digits) <= 19 and (sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
+            luhn = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
+            return 16 <= len(digits) <= 19 and luhn % 10 == 0
         return max(map(int, value.split("."))) <= 255 if kind == "ip" else kind == "email" or 8 <= len(digits) <= 15
 
     found = ((kind, match) for kind, pattern in FORMATS.items() for match in re.finditer(pattern, text))

@@ -78,8 +78,8 @@ def test_junk_goes_only_where_that_is_proven_to_spare_good_documents(spark, cali
 
 def test_every_row_gets_the_base_counts(spark, calibration):
     distinct = [f"w{number}" for number in range(50)]
-    edges = [distinct, distinct[:49], distinct + ["a"] * 50, distinct + ["a"] * 51, ["a b\n\n \na b\na b \n<é>\n \na b"]]
-    rows = [*enumerate(map(" ".join, edges)), *odd_rows(100)]
+    edges = [distinct, distinct[:49], distinct + ["a"] * 50, distinct + ["a"] * 51]
+    rows = [*enumerate(map(" ".join, edges)), (4, "a b\n\n \na b\na b \n<é>\n \na b"), *odd_rows(100)]
     found = judge_quality(frame(spark, rows), calibration)
     assert_same_rows(found.select(*BASE_COLUMNS).collect(), (base_by_brute_force(*row) for row in rows))
     assert [row.base_failed for row in sorted(found.where("doc_id < 4").collect())] == [False, True, False, True]
