@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hiremart.llm.arrays import bounds_of, list_array, text_chunks
 from hiremart.llm.scratch import Scratch, stored
-from hiremart.llm.spreading import spread_join
+from hiremart.llm.spreading import salted_join
 from hiremart.llm.words import Tokens
 
 MOST_BROADCAST_KEYS = 2**19
@@ -89,7 +89,7 @@ def sum_by_document(
         begun = scratch.store(begun)
         rare = begun.select("doc_id", F.explode("rare").alias("key"))
         wanted = scratch.store(rare.groupBy("key").count())
-        looked_up = spread_join(rare, scratch.store(values_of(wanted.select("key"))), ["key"], counts=wanted)
+        looked_up = salted_join(rare, scratch.store(values_of(wanted.select("key"))), ["key"], counts=wanted)
         parts = begun.selectExpr("doc_id", "n_keys", "n_keys - size(rare) AS n_known", "total").union(
             looked_up.selectExpr("doc_id", "0", "bigint(known)", "value")
         )

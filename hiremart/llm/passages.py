@@ -24,7 +24,7 @@ from hiremart.llm.arrays import bounds_of, list_array, ragged, run_starts, text_
 from hiremart.llm.chaining import Match, aligned, chains, covering
 from hiremart.llm.corpus import texts, unique_documents
 from hiremart.llm.scratch import Scratch, stored
-from hiremart.llm.spreading import broadcast_if_small, salted, spread_join
+from hiremart.llm.spreading import broadcast_if_small, salted, salted_join
 from hiremart.llm.words import Tokens, Words, windows
 
 _ANCHOR = pa.struct(dict.fromkeys(Match._fields, pa.int32()))
@@ -160,7 +160,7 @@ def _with_first_occurrence(seeds: DataFrame, width: int, rules: PassageRules, sc
             F.count("*").alias("count"),
         )
         sources = own.store(sources.where("source_id < last_id").drop("last_id"))
-        matched = spread_join(seeds.drop("first"), sources.drop("count"), ["key"], counts=sources)
+        matched = salted_join(seeds.drop("first"), sources.drop("count"), ["key"], counts=sources)
         length = F.when(F.col("onward") == F.col("source_onward"), rules.seed_window).otherwise(width)
         anchors = matched.select("doc_id", "position", "source_id", "source_position", length.alias("length"))
         return scratch.store(anchors)

@@ -48,14 +48,21 @@ def salted(
     )
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join in which no key's rows all go to one task, for a table that grows with the corpus."""
+    dealt, copies = salted(rows, table, keys, counts)
+    return dealt.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def spread_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join in which no key's rows all go to one task: by broadcast if that fits, else by salt."""
+    """The same for a table that is often small, and is broadcast if it measures so."""
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    dealt, copies = salted(rows, table, keys, counts)
-    return dealt.join(copies, [*keys, "salt"], how).drop("salt")
+    return salted_join(rows, table, keys, how, counts)
 
 
 def in_blocks(rows: DataFrame, key: str, block: int, scratch: Scratch) -> DataFrame:
