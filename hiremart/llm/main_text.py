@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.llm.corpus import whole_text
-from hiremart.llm.markup import INLINE, PROSE, TEXT, Token, plain_text, tokens
+from hiremart.llm.markup import INLINE, LINK_TEXT, PROSE, TEXT, Token, plain_text, tokens
 
 MOST_FEATURES = 100_000
 ANYWHERE = "*"
@@ -24,11 +24,17 @@ ANYWHERE = "*"
 Weights = dict[tuple[str, str], float]
 
 # The log-odds that hold until labelled pages say otherwise, and how many sightings they are worth.
-_WORD_PRIOR, _PROSE_PRIOR, _LAYOUT_PRIOR, _BORDER_PRIOR = 1.0, -0.02, -2.0, -10.0
+_PRIORS = {
+    TEXT: 1.0,
+    LINK_TEXT: 0.1,
+    **dict.fromkeys(INLINE | PROSE, -0.02),
+    **dict.fromkeys(("article", "main", "body"), -10.0),
+}
+_LAYOUT_PRIOR = -2.0
 _PRIOR_SIGHTINGS = 10
-_BORDERS = frozenset({"article", "main", "body"})
-# No token is neutral, and none outweighs a sentence.
-_LEAST_WEIGHT, _MOST_WORD_WEIGHT, _MOST_TAG_WEIGHT = 0.005, 1.0, 10.0
+# No token is neutral and none outweighs a sentence. The tags of running text never outweigh the words beside them.
+_LEAST_WEIGHT, _MOST_WORD_WEIGHT, _MOST_TAG_WEIGHT, _PROSE_TAGS_PER_WORD = 0.005, 1.0, 10.0, 50
+_MARKS = ("article", "main")
 
 
 def labelled_by_markup(pages: DataFrame) -> DataFrame:
@@ -48,8 +54,8 @@ def labelled_by_markup(pages: DataFrame) -> DataFrame:
 def learn_weights(labelled: DataFrame, most_features: int = MOST_FEATURES) -> Weights:
     """Weights from all labelled pages (`html`, `start`, `end`). Rows with a null are ignored.
 
-    The `most_features` most frequent get a weight of their own. A token in any other container takes its kind's,
-    and an unseen kind takes a prior, so extraction works without any labelled page.
+    The `most_features` most frequent get a weight of their own. A tag in any other container takes its kind's,
+    and anything else takes a prior, so extraction works without any labelled page.
     """
 
     def count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,38 +116,42 @@ def best_run(scores: Iterable[float]) -> slice:
 
 def _main_text(page: str, weights: Weights) -> str:
     sequence = list(tokens(page))
+    # Beside a marked article, a container without a name holds only clutter. Elsewhere it may hold the article.
+    if not any(token.kind in _MARKS for token in sequence):
+        sequence = [token if "." in token.container else token._replace(container=ANYWHERE) for token in sequence]
     return plain_text(sequence[best_run(_score(token, weights) for token in sequence)])
 
 
 def _score(token: Token, weights: Weights) -> float:
-    log_odds = _log_odds(weights, token.kind, token.container)
-    if token.kind == TEXT:
-        return _size(token) * min(max(log_odds, _LEAST_WEIGHT), _MOST_WORD_WEIGHT)
-    return -min(max(-log_odds, _LEAST_WEIGHT), _MOST_TAG_WEIGHT)
+    def weight(kind: str, sign: int, most: float) -> float:
+        return min(max(sign * _log_odds(weights, kind, token.container), _LEAST_WEIGHT), most)
+
+    if token.kind in (TEXT, LINK_TEXT):
+        return _size(token) * weight(token.kind, 1, _MOST_WORD_WEIGHT)
+    if (name := token.kind.lstrip("/")) in INLINE or name in PROSE:
+        return -weight(token.kind, -1, weight(TEXT, 1, _MOST_WORD_WEIGHT) / _PROSE_TAGS_PER_WORD)
+    return -weight(token.kind, -1, _MOST_TAG_WEIGHT)
 
 
 def _size(token: Token) -> int:
     """A tag counts once and a text once per word. Scripts without spaces count a word per twelve characters."""
-    if token.kind != TEXT:
+    if token.kind not in (TEXT, LINK_TEXT):
         return 1
     words = token.text.split()
     return max(len(words), sum(map(len, words)) // 12)
 
 
 def _log_odds(weights: Weights, kind: str, container: str) -> float:
-    for feature in ((kind, container), (kind, ANYWHERE)):
-        if feature in weights:
-            return weights[feature]
-    name = kind.lstrip("/")
-    if name in INLINE or name in PROSE:
-        return _PROSE_PRIOR
-    return _WORD_PRIOR if name == TEXT else _BORDER_PRIOR if name in _BORDERS else _LAYOUT_PRIOR
+    """A word's share on the labelled pages says how cluttered they are, and nothing about an unseen container."""
+    prior = _PRIORS.get(kind.lstrip("/"), _LAYOUT_PRIOR)
+    general = prior if kind == TEXT else weights.get((kind, ANYWHERE), prior)
+    return general if container == ANYWHERE else weights.get((kind, container), general)
 
 
 def _marked_regions(page: str) -> list[tuple[int, int]]:
     """The one region that a page marks, or none."""
     sequence = list(tokens(page))
-    for name in ("article", "main"):
+    for name in _MARKS:
         starts = [token.offset for token in sequence if token.kind == name]
         if starts:
             ends = (token.offset for token in sequence if token.kind == f"/{name}" and token.offset > starts[0])

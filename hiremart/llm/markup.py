@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-TEXT, FURNITURE = "#text", "#furniture"
+TEXT, LINK_TEXT, FURNITURE = "#text", "#link", "#furniture"
 
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong "
@@ -20,8 +20,9 @@ PROSE = frozenset(
     "tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_SELF_CLOSING = frozenset(["/", " /", '"/', "'/"])
 _IN_HEAD = frozenset("base link meta noscript template".split())
-_ENDED_BY_ITS_LIKE = frozenset("dd dt li option p td th tr".split())
+_ENDED_BY_ITS_LIKE = frozenset("a dd dt li option p td th tr".split())
 
 # Page furniture, by element and by the words that sites use for it in class, id and role.
 _FURNITURE_ELEMENTS = frozenset("aside button dialog footer form head menu nav noscript select svg template".split())
@@ -49,7 +50,7 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Token(NamedTuple):
-    """A tag such as `p` or `/p`, a run of `TEXT`, or a whole piece of `FURNITURE`.
+    """A tag such as `p` or `/p`, a run of `TEXT` or `LINK_TEXT`, or a whole piece of `FURNITURE`.
 
     `container` names the innermost container around it, and `offset` is where it starts in the page.
     """
@@ -78,10 +79,13 @@ def tokens(page: str) -> Iterator[Token]:
             if element.name == name:
                 return element
 
+    def words(start: int, end: int) -> Token:
+        return Token(LINK_TEXT if open_count["a"] else TEXT, stack[-1].container, start, _decoded(page[start:end]))
+
     position = 0
     for match in _MARKUP.finditer(page):
         if position < match.start() and not stack[-1].furniture:
-            yield Token(TEXT, stack[-1].container, position, _decoded(page[position : match.start()]))
+            yield words(position, match.start())
         position, name = match.end(), (match["name"] or "").lower()
         if match["slash"]:
             if not (close(name) if open_count[name] else stack[-1]).furniture:
@@ -94,14 +98,14 @@ def tokens(page: str) -> Iterator[Token]:
             if name in _ENDED_BY_ITS_LIKE and stack[-1].name == name:
                 close(name)
             parent = stack[-1]
-            element = parent._replace(name=name) if parent.furniture else _element(name, match["attributes"], parent)
+            element = _element(name, match["attributes"], parent)
             if not parent.furniture:
                 yield Token(FURNITURE if element.furniture else name, parent.container, match.start())
-            if name not in _VOID and not match["attributes"].endswith("/"):
+            if name not in _VOID and match["attributes"][-2:] not in _SELF_CLOSING:
                 stack.append(element)
                 open_count[name] += 1
     if position < len(page) and not stack[-1].furniture:
-        yield Token(TEXT, stack[-1].container, position, _decoded(page[position:]))
+        yield words(position, len(page))
 
 
 def plain_text(run: Iterable[Token]) -> str:
@@ -116,6 +120,9 @@ def _decoded(text: str) -> str:
 
 
 def _element(name: str, attribute_text: str, parent: _Element) -> _Element:
+    is_plain = not attribute_text and name != "header" and (name in INLINE or name in PROSE)
+    if is_plain or (parent.furniture and name not in _NEVER_FURNITURE):
+        return _Element(name, *parent[1:])
     attributes = {key: "".join(values) for key, *values in _ATTRIBUTE.findall(attribute_text)}
     attributes = {key.lower(): value for key, value in attributes.items()}
     labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()

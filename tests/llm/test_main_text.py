@@ -38,6 +38,8 @@ CASES = [
         f"Title {STORY} one two {STORY}",
     ),
     (f"<div><a>Home</a></div><div><a>News</a></div><div><p>{STORY}</p></div><div>Imprint</div>", STORY),
+    (f"<div><ul>{'<li><a href=/>More news</a>' * 9}</ul></div><div><h1>Hi</h1><p>{STORY}<p>Bye", f"Hi {STORY} Bye"),
+    (f"<form><div><p>{FILLER}</p></div><main><p>{STORY} <a href=/>more</a></main></form>", f"{STORY} more"),
     (f"<article>{f'<p>{STORY}</p>' * 5000}</article>", " ".join([STORY] * 5000)),
 ]
 
@@ -88,6 +90,13 @@ def test_labelled_pages_teach_what_no_name_gives_away(spark):
     assert texts_of(extract_main_text(held_out, weights)) == stories[30:] != texts_of(extract_main_text(held_out, {}))
 
 
+def test_clutter_beside_marked_articles_does_not_condemn_unmarked_ones(spark):
+    marked = f"<div><p>{FILLER}</p></div><article><p>{STORY}</p></article>"
+    frame = pages(spark, [marked] * 20 + [f"<div><p>{STORY}</p><p>The end</p></div>"])
+    weights = learn_weights(labelled_by_markup(frame))
+    assert texts_of(extract_main_text(frame, weights)) == [STORY] * 20 + [f"{STORY} The end"]
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     twice = pages(spark, ["<p>🚂 a"] * 2).selectExpr("bigint(NULL) AS page_id", "string(NULL) AS url", "html")
     assert extract_main_text(twice, {}).collect() == [(None, None, "🚂 a", 3)] * 2
