@@ -15,6 +15,7 @@ _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+_CARD_DIGITS = range(16, 20)
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Groups of digits, or one token that holds a digit or an at sign.
@@ -58,6 +59,13 @@ def mentions(text: str) -> list[Mention]:
     return seeds + unproven
 
 
+def is_look_alike(value: str) -> bool:
+    """Whether a value has the very format of a card number or an IP address, and yet cannot be one."""
+    if _IP.fullmatch(value):
+        return not _is_ip(value)
+    return bool(_CARD.fullmatch(value)) and len(_digits(value)) in _CARD_DIGITS and not _is_card(value)
+
+
 def patterns(text: str, mention: Mention) -> list[str]:
     """The lexical patterns that a mention fits: its spelling, and its slot among the words of its line."""
     value = text[mention.start : mention.end]
@@ -100,7 +108,7 @@ def _is_ip(value: str) -> bool:
 def _is_card(value: str) -> bool:
     digits = _digits(value)
     luhn_terms = (sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits)))
-    return 16 <= len(digits) <= 19 and sum(luhn_terms) % 10 == 0
+    return len(digits) in _CARD_DIGITS and sum(luhn_terms) % 10 == 0
 
 
 def _is_phone(value: str) -> bool:

@@ -3,7 +3,8 @@
 Identifiers and the lexical patterns that they fit form a graph. A pattern earns trust when most of its
 identifiers are known to be of one kind, and an unknown identifier earns it from the patterns that it fits.
 What one pass discovers lends trust to further patterns in the next. Each identifier counts once per
-pattern, so copies of a page add no evidence.
+pattern, so copies of a page add no evidence. Look-alikes, such as order numbers that fail a card's checksum,
+count against their patterns and are never discovered.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hiremart.llm.arrays import text_chunks
 from hiremart.llm.corpus import texts, unique_documents
-from hiremart.llm.identifiers import mentions, patterns
+from hiremart.llm.identifiers import is_look_alike, mentions, patterns
 from hiremart.llm.scratch import Scratch, stored
 from hiremart.llm.spreading import spread_join
 
@@ -29,6 +30,7 @@ _MENTIONS = pa.schema(
         "end": pa.int64(),
         "kind": pa.string(),
         "value": pa.string(),
+        "look_alike": pa.bool_(),
         "patterns": pa.list_(pa.string()),
     }
 )
@@ -62,7 +64,7 @@ def find_personal_data(docs: DataFrame, known: DataFrame | None = None, rules: B
         seeds = well_formed.select("value", "kind")
         if known is not None:
             seeds = seeds.union(known.select(F.lower("value"), "kind").dropna())
-        edges = scratch.store(found.select("value", F.explode("patterns").alias("pattern")).distinct())
+        edges = scratch.store(found.select("value", "look_alike", F.explode("patterns").alias("pattern")).distinct())
         believed = _bootstrapped(_likeliest(seeds.withColumn("confidence", F.lit(1.0))), edges, rules, scratch)
 
         unproven = found.where(F.col("kind").isNull()).select("doc_id", "start", "end", "value")
@@ -77,11 +79,11 @@ def find_personal_data(docs: DataFrame, known: DataFrame | None = None, rules: B
 def _mentions(corpus: DataFrame) -> DataFrame:
     def find_mentions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            rows = [
-                (doc_id, *mention, text[mention.start : mention.end].lower(), patterns(text, mention))
-                for doc_id, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist())
-                for mention in mentions(text)
-            ]
+            rows = []
+            for doc_id, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist()):
+                for mention in mentions(text):
+                    value = text[mention.start : mention.end]
+                    rows.append((doc_id, *mention, value.lower(), is_look_alike(value), patterns(text, mention)))
             if rows:
                 yield pa.record_batch(list(zip(*rows)), schema=_MENTIONS)
 
@@ -103,7 +105,7 @@ def _bootstrapped(seeds: DataFrame, edges: DataFrame, rules: Bootstrap, scratch:
         trusted = scored.where(confident & (F.col("support") >= rules.least_support)).drop("size", "support")
         trusted = scratch.store(trusted)
 
-        unknown = labelled.where(F.col("kind").isNull()).select("value", "pattern")
+        unknown = labelled.where("kind IS NULL AND NOT look_alike").select("value", "pattern")
         votes = spread_join(unknown, trusted, ["pattern"], counts=sizes).groupBy("value", "kind")
         any_right = F.round(1 - F.product(1 - F.col("confidence")), 9)
         discovered = scratch.store(_likeliest(votes.agg(any_right.alias("confidence")).where(confident)))

@@ -52,6 +52,7 @@ def contact_pages() -> list[tuple]:
     texts += [f"helpdesk line 555-01{number:02}" for number in range(14)]
     texts += [f"order 9{number:05} shipped" for number in range(20)] + ["order +44 20 7946 0999 shipped"] * 50
     special = ["helpdesk line 88012", "🚂 mail Ann@Example.org from 10.0.0.1", "badge ZX-90210", "clean words only"]
+    special.append("please call 4111111111111112 today, or please call 10.0.0.256 today")
     return [*enumerate(special), *enumerate(texts, 100), *odd_rows(2**40)]
 
 
@@ -79,6 +80,10 @@ def test_copies_of_one_seed_do_not_make_a_pattern_trusted(found):
     assert not any(found[doc_id].spans for doc_id in range(188, 208))
 
 
+def test_a_number_that_fails_its_own_check_is_never_discovered(found):
+    assert found[4].spans == []
+
+
 def test_known_identifiers_are_marked(found):
     assert [span[:3] for span in found[2].spans] == [(6, 14, "badge")]
 
