@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding as a reduction over a tree.
 
-Encodings form a monoid: `join(encode(a), encode(b)) == encode(a + b)`. A text is halved, down to the pieces of
-the split pattern and on inside them, and neighbours are joined on the way back up.
+Encodings form a monoid: `join(encode(a), encode(b)) == encode(a + b)`. The pieces of the split pattern are
+halved recursively, and neighbours are joined on the way back up. Equal subtrees are encoded only once.
 
 No merge crosses from one piece into the next, so there a join is plain concatenation. Inside a piece, a token
 sequence is the encoding of its bytes exactly when every adjacent pair is the encoding of its own bytes: the
@@ -14,9 +14,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import re
 from array import array
 from collections.abc import Iterator
+from contextlib import closing
 from functools import lru_cache
 
 import numpy as np
@@ -28,16 +28,16 @@ from pyspark.sql import functions as F
 
 from hiremart.llm.arrays import bounds_of, list_array, portions, ragged
 from hiremart.llm.corpus import whole_text
+from hiremart.llm.words import utf8
 
 # The split pattern that the rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# White space after anything else starts a piece, whatever stands around it.
-_PIECE_START = re.compile(r"(?<=\S)[ \n]")
-_CHARS_AT_ONCE = 2**14
+_BYTES_AT_ONCE = 2**21
 _TOKENS_AT_ONCE = 2**18
 _REMEMBERED = 2**17
+_SHORT = 64
 _CHILDREN = 64
 
 Encoding = tuple[bytes, ...]
@@ -64,13 +64,10 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = TreeEncoder(ranks.value)
-            for texts in batches:
-                ids, bounds = array("i"), [0]
-                for each in texts:
-                    ids.frombytes(encoder.packed_ids(each.as_py() or ""))
-                    bounds.append(len(ids))
-                yield list_array(np.frombuffer(ids, np.int32), bounds)
+            with closing(TreeEncoder(ranks.value)) as encoder:
+                for texts in (batch.fill_null("") for batch in batches):
+                    parts = portions(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE)
+                    yield pa.concat_arrays([encoder.ids(texts[part]) for part in parts])
 
         return encode_texts(text)
 
@@ -103,29 +100,40 @@ class TreeEncoder:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
         self._pieces = regex.compile(SPLIT_PATTERN).findall
-        self._piece_ids = lru_cache(_REMEMBERED)(self._piece_ids)
-        self._pair = lru_cache(_REMEMBERED)(self.merged)
+        self._stretch_ids = lru_cache(2 * _REMEMBERED)(self._stretch_ids)
+        self._window = lru_cache(_REMEMBERED)(self.merged)
+        self._holds = lru_cache(_REMEMBERED)(self._holds)
         self._half = lru_cache(_REMEMBERED)(self.encoding)
 
-    def packed_ids(self, text: str) -> bytes:
-        """The ids of a whole text, as 32-bit numbers."""
-        if len(text) > _CHARS_AT_ONCE and (cut := _PIECE_START.search(text, len(text) // 2)):
-            return self.packed_ids(text[: cut.start()]) + self.packed_ids(text[cut.start() :])
-        return b"".join(map(self._piece_ids, self._pieces(text)))
+    def close(self) -> None:
+        """Forgets all subtrees now. A worker goes on to other tasks, and may not collect its garbage for long."""
+        for remembered in (self._stretch_ids, self._window, self._holds, self._half):
+            remembered.cache_clear()
+
+    def ids(self, texts: pa.Array) -> pa.Array:
+        """A list of ids for each text, joined from those of the distinct stretches between sure starts of pieces."""
+        data, offsets = utf8(texts)
+        cuts = _sure_piece_starts(data, offsets)
+        stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        stretches = stretches.dictionary_encode()
+        packed = list(map(self._stretch_ids, stretches.dictionary.to_numpy(zero_copy_only=False)))
+        distinct = list_array(np.frombuffer(b"".join(packed), np.int32), bounds_of(list(map(len, packed))) // 4)
+        joined = distinct.take(stretches.indices)
+        return list_array(joined.values, joined.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
     def encoding(self, data: bytes) -> Encoding:
         """The tokens of a piece or part of one."""
         if len(data) <= 3:
-            return self._pair(data)
+            return self._window(data)
         middle = len(data) // 2
-        encode = self._half if middle < 64 else self.encoding
+        encode = self._half if middle < _SHORT else self.encoding
         return self.join(encode(data[:middle]), encode(data[middle:]))
 
     def join(self, left: Encoding, right: Encoding) -> Encoding:
         """The encoding of two neighbours' bytes together."""
         if not left or not right:
             return left + right
-        window = self._pair(left[-1] + right[0])
+        window = self._window(left[-1] + right[0])
         back = ahead = 1
         while True:
             left_holds = back >= len(left) or self._holds(left[-back - 1], window[0])
@@ -133,13 +141,15 @@ class TreeEncoder:
             if left_holds and right_holds:
                 return left[:-back] + window + right[ahead:]
             back, ahead = back if left_holds else 2 * back, ahead if right_holds else 2 * ahead
-            window = self.merged(b"".join(left[-back:] + right[:ahead]))
+            data = b"".join(left[-back:] + right[:ahead])
+            window = self._window(data) if len(data) < _SHORT else self.merged(data)
 
     def merged(self, data: bytes) -> Encoding:
         """Encodes a window from its bytes: always the merge of the lowest rank, and the leftmost in a tie."""
         rank_of, size = self._ranks.get, len(data)
         end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
-        queue = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None]
+        pairs = ((rank_of(data[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
+        queue = [pair for pair in pairs if pair[0] is not None]
         heapq.heapify(queue)
         while queue:
             _, start, middle, end = heapq.heappop(queue)
@@ -153,14 +163,30 @@ class TreeEncoder:
         return tuple([data[start:end] for start, end in zip(range(size), end_of) if end])
 
     def _holds(self, first: bytes, second: bytes) -> bool:
-        return self._pair(first + second) == (first, second)
+        return self._window(first + second) == (first, second)
 
-    def _piece_ids(self, piece: str) -> bytes:
-        data = piece.encode()
-        tokens = (data,) if data in self._ranks else self.encoding(data)
+    def _stretch_ids(self, stretch: str) -> bytes:
+        tokens: list[bytes] = []
+        for piece in map(str.encode, self._pieces(stretch)):
+            tokens += (piece,) if piece in self._ranks else self.encoding(piece)
         return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
 
 
+def _sure_piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and places where the pattern starts a piece whatever stands further off.
+
+    Those are ASCII other than a letter after an ASCII letter; and a space or line feed after visible ASCII or
+    after a two-byte character from U+00C0 on, none of which is white space.
+    """
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    ends_letters = is_letter[1:-1] & ~is_letter[2:] & (data[2:] < 0x80)
+    after_visible = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | (data[:-2] >= 0xC3)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[2:-1] = ends_letters | (after_visible & ((data[2:] == 0x20) | (data[2:] == 0x0A)))
+    cut[offsets] = True
+    return np.flatnonzero(cut)
+
+
 def _decoded(lists: pa.Array, lengths: np.ndarray, tokens: pa.Array) -> pa.Array:
     """Concatenates the tokens of all lists at once, level by level, until each list has a single node."""
     ids = lists.flatten().fill_null(-1).to_numpy()

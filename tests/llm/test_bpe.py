@@ -6,6 +6,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -25,7 +26,7 @@ def standard_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 
 
 def ids_of(encoder: TreeEncoder, text: str) -> list[int]:
-    return memoryview(encoder.packed_ids(text)).cast("i").tolist()
+    return encoder.ids(pa.array(["à", text, " x"]))[1].as_py()
 
 
 @pytest.fixture(scope="module")
