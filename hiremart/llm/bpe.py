@@ -66,8 +66,8 @@ class Tokenizer:
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             with closing(TreeEncoder(ranks.value)) as encoder:
                 for texts in (batch.fill_null("") for batch in batches):
-                    parts = portions(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE)
-                    yield pa.concat_arrays([encoder.ids(texts[part]) for part in parts])
+                    for part in portions(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
+                        yield encoder.ids(texts[part])
 
         return encode_texts(text)
 
@@ -81,8 +81,8 @@ class Tokenizer:
             tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
             for lists in batches:
                 lengths = lists.value_lengths().fill_null(0).to_numpy()
-                parts = [_decoded(lists[part], lengths[part], tokens) for part in portions(lengths, _TOKENS_AT_ONCE)]
-                yield pa.concat_arrays(parts)
+                for part in portions(lengths, _TOKENS_AT_ONCE):
+                    yield _decoded(lists[part], lengths[part], tokens)
 
         return decode_ids(ids)
 
