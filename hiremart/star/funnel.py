@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.functions.dates import date_key
+from hiremart.functions.dates import date_key, whole_quotient
 from hiremart.functions.keys import APPLICATION, indicator, or_unknown_key
 from hiremart.settings import FunnelCodes
 
@@ -38,7 +38,7 @@ def latest_event(within: str = "") -> Column:
     Time and id are packed into one number, because Spark would sort all rows to find the greatest struct.
     """
     at, history_id, status = (F.col(within + name) for name in ("event_at", "history_id", "status_to"))
-    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), at)
+    micros = whole_quotient(at - F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.expr("INTERVAL '0.000001' SECOND"))
     order = micros.cast("decimal(18,0)") * F.lit(Decimal(2**64)) + history_id
     return F.struct(
         F.max(at).alias("event_at"),

@@ -38,6 +38,14 @@ def test_the_log_folds_into_one_row_per_application(tables):
     ]
 
 
+def test_the_latest_event_goes_by_clock_time_and_then_by_the_whole_id(spark, tmp_path):
+    """The session's zone skips from 02:00 to 03:00 on this day, which must not matter."""
+    firm = small_firm().event(2**63 - 1, 3, 10, "2025-03-09 02:30:00", 400, 500)
+    firm.event(2**63 - 2, 3, 10, "2025-03-09 03:15:00", 500, 600).event(2**63 - 3, 3, 10, "2025-03-09 03:15:00", 0, 700)
+    applications = open_tables(spark, firm.write_extracts(tmp_path)).get("fact_application")
+    assert keyed(applications, "candidate_id", "current_stage_key")[3] == 600
+
+
 def test_a_line_counts_the_midnights_since_the_previous_event(tables):
     waits = keyed(tables.get("fact_application_line"), "history_id", "days_in_previous_stage")
     assert waits == {1: None, 2: 1, 3: 20, 4: 35, 5: None, 6: 0, 7: None}
