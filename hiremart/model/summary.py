@@ -21,7 +21,10 @@ from hiremart.operators.lookups import join_null_safe, with_constants
 from hiremart.operators.rows import stack
 from hiremart.session import concurrently
 from hiremart.star.calendar import MONTH_ATTRIBUTES
-from hiremart.star.definitions import FACT_COLUMNS
+from hiremart.star.definitions import APPLICATIONS, FACT_COLUMNS, LINES
+from hiremart.star.keys import DIMENSION_KEYS, with_vacancy_keys
+
+_JOB = "joborder_id"
 
 
 def summarise(model: Model, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -79,11 +82,18 @@ def _sums_by_key(model: Model, fact: str, totals: Mapping[str, Total], by: Seque
     in_scan = [link for link in filtered if attribute(link).dimension in (None, "date")]
     by_join = [link for link in filtered if link not in in_scan]
     links = list(dict.fromkeys([*(attribute(name).link for name in by), *by_join]))
+    # A fact that is derived from the log is summed per vacancy first, so only those sums look up its keys.
+    from_log = fact in (APPLICATIONS, LINES) and not model.tables.is_stored(fact)
+    of_vacancy = [link for link in links if from_log and link in DIMENSION_KEYS]
+    own = list(dict.fromkeys(_JOB if link in of_vacancy else link for link in links))
 
-    rows = model.restrict(_linked_values(model, fact, totals, list(dict.fromkeys(links + in_scan))), in_scan)
+    rows = model.restrict(_linked_values(model, fact, totals, list(dict.fromkeys(own + in_scan))), in_scan)
     by_month = all(name in MONTH_ATTRIBUTES for name in by if attribute(name).dimension == "date")
-    keys = [first_of_month_key(link).alias(link) if link == "date_key" and by_month else link for link in links]
-    return model.restrict(rows.groupBy(*keys).agg(*add_up(totals)), by_join)
+    keys = [first_of_month_key(link).alias(link) if link == "date_key" and by_month else link for link in own]
+    sums = with_vacancy_keys(rows.groupBy(*keys).agg(*add_up(totals)), of_vacancy, model.tables)
+    if of_vacancy and "vacancy_key" not in of_vacancy:
+        sums = sums.groupBy(*links).agg(*add_up(totals))
+    return model.restrict(sums.drop(_JOB), by_join)
 
 
 def _linked_values(model: Model, fact: str, totals: Mapping[str, Total], links: Sequence[str]) -> DataFrame:
@@ -93,7 +103,7 @@ def _linked_values(model: Model, fact: str, totals: Mapping[str, Total], links:
     row gives one row per view, and each measure has its value in its own view only.
     """
     views = {
-        name: tuple(links_of(fact, (*model.roles, *total.roles))[link] for link in links)
+        name: tuple(links_of(fact, (*model.roles, *total.roles)).get(link, link) for link in links)
         for name, total in totals.items()
     }
     values = {name: total.sql(model.settings) for name, total in totals.items()}
