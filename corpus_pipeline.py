@@ -39,8 +39,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives every row's `doc_id`, token `ids` and `n_tokens`."""
-    return tokenize(docs, Tokenizer.from_file(spark))
+    """Gives every row's `doc_id`, token `ids` and `n_tokens`, and decodes the ids to prove them."""
+    return tokenize(docs, Tokenizer.from_file(spark), verify=True)
 
 
 STAGES = [

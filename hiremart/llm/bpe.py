@@ -58,16 +58,23 @@ class Tokenizer:
             entries = [line.split() for line in lines if line.strip()]
         return cls(spark, {base64.b64decode(token): int(rank) for token, rank in entries})
 
-    def encode(self, text: Column) -> Column:
-        """The token ids of a text. Null gives none, and special tokens are ordinary text."""
+    def encode(self, text: Column, verify: bool = False) -> Column:
+        """The token ids of a text. Null gives none, and special tokens are ordinary text.
+
+        With `verify` the ids are decoded again, and the job fails unless that gives the text back.
+        """
         ranks = self._ranks
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokens = _tokens_by_id(ranks.value)
             with closing(TreeEncoder(ranks.value)) as encoder:
                 for texts in (batch.fill_null("") for batch in batches):
                     for part in portions(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
-                        yield encoder.ids(texts[part])
+                        ids = encoder.ids(texts[part])
+                        if verify and not _decoded(ids, tokens).equals(texts[part].cast(pa.binary())):
+                            raise RuntimeError("Token ids don't decode to their text. Do two tokens share a rank?")
+                        yield ids
 
         return encode_texts(text)
 
@@ -77,21 +84,18 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in ranks.value.items()}
-            tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+            tokens = _tokens_by_id(ranks.value)
             for lists in batches:
-                lengths = lists.value_lengths().fill_null(0).to_numpy()
-                for part in portions(lengths, _TOKENS_AT_ONCE):
-                    yield _decoded(lists[part], lengths[part], tokens)
+                for part in portions(lists.value_lengths().fill_null(0).to_numpy(), _TOKENS_AT_ONCE):
+                    yield _decoded(lists[part], tokens)
 
         return decode_ids(ids)
 
 
-def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer: Tokenizer, verify: bool = False) -> DataFrame:
     """For every row, repeated or without an id too: `doc_id`, its token `ids` and `n_tokens`. Null text is empty."""
-    return docs.select("doc_id", tokenizer.encode(whole_text()).alias("ids")).withColumn(
-        "n_tokens", F.size("ids").cast("long")
-    )
+    encoded = docs.select("doc_id", tokenizer.encode(whole_text(), verify).alias("ids"))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 class TreeEncoder:
@@ -187,9 +191,15 @@ def _sure_piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def _decoded(lists: pa.Array, lengths: np.ndarray, tokens: pa.Array) -> pa.Array:
+def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
+    """The last entry is null, and stands for every id without a token."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+
+def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     """Concatenates the tokens of all lists at once, level by level, until each list has a single node."""
-    ids = lists.flatten().fill_null(-1).to_numpy()
+    ids, lengths = lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
     nodes = tokens.take(np.where((ids < 0) | (ids >= len(tokens)), len(tokens) - 1, ids))
     nothing = pa.scalar(b"", pa.binary())
     while (lengths != 1).any():

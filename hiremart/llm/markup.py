@@ -37,6 +37,8 @@ _HEADER_WORDS = frozenset("head header".split())
 _MODIFIER_WORDS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NEVER_FURNITURE = frozenset("body html main".split())
+# Names that agree in this many characters share a weight, which bounds the size of a model.
+_NAME_CHARS = 64
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -86,7 +88,7 @@ def tokens(page: str) -> Iterator[Token]:
     for match in _MARKUP.finditer(page):
         if position < match.start() and not stack[-1].furniture:
             yield words(position, match.start())
-        position, name = match.end(), (match["name"] or "").lower()
+        position, name = match.end(), (match["name"] or "")[:_NAME_CHARS].lower()
         if match["slash"]:
             if not (close(name) if open_count[name] else stack[-1]).furniture:
                 yield Token(f"/{name}", stack[-1].container, match.start())
@@ -134,7 +136,7 @@ def _element(name: str, attribute_text: str, parent: _Element) -> _Element:
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     furniture = name in _FURNITURE_ELEMENTS or page_header or hidden or not _FURNITURE_WORDS.isdisjoint(words)
     own_name = f"{name}.{'-'.join(named[0])}" if named else name
-    container = parent.container if name in INLINE or name in PROSE else own_name
+    container = parent.container if name in INLINE or name in PROSE else own_name[:_NAME_CHARS]
     if name in _NEVER_FURNITURE:
         return _Element(name, container, False, parent.in_article)
     return _Element(name, container, furniture, in_article)

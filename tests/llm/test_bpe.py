@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from hiremart.llm import queries
@@ -73,7 +74,7 @@ def test_joining_is_associative_under_any_vocabulary(merges, parts):
 
 def test_every_row_makes_the_round_trip(spark, standard):
     tokenizer, rows = Tokenizer.from_file(spark), odd_rows(1)
-    found = tokenize(frame(spark, rows), tokenizer).withColumn("decoded", tokenizer.decode(F.col("ids")))
+    found = tokenize(frame(spark, rows), tokenizer, verify=True).withColumn("decoded", tokenizer.decode(F.col("ids")))
     encoded = [(doc_id, standard.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert_same_rows(found.collect(), [(doc_id, ids, len(ids), data) for doc_id, ids, data in encoded])
     assert tokenize(frame(spark, []), tokenizer).collect() == []
@@ -85,6 +86,11 @@ def test_ids_without_a_token_decode_to_null(spark):
     assert [row[0] for row in decoded.collect()] == [b"hi", None, b"", None, None, None]
 
 
+def test_verifying_catches_a_vocabulary_that_cannot_be_decoded(spark):
+    with pytest.raises(PythonException, match="share a rank"):
+        tokenize(frame(spark, [(1, "a")]), Tokenizer(spark, BYTES | {b"zz": ord("a")}), verify=True).collect()
+
+
 def test_a_vocabulary_must_cover_every_byte(spark):
     with pytest.raises(ValueError, match="256 bytes"):
         Tokenizer(spark, {b"a": 0})
