@@ -25,8 +25,6 @@ from hiremart.sources.storage import Folder
 DELETED = "_deleted"
 # Beyond this many parts, the small recent ones are combined so that readers open fewer files.
 COMPACT_AFTER = 24
-# How many buckets a new table gets, unless `spark.hiremart.buckets` says otherwise. A table keeps its number.
-BUCKETS = 32
 
 _ROWS = "rows"
 
@@ -35,6 +33,7 @@ class BatchTable:
     """With a `key`, a later row replaces the earlier one with that key. Without one, rows only add up.
 
     Rows are bucketed and looked up by `bucket_by`, a column that never changes: by default the key's first.
+    A new table gets `spark.hiremart.buckets` buckets, or else one per core of the cluster, and keeps that number.
     """
 
     def __init__(
@@ -44,7 +43,8 @@ class BatchTable:
         self._schema = f"{schema}, {DELETED} boolean, _release int, _bucket int" if key else schema
         self._release = latest_release(spark, path)
         self._bucket_by = bucket_by or next(iter(key), None)
-        self._buckets = self.notes.get("buckets") or int(spark.conf.get("spark.hiremart.buckets", str(BUCKETS)))
+        chosen = self.notes.get("buckets") or spark.conf.get("spark.hiremart.buckets", None)
+        self._buckets = int(chosen or spark.sparkContext.defaultParallelism)
 
     @property
     def notes(self) -> dict[str, Any]:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiremart.errors import UnreadableSource, naming_bad_data
+from hiremart.session import configured
 from hiremart.sources import batches
 from hiremart.sources.batches import DELETED, BatchTable
 from hiremart.sources.csv_exports import read_csv_export
@@ -132,9 +133,9 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch
     assert keyed(table.read().where("id < 4"), "id", "batch") == {1: 1, 2: 2, 3: 0}
 
 
-def test_a_small_batch_opens_only_its_own_buckets(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "BUCKETS", 100)
-    table = BatchTable(spark, str(tmp_path), "id bigint, batch int", ["id"])
+def test_a_small_batch_opens_only_its_own_buckets(spark, tmp_path):
+    with configured(spark, {"spark.hiremart.buckets": "100"}):
+        table = BatchTable(spark, str(tmp_path), "id bigint, batch int", ["id"])
     table.commit(spark.range(100_000).withColumn("batch", F.lit(0)))
     files, ten = list(tmp_path.rglob("*.parquet")), range(0, 100_000, 10_000)
     # Every file that holds none of the ten keys is ruined on purpose, so reading it would fail.
