@@ -5,7 +5,7 @@ Operators read the columns `doc_id` and `text`, and share these rules:
 - A word is a run of characters other than ASCII white space. A null text is an empty one.
 - Texts are processed whole, whatever their length. An empty table gives an empty result.
 - Other columns are ignored or passed through, whatever their names.
-- Operators that judge rows one by one give every row a result, even where its id is null or repeated.
+- Operators that take rows one by one give every row a result, even where its id is null or repeated.
   Those that compare documents need ids, and follow `corpus.unique_documents`.
 """
 

@@ -76,20 +76,20 @@ def calibrate(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = Qualit
         return Calibration(policy, cutoffs, stored(_tested_rungs(labelled.where(held_out), cutoffs, policy), "cutoffs"))
 
 
-def judge_quality(docs: DataFrame, calibration: Calibration) -> DataFrame:
+def assess_quality(docs: DataFrame, calibration: Calibration) -> DataFrame:
     """For every row: `doc_id`, the `signals.COUNTS`, `base_failed`, the calibrated `failed_rules`, and `kept`.
 
     A null or empty text has no words and fails the base rules. A signal exactly on its cutoff passes.
     """
-    return _judged(docs, calibration).select("doc_id", "counts.*", "base_failed", "failed_rules", "kept")
+    return _assessed(docs, calibration).select("doc_id", "counts.*", "base_failed", "failed_rules", "kept")
 
 
 def drop_low_quality(docs: DataFrame, calibration: Calibration) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns."""
-    return _judged(docs, calibration).where("kept").select("row.*")
+    """The rows that `assess_quality` keeps, with all their columns."""
+    return _assessed(docs, calibration).where("kept").select("row.*")
 
 
-def _judged(docs: DataFrame, calibration: Calibration) -> DataFrame:
+def _assessed(docs: DataFrame, calibration: Calibration) -> DataFrame:
     policy, counts = calibration.policy, F.col("counts")
     rungs = broadcast_if_small(calibration.strata.select(F.xxhash64("stratum").alias("key"), "rung"))
     rows = packed(docs, "doc_id", F.xxhash64(_stratum(policy)).alias("key"), whole_text().alias("text"))

@@ -18,7 +18,7 @@ from hiremart.llm.near_duplicates import near_duplicate_classes
 from hiremart.llm.nearest import quantised, top_inner_products
 from hiremart.llm.passages import remove_repeated_passages
 from hiremart.llm.personal_data import find_personal_data
-from hiremart.llm.quality import calibrate, judge_quality
+from hiremart.llm.quality import assess_quality, calibrate
 
 SOURCE_WEIGHTS = (5, 2, 1)
 NEIGHBOURS = 5
@@ -60,9 +60,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether the base rules and the cutoffs proven for its language keep it."""
     docs = read_table(spark, folder, "documents")
-    judged = judge_quality(docs, calibrate(docs, read_table(spark, folder, "labels")))
+    assessed = assess_quality(docs, calibrate(docs, read_table(spark, folder, "labels")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("reasons"))
+    return assessed.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("reasons"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

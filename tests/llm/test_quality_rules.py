@@ -10,7 +10,7 @@ import pytest
 
 from hiremart.llm import queries
 from hiremart.llm.binomial import upper_bound
-from hiremart.llm.quality import calibrate, drop_low_quality, judge_quality
+from hiremart.llm.quality import assess_quality, calibrate, drop_low_quality
 from tests.comparison import assert_same_rows
 from tests.llm.samples import by_id, frame, odd_rows, prose, table_rows, words_of
 
@@ -80,7 +80,7 @@ def test_every_row_gets_the_base_counts(spark, calibration):
     distinct = [f"w{number}" for number in range(50)]
     edges = [distinct, distinct[:49], distinct + ["a"] * 50, distinct + ["a"] * 51]
     rows = [*enumerate(map(" ".join, edges)), (4, "a b\n\n \na b\na b \n<é>\n \na b"), *odd_rows(100)]
-    found = judge_quality(frame(spark, rows), calibration)
+    found = assess_quality(frame(spark, rows), calibration)
     assert_same_rows(found.select(*BASE_COLUMNS).collect(), (base_by_brute_force(*row) for row in rows))
     assert [row.base_failed for row in sorted(found.where("doc_id < 4").collect())] == [False, True, False, True]
     assert found.where("kept IS NULL OR (kept AND base_failed)").isEmpty()
@@ -88,7 +88,7 @@ def test_every_row_gets_the_base_counts(spark, calibration):
 
 def test_without_labels_only_the_base_rules_apply(spark):
     calibration = calibrate(frame(spark, []), spark.createDataFrame([], LABELS))
-    assert judge_quality(frame(spark, []), calibration).collect() == []
+    assert assess_quality(frame(spark, []), calibration).collect() == []
     assert drop_low_quality(frame(spark, [*labelled_corpus()[0][:10], (99, "short")]), calibration).count() == 10
 
 
