@@ -71,8 +71,10 @@ def _removed_lines(corpus: DataFrame, rule: Jaccard, rarity_bits: int) -> DataFr
     """The documents that lose lines, with those lines' numbers and whether any words remain."""
     rarity = count_rarity(corpus, _words, rarity_bits)
     with Scratch(corpus.sparkSession) as scratch:
-        signatures = scratch.store(_signatures(corpus, rule, rarity))
-        firsts = scratch.store(top(signatures, 1, ["digest"], ["doc_id", "line"]).drop("digest", "position"))
+        with Scratch(corpus.sparkSession) as briefly:
+            signatures = briefly.store(_signatures(corpus, rule, rarity))
+            every = scratch.store(signatures.select("doc_id", "line"))
+            firsts = scratch.store(top(signatures, 1, ["digest"], ["doc_id", "line"]).drop("digest", "position"))
         matches = partial(_matched, corpus=corpus, rule=rule, rarity=rarity, scratch=scratch)
 
         promising = scratch.store(_promising_candidates(firsts, rule, scratch), narrow=True)
@@ -83,9 +85,9 @@ def _removed_lines(corpus: DataFrame, rule: Jaccard, rarity_bits: int) -> DataFr
             matched = matched.union(matches(_all_candidates(doubtful, firsts, rule, scratch)))
 
         # A line stays if it is the first with its words and matches no earlier one, which leaves it two marks.
-        marks = signatures.select("doc_id", "line").union(firsts.select("doc_id", "line")).union(matched)
-        judged = marks.repartition("doc_id").groupBy("doc_id", "line").agg((F.count("*") != 2).alias("goes"))
-        removed = judged.groupBy("doc_id").agg(
+        marks = every.union(firsts.select("doc_id", "line")).union(matched)
+        decided = marks.repartition("doc_id").groupBy("doc_id", "line").agg((F.count("*") != 2).alias("goes"))
+        removed = decided.groupBy("doc_id").agg(
             F.sort_array(F.collect_list(F.when(F.col("goes"), F.col("line").cast("int")))).alias("removed_lines"),
             F.bool_and("goes").alias("emptied"),
         )
@@ -136,7 +138,7 @@ def _all_candidates(doubtful: DataFrame, firsts: DataFrame, rule: Jaccard, scrat
     """Every candidate of the doubtful lines, once per token."""
     asking = scratch.store(_postings(firsts.join(broadcast_if_small(doubtful), ["doc_id", "line"]), rule))
     answering = _postings(firsts, rule).join(broadcast_if_small(asking.select("token")), "token", "left_semi")
-    left, right = tiled(asking, scratch.store(answering), "token", LINES_PER_BLOCK // 2, scratch)
+    left, right = tiled(asking, scratch.store(answering), "token", LINES_PER_BLOCK // 8, scratch)
     postings = left.withColumn("role", F.lit(_ASKS)).unionByName(right.withColumn("role", F.lit(_ANSWERS)))
     return _searched(postings, F.xxhash64("token", "tile"), rule, exhaustive=True)
 
