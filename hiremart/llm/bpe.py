@@ -12,6 +12,7 @@ boundary, and widens it until the pairs at its two edges hold. All tokens outsid
 from __future__ import annotations
 
 import base64
+import gc
 import heapq
 import os
 from array import array
@@ -110,9 +111,11 @@ class TreeEncoder:
         self._half = lru_cache(_REMEMBERED)(self.encoding)
 
     def close(self) -> None:
-        """Forgets all subtrees now. A worker goes on to other tasks, and may not collect its garbage for long."""
+        """Forgets all subtrees and gives their memory back, which a worker would otherwise keep while it idles."""
         for remembered in (self._stretch_ids, self._window, self._holds, self._half):
             remembered.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     def ids(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text, joined from those of the distinct stretches between sure starts of pieces."""
