@@ -62,7 +62,7 @@ def test_a_long_word_encodes_as_in_tiktoken(encoder, standard):
     assert ids_of(encoder, word) == standard.encode_ordinary(word)
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True), st.lists(st.text("abc"), min_size=3, max_size=3))
 def test_joining_is_associative_under_any_vocabulary(merges, parts):
     ranks = BYTES | {token.encode(): rank for rank, token in enumerate(merges, start=256)}
