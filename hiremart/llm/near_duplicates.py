@@ -21,7 +21,7 @@ from hiremart.llm.arrays import text_chunks
 from hiremart.llm.components import connected_components
 from hiremart.llm.corpus import packed, texts, unique_documents
 from hiremart.llm.scratch import Scratch, stored
-from hiremart.llm.spreading import broadcast_if_small, spread_join, tiled
+from hiremart.llm.spreading import broadcast_if_small, salted_join, spread_join, tiled
 from hiremart.llm.token_sets import RARITY_BITS, Jaccard, as_lists, count_rarity, digests, ordered_sets
 from hiremart.llm.words import Tokens, Words, windows
 
@@ -102,7 +102,7 @@ class _GroupedJoin:
         """Every pair of members of different classes that passes the filters."""
         part = ["group", "component"]
         parts = self.scratch.store(members.select(*part).distinct())
-        postings = self.scratch.store(spread_join(parts, self.postings, ["group"]))
+        postings = self.scratch.store(salted_join(parts, self.postings, ["group"]))
         disputed = postings.groupBy("token").agg(
             F.min(F.struct("position", *part))["component"].alias("central"),
             (F.min("component") < F.max("component")).alias("mixed"),
@@ -136,7 +136,7 @@ class _GroupedJoin:
         return self.scratch.store(joined.withColumn("component", F.coalesce("component", "member")))
 
     def _by_token(self, postings: DataFrame, table: DataFrame) -> DataFrame:
-        return spread_join(postings, table, ["token"], counts=self.tokens)
+        return salted_join(postings, table, ["token"], counts=self.tokens)
 
     def _filtered(self, met: DataFrame, *identity: str) -> DataFrame:
         """The pairs among postings `a` and `b` of one token that pass the length, position and count filters."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hiremart.llm.arrays import bounds_of, list_array, ragged, run_starts, text_chunks
 from hiremart.llm.scratch import Scratch
-from hiremart.llm.spreading import ROWS_PER_SALT, spread_join
+from hiremart.llm.spreading import ROWS_PER_SALT, salted_join
 from hiremart.llm.words import Tokens
 
 RARITY_BITS = 22
@@ -67,7 +67,7 @@ class Jaccard:
         counts = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
         both, counts = pairs, scratch.store(counts.where(F.col("count") > ROWS_PER_SALT))
         for end in ("b", "a"):
-            both = spread_join(both, sets.toDF(end, f"{end}_tokens"), [end], counts=counts.toDF(end, "count"))
+            both = salted_join(both, sets.toDF(end, f"{end}_tokens"), [end], counts=counts.toDF(end, "count"))
         overlap = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long")
         return both.where(self.met_by(overlap, F.size("a_tokens").cast("long") + F.size("b_tokens"))).select("a", "b")
 
