@@ -5,6 +5,8 @@ with its first occurrence in the corpus, which keeps the join linear however oft
 short seeds lie close together without already proving a copy, every run of a full passage's length is then
 matched in the same way, so that no verbatim repeat can be missed. The matches between two documents are
 chained, and only the words around a chain's anchors are fetched to align it.
+
+That settles most repeats cheaply. An exhaustive search then finds the passages that it has missed.
 """
 
 from __future__ import annotations
@@ -16,20 +18,21 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hiremart.llm.alignment import Agreement
 from hiremart.llm.arrays import bounds_of, list_array, ragged, run_starts, text_chunks, whole_groups
 from hiremart.llm.chaining import Match, aligned, chains, covering
 from hiremart.llm.corpus import texts, unique_documents
+from hiremart.llm.passage_search import PASSAGES, remaining_passages
 from hiremart.llm.scratch import Scratch, stored
 from hiremart.llm.spreading import broadcast_if_small, salted, salted_join
 from hiremart.llm.words import Tokens, Words, windows
 
 _ANCHOR = pa.struct(dict.fromkeys(Match._fields, pa.int32()))
 _CHAINS = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "chain": pa.int32(), "anchors": pa.list_(_ANCHOR)})
-_PASSAGES = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), **dict.fromkeys(Match._fields, pa.int32())})
 _CHAIN_KEY = ["doc_id", "source_id", "chain"]
 _CHAINS_AT_ONCE = 256
 
@@ -38,8 +41,8 @@ _CHAINS_AT_ONCE = 256
 class PassageRules:
     """A passage has `least_words` or more, of which `percent` agree with its source in an alignment.
 
-    Of any `seed_window` neighbouring runs of `seed_words`, one is a short seed. An edited passage is found if
-    shared seeds span half of `least_words`, with no more than `longest_gap` words between neighbours.
+    Its first and last words agree. The other settings say only what is settled before the exhaustive search: of
+    any `seed_window` neighbouring runs of `seed_words` one is a short seed, and a chain bridges `longest_gap` words.
     """
 
     least_words: int = 50
@@ -49,6 +52,8 @@ class PassageRules:
     longest_gap: int = 40
 
     def __post_init__(self) -> None:
+        if not 0 < self.percent <= 100:
+            raise ValueError("The agreement must be above 0 and at most 100 percent.")
         if self.seed_words + self.seed_window - 1 > self.least_words:
             raise ValueError("A passage must be long enough to hold a whole window of seeds.")
 
@@ -66,13 +71,22 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
         short = _with_first_occurrence(_short_seeds(corpus, rules), rules.seed_words, rules, scratch)
         long = _with_first_occurrence(_long_seeds(corpus, short, rules, scratch), rules.least_words, rules, scratch)
         chained = scratch.store(_chained(short.union(long).where("doc_id != source_id"), rules), narrow=True)
-        passage = F.struct("start", "end", "source_id", "source_start", "source_end", "edits")
-        passages = _aligned(_with_words_around(chained, corpus, rules.longest_gap), rules).groupBy("doc_id")
-        passages = stored(passages.agg(F.sort_array(F.collect_set(passage)).alias("passages")), "passages")
+        known = scratch.store(_aligned(_with_words_around(chained, corpus, rules.longest_gap), rules))
+        rest = remaining_passages(corpus, _by_document(known), Agreement(rules.least_words, rules.percent), scratch)
+        passages = stored(_by_document(known.union(rest)), "passages")
     listed = corpus.join(passages.hint("shuffle_hash"), "doc_id", "left")
     return _cut_out(listed.withColumn("passages", F.coalesce("passages", F.array())))
 
 
+def _by_document(passages: DataFrame) -> DataFrame:
+    """Each `doc_id` with its `passages` in order, less those inside another. Of equal ones the first source's stays."""
+    passage = F.struct("start", "end", "source_id", "source_start", "source_end", "edits")
+    before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), passage)
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    outermost = passages.withColumn("reached", reached).where("reached IS NULL OR reached < end")
+    return outermost.groupBy("doc_id").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
+
+
 def _seeds(
     rows: DataFrame, width: int, reach: int, choose: Callable[[pa.RecordBatch, Tokens], np.ndarray]
 ) -> DataFrame:
@@ -244,9 +258,9 @@ def _aligned(chained: DataFrame, rules: PassageRules) -> DataFrame:
             for start in range(0, len(batch), _CHAINS_AT_ONCE):
                 rows = batch.slice(start, _CHAINS_AT_ONCE).to_pylist()
                 if found := [passage for row in rows for passage in passages_in(row)]:
-                    yield pa.record_batch(list(zip(*found)), schema=_PASSAGES)
+                    yield pa.record_batch(list(zip(*found)), schema=PASSAGES)
 
-    return chained.mapInArrow(align_chains, from_arrow_schema(_PASSAGES))
+    return chained.mapInArrow(align_chains, from_arrow_schema(PASSAGES))
 
 
 def _cut_out(listed: DataFrame) -> DataFrame:

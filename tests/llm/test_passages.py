@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from hiremart.llm import queries
 from hiremart.llm.chaining import GAP_COST, Match, chains, covering, edit_distance
 from hiremart.llm.passages import PassageRules, remove_repeated_passages
-from tests.llm.samples import by_id, frame, odd_rows, one_per_id, prose, table_rows, words_of
+from tests.llm.samples import by_id, edited, frame, odd_rows, one_per_id, prose, table_rows, words_of
 
 POSITIONS = st.tuples(st.integers(0, 60), st.integers(0, 60), st.integers(1, 8))
 MATCHES = st.lists(POSITIONS.map(lambda at: Match(at[0], at[0] + at[2], at[1], at[1] + at[2])), max_size=8, unique=True)
@@ -117,6 +118,49 @@ def test_a_passage_is_found_although_all_its_parts_occur_earlier_elsewhere(found
     assert list(map(tuple, found[6].passages)) == [(5, 55, 2, 200, 250, 0)]
 
 
+def anchored_by_brute_force(source: list, words: list, least_words: int = 50, width: int = 4) -> set[int]:
+    """The words of every unedited run in any alignment that meets the rule, from full edit tables."""
+
+    def ends(own: list, others: list) -> np.ndarray:
+        found, row = [(0, 0, 0)], list(range(len(others) + 1))
+        for length, word in enumerate(own, 1):
+            above, row = row, [length]
+            for column, other in enumerate(others):
+                row.append(min(above[column] + (word != other), above[column + 1] + 1, row[-1] + 1))
+                if word == other:
+                    found.append((length, column + 1, row[-1]))
+        return np.array(found)
+
+    anchored: set[int] = set()
+    for at, source_at in product(range(len(words) - width + 1), range(len(source) - width + 1)):
+        if words[at : at + width] == source[source_at : source_at + width]:
+            left = ends(words[:at][::-1], source[:source_at][::-1])
+            right = ends(words[at + width :], source[source_at + width :])
+            length, source_length, edits = (left[:, None] + right + (width, width, 0)).T
+            if ((length >= least_words) & (5 * edits <= np.maximum(length, source_length))).any():
+                anchored.update(range(at, at + width))
+    return anchored
+
+
+def test_copies_with_up_to_a_fifth_edited_are_all_found(spark):
+    # The copies are corrupted on purpose, and made up for the test.
+    chance, pairs = random.Random(12), []
+    for length, step in ((60, 8), (203, 6), (54, 5), (299, 5)):
+        source = prose(chance, length)
+        pairs.append((source, [f"changed{at}" if (at + 1) % step == 0 else word for at, word in enumerate(source)]))
+    for length, percent, _ in product((50, 55, 60, 90), (5, 10, 15, 20, 25), range(6)):
+        source = prose(chance, length)
+        copy = edited(chance, source, length * percent // 100)
+        pairs.append(tuple(prose(chance, 8) + words + prose(chance, 8) for words in (source, copy)))
+    rows = list(enumerate(" ".join(words) for pair in pairs for words in pair))
+    found = by_id(remove_repeated_passages(frame(spark, rows)))
+    assert_sound_and_complete(found, dict(rows))
+    expected = {2 * number + 1: words for number, pair in enumerate(pairs) if (words := anchored_by_brute_force(*pair))}
+    recalled = sum(words <= covered(found[doc_id].passages) for doc_id, words in expected.items())
+    assert recalled == len(expected) > 80
+    assert [found[doc_id].text for doc_id in (1, 3, 5, 7)] == [""] * 4
+
+
 def test_texts_of_very_few_different_words(spark):
     chance = random.Random(11)
     rows = [(number, " ".join(prose(chance, chance.randint(0, 300), vocabulary=4))) for number in range(60)]
