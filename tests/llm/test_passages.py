@@ -161,6 +161,27 @@ def test_copies_with_up_to_a_fifth_edited_are_all_found(spark):
     assert [found[doc_id].text for doc_id in (1, 3, 5, 7)] == [""] * 4
 
 
+def test_an_edited_copy_is_found_although_its_parts_occur_earlier_elsewhere(spark):
+    # The copies are corrupted on purpose, and made up for the test.
+    short, long = ([f"{name}{at}" for at in range(length)] for name, length in (("s", 50), ("l", 90)))
+    texts = [short[:47], short[3:], short, [*short[:25], "changed", *short[26:]]]
+    texts += [long[:60], long[55:], long, [*long[:60], "changed", *long[61:]], *[long[:60]] * 70]
+    found = by_id(remove_repeated_passages(frame(spark, enumerate(map(" ".join, texts)))))
+    assert list(map(tuple, found[3].passages)) == [(0, 50, 2, 0, 50, 1)]
+    assert list(map(tuple, found[7].passages)) == [(0, 90, 6, 0, 90, 1)]
+
+
+def test_every_earlier_document_counts_as_a_source(spark):
+    chance = random.Random(13)
+    phrases = [prose(chance, chance.randint(2, 7), vocabulary=40) for _ in range(12)]
+    texts = [edited(chance, sum(chance.choices(phrases, k=6), []), 2) for _ in range(40)]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = by_id(remove_repeated_passages(frame(spark, rows), PassageRules(17)))
+    assert_sound_and_complete(found, dict(rows), least_words=17)
+    for (_, source), (doc_id, words) in combinations(enumerate(texts), 2):
+        assert anchored_by_brute_force(source, words, least_words=17) <= covered(found[doc_id].passages)
+
+
 def test_texts_of_very_few_different_words(spark):
     chance = random.Random(11)
     rows = [(number, " ".join(prose(chance, chance.randint(0, 300), vocabulary=4))) for number in range(60)]
