@@ -143,7 +143,9 @@ class _GroupedJoin:
         smaller = F.least("a.size", "b.size")
         possible = self.rule.met_by(F.least(smaller, "a.reach", "b.reach"), F.col("a.size") + F.col("b.size"))
         ends = [F.struct(*(F.col(end)[field].alias(field) for field in identity)).alias(end) for end in ("a", "b")]
-        witnessed = met.where(possible).select(*ends, self.rule.witnesses(smaller).alias("needed"))
+        # Which end is `a` can differ from token to token, and a pair's witnesses must all count together.
+        ordered = F.greatest(*ends).alias("a"), F.least(*ends).alias("b")
+        witnessed = met.where(possible).select(*ordered, self.rule.witnesses(smaller).alias("needed"))
         return witnessed.groupBy("a", "b", "needed").count().where("count >= needed").select("a", "b")
 
 

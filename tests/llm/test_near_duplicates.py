@@ -68,6 +68,19 @@ def test_the_threshold_is_inclusive_and_one_group_can_hold_several_classes(spark
     assert [row.component_id for row in sorted(found.collect())] == [0, 0, 2, 3, 4, 4, 6]
 
 
+def test_isolated_pairs_on_the_threshold_link_whichever_side_is_central(spark):
+    """Each pair shares 80 of 90 words. Repeats set the rarity, so that its two witnesses can differ in their centre."""
+    texts = []
+    for pair in range(12):
+        shared, own, other = ([f"{name}{pair}-{at}" for at in range(size)] for name, size in zip("sab", (80, 10, 10)))
+        common = shared + shared[1:] * 3
+        texts += [own + common, other + other[:1] * 3 + common][:: 1 if pair % 2 else -1]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = near_duplicate_classes(frame(spark, rows), shingle_words=1).collect()
+    assert sum(row.component_id != row.doc_id for row in found) == 12
+    assert_same_rows(found, classes_by_brute_force(dict(rows), width=1))
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(frame(spark, [])).collect() == []
 
