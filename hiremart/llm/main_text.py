@@ -7,8 +7,8 @@ token, in such a container, lies in the main text. One scan then finds the run o
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import ChainMap, Counter
+from collections.abc import Iterable, Iterator, MutableMapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from hiremart.llm.corpus import whole_text
 from hiremart.llm.markup import INLINE, LINK_TEXT, PROSE, TEXT, Token, plain_text, tokens
+from hiremart.llm.scratch import Scratch, stored
+from hiremart.llm.spreading import salted_join
 
 MOST_FEATURES = 100_000
 ANYWHERE = "*"
 
 # Log-odds by kind of token and container.
-Weights = dict[tuple[str, str], float]
+Weights = MutableMapping[tuple[str, str], float]
+_FEATURE = ["kind", "container"]
 
 # The log-odds that hold until labelled pages say otherwise, and how many sightings they are worth.
 _PRIORS = {
@@ -37,6 +40,14 @@ _LEAST_WEIGHT, _MOST_WORD_WEIGHT, _MOST_TAG_WEIGHT, _PROSE_TAGS_PER_WORD = 0.005
 _MARKS = ("article", "main")
 
 
+class SplitWeights(dict):
+    """The weights of the most frequent features, beside a table with the counts of all the `rare` ones."""
+
+    def __init__(self, frequent: Weights, rare: DataFrame) -> None:
+        super().__init__(frequent)
+        self.rare = rare
+
+
 def labelled_by_markup(pages: DataFrame) -> DataFrame:
     """The pages that label themselves, by having just one `article` element, or else one `main`.
 
@@ -54,8 +65,9 @@ def labelled_by_markup(pages: DataFrame) -> DataFrame:
 def learn_weights(labelled: DataFrame, most_features: int = MOST_FEATURES) -> Weights:
     """Weights from all labelled pages (`html`, `start`, `end`). Rows with a null are ignored.
 
-    The `most_features` most frequent get a weight of their own. A tag in any other container takes its kind's,
-    and anything else takes a prior, so extraction works without any labelled page.
+    The `most_features` most frequent are held in memory. All others take a join, which gives the same result.
+    A tag in an unseen container takes its kind's weight, and anything else unseen takes a prior, so extraction
+    works without any labelled page.
     """
 
     def count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,17 +86,20 @@ def learn_weights(labelled: DataFrame, most_features: int = MOST_FEATURES) -> We
         .groupBy("kind", "container")
         .agg(F.sum(F.expr("IF(inside, count, 0)")).alias("inside"), F.sum("count").alias("total"))
     )
-    frequent = counts.orderBy(F.desc("total"), "kind", "container").take(most_features)
-    weights: Weights = {}
-    for kind, container, inside, total in sorted(frequent, key=lambda row: row.container != ANYWHERE):
-        odds = math.exp(_log_odds(weights, kind, container))
-        doubt = _PRIOR_SIGHTINGS / (1 + odds)
-        weights[kind, container] = math.log((inside + doubt * odds) / (total - inside + doubt))
-    return weights
+    with Scratch(labelled.sparkSession) as scratch:
+        counts = scratch.store(counts)
+        # A kind comes before its containers, whose weights build on its own.
+        frequent = counts.orderBy(F.desc("total"), F.col("container") != ANYWHERE, *_FEATURE).limit(most_features)
+        weights = _with_learnt({}, frequent.collect())
+        if len(weights) == counts.count():
+            return weights
+        return SplitWeights(weights, stored(counts.join(frequent, _FEATURE, "left_anti"), "rare-features"))
 
 
 def main_text(html: Column, weights: Weights) -> Column:
     """A page's main text on one line, with references decoded and white space collapsed. Null gives empty text."""
+    if isinstance(weights, SplitWeights):
+        raise ValueError("Some of these weights need a join, which a column cannot make. Use extract_main_text.")
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:
@@ -98,7 +113,10 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
 
     A page without words outside its furniture has empty text. Of regions that tie, the first is taken.
     """
-    extracted = pages.select("page_id", "url", main_text(whole_text("html"), weights).alias("text"))
+    if isinstance(weights, SplitWeights):
+        extracted = _extracted_by_join(pages.select("page_id", "url", whole_text("html").alias("html")), weights)
+    else:
+        extracted = pages.select("page_id", "url", main_text(whole_text("html"), weights).alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -114,6 +132,44 @@ def best_run(scores: Iterable[float]) -> slice:
     return best
 
 
+def _with_learnt(weights: Weights, counts: Iterable) -> Weights:
+    """Adds a weight for each row's `kind` and `container`, from its sightings `inside` and in `total`."""
+    for row in sorted(counts, key=lambda row: row["container"] != ANYWHERE):
+        feature, inside = (row["kind"], row["container"]), row["inside"]
+        odds = math.exp(_log_odds(weights, *feature))
+        doubt = _PRIOR_SIGHTINGS / (1 + odds)
+        weights[feature] = math.log((inside + doubt * odds) / (row["total"] - inside + doubt))
+    return weights
+
+
+def _extracted_by_join(pages: DataFrame, weights: SplitWeights) -> DataFrame:
+    """Brings each page the rare features that it needs. Ids may repeat or be null, so pages go by their digest."""
+    frequent = dict(weights)
+
+    def rare_in(page: str) -> list[tuple[str, str]]:
+        seen = {(kind, token.container) for token in tokens(page) for kind in (token.kind, TEXT)}
+        return sorted(feature for feature in seen | {(kind, ANYWHERE) for kind, _ in seen} if feature not in frequent)
+
+    @F.arrow_udf("array<struct<kind: string, container: string>>")
+    def list_rare(htmls: pa.Array) -> pa.Array:
+        feature = pa.struct(dict.fromkeys(_FEATURE, pa.string()))
+        return pa.array([rare_in(page.as_py()) for page in htmls], pa.list_(feature))
+
+    @F.arrow_udf("string")
+    def extract(htmls: pa.Array, counts: pa.Array) -> pa.Array:
+        own = (_with_learnt(ChainMap({}, frequent), rare.as_py() or ()) for rare in counts)
+        return pa.array([_main_text(page.as_py(), whole) for page, whole in zip(htmls, own)], pa.string())
+
+    pages = pages.withColumn("digest", F.unhex(F.sha2("html", 256)))
+    with Scratch(pages.sparkSession) as scratch:
+        wanted = scratch.store(pages.select("digest", F.inline(list_rare("html"))))
+        counts = F.collect_set(F.struct(*weights.rare.columns)).alias("counts")
+        found = stored(salted_join(wanted, weights.rare, _FEATURE).groupBy("digest").agg(counts), "page-features")
+    return salted_join(pages, found, ["digest"], "left").select(
+        "page_id", "url", extract("html", "counts").alias("text")
+    )
+
+
 def _main_text(page: str, weights: Weights) -> str:
     sequence = list(tokens(page))
     # Beside a marked article, a container without a name holds only clutter. Elsewhere it may hold the article.

@@ -90,6 +90,17 @@ def test_labelled_pages_teach_what_no_name_gives_away(spark):
     assert texts_of(extract_main_text(held_out, weights)) == stories[30:] != texts_of(extract_main_text(held_out, {}))
 
 
+@pytest.mark.parametrize("most_features", [0, 3])
+def test_features_beyond_those_held_in_memory_keep_their_weight(spark, most_features):
+    sides = [(f"<div class=x{name}><p>{FILLER}</p></div><div class=y{name}>", "</div>") for name in "abc"]
+    rows = [(before + STORY + after, len(before), len(before + STORY)) for before, after in sides]
+    labelled = spark.createDataFrame(rows * 10, "html string, start long, end long")
+    frame = pages(spark, [row[0] for row in rows] * 2 + [page for page, _ in CASES[:-1]])
+    found = texts_of(extract_main_text(frame, learn_weights(labelled, most_features)))
+    assert found[:6] == [STORY] * 6
+    assert found == texts_of(extract_main_text(frame, learn_weights(labelled)))
+
+
 def test_clutter_beside_marked_articles_does_not_condemn_unmarked_ones(spark):
     marked = f"<div><p>{FILLER}</p></div><article><p>{STORY}</p></article>"
     frame = pages(spark, [marked] * 20 + [f"<div><p>{STORY}</p><p>The end</p></div>"])
