@@ -18,13 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.llm.arrays import ragged, run_starts
 from hiremart.llm.corpus import unique_documents
 from hiremart.llm.scratch import Scratch, stored
 from hiremart.llm.spreading import tiled
+from hiremart.llm.vectors import as_matrix, inner_products
 from hiremart.operators.ranking import top
 
 _SCORES = "query_id long, vec_id long, score long"
@@ -49,12 +50,6 @@ class _Routes(NamedTuple):
     farthest: np.ndarray
 
 
-def quantised(embedding: Column, scale: int = 256) -> Column:
-    """`floor(scale * x)` for each component; null if the vector is null or has a null or non-finite component."""
-    finite = F.forall(embedding, lambda x: F.abs(x) < math.inf)
-    return F.when(finite, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
-
-
 def top_inner_products(
     queries: DataFrame, data: DataFrame, k: int, skip_own_id: bool = True, sizes: Partitioning = Partitioning()
 ) -> DataFrame:
@@ -92,11 +87,11 @@ class _Sphere:
     longest: float
 
     def data_points(self, vectors: pa.Array) -> np.ndarray:
-        points = _matrix(vectors, self.width) / self.longest
+        points = as_matrix(vectors, self.width) / self.longest
         return np.column_stack((points, np.sqrt(np.maximum(1 - np.square(points).sum(axis=1), 0))))
 
     def query_points(self, vectors: pa.Array) -> np.ndarray:
-        points = np.pad(_matrix(vectors, self.width), ((0, 0), (0, 1))).astype(float)
+        points = np.pad(as_matrix(vectors, self.width), ((0, 0), (0, 1))).astype(float)
         return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
 
 
@@ -105,14 +100,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return unique_documents(typed.where(F.forall("vector", F.isnotnull)), "vec_id")
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """The vectors as rows. Components beyond the data's `width` would only meet zeros."""
-    row, column = ragged(vectors.value_lengths().to_numpy())
-    matrix, inside = np.zeros((len(vectors), width), np.int64), column < width
-    matrix[row[inside], column[inside]] = vectors.flatten().to_numpy()[inside]
-    return matrix
-
-
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     squares = np.square(points).sum(axis=1)[:, None] + np.square(pivots).sum(axis=1) - 2 * points @ pivots.T
     return np.sqrt(np.maximum(squares, 0))
@@ -185,10 +172,10 @@ def _routed(queries: DataFrame, data: DataFrame, routes: _Routes) -> tuple[DataF
 
 def _best_in_tile(queries: pa.Table, data: pa.Table, width: int, k: int, skip_own_id: bool) -> pa.Table:
     query_ids, data_ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
-    asking, answering = (_matrix(side["vector"].combine_chunks(), width) for side in (queries, data))
+    asking, answering = (as_matrix(side["vector"].combine_chunks(), width) for side in (queries, data))
     found = [np.zeros((3, 0), np.int64)]
     for start in range(0, len(asking) if len(answering) else 0, _ROWS_AT_ONCE):
-        scores = _inner_products(asking[start : start + _ROWS_AT_ONCE], answering)
+        scores = inner_products(asking[start : start + _ROWS_AT_ONCE], answering)
         last_place = max(len(answering) - k - skip_own_id, 0)
         row, column = np.nonzero(scores >= np.partition(scores, last_place, axis=1)[:, [last_place]])
         rows = np.stack((query_ids[start + row], data_ids[column], scores[row, column]))
@@ -197,11 +184,3 @@ def _best_in_tile(queries: pa.Table, data: pa.Table, width: int, k: int, skip_ow
         _, place = ragged(np.diff(np.flatnonzero(run_starts(rows[0])), append=rows.shape[1]))
         found.append(rows[:, place < k])
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-
-def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact: in floating point while every partial sum fits its 53 bits, and in Python's integers beyond."""
-    rounded_left, rounded_right = left.astype(float), right.astype(float)
-    if np.abs(rounded_left).sum(axis=1).max() * np.abs(rounded_right).max(initial=0) < 2**53:
-        return (rounded_left @ rounded_right.T).astype(np.int64)
-    return np.clip(left.astype(object) @ right.astype(object).T, -(2**63), 2**63 - 1).astype(np.int64)

@@ -15,15 +15,18 @@ from hiremart.llm.line_dedup import dedup_lines
 from hiremart.llm.main_text import extract_main_text, labelled_by_markup, learn_weights
 from hiremart.llm.mixing import plan_mix, repeating_weights
 from hiremart.llm.near_duplicates import near_duplicate_classes
-from hiremart.llm.nearest import quantised, top_inner_products
+from hiremart.llm.nearest import top_inner_products
 from hiremart.llm.passages import remove_repeated_passages
 from hiremart.llm.personal_data import find_personal_data
 from hiremart.llm.quality import assess_quality, calibrate
+from hiremart.llm.quality_classifier import classify_quality, train_quality_classifier
+from hiremart.llm.vectors import quantised
 
 SOURCE_WEIGHTS = (5, 2, 1)
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 FOLDS = 10
+LABEL_FOLDS, HELD_OUT_LABEL_FOLD = 4, 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +114,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages of fifty words or more that an earlier one has, and where they came from."""
     return remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good, by an additive model that learnt from three folds of the labels in four."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS == HELD_OUT_LABEL_FOLD
+    scores = classify_quality(docs, train_quality_classifier(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiremart.llm import nearest, queries
-from hiremart.llm.nearest import Partitioning, quantised, top_inner_products
+from hiremart.llm.nearest import Partitioning, top_inner_products
+from hiremart.llm.vectors import quantised
 from tests.comparison import SQL, assert_same_rows, keyed
 
 SMALL_TILES = Partitioning(rows_per_tile=25)
