@@ -13,9 +13,10 @@ offers AS (
     WHERE submitted_date_key BETWEEN 20250401 AND 20260331
     GROUP BY viewer, ROLLUP (industry, sub_sector)
 ),
+seen_filled AS (SELECT viewer, joborder_id FROM fact_placement JOIN visible USING (consultant_key)),
 mature AS (
     SELECT viewer, ifnull(discipline, 'Unknown') AS discipline,
-           joborder_id IN (SELECT joborder_id FROM fin_placements) AS filled
+           (viewer, joborder_id) IN (SELECT (viewer, joborder_id) FROM seen_filled) AS filled
     FROM clean_job_orders
     JOIN vacancy_keys ON vacancy_key = joborder_id
     JOIN visible USING (consultant_key)
