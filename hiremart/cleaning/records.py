@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hiremart.cleaning.schemas import conform
 from hiremart.functions.money import signed_amount
 from hiremart.functions.parsing import amounts_in
+from hiremart.operators.bloom import sparse_lookup
 from hiremart.operators.skew import salted_lookup
 
 HISTORY_COLUMNS = (
@@ -30,13 +31,14 @@ STREAM_SPREAD = 8
 def with_surviving_candidate(rows: DataFrame, merges: DataFrame, row_id: str) -> DataFrame:
     """Adds `candidate_id`: the record that `source_candidate_id` was merged into, or that id itself.
 
-    One link is followed, as the CRM does. `analyses.merges` shows where that is not enough.
+    One link is followed, as the CRM does. `analyses.merges` shows where that is not enough. Few candidates
+    are merged, so most rows are not shuffled even where the merge list is too long to broadcast.
     """
     links = merges.selectExpr("new_candidate_id AS source_candidate_id", "old_candidate_id AS candidate_id")
     if rows.isStreaming:
         linked = salted_lookup(rows, links, "source_candidate_id", row_id, STREAM_SPREAD)
     else:
-        linked = rows.join(links, "source_candidate_id", "left")
+        linked = sparse_lookup(rows, links, "source_candidate_id")
     return linked.withColumn("candidate_id", F.coalesce("candidate_id", "source_candidate_id"))
 
 

@@ -28,6 +28,17 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], threshold: int = CROWDED_
     return largest.select(*keys).take(MOST_CROWDED_KEYS)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes, from the lengths of the files. Nothing is read for it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_broadcast_by_spark(table: DataFrame) -> bool:
+    """Whether a join needs no help, because Spark finds the table small enough to broadcast."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def fits_in_broadcast(integers: DataFrame, row_count: int) -> bool:
     """Whether a table of integer columns is within the limit, in a session that allows broadcasts at all."""
     allowed = not integers.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
