@@ -40,7 +40,7 @@ _OWNED: dict[str, tuple[tuple[str, ...], Callable[[DataFrame, Tables], DataFrame
     "clean_transactions": (("placement_ref",), _of_placement),
 }
 # Tables that say nothing about anyone's work.
-_PUBLIC = ("dim_date", "fx_monthly_rates")
+_PUBLIC = ("dim_date", "dim_stage", "fx_monthly_rates")
 
 
 def visible_tables(model: Model) -> Tables:
@@ -51,7 +51,8 @@ def visible_tables(model: Model) -> Tables:
     whole = model.tables
     if not model.viewers:
         return whole
-    visible = Model(whole, viewers=model.viewers).members("consultant", OWNER)
+    viewing = Model(whole, viewers=model.viewers)
+    visible = viewing.members("consultant", OWNER)
 
     def secured(name: str, _: Tables, needs: Needs) -> DataFrame:
         rows = whole.get(name, *needs.columns)
@@ -59,6 +60,8 @@ def visible_tables(model: Model) -> Tables:
             return rows
         links, with_owner = _OWNED[name]
         owned = with_owner(whole.get(name, *rows.columns, *links), whole)
+        if name in FACT_COLUMNS and whole.is_stored(name):
+            owned = owned.where(viewing.near_selected_consultants)
         return owned.join(visible, OWNER, "left_semi").select(*rows.columns)
 
     return Tables(whole.spark, {}, {name: partial(secured, name) for name in (*_OWNED, *_PUBLIC)}, whole.settings)

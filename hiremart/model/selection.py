@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from hiremart.functions.dates import FiscalCalendar, date_key, date_of, key_of
 from hiremart.model.attributes import attribute, links_of
 from hiremart.operators.lookups import distinct_keys
+from hiremart.operators.ranges import near_keys
+from hiremart.operators.rows import with_row
 from hiremart.settings import UNKNOWN_KEY, Settings
 from hiremart.star.calendar import HOLIDAY_ATTRIBUTES, with_date_attributes
 from hiremart.star.definitions import FACT_COLUMNS, FACT_DATES
@@ -22,6 +24,9 @@ from hiremart.warehouse import open_tables
 
 Test = Callable[[Column], Column]
 
+# A selection of more consultants than this would let a scan skip little, so their keys are not fetched.
+MOST_SCANNED_CONSULTANTS = 1000
+
 
 @dataclass(frozen=True)
 class Model:
@@ -102,14 +107,29 @@ class Model:
         return self.restrict(linked, links).select(*columns)
 
     def scan(self, fact: str, columns: Sequence[str], date_keys: Collection[str]) -> DataFrame:
-        """Columns of a fact that is about to be restricted through `date_keys`, less the years it can skip."""
-        if not self._tests_on("date_key"):
-            return self.tables.get(fact, *columns)
-        if self.tables.is_stored_by_year(fact) and set(date_keys) == {FACT_DATES[fact]}:
-            return self.tables.get(fact, *columns, YEAR).where(self._in_selected_years).drop(YEAR)
-        rows = self.tables.get(fact, *columns)
-        # The generator keeps the filter off the raw text, where each mention of the date would parse it again.
-        return rows if self.tables.is_stored(fact) else rows.selectExpr("inline(array(struct(*)))")
+        """Columns of a fact that is about to be restricted through `date_keys`, less the rows that a scan can skip."""
+        dated = bool(self._tests_on("date_key"))
+        if not self.tables.is_stored(fact):
+            rows = self.tables.get(fact, *columns)
+            # The generator keeps the filter off the raw text, where each mention of the date would parse it again.
+            return rows.selectExpr("inline(array(struct(*)))") if dated else rows
+        if dated and self.tables.is_stored_with(fact, YEAR) and set(date_keys) == {FACT_DATES[fact]}:
+            rows = self.tables.get(fact, *columns, YEAR).where(self._in_selected_years).drop(YEAR)
+        else:
+            rows = self.tables.get(fact, *columns)
+        return rows.where(self.near_selected_consultants) if "consultant_key" in self.filtered_links else rows
+
+    @cached_property
+    def near_selected_consultants(self) -> Column:
+        """A condition on `consultant_key` for scans to skip rows by. It lets a few too many through for `restrict`."""
+        link = "consultant_key"
+        indirect = replace(self, filters=tuple((name, test) for name, test in self._tests_on(link) if name != link))
+        if not indirect.filtered_links:
+            return F.lit(True)
+        # The null stands for all keys without a member, which a selection of blanks includes.
+        everyone = with_row(self.tables.get("dim_consultant", link), consultant_key=None)
+        keys = [key for (key,) in indirect.restrict(everyone, [link]).orderBy(link).take(MOST_SCANNED_CONSULTANTS + 1)]
+        return F.lit(True) if None in keys or len(keys) > MOST_SCANNED_CONSULTANTS else near_keys(link, keys)
 
     def restrict(self, rows: DataFrame, links: Iterable[str]) -> DataFrame:
         """Keeps the rows whose values in these link columns are selected and visible."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cache
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,9 @@ from hiremart.settings import Settings
 
 Figure = TypeVar("Figure")
 
-# The column by which stored facts are partitioned. It is not part of any table, and is read only when asked for.
-YEAR = "year"
+# The columns by which stored facts are partitioned and the stored log is bucketed. They are not part of any table,
+# and are read only when asked for.
+YEAR, LANE = "year", "lane"
 
 
 @dataclass(frozen=True)
@@ -57,12 +59,14 @@ class Tables:
         definitions: Mapping[str, Definition],
         settings: Settings,
         figures: dict[Callable, Any] | None = None,
+        summaries: Mapping[str, Reader] | None = None,
     ) -> None:
         self.spark = spark
         self.settings = settings
         self._stored = dict(stored)
         self._definitions = definitions
         self._figures = {} if figures is None else figures
+        self._summaries = {name: cache(reader) for name, reader in (summaries or {}).items()}
         self._files: dict[str, DataFrame] = {}
         self._plans: dict[tuple[str, tuple[str, ...]], DataFrame] = {}
 
@@ -76,8 +80,12 @@ class Tables:
     def is_stored(self, name: str) -> bool:
         return name in self._stored
 
-    def is_stored_by_year(self, name: str) -> bool:
-        return self.is_stored(name) and YEAR in self._read(name).columns
+    def is_stored_with(self, name: str, column: str) -> bool:
+        return self.is_stored(name) and column in self._read(name).columns
+
+    def summary(self, name: str) -> DataFrame | None:
+        """A table of totals over exactly these tables, if there is one."""
+        return self._summaries[name]() if name in self._summaries else None
 
     def measured(self, measure: Callable[[Tables], Figure]) -> Figure:
         """A figure that plans are chosen by, such as a row count. It is worked out once and then shared."""
@@ -99,6 +107,10 @@ class Tables:
         kept = {name: reader for name, reader in self._stored.items() if name not in names}
         return Tables(self.spark, kept, self._definitions, self.settings)
 
+    def with_summaries(self, summaries: Mapping[str, Reader]) -> Tables:
+        """The same tables with totals over them. Any view that swaps a table leaves those behind."""
+        return Tables(self.spark, self._stored, self._definitions, self.settings, self._figures, summaries)
+
     def register_views(self, *names: str) -> None:
         """Makes tables available to `spark.sql` under their names."""
         for name in names:
@@ -111,7 +123,7 @@ class Tables:
 
     def _plan(self, name: str, columns: tuple[str, ...]) -> DataFrame:
         if name in self._stored:
-            rows = self._read(name) if columns else self._read(name).drop(YEAR)
+            rows = self._read(name) if columns else self._read(name).drop(YEAR, LANE)
         elif name in self._definitions:
             rows = self._definitions[name](self, Needs(columns))
         else:
