@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.cleaning import documents, records
+from hiremart.cleaning.lanes import HISTORY, application_keys, with_stored_lanes
 from hiremart.cleaning.schemas import conform
-from hiremart.tables import Definition, Needs, Tables
+from hiremart.tables import LANE, Definition, Needs, Tables
 
 CLEANED_FROM = {
     "clean_status_history": "crm_status_history",
@@ -58,6 +59,12 @@ def _status_history(tables: Tables, needs: Needs) -> DataFrame:
     return needs.finish(once, records.HISTORY_COLUMNS)
 
 
+def _logged_applications(tables: Tables, needs: Needs) -> DataFrame:
+    """Each pair of candidate and vacancy in the log with its number of `events`, for the facts to be held against."""
+    events = with_stored_lanes(tables, HISTORY)
+    return events.groupBy(*application_keys(events)).agg(F.count("*").alias("events")).drop(LANE)
+
+
 def _transactions(tables: Tables, needs: Needs) -> DataFrame:
     """Copies count once. Rows that share a number but differ all stay, for the key check to find."""
     signed = records.signed_documents(tables.get("fin_transactions"))
@@ -98,6 +105,7 @@ DEFINITIONS: dict[str, Definition] = {
     **{name: _row_by_row(name) for name in CLEANED_FROM},
     "status_events": _status_events,
     "clean_status_history": _status_history,
+    "logged_applications": _logged_applications,
     "clean_candidates": _candidates,
     "clean_placements": _placements,
     "clean_transactions": _transactions,

@@ -19,16 +19,17 @@ def days_since_previous(
     time: str,
     event_id: str,
     to: str,
-    crowded_above: int = CROWDED_ABOVE,
+    crowded_above: int | None = CROWDED_ABOVE,
 ) -> DataFrame:
     """One row per event, with the calendar days since its key's previous event in column `to`.
 
     Events are ordered by `time`, then `event_id`, then their other columns. Exact copies count once, and
     rows that share an id but differ all stay. Ordinary keys take one shuffle and one window. Keys with
-    very many events take a longer way that gives the same rows without bringing them together.
+    very many events take a longer way that gives the same rows without bringing them together. A caller that
+    knows there are none passes None as `crowded_above`.
     """
     order = list(dict.fromkeys([time, event_id, *(name for name in events.columns if name not in keys)]))
-    crowded = crowded_keys(events, keys, crowded_above)
+    crowded = crowded_keys(events, keys, crowded_above) if crowded_above else []
     if not crowded:
         return _event_by_event(events, keys, order, to)
     listed = F.broadcast(literal_rows(events.sparkSession, map(Row.asDict, crowded), schema_of(events.select(*keys))))

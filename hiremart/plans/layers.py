@@ -11,14 +11,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremart.cleaning.definitions import CLEANED_FROM
+from hiremart.cleaning.lanes import HISTORY, bucket_count, dealt_to_lanes
 from hiremart.errors import naming_bad_data
 from hiremart.session import concurrently, work_folder
+from hiremart.sources.buckets import Buckets
 from hiremart.sources.csv_exports import read_csv_export
 from hiremart.sources.files import find_exports, read_document
 from hiremart.sources.layout import DOCUMENT_SOURCES, SOURCES
 from hiremart.sources.releases import Release, begin_release, latest_release, release_after
 from hiremart.star.definitions import FACT_DATES, STAR_TABLES
-from hiremart.tables import Tables
+from hiremart.tables import LANE, Tables
 from hiremart.warehouse import BRONZE, GOLD, SILVER
 
 log = logging.getLogger(__name__)
@@ -56,7 +58,10 @@ def load_bronze(
 
 
 def build_silver(sources: Tables, warehouse_dir: str, **notes: Any) -> Release:
-    """Stores the 17 cleaned tables. Writing reads every value, so an unreadable one fails here."""
+    """Stores the 17 cleaned tables. Writing reads every value, so an unreadable one fails here.
+
+    The log is shuffled once, into buckets that the star and the checks then work in without moving it again.
+    """
     release = begin_release(sources.spark, f"{warehouse_dir}/{SILVER}")
     return _store(sources, list(CLEANED_FROM), release).publish(**notes)
 
@@ -100,8 +105,14 @@ def _store(tables: Tables, names: Sequence[str], release: Release) -> Release:
     def write(name: str) -> None:
         with locks[name]:
             if name not in release.schemas:
-                rows = tables.building(name, {other: partial(stored, other) for other in names}).get(name)
-                release.write(name, rows, by_date=FACT_DATES.get(name))
+                _write(tables.building(name, {other: partial(stored, other) for other in names}), name, release)
 
     concurrently(tables.spark, write, names)
     return release
+
+
+def _write(tables: Tables, name: str, release: Release) -> None:
+    if name == HISTORY and (events := dealt_to_lanes(tables, buckets := bucket_count(tables))) is not None:
+        release.write(name, events.distinct(), buckets=Buckets(LANE, buckets))
+    else:
+        release.write(name, tables.get(name), by_date=FACT_DATES.get(name))

@@ -25,7 +25,7 @@ def reconcile_facts(tables: Tables) -> DataFrame:
     targets = tables.get(TARGETS)
     crm_rows = stack(tables.get(fact).selectExpr(*APPLICATION, f"1 AS {fact}") for fact in (APPLICATIONS, LINES))
     pairs = crm_rows.groupBy(*APPLICATION).agg(F.count(APPLICATIONS).alias("heads"), F.count(LINES).alias("lines"))
-    logged = tables.get("clean_status_history").groupBy(*APPLICATION).agg(F.count("*").alias("events"))
+    logged = tables.get("logged_applications")
     measurements = [
         pairs.selectExpr(
             f"""stack(2,

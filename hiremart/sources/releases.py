@@ -26,6 +26,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hiremart.sources.buckets import Buckets
 from hiremart.sources.storage import Folder
 from hiremart.tables import YEAR, Reader
 
@@ -48,18 +49,25 @@ class Release:
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     homes: dict[str, str] = field(default_factory=dict)
+    buckets: dict[str, Buckets] = field(default_factory=dict)
 
     def location(self, table: str) -> str:
         return self.folder / f"{self.homes.get(table, self.name)}/{table}"
 
-    def write(self, table: str, rows: DataFrame, by_date: str | None = None, **options: str) -> None:
-        """Stores a table. With the date key `by_date`, each year gets a folder and each file is in date order."""
+    def write(
+        self, table: str, rows: DataFrame, by_date: str | None = None, buckets: Buckets | None = None, **options: str
+    ) -> None:
+        """Stores a table, in `buckets` or not. With the date key `by_date`, each year gets a folder in date order."""
         if by_date:
             rows = rows.selectExpr("*", f"int({by_date} DIV 10000) AS {YEAR}").sortWithinPartitions(YEAR, by_date)
             options["partitionBy"] = YEAR
         # The release's marker says when a table is complete, so the table needs none of its own.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(self.location(table), **options)
+        if buckets:
+            buckets.write(self.spark, writer.options(**options), self.location(table))
+            self.buckets[table] = buckets
+        else:
+            writer.save(self.location(table), "parquet", **options)
         self.schemas[table] = rows.schema.jsonValue()
 
     def keep(self, table: str, earlier: Release) -> None:
@@ -67,7 +75,10 @@ class Release:
         self.schemas[table], self.homes[table] = earlier.schemas[table], earlier.homes.get(table, earlier.name)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(self.location(table))
+        schema = StructType.fromJson(self.schemas[table])
+        if table in self.buckets:
+            return Buckets(*self.buckets[table]).read(self.spark, schema, self.location(table))
+        return self.spark.read.schema(schema).parquet(self.location(table))
 
     def readers(self) -> dict[str, Reader]:
         return {table: partial(self.read, table) for table in list(self.schemas)}
@@ -75,14 +86,16 @@ class Release:
     def publish(self, **notes: Any) -> Release:
         """Makes this the current release. Fails if another writer has published since it was begun."""
         self.notes.update(notes)
-        marker = {name: getattr(self, name) for name in ("number", "name", "schemas", "notes", "homes")}
+        marker = {name: getattr(self, name) for name in ("number", "name", "schemas", "notes", "homes", "buckets")}
         self.folder.create_text(f"{MARKERS}/{self.number:08d}.json", json.dumps(marker))
         return self
 
     def at_fixed_path(self) -> Release:
         """Brings this published release to `CURRENT`. The one that stood there is kept, whole, under `SUPERSEDED`.
 
-        All tables change with one rename. After a stop at any point, calling this again finishes the job.
+        That takes two renames, so all tables change together, but between the two the fixed path is absent. On an
+        object store each rename is a copy and that moment is long. After a stop at any point, calling this again
+        finishes the job.
         """
         folder = self.folder
         if folder.has(self.name):

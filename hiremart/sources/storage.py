@@ -19,6 +19,10 @@ class Folder:
         """The full path of an entry. A name that is already a full path stays as it is."""
         return name if name.startswith("/") or ":/" in name else f"{self.path}/{name}"
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path(self.path))
 

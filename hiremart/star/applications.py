@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from hiremart.cleaning.lanes import application_keys, dealt_to_lanes, with_stored_lanes
 from hiremart.functions.dates import date_key
 from hiremart.functions.keys import APPLICATION, application_id
 from hiremart.operators.sequences import days_since_previous
+from hiremart.operators.skew import CROWDED_ABOVE, is_broadcast_by_spark
 from hiremart.star.funnel import FUNNEL_COLUMNS, MILESTONE_KEYS, fold_events, with_funnel_columns
-from hiremart.star.keys import DIMENSION_KEYS, with_relocation, with_stage_key, with_vacancy_keys
-from hiremart.tables import Needs, Tables
+from hiremart.star.keys import DIMENSION_KEYS, relocation_flags, with_relocation, with_stage_key, with_vacancy_keys
+from hiremart.tables import LANE, Needs, Tables
 
 APPLICATION_COLUMNS = (
     "application_id",
@@ -47,7 +49,10 @@ LINE_COLUMNS = (
 
 def fact_application(tables: Tables, needs: Needs) -> DataFrame:
     """One row per candidate and vacancy: milestone dates, funnel flags, current stage and speed."""
-    rows = fold_events(tables.get("status_events"), tables.settings.codes)
+    # Candidates that are too many to broadcast meet their applications in the partitions that those are folded in.
+    by_candidate = needs("can_relocate") and not is_broadcast_by_spark(relocation_flags(tables))
+    laned = dealt_to_lanes(tables) if by_candidate else None
+    rows = fold_events(with_stored_lanes(tables, "status_events") if laned is None else laned, tables.settings.codes)
     if needs("current_stage_key"):
         rows = with_funnel_columns(rows, "current_status")
         rows = with_stage_key(rows, "current_status", tables, "current_stage_key")
@@ -65,8 +70,9 @@ def fact_application_line(tables: Tables, needs: Needs) -> DataFrame:
     """
     recorded = ["history_id", "joborder_id", "event_at", "status_from", "status_to"]
     if needs("days_in_previous_stage"):
-        events = tables.get("status_events", *recorded, "candidate_id")
-        rows = days_since_previous(events, APPLICATION, "event_at", "history_id", "days_in_previous_stage")
+        events = with_stored_lanes(tables, "status_events", *recorded, "candidate_id")
+        keys, crowded_above = application_keys(events), None if LANE in events.columns else CROWDED_ABOVE
+        rows = days_since_previous(events, keys, "event_at", "history_id", "days_in_previous_stage", crowded_above)
     elif needs("candidate_id", "application_id"):
         rows = tables.get("clean_status_history", *recorded, "candidate_id")
     else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.cleaning.lanes import application_keys, with_stored_lanes
 from hiremart.functions.dates import date_key, weeks_worked
 from hiremart.functions.keys import APPLICATION, application_id, indicator, or_unknown_key
 from hiremart.functions.money import INVOICE, percent_of, to_pennies
@@ -20,7 +21,7 @@ from hiremart.star.keys import (
     with_vacancy_keys,
 )
 from hiremart.star.rates import convert_currency
-from hiremart.tables import Needs, Tables
+from hiremart.tables import LANE, Needs, Tables
 
 PLACEMENT_COLUMNS = (
     "placement_ref",
@@ -64,10 +65,10 @@ _AS_BOOKED = (
 
 def with_fill_dates(placements: DataFrame, tables: Tables) -> DataFrame:
     """Adds `created_date`, when the vacancy opened, and `offer_date`, the candidate's first offer."""
-    offers = tables.get("status_events").where(F.col("status_to") == tables.settings.codes.offer)
-    first_offers = one_per_key(offers, APPLICATION, F.min(F.to_date("event_at")).alias("offer_date"))
+    offers = with_stored_lanes(tables, "status_events").where(F.col("status_to") == tables.settings.codes.offer)
+    first_offers = one_per_key(offers, application_keys(offers), F.min(F.to_date("event_at")).alias("offer_date"))
     opened = tables.get("clean_job_orders").selectExpr("joborder_id", "to_date(created_at) AS created_date")
-    return placements.join(first_offers, APPLICATION, "left").join(opened, "joborder_id", "left")
+    return placements.join(first_offers.drop(LANE), APPLICATION, "left").join(opened, "joborder_id", "left")
 
 
 def fact_placement(tables: Tables, needs: Needs) -> DataFrame:

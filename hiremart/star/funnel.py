@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.cleaning.lanes import application_keys
 from hiremart.functions.dates import date_key, whole_quotient
 from hiremart.functions.keys import APPLICATION, indicator, or_unknown_key
 from hiremart.settings import FunnelCodes
@@ -32,14 +33,17 @@ def first_dates(codes: FunnelCodes) -> list[Column]:
     ]
 
 
-def latest_event(within: str = "") -> Column:
-    """Aggregate: the last event by time, with ties going to the higher history id. `within` prefixes the columns.
+def event_order(within: str = "") -> Column:
+    """An event's time and then its history id as one number, because Spark would sort all rows to compare structs."""
+    since_1970 = F.col(f"{within}event_at") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    micros = whole_quotient(since_1970, F.expr("INTERVAL '0.000001' SECOND"))
+    return micros.cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col(f"{within}history_id")
+
 
-    Time and id are packed into one number, because Spark would sort all rows to find the greatest struct.
-    """
+def latest_event(within: str = "") -> Column:
+    """Aggregate: the last event by time, with ties going to the higher history id. `within` prefixes the columns."""
     at, history_id, status = (F.col(within + name) for name in ("event_at", "history_id", "status_to"))
-    micros = whole_quotient(at - F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.expr("INTERVAL '0.000001' SECOND"))
-    order = micros.cast("decimal(18,0)") * F.lit(Decimal(2**64)) + history_id
+    order = event_order(within)
     return F.struct(
         F.max(at).alias("event_at"),
         F.max_by(history_id, order).alias("history_id"),
@@ -49,7 +53,7 @@ def latest_event(within: str = "") -> Column:
 
 def fold_events(events: DataFrame, codes: FunnelCodes, *more: Column) -> DataFrame:
     """One row per application with its milestone dates, its `latest` event and further aggregates."""
-    return events.groupBy(*APPLICATION).agg(*first_dates(codes), latest_event(), *more)
+    return events.groupBy(*application_keys(events)).agg(*first_dates(codes), latest_event(), *more)
 
 
 def merge_states(states: DataFrame, *more: Column) -> DataFrame:

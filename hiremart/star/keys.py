@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.cleaning.lanes import with_candidate_column
 from hiremart.functions.keys import or_unknown_key
 from hiremart.operators.lookups import resolve_key
 from hiremart.operators.skew import crowded_keys, fits_in_broadcast, salted_lookup
@@ -99,6 +100,10 @@ def _busiest_vacancies(tables: Tables) -> list[int]:
     return [job for (job,) in crowded_keys(tables.get("status_events", "joborder_id"), ["joborder_id"])]
 
 
+def relocation_flags(tables: Tables) -> DataFrame:
+    return tables.get("clean_candidates", "candidate_id", "can_relocate")
+
+
 def with_relocation(rows: DataFrame, tables: Tables) -> DataFrame:
     """Copies `can_relocate` onto a fact. The star holds no personal data, so no candidate dimension."""
-    return rows.join(tables.get("clean_candidates", "candidate_id", "can_relocate"), "candidate_id", "left")
+    return with_candidate_column(rows, relocation_flags(tables), "can_relocate")
