@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +11,17 @@ from hiremart.functions.keys import APPLICATION
 from hiremart.functions.money import CREDIT_NOTE, INVOICE
 from hiremart.quality import reconciliation, rules
 from hiremart.quality.checks import WARN, Accepted, Check, NotNull, References, Rule, Unique
-from hiremart.star.definitions import APPLICATIONS, DIMENSIONS, FACT_COLUMNS, FEES, LINES, PLACEMENTS, dimension_of
+from hiremart.quality.tallies import Probe, Tally
+from hiremart.star.definitions import (
+    APPLICATIONS,
+    DIMENSIONS,
+    FACT_COLUMNS,
+    FEES,
+    LINES,
+    PLACEMENTS,
+    TARGETS,
+    dimension_of,
+)
 from hiremart.tables import Tables
 
 # The agreed values of coded columns.
@@ -67,6 +78,8 @@ REQUIRED_VALUES = (
 
 UNIQUE_KEYS = (
     Unique(*_on("dim_date.date_key")),
+    # An office that is really called 'Unknown' would share its line in reports with the Unknown member.
+    Unique(*_on("dim_office.office_name")),
     Unique(*_on("dim_consultant.consultant_key")),
     Unique(*_on("dim_consultant.email")),
     Unique(*_on("dim_client.client_key")),
@@ -110,6 +123,9 @@ SOURCE_REFERENCES = (
     References("target_user", *_at("clean_targets.user_id"), *_at("clean_users.user_id")),
 )
 
+_HAS_APPLICATION = {
+    fact: References(f"{fact}.application", fact, _PAIR, APPLICATIONS, _PAIR) for fact in (LINES, PLACEMENTS)
+}
 STAR_REFERENCES = (
     *(
         References(*_on(f"{fact}.{key}"), *_at(f"dim_{dimension_of(key)}.{dimension_of(key)}_key"))
@@ -117,7 +133,7 @@ STAR_REFERENCES = (
         for key in columns
         if key.endswith("_key")
     ),
-    *(References(f"{fact}.application", fact, _PAIR, APPLICATIONS, _PAIR) for fact in (LINES, PLACEMENTS)),
+    *_HAS_APPLICATION.values(),
     References(*_on("access_list.team"), *_at("dim_consultant.team")),
     References(
         *_on("access_list.email"),
@@ -177,28 +193,88 @@ def _rows_without(flag: str, report: Callable[[Tables], DataFrame]) -> Callable[
     return lambda tables: report(tables).where(f"NOT {flag}")
 
 
+def _against(source: str, fact: str, *key: str, money: str | None = None) -> Probe:
+    """Sets a fact's rows and money against its source's."""
+    measured = {"reads": (*key, money) if money else key, "money": money}
+    return Probe(fact, key, **measured, parent=Probe(source, key, **measured))
+
+
+def _unreconciled_facts(
+    applications: Tally, lines: Tally, stray_lines: Tally, placements: Tally, targets: Tally, target_months: Tally
+) -> int:
+    lines_faults, target_faults = lines.differing + stray_lines.failures, targets.differing + target_months.failures
+    return sum(map(bool, (applications.differing, lines_faults, placements.differing, target_faults)))
+
+
+FACTS_MATCH_SOURCES = Rule(
+    "facts_match_sources",
+    _rows_without("matches", reconciliation.reconcile_facts),
+    (
+        _against("logged_applications", APPLICATIONS),
+        _against("clean_status_history", LINES),
+        *_HAS_APPLICATION[LINES].probes,
+        _against("clean_placements", PLACEMENTS),
+        _against("clean_targets", TARGETS, money="target_gbp"),
+        *Unique("one_target_a_month", TARGETS, ("date_key", "consultant_key")).probes,
+    ),
+    _unreconciled_facts,
+)
+FEES_MATCH_LEDGER = Rule(
+    "fees_match_ledger",
+    _rows_without("matches", reconciliation.reconcile_fees),
+    (_against("clean_transactions", FEES, "currency", money="net_amount_local"),),
+    attrgetter("differing"),
+)
+
+_SKIPPED_STAGES = {
+    name: Probe(APPLICATIONS, reads=rules.FUNNEL_FLAGS, where=condition)
+    for name, condition in rules.FUNNEL_RULES.items()
+}
+_FREE_PLACEMENTS = Probe("clean_placements", reads=("fee_pct",), where=rules.FEE_NOT_POSITIVE)
+BUSINESS_RULES = (
+    *(Rule(name, rules.skipped_stage(name), (at,), attrgetter("rows"), WARN) for name, at in _SKIPPED_STAGES.items()),
+    Rule(rules.FEE_RULE, rules.fees_not_positive, (_FREE_PLACEMENTS,), attrgetter("rows"), WARN),
+)
+
+_RATES = Probe(
+    "fx_monthly_rates",
+    ("month_start", "currency"),
+    reads=("month_start", "currency", "rate_per_gbp"),
+    where="rate_per_gbp IS NOT NULL",
+)
+_DOCUMENT_MONTH = ("trunc(document_date, 'month')", "currency")
+EVERY_DOCUMENT_HAS_A_RATE = Rule(
+    "every_document_has_a_rate",
+    rules.documents_without_rate,
+    (Probe("clean_transactions", _DOCUMENT_MONTH, reads=("document_date", "currency"), parent=_RATES),),
+    attrgetter("failures"),
+)
+
+_EXECUTIVE_GRANTS = Probe(
+    "access_list", ("team",), reads=("team", "email"), where="email = lower({settings.executive_email!r})"
+)
+EXECUTIVE_SEES_EVERY_TEAM = Rule(
+    "executive_sees_every_team",
+    _rows_without("ceo_can_see", rules.access_coverage),
+    (Probe("dim_consultant", ("team",), reads=("team",), where="team IS NOT NULL", parent=_EXECUTIVE_GRANTS),),
+    attrgetter("missing_values"),
+)
+
 FAMILIES: dict[str, Sequence[Check]] = {
     "check_star_references": STAR_REFERENCES,
     "check_unique": UNIQUE_KEYS,
     "check_source_references": SOURCE_REFERENCES,
     "check_not_null": REQUIRED_VALUES,
-    "reconcile_facts": (Rule("facts_match_sources", _rows_without("matches", reconciliation.reconcile_facts)),),
-    "reconcile_fees": (Rule("fees_match_ledger", _rows_without("matches", reconciliation.reconcile_fees)),),
+    "reconcile_facts": (FACTS_MATCH_SOURCES,),
+    "reconcile_fees": (FEES_MATCH_LEDGER,),
     "check_accepted_values": ACCEPTED_VALUES,
-    "check_business_rules": (
-        *(Rule(name, rules.skipped_stage(name), WARN) for name in rules.FUNNEL_RULES),
-        Rule(rules.FEE_RULE, rules.fees_not_positive, WARN),
-    ),
-    "check_fx_coverage": (Rule("every_document_has_a_rate", rules.documents_without_rate),),
-    "check_access_coverage": (Rule("executive_sees_every_team", _rows_without("ceo_can_see", rules.access_coverage)),),
+    "check_business_rules": BUSINESS_RULES,
+    "check_fx_coverage": (EVERY_DOCUMENT_HAS_A_RATE,),
+    "check_access_coverage": (EXECUTIVE_SEES_EVERY_TEAM,),
     "check_keys_filled": _beyond(REQUIRED_VALUES, NotNull, PRIMARY_KEYS + ANCHORS),
-    "check_keys_unique": (
-        *_beyond(UNIQUE_KEYS, Unique, PRIMARY_KEYS),
-        # An office that is really called 'Unknown' would share its line in reports with the Unknown member.
-        Unique(*_on("dim_office.office_name"), severity=WARN),
-    ),
+    "check_keys_unique": _beyond(UNIQUE_KEYS, Unique, PRIMARY_KEYS),
 }
 
-# Families that guard what the source systems' own keys guarantee, each with the family whose scans it shares.
-# A defect that they find mostly shows in that family too, so they can block a build but are left out of its totals.
-SAFEGUARDS = {"check_keys_filled": "check_not_null", "check_keys_unique": "check_unique"}
+# Families that guard what the source systems' own keys guarantee. A defect that they find mostly shows in another
+# family too, so they can block a build but are left out of its totals.
+SAFEGUARDS = ("check_keys_filled", "check_keys_unique")

@@ -2,21 +2,27 @@
 
 An error means that an assumption of the build is broken, and blocks publication. A warning is a known
 problem in a source, which is reported to its owner and left as it is.
+
+Each check lists its `violations` as a query of their own. To have them only counted, it names the `probes`
+that it needs, and reads its `failures` from their tallies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import KW_ONLY, dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import KW_ONLY, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.quality.tallies import Probe, Tally
 from hiremart.tables import Tables
 
 WARN = "warn"
 ERROR = "error"
 
+Tallies = Mapping[Probe, Tally]
+
 
 def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """The keys without a null that occur more than once, with their `occurrences`."""
@@ -44,15 +50,36 @@ class ColumnCheck:
         """SQL that is true where none of the checked columns is null."""
         return " AND ".join(f"{column} IS NOT NULL" for column in self.columns)
 
+    def rows_where(self, condition: str) -> Probe:
+        return Probe(self.table, reads=(*self.columns, *self.where_on), where=f"({self.where}) AND {condition}")
+
+    @property
+    def by_value(self) -> Probe:
+        return replace(self.rows_where(self.has_value), key=self.columns)
+
 
 @dataclass(frozen=True)
 class NotNull(ColumnCheck):
+    @property
+    def probes(self) -> tuple[Probe]:
+        return (self.rows_where(f"NOT ({self.has_value})"),)
+
+    def failures(self, tallies: Tallies) -> int:
+        return tallies[self.probes[0]].rows
+
     def violations(self, tables: Tables) -> DataFrame:
         return self.covered_rows(tables).where(f"NOT ({self.has_value})")
 
 
 @dataclass(frozen=True)
 class Unique(ColumnCheck):
+    @property
+    def probes(self) -> tuple[Probe]:
+        return (self.by_value,)
+
+    def failures(self, tallies: Tallies) -> int:
+        return tallies[self.by_value].failures
+
     def violations(self, tables: Tables) -> DataFrame:
         return repeated_keys(self.covered_rows(tables), *self.columns)
 
@@ -61,8 +88,19 @@ class Unique(ColumnCheck):
 class Accepted(ColumnCheck):
     values: tuple[str, ...]
 
+    @property
+    def is_unaccepted(self) -> str:
+        return f"{self.columns[0]} NOT IN ({', '.join(map(repr, self.values))})"
+
+    @property
+    def probes(self) -> tuple[Probe]:
+        return (self.rows_where(self.is_unaccepted),)
+
+    def failures(self, tallies: Tallies) -> int:
+        return tallies[self.probes[0]].rows
+
     def violations(self, tables: Tables) -> DataFrame:
-        return self.covered_rows(tables).where(~F.col(self.columns[0]).isin(*self.values))
+        return self.covered_rows(tables).where(self.is_unaccepted)
 
 
 @dataclass(frozen=True)
@@ -70,6 +108,13 @@ class References(ColumnCheck):
     parent: str
     parent_columns: tuple[str, ...]
 
+    @property
+    def probes(self) -> tuple[Probe]:
+        return (replace(self.by_value, parent=ColumnCheck(self.name, self.parent, self.parent_columns).by_value),)
+
+    def failures(self, tallies: Tallies) -> int:
+        return tallies[self.probes[0]].failures
+
     def violations(self, tables: Tables) -> DataFrame:
         parents = tables.get(self.parent, *self.parent_columns).toDF(*self.columns)
         return self.covered_rows(tables).where(self.has_value).join(parents, list(self.columns), "left_anti")
@@ -77,11 +122,16 @@ class References(ColumnCheck):
 
 @dataclass(frozen=True)
 class Rule:
-    """A check that is a query of its own."""
+    """A check that is a query of its own. `count` tells from the tallies of its `probes` how many rows that has."""
 
     name: str
     violations: Callable[[Tables], DataFrame]
+    probes: tuple[Probe, ...]
+    count: Callable[..., int]
     severity: str = ERROR
 
+    def failures(self, tallies: Tallies) -> int:
+        return self.count(*(tallies[probe] for probe in self.probes))
+
 
 Check = NotNull | Unique | Accepted | References | Rule

@@ -1,133 +1,63 @@
-"""Counting the failures of many checks at once.
-
-Running each check as its own query would read a fact a dozen times. Here all checks of one kind share
-one scan per table, and values are counted before they are shuffled, so a hot key travels as one row.
-"""
+"""The checks of one kind as a table of figures, for the people who own the data."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.operators.rows import literal_rows, stack
 from hiremart.quality.checks import Accepted, ColumnCheck, NotNull, References, Unique
-from hiremart.session import concurrently
+from hiremart.quality.tallies import Probe, Tally, tally
 from hiremart.tables import Tables
 
-# Checks under their position in the list that they came from.
-Numbered = Mapping[int, ColumnCheck]
-
-# Any key fits these columns: up to two integers stay integers, and anything else becomes text.
-VALUE = ("first_number", "second_number", "text")
-
 
 def count_nulls(tables: Tables, checks: Sequence[NotNull]) -> DataFrame:
     """Per check: `checked_rows`, and as `failures` those with a null."""
-
-    def counted(rows: DataFrame, numbered: Numbered) -> DataFrame:
-        results = ", ".join(
-            f"struct({number} AS number, count_if({check.where}) AS checked_rows, "
-            f"count_if(({check.where}) AND NOT ({check.has_value})) AS failures)"
-            for number, check in numbered.items()
-        )
-        return rows.selectExpr(f"inline(array({results}))")
-
-    return _named(_scan_each_table(tables, checks, counted), checks)
+    found = tally(tables, (probe for check in checks for probe in (check.rows_where("true"), *check.probes)))
+    checked = [found[check.rows_where("true")].rows for check in checks]
+    return _listed(tables, checks, checked_rows=checked, failures=[check.failures(found) for check in checks])
 
 
 def count_repeats(tables: Tables, checks: Sequence[Unique]) -> DataFrame:
     """Per check: `checked_rows`, `distinct_values`, and as `failures` the values that repeat."""
-    counts = (
-        _value_counts(tables, checks)
-        .groupBy("number")
-        .agg(
-            F.sum("count").alias("checked_rows"),
-            F.count("*").alias("distinct_values"),
-            F.count_if(F.col("count") > 1).alias("failures"),
-        )
-    )
-    return _named(counts, checks)
-
-
-def count_values(tables: Tables, checks: Sequence[Accepted]) -> DataFrame:
-    """Per check and `found_value`: its `row_count`, which are all `failures` if it is not accepted."""
-    number = F.col("number")
-    accepted = F.array_contains(F.lit([list(check.values) for check in checks])[number], F.col("text"))
-    return _value_counts(tables, checks).select(
-        F.lit([check.name for check in checks])[number].alias("check_name"),
-        F.col("text").alias("found_value"),
-        F.lit([check.severity for check in checks])[number].alias("severity"),
-        F.col("count").alias("row_count"),
-        F.when(accepted, 0).otherwise(F.col("count")).alias("failures"),
-    )
+    found = _by_figure(tables, [check.probes[0] for check in checks])
+    return _listed(tables, checks, checked_rows=found.rows, distinct_values=found.values, failures=found.failures)
 
 
 def count_orphans(tables: Tables, checks: Sequence[References]) -> DataFrame:
-    """Per check: `checked_rows`, as `failures` those without a parent, and their `missing_values`.
-
-    The parents' keys are counted in the same scans. A value then has at most one row per check.
-    """
-    targets = [ColumnCheck("parent", check.parent, check.parent_columns) for check in checks]
-    parents = list(dict.fromkeys(targets))
-    parent_of = ", ".join(str(parents.index(target)) for target in (*targets, *parents))
-    same_value = Window.partitionBy(F.expr(f"array({parent_of})[number]"), *VALUE)
-    counts = (
-        _value_counts(tables, [*checks, *parents])
-        .withColumn("orphaned", F.max("number").over(same_value) < len(checks))
-        .groupBy("number")
-        .agg(
-            F.sum("count").alias("checked_rows"),
-            F.expr("sum(IF(orphaned, count, 0))").alias("failures"),
-            F.count_if("orphaned").alias("missing_values"),
-        )
-    )
-    return _named(counts, checks)
-
+    """Per check: `checked_rows`, as `failures` those without a parent, and their `missing_values`."""
+    rows, _, failures, missing_values, _ = _by_figure(tables, [check.probes[0] for check in checks])
+    return _listed(tables, checks, checked_rows=rows, failures=failures, missing_values=missing_values)
 
-def _scan_each_table(
-    tables: Tables, checks: Sequence[ColumnCheck], scan: Callable[[DataFrame, Numbered], DataFrame]
-) -> DataFrame:
-    """Applies `scan` to each checked table together with its checks, and stacks the results."""
 
-    def scanned(table: str) -> DataFrame:
-        numbered = {number: check for number, check in enumerate(checks) if check.table == table}
-        columns = [column for check in numbered.values() for column in (*check.columns, *check.where_on)]
-        return scan(tables.get(table, *columns), numbered)
-
-    return stack(concurrently(tables.spark, scanned, dict.fromkeys(check.table for check in checks)).values())
-
-
-def _value_counts(tables: Tables, checks: Sequence[ColumnCheck]) -> DataFrame:
-    """The `count` of every non-null value among the rows that each check covers."""
+def count_values(tables: Tables, checks: Sequence[Accepted]) -> DataFrame:
+    """Per check and `found_value`: its `row_count`, which are all `failures` if it is not accepted."""
 
-    def values(rows: DataFrame, numbered: Numbered) -> DataFrame:
-        cells = ", ".join(
-            f"IF(({check.where}) AND {check.has_value}, {number}, NULL), {_as_value(check, dict(rows.dtypes))}"
-            for number, check in numbered.items()
+    def counted(check: Accepted) -> DataFrame:
+        rows = tables.get(check.table, *check.columns, *check.where_on).where(f"({check.where}) AND {check.has_value}")
+        return rows.groupBy(*check.columns).count().select(
+            F.lit(check.name).alias("check_name"),
+            F.col(check.columns[0]).cast("string").alias("found_value"),
+            F.lit(check.severity).alias("severity"),
+            F.col("count").alias("row_count"),
+            F.expr(f"IF({check.is_unaccepted}, count, 0L) AS failures"),
         )
-        return rows.selectExpr(f"stack({len(numbered)}, {cells}) AS (number, {', '.join(VALUE)})")
 
-    return _scan_each_table(tables, checks, values).where("number IS NOT NULL").groupBy("number", *VALUE).count()
+    return stack(map(counted, checks))
 
 
-def _as_value(check: ColumnCheck, types: Mapping[str, str]) -> str:
-    """SQL for the three VALUE columns of a check's key."""
-    columns = check.columns
-    integers = len(columns) <= 2 and all(types[column] in ("int", "bigint") for column in columns)
-    if integers and not isinstance(check, Accepted):
-        first, second = (*columns, "0")[:2]
-        return f"bigint({first}), bigint({second}), ''"
-    texts = ", ".join(f"string({column})" for column in columns)
-    return f"0L, 0L, {texts if len(columns) == 1 else f'to_json(array({texts}))'}"
+def _by_figure(tables: Tables, probes: Sequence[Probe]) -> Tally:
+    """Each figure for all the probes, in their order."""
+    found = tally(tables, probes)
+    return Tally(*zip(*(found[probe] for probe in probes)))
 
 
-def _named(counts: DataFrame, checks: Sequence[ColumnCheck]) -> DataFrame:
-    """One row per check, with zeros where there was nothing to count."""
-    names = literal_rows(
-        counts.sparkSession,
-        ({"number": n, "check_name": check.name, "severity": check.severity} for n, check in enumerate(checks)),
-        "number int, check_name string, severity string",
+def _listed(tables: Tables, checks: Sequence[ColumnCheck], **figures: Iterable[int]) -> DataFrame:
+    rows = (
+        {"check_name": check.name, "severity": check.severity, **dict(zip(figures, values))}
+        for check, *values in zip(checks, *figures.values())
     )
-    return names.join(counts, "number", "left").drop("number").fillna(0)
+    schema = ", ".join(["check_name string", "severity string", *(f"{name} bigint" for name in figures)])
+    return literal_rows(tables.spark, rows, schema)

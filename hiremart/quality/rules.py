@@ -20,14 +20,15 @@ FUNNEL_RULES = {
     "offer_without_interview": "reached_offer = 1 AND reached_interview = 0",
     "placed_without_offer": "is_placed = 1 AND reached_offer = 0",
 }
-FEE_RULE = "fee_not_positive"
+FUNNEL_FLAGS = ("reached_interview", "reached_offer", "is_placed")
+FEE_RULE, FEE_NOT_POSITIVE = "fee_not_positive", "fee_pct <= 0"
 
 # The packing that is short enough to read out, but has room for five-digit vacancy ids only.
 SHORT_RADIX = 100_000
 
 
 def _funnel_flags(tables: Tables) -> DataFrame:
-    return tables.get("fact_application", *APPLICATION, "reached_interview", "reached_offer", "is_placed")
+    return tables.get("fact_application", *APPLICATION, *FUNNEL_FLAGS)
 
 
 def skipped_stage(rule: str) -> Callable[[Tables], DataFrame]:
@@ -36,7 +37,7 @@ def skipped_stage(rule: str) -> Callable[[Tables], DataFrame]:
 
 
 def fees_not_positive(tables: Tables) -> DataFrame:
-    return tables.get("clean_placements", *APPLICATION, "placement_ref", "fee_pct").where("fee_pct <= 0")
+    return tables.get("clean_placements", *APPLICATION, "placement_ref", "fee_pct").where(FEE_NOT_POSITIVE)
 
 
 def broken_business_rules(tables: Tables) -> DataFrame:

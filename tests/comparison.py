@@ -57,6 +57,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def metric_totals(collected: DataFrame, node_name: str, metric: str) -> list[int]:
+    """A metric of each node of that name in the plan of a DataFrame that has been collected."""
+    found, pending = [], [collected._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        if name.startswith(node_name):
+            found.append(node.metrics().apply(metric).value())
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        pending += [node.plan()] if name.endswith("QueryStage") else map(children.apply, range(children.size()))
+    return found
+
+
 def assert_matches_sql(result: DataFrame, name: str, folder: str, files: Mapping[str, str] = SQL) -> None:
     columns, rows = run_sql(name, folder, files)
     assert result.dtypes == columns, f"found {result.dtypes}, expected {columns}"

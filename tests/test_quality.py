@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +13,10 @@ from hiremart.quality import reconciliation
 from hiremart.quality.catalogue import FAMILIES, SAFEGUARDS
 from hiremart.quality.checks import ERROR, WARN
 from hiremart.quality.gate import run_checks, violations
+from hiremart.quality.tallies import words_of
 from hiremart.session import concurrently
 from hiremart.warehouse import open_tables
-from tests.comparison import keyed
+from tests.comparison import keyed, plan_of
 from tests.firm import small_firm
 
 
@@ -32,6 +36,15 @@ def test_warnings_do_not_block(spark, good):
     assert verdict.by_check(spark).count() == sum(map(len, FAMILIES.values()))
 
 
+def test_all_families_share_one_scan_of_each_table_and_one_shuffle(configure, good):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    plan = plan_of(words_of(good, [probe for own in FAMILIES.values() for check in own for probe in check.probes]))
+    scans = Counter(re.findall(r"Location: [^]]*/(\w+)]", plan))
+    assert scans.pop("clean_status_history") == 2, "Its applications are counted apart, within its buckets."
+    assert len(scans) == 30 and set(scans.values()) == {1}
+    assert plan.count("Exchange") == 1
+
+
 def test_broken_sources_block(spark, tmp_path):
     firm = small_firm().remove("sec_user_team", team="Unknown").entry("status", 42)
     firm.add("fin_transactions", "I1", "INV", "P1", "14/03/2025", "1", "EUR")
@@ -64,8 +77,7 @@ def test_a_blank_stage_a_month_without_quotes_and_an_office_called_unknown_are_f
     firm.document("fx_rates.json", {"rates": {"2025-03-03": {"EUR": 1.2, "USD": None}, "2025-04-01": {"EUR": 1}}})
     verdict = run_checks(built(open_tables(spark, firm.write_extracts(tmp_path))))
     blanks = ("dim_stage.funnel_stage", "fx_daily_rates.rate_per_gbp", "fx_monthly_rates.rate_per_gbp")
-    assert failures(verdict, ERROR) == dict.fromkeys(blanks, 1)
-    assert failures(verdict, WARN)["dim_office.office_name"] == 1
+    assert failures(verdict, ERROR) == dict.fromkeys([*blanks, "dim_office.office_name"], 1)
 
 
 def test_the_violations_of_every_failed_check_can_be_retrieved(spark, awkward_folder):
@@ -91,3 +103,4 @@ def test_reconciliation_notices_lost_rows_and_changed_money(good):
     assert set(keyed(facts, "fact_name", "matches").values()) == {False}
     assert keyed(facts, "fact_name", "defects")["fact_application_line"] == 1
     assert keyed(reconciliation.reconcile_fees(broken), "currency", "matches") == {"EUR": True, "GBP": False}
+    assert failures(run_checks(broken), ERROR).items() >= {"facts_match_sources": 4, "fees_match_ledger": 1}.items()
