@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremart.analyses import activity, billing, conversion, merges, refunds, targets, vacancies, workforce
+from hiremart.analyses import activity, billing, conversion, exits, merges, refunds, targets, vacancies, workforce
 from hiremart.analyses.targets import STANDARD_PLAN, PlanningAssumptions
 from hiremart.model import open_model
 from hiremart.warehouse import open_tables
@@ -25,6 +25,11 @@ def relocation_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.relocation_conversion(open_model(spark, folder))
 
 
+def exit_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """At which stage each year's applications were lost, and whether agency, client or candidate ended them."""
+    return exits.exit_reasons(open_tables(spark, folder))
+
+
 def fill_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How often a vacancy ends in a placement. Young ones are left out, as they would drag the rate down."""
     return vacancies.fill_rate(open_tables(spark, folder))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremart.plans.layers import built, with_stored_facts
-from hiremart.quality import catalogue, counting, reconciliation, rules
+from hiremart.quality import catalogue, causes, counting, reconciliation, rules
 from hiremart.quality.gate import run_checks
 from hiremart.star.definitions import APPLICATIONS, LINES, PLACEMENTS, TARGETS
 from hiremart.warehouse import open_tables
@@ -69,6 +69,11 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return rules.duplicate_keys(open_tables(spark, folder))
 
 
+def unknown_member_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The blank or unmatched source values that send fact rows to an Unknown member, and the money on those rows."""
+    return causes.unknown_member_causes(open_tables(spark, folder))
+
+
 def application_ids(spark: SparkSession, folder: str, radix: int = rules.SHORT_RADIX) -> DataFrame:
     """Each application's short packed id, and where that packing stops being safe."""
     return rules.application_ids(open_tables(spark, folder), radix)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.analyses import activity, billing, conversion, refunds, targets, vacancies, workforce
+from hiremart.analyses import activity, billing, conversion, exits, refunds, targets, vacancies, workforce
 from hiremart.functions.money import TOTAL
 from hiremart.model import Model
 from hiremart.model.attributes import attribute, links_of
@@ -78,6 +78,7 @@ REPORTS = {
     "attainment_distribution": Report(targets.attainment_distribution, (FEES, TARGETS)),
     "reporting_line_income": Report(workforce.reporting_line_income, (FEES,)),
     "ramp_up_curve": _unsliced(workforce.ramp_up_curve),
+    "exit_reasons": _unsliced(exits.exit_reasons),
     "fill_rate": _unsliced(vacancies.fill_rate),
     "vacancy_status": _unsliced(vacancies.vacancy_status),
     "working_days_to_fill": Report(lambda model: vacancies.working_days_to_fill(model.tables, visible_tables(model))),
