@@ -16,10 +16,12 @@ from hiremart.incremental.applications import ApplicationSnapshot
 from hiremart.incremental.bronze import load_modified
 from hiremart.incremental.finance import FeeLedger, PlacementStore
 from hiremart.model import ATTRIBUTES, FUNNEL_METRICS, MEASURES, open_model
+from hiremart.plans.comparison import compare_exports
 from hiremart.plans.export import export_warehouse, summarise_export
 from hiremart.plans.layers import build_gold, build_silver, load_bronze
 from hiremart.plans.refresh import refresh
 from hiremart.plans.summaries import summarise_bronze, summarise_silver, summarise_star
+from hiremart.plans.totals import build_totals, summarise_totals
 from hiremart.quality.gate import run_checks, violations
 from hiremart.reports.requests import Request, answer
 from hiremart.reports.serving import serve
@@ -102,6 +104,16 @@ def _export(spark: SparkSession, args: Namespace) -> int:
     return _deliver(summarise_export(export_warehouse(spark, args.warehouse, args.export)), args)
 
 
+def _compare(spark: SparkSession, args: Namespace) -> int:
+    """Show whether each table of the second export holds the same rows as in the first."""
+    return _deliver(compare_exports(spark, args.first, args.second), args)
+
+
+def _totals(spark: SparkSession, args: Namespace) -> int:
+    """Store monthly totals beside the star of a warehouse or export. Reports use them until it is rebuilt."""
+    return _deliver(summarise_totals(build_totals(spark, args.folder)), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> int:
     """Run a named table, check, report or analysis."""
     queries = named_queries()
@@ -204,6 +216,8 @@ def _parser() -> ArgumentParser:
     command("check", _check, "warehouse")
     command("violations", _violations, "folder", "family", "check")
     command("export", _export, "warehouse", "export")
+    command("compare", _compare, "first", "second")
+    command("totals", _totals, "folder")
     command("superseded", _superseded, "folder")
     command("load-modified", _load_modified, "sources", "store")
 

@@ -3,6 +3,8 @@
 Each fact is first reduced to sums by its integer keys, in a single scan. Only those sums meet the
 dimensions, so a hot vacancy or client is one row by the time it is joined. Facts are then stacked,
 never joined to each other, and one fact's figures cannot depend on another's row count.
+
+Where stored monthly totals can give the same sums, they are read instead of the fact.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.dates import first_of_month_key
 from hiremart.model.attributes import SHORT_LISTS, attribute, links_of
 from hiremart.model.measures import MEASURES, Total, add_up, evaluate, totals_behind
+from hiremart.model.monthly import stored_totals
 from hiremart.model.selection import Model
 from hiremart.operators.grouping import Groupings, aggregate_by_each, columns_of
 from hiremart.operators.lookups import join_null_safe, with_constants
@@ -67,14 +70,14 @@ def _labelled_sums(model: Model, totals: Mapping[str, Total], by: Sequence[str])
     """Partial sums with their labels, filed under the attributes that their facts are related to."""
     facts = dict.fromkeys(total.fact for total in totals.values())
     # Analysing a fact's plan from its raw sources is slow enough to be worth doing side by side.
-    planned = concurrently(model.tables.spark, lambda fact: _sums_by_key(model, fact, totals, by), facts)
+    planned = concurrently(model.tables.spark, lambda fact: sums_by_key(model, fact, totals, by), facts)
     sums: dict[tuple[str, ...], list[DataFrame]] = {}
     for fact, rows in planned.items():
         sums.setdefault(_related(fact, by), []).append(rows)
     return {related: model.label(stack(parts), related) for related, parts in sums.items()}
 
 
-def _sums_by_key(model: Model, fact: str, totals: Mapping[str, Total], by: Sequence[str]) -> DataFrame:
+def sums_by_key(model: Model, fact: str, totals: Mapping[str, Total], by: Sequence[str]) -> DataFrame:
     """One fact's selected rows, summed by the links of the attributes that it is related to."""
     totals, by = {name: total for name, total in totals.items() if total.fact == fact}, _related(fact, by)
     filtered = [link for link in model.filtered_links if link in links_of(fact)]
@@ -87,7 +90,9 @@ def _sums_by_key(model: Model, fact: str, totals: Mapping[str, Total], by: Seque
     of_vacancy = [link for link in links if from_log and link in DIMENSION_KEYS]
     own = list(dict.fromkeys(_JOB if link in of_vacancy else link for link in links))
 
-    rows = model.restrict(_linked_values(model, fact, totals, list(dict.fromkeys(own + in_scan))), in_scan)
+    if (rows := stored_totals(model, fact, totals, by)) is None:
+        rows = _linked_values(model, fact, totals, list(dict.fromkeys(own + in_scan)))
+    rows = model.restrict(rows, in_scan)
     by_month = all(name in MONTH_ATTRIBUTES for name in by if attribute(name).dimension == "date")
     keys = [first_of_month_key(link).alias(link) if link == "date_key" and by_month else link for link in own]
     sums = with_vacancy_keys(rows.groupBy(*keys).agg(*add_up(totals)), of_vacancy, model.tables)

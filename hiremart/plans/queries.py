@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremart.model import open_model
-from hiremart.plans.export import export_warehouse, summarise_export
+from hiremart.plans.export import build_and_export, summarise_export
 from hiremart.plans.layers import build_gold, build_silver
 from hiremart.plans.summaries import summarise_silver, summarise_star
+from hiremart.plans.totals import build_totals, summarise_totals
 from hiremart.reports.performance import firm_measures
 from hiremart.session import work_folder
-from hiremart.sources.releases import Release
 from hiremart.warehouse import open_tables
 
 
@@ -33,17 +33,18 @@ def gold_build(spark: SparkSession, folder: str, warehouse_dir: str | None = Non
 
 def star_export(spark: SparkSession, folder: str, export_dir: str | None = None) -> DataFrame:
     """Builds and exports the star, whatever the checks would say, and shows what the files hold."""
-    return summarise_export(_build_and_export(spark, folder, export_dir or work_folder(spark, "export")))
+    return summarise_export(build_and_export(open_tables(spark, folder), export_dir or work_folder(spark, "export")))
 
 
 def model_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Loads an export of the star as the reporting model, and evaluates its measures for the whole firm."""
     export_dir = work_folder(spark, "export")
-    _build_and_export(spark, folder, export_dir)
+    build_and_export(open_tables(spark, folder), export_dir)
     return firm_measures(open_model(spark, export_dir))
 
 
-def _build_and_export(spark: SparkSession, folder: str, export_dir: str) -> Release:
-    warehouse_dir = work_folder(spark, "warehouse")
+def monthly_totals(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Stores the star with the monthly totals that spare reports its facts, and shows their rows and control sums."""
+    warehouse_dir = warehouse_dir or work_folder(spark, "warehouse")
     build_gold(open_tables(spark, folder), warehouse_dir)
-    return export_warehouse(spark, warehouse_dir, export_dir)
+    return summarise_totals(build_totals(spark, warehouse_dir))

@@ -18,6 +18,8 @@ from hiremart.tables import Reader, Tables
 
 # The layers of a warehouse folder: sources as text, typed tables and the star.
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
+# Where a warehouse or an export keeps monthly totals of its star.
+TOTALS = "totals"
 
 DEFINITIONS = {**cleaning.DEFINITIONS, **star.DEFINITIONS}
 
@@ -45,7 +47,8 @@ def open_warehouse(spark: SparkSession, folder: str, settings: Settings | None =
             stored.update(release.readers())
     if not stored:
         raise FileNotFoundError(f"No warehouse layer up to {up_to} has been built in {folder}.")
-    return tables_over(spark, stored, settings)
+    tables = tables_over(spark, stored, settings)
+    return _with_totals(tables, folder, release) if release and up_to == GOLD else tables
 
 
 def exported_tables(release: Release, settings: Settings | None = None) -> Tables:
@@ -59,7 +62,21 @@ def exported_tables(release: Release, settings: Settings | None = None) -> Table
 
 def open_export(spark: SparkSession, folder: str, settings: Settings | None = None) -> Tables:
     """The star that was last published to an export folder."""
-    return exported_tables(current_release(spark, folder).wherever_it_stands(), settings)
+    release = current_release(spark, folder)
+    return _with_totals(exported_tables(release.wherever_it_stands(), settings), folder, release)
+
+
+def open_star(spark: SparkSession, folder: str) -> tuple[Release, Tables]:
+    """The current star of an export or a warehouse, and its tables without any totals."""
+    if export := latest_release(spark, folder):
+        return export, exported_tables(export.wherever_it_stands())
+    gold = current_release(spark, f"{folder}/{GOLD}")
+    return gold, tables_over(spark, gold.readers())
+
+
+def totals_stamp(star: Release, settings: Settings) -> list:
+    """Everything that the monthly totals of a star depend on."""
+    return [star.name, *settings.codes]
 
 
 def open_tables(spark: SparkSession, folder: str, settings: Settings | None = None) -> Tables:
@@ -72,3 +89,9 @@ def open_tables(spark: SparkSession, folder: str, settings: Settings | None = No
     if any(map(contents.has, LAYERS)):
         return open_warehouse(spark, folder, settings)
     return tables_over(spark, extract_readers(spark, folder), settings)
+
+
+def _with_totals(tables: Tables, folder: str, star: Release) -> Tables:
+    totals = latest_release(tables.spark, f"{folder}/{TOTALS}")
+    is_current = totals and totals.notes["stamp"] == totals_stamp(star, tables.settings)
+    return tables.with_summaries(totals.readers()) if is_current else tables

@@ -37,6 +37,7 @@ def largest_task_share(rows: DataFrame) -> float:
 def test_no_query_pairs_all_rows_or_leaves_the_jvm(spark, sample_folder):
     queries = named_queries()
     stored_first = {"quality_gate", "check_results", "silver_build", "gold_build", "star_export", "model_measures"}
+    stored_first.add("monthly_totals")
     plans = concurrently(spark, lambda name: plan_of(queries[name](spark, sample_folder)), set(queries) - stored_first)
     unwanted = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
     assert [name for name, plan in plans.items() if unwanted.search(plan)] == []
