@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 import string
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
+LEAST_DIGITS = 5
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -23,8 +24,11 @@ _DIGIT_GROUP = r"(?:\([0-9]++\)|[0-9]++)"
 _CANDIDATE = re.compile(
     rf"(?<![\w.%+@-])(?:\+?{_DIGIT_GROUP}(?:[ .-]{_DIGIT_GROUP})++|(?:[^\W0-9]|[.%+-])*+[0-9@])[\w.%+@-]*+"
 )
-_LEAST_DIGITS = 5
-_CONTEXT_CHARS = 60
+# A word of context is letters or digits with the punctuation after them, or punctuation alone. Two are read from either
+# side of a mention within its line, those on the left from the reversed text.
+_ALPHANUMERIC, _MARKS, _BLANKS = r"(?:[^\W0-9]++|[0-9]++)?", r"[^\w\s]*+", r"[^\S\n]*+"
+_TWO_WORDS = re.compile(f"{_BLANKS}({_ALPHANUMERIC}{_MARKS})" * 2)
+_TWO_WORDS_REVERSED = re.compile(f"{_BLANKS}({_MARKS}{_ALPHANUMERIC})" * 2)
 
 
 class Mention(NamedTuple):
@@ -46,15 +50,15 @@ def seed_mentions(text: str) -> list[Mention]:
     return found
 
 
-def mentions(text: str) -> list[Mention]:
-    """The seeds, and every other stretch with several digits or an inner at sign that no seed covers."""
+def mentions(text: str, least_digits: int = LEAST_DIGITS) -> list[Mention]:
+    """The seeds, and every other stretch with enough digits or an inner at sign that no seed covers."""
     seeds = sorted(seed_mentions(text))
     starts, covered_to = [seed.start for seed in seeds], [0, *accumulate((seed.end for seed in seeds), max)]
     unproven = []
     for match in _CANDIDATE.finditer(text):
         value = match[0].rstrip(".%+@-_")
         start, end = match.start(), match.start() + len(value)
-        if ("@" in value[1:] or len(_digits(value)) >= _LEAST_DIGITS) and end > covered_to[bisect_right(starts, start)]:
+        if ("@" in value[1:] or len(_digits(value)) >= least_digits) and end > covered_to[bisect_right(starts, start)]:
             unproven.append(Mention(start, end, None))
     return seeds + unproven
 
@@ -66,23 +70,24 @@ def is_look_alike(value: str) -> bool:
     return bool(_CARD.fullmatch(value)) and len(_digits(value)) in _CARD_DIGITS and not _is_card(value)
 
 
-def patterns(text: str, mention: Mention) -> list[str]:
-    """The lexical patterns that a mention fits: its spelling, and its slot among the words of its line."""
-    value = text[mention.start : mention.end]
-    left = _context(text[max(mention.start - _CONTEXT_CHARS, 0) : mention.start].rpartition("\n")[2])
-    right = _context(text[mention.end : mention.end + _CONTEXT_CHARS].partition("\n")[0])
-    slot = "<address>" if "@" in value else "<code>" if any(map(str.isalpha, value)) else "<number>"
-    spelling = re.sub(r"[^\W0-9]+", "a", re.sub("[0-9]", "9", value))
-    around = [
-        " ".join([*left[len(left) - before :], slot, *right[:after]])
-        for before, after in ((1, 0), (2, 0), (1, 1), (0, 2))
-        if before <= len(left) and after <= len(right)
-    ]
-    return [f"[{spelling}]", *around]
-
-
-def _context(text: str) -> list[str]:
-    return re.sub("[0-9]", "9", text.lower()).split()
+def patterns(text: str, found: Iterable[Mention]) -> Iterator[list[str]]:
+    """The lexical patterns that each mention fits: its spelling, and its slot among the whole words of its line."""
+    reversed_text = text[::-1]
+    for start, end, _ in found:
+        value, right = text[start:end], _context(_TWO_WORDS.match(text, end).groups())
+        left = _context(word[::-1] for word in _TWO_WORDS_REVERSED.match(reversed_text, len(text) - start).group(2, 1))
+        slot = "<address>" if "@" in value else "<code>" if any(map(str.isalpha, value)) else "<number>"
+        spelling = re.sub(r"[^\W0-9]+", "a", re.sub("[0-9]", "9", value))
+        around = [
+            " ".join([*left[len(left) - before :], slot, *right[:after]])
+            for before, after in ((1, 0), (2, 0), (1, 1), (0, 2))
+            if before <= len(left) and after <= len(right)
+        ]
+        yield [f"[{spelling}]", *around]
+
+
+def _context(words: Iterable[str]) -> list[str]:
+    return [re.sub("[0-9]", "9", word.lower()) for word in words if word]
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:

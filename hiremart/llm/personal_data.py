@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hiremart.llm.arrays import text_chunks
 from hiremart.llm.corpus import texts, unique_documents
-from hiremart.llm.identifiers import is_look_alike, mentions, patterns
+from hiremart.llm.identifiers import LEAST_DIGITS, is_look_alike, mentions, patterns
 from hiremart.llm.scratch import Scratch, stored
 from hiremart.llm.spreading import spread_join
 
@@ -41,25 +42,30 @@ class Bootstrap:
     """How readily trust spreads.
 
     A pattern needs `least_support` known identifiers, and is scored as if it also had `doubt` wrong ones.
-    Patterns and identifiers are accepted from `least_confidence` on, for at most `passes` passes.
+    Patterns and identifiers are accepted from `least_confidence` on. Passes go on until one discovers nothing,
+    unless a number of `passes` is given. Without an at sign, an identifier has `least_digits` or more, which
+    keeps years, prices and page numbers out.
     """
 
     least_support: int = 5
     doubt: float = 2.0
     least_confidence: float = 0.6
-    passes: int = 3
+    passes: int | None = None
+    least_digits: int = LEAST_DIGITS
 
 
 def find_personal_data(docs: DataFrame, known: DataFrame | None = None, rules: Bootstrap = Bootstrap()) -> DataFrame:
     """Each `doc_id` with its `spans` in reading order: `start`, `end`, `kind`, `confidence` and `well_formed`.
 
     Positions are code points, with the end excluded. Well-formed spans are always returned, and seed the search
-    together with any `known` identifiers (`value`, `kind`). Where kinds tie, the first by name wins. A null
-    or empty text has no spans. Rows without an id are left out, and a repeated id counts once.
+    together with any `known` identifiers (`value`, `kind`). Where kinds tie, the first by name wins.
+
+    Texts of any length are searched whole, and a null or empty one has no spans. Rows without an id are left out, and
+    a repeated id counts once. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     corpus = texts(unique_documents(docs))
     with Scratch(docs.sparkSession) as scratch:
-        found = scratch.store(_mentions(corpus))
+        found = scratch.store(_mentions(corpus, rules.least_digits))
         well_formed = found.where(F.col("kind").isNotNull())
         seeds = well_formed.select("value", "kind")
         if known is not None:
@@ -76,14 +82,15 @@ def find_personal_data(docs: DataFrame, known: DataFrame | None = None, rules: B
     return corpus.join(spans, "doc_id", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def _mentions(corpus: DataFrame) -> DataFrame:
+def _mentions(corpus: DataFrame, least_digits: int) -> DataFrame:
     def find_mentions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             rows = []
             for doc_id, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist()):
-                for mention in mentions(text):
+                found = mentions(text, least_digits)
+                for mention, fitting in zip(found, patterns(text, found)):
                     value = text[mention.start : mention.end]
-                    rows.append((doc_id, *mention, value.lower(), is_look_alike(value), patterns(text, mention)))
+                    rows.append((doc_id, *mention, value.lower(), is_look_alike(value), fitting))
             if rows:
                 yield pa.record_batch(list(zip(*rows)), schema=_MENTIONS)
 
@@ -97,7 +104,7 @@ def _bootstrapped(seeds: DataFrame, edges: DataFrame, rules: Bootstrap, scratch:
     sizes = scratch.store(edges.groupBy("pattern").count().where(F.col("count") > rules.least_support))
     edges = scratch.store(spread_join(edges, sizes, ["pattern"], counts=sizes).withColumnRenamed("count", "size"))
     confident = F.col("confidence") >= rules.least_confidence
-    for _ in range(rules.passes):
+    for _ in islice(count(), rules.passes):
         labelled = scratch.store(spread_join(edges, believed, ["value"], "left"))
         evidence = labelled.where(F.col("kind").isNotNull()).groupBy("pattern", "size", "kind")
         precision = F.round(F.sum("confidence") / (F.col("size") + rules.doubt), 9)
@@ -111,7 +118,7 @@ def _bootstrapped(seeds: DataFrame, edges: DataFrame, rules: Bootstrap, scratch:
         discovered = scratch.store(_likeliest(votes.agg(any_right.alias("confidence")).where(confident)))
         if discovered.isEmpty():
             break
-        believed = believed.union(discovered)
+        believed = scratch.store(believed.union(discovered))
     return believed
 
 

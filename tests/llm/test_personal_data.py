@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hiremart.llm import queries
-from hiremart.llm.identifiers import mentions, seed_mentions
+from hiremart.llm.identifiers import mentions, patterns, seed_mentions
 from hiremart.llm.personal_data import Bootstrap, find_personal_data
 from tests.llm.samples import by_id, frame, odd_rows, one_per_id, table_rows
 
@@ -45,6 +47,53 @@ def test_very_long_runs_are_read_in_linear_time(unit):
     assert len(mentions(unit * 100_000 + "@")) <= 100_000
 
 
+def test_context_is_whole_words_of_one_line_however_long_they_are():
+    long, listing = "Kontaktaufnahme" * 9, "55501," * 50_000
+    text = f"above\n{long}: 555-0100 ext.\nbelow"
+    assert list(patterns(text, mentions(text))) == [
+        ["[999-9999]", f"{long.lower()}: <number>", f"{long.lower()}: <number> ext."]
+    ]
+    assert max(len(pattern) for fitting in patterns(listing, mentions(listing)) for pattern in fitting) < 30
+
+
+def test_how_many_digits_make_an_identifier_is_a_setting():
+    assert mentions("room 4711") == [] and mentions("room 4711", least_digits=4) == [(5, 9, None)]
+
+
+def phones_by_plain_bootstrap(texts: list[str], rules: Bootstrap) -> list[dict[str, float]]:
+    """The confidence in the seeds, and in what each pass discovers, for texts whose only seeds are phone numbers."""
+    values_of, passes = defaultdict(set), [{}]
+    for text in texts:
+        passes[0].update({text[start:end]: 1.0 for start, end, _ in seed_mentions(text)})
+        for (start, end, _), fitting in zip(mentions(text), patterns(text, mentions(text))):
+            for pattern in fitting:
+                values_of[pattern].add(text[start:end])
+    believed: dict[str, float] = {}
+    while passes[-1]:
+        believed |= passes[-1]
+        doubts = defaultdict(list)
+        for values in values_of.values():
+            known = [believed[value] for value in values & believed.keys()]
+            trust = sum(known) / (len(values) + rules.doubt)
+            if len(known) >= rules.least_support and trust >= rules.least_confidence:
+                for value in values - believed.keys():
+                    doubts[value].append(1 - trust)
+        passes.append({value: 1 - math.prod(own) for value, own in doubts.items()})
+    return passes[:-1]
+
+
+def test_passes_go_on_until_nothing_is_left_to_discover(spark):
+    formats = ["+44 20 7946 {:04}", "555-{:04}", "66.{:04}", "7{:05}", "8-8-{:04}"]
+    numbers = [[form.format(n) for n in range(size)] for form, size in zip(formats, (100, 50, 25, 12, 5))]
+    cues = ("please call {} right now", "just dial {} at once", "do ring {} by noon", "or text {} any time")
+    texts = [cue.format(value) for step, cue in enumerate(cues) for value in numbers[step] + numbers[step + 1]]
+    passes = phones_by_plain_bootstrap(texts, Bootstrap())
+    assert list(map(sorted, passes)) == numbers
+    found = by_id(find_personal_data(frame(spark, enumerate(texts))))
+    spans = {texts[doc_id][span.start : span.end]: span.confidence for doc_id in found for span in found[doc_id].spans}
+    assert spans == pytest.approx({value: trust for discovered in passes for value, trust in discovered.items()})
+
+
 def contact_pages() -> list[tuple]:
     """Local numbers that stand where international ones do, then under a heading of their own beside short ones."""
     texts = [f"please call +44 20 7946 0{number:03} today" for number in range(60)]
