@@ -2,6 +2,9 @@
 
 Words score above zero and tags below. How far comes from labelled pages: it is the log-odds that such a
 token, in such a container, lies in the main text. One scan then finds the run of tokens with the highest sum.
+
+What looks like page furniture is scored as one tag, unless labelled pages show that furniture of its name holds
+main text.
 """
 
 from __future__ import annotations
@@ -9,18 +12,21 @@ from __future__ import annotations
 import math
 from collections import ChainMap, Counter
 from collections.abc import Iterable, Iterator, MutableMapping
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.llm.corpus import whole_text
-from hiremart.llm.markup import INLINE, LINK_TEXT, PROSE, TEXT, Token, plain_text, tokens
+from hiremart.llm.markup import FURNITURE, INLINE, LINK_TEXT, PROSE, TEXT, Token, plain_text, tokens
 from hiremart.llm.scratch import Scratch, stored
 from hiremart.llm.spreading import salted_join
 
 MOST_FEATURES = 100_000
 ANYWHERE = "*"
+# The kind under which words are counted by the name of the furniture that they lie in.
+FURNITURE_TEXT = "#furniture-text"
 
 # Log-odds by kind of token and container.
 Weights = MutableMapping[tuple[str, str], float]
@@ -30,6 +36,7 @@ _FEATURE = ["kind", "container"]
 _PRIORS = {
     TEXT: 1.0,
     LINK_TEXT: 0.1,
+    FURNITURE_TEXT: -3.0,
     **dict.fromkeys(INLINE | PROSE, -0.02),
     **dict.fromkeys(("article", "main", "body"), -10.0),
 }
@@ -51,7 +58,8 @@ class SplitWeights(dict):
 def labelled_by_markup(pages: DataFrame) -> DataFrame:
     """The pages that label themselves, by having just one `article` element, or else one `main`.
 
-    Each has its `html`, and the `start` and `end` of that element's content in code points.
+    Each has its `html`, and the `start` and `end` of that element's content in code points. Such labels are
+    `by_markup`, and so don't vouch for the adverts and forms that lie inside the element.
     """
 
     @F.arrow_udf("array<struct<start: long, end: long>>")
@@ -59,7 +67,8 @@ def labelled_by_markup(pages: DataFrame) -> DataFrame:
         region = pa.struct({"start": pa.int64(), "end": pa.int64()})
         return pa.array([_marked_regions(page.as_py()) for page in htmls], pa.list_(region))
 
-    return pages.select(whole_text("html").alias("html")).select("html", F.inline(find_region("html")))
+    marked = pages.select(whole_text("html").alias("html")).select("html", F.inline(find_region("html")))
+    return marked.withColumn("by_markup", F.lit(True))
 
 
 def learn_weights(labelled: DataFrame, most_features: int = MOST_FEATURES) -> Weights:
@@ -73,13 +82,19 @@ def learn_weights(labelled: DataFrame, most_features: int = MOST_FEATURES) -> We
     def count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter[tuple[str, str, bool]] = Counter()
-            for page, start, end in zip(batch["html"], batch["start"].to_pylist(), batch["end"].to_pylist()):
-                for token in tokens(page.as_py()):
-                    seen[token.kind, token.container, start <= token.offset < end] += _size(token)
+            for page, label in zip(batch["html"], batch.drop_columns("html").to_pylist()):
+                sequence, region = tokens(page.as_py()), range(label["start"], label["end"])
+                for token in _without_furniture(sequence, {}):
+                    seen[token.kind, token.container, token.offset in region] += token.size
+                for token in () if label["by_markup"] else sequence:
+                    if token.text and token.region.furniture:
+                        seen[FURNITURE_TEXT, token.region.furniture, token.offset in region] += token.size
             if seen:
                 yield pa.record_batch([*zip(*seen), list(seen.values())], ["kind", "container", "inside", "count"])
 
-    usable = labelled.dropna(subset=["html", "start", "end"]).select(whole_text("html").alias("html"), "start", "end")
+    by_markup = "by_markup" if "by_markup" in labelled.columns else F.lit(False).alias("by_markup")
+    usable = labelled.dropna(subset=["html", "start", "end"])
+    usable = usable.select(whole_text("html").alias("html"), "start", "end", by_markup)
     sightings = usable.mapInArrow(count_features, "kind string, container string, inside boolean, count long")
     counts = (
         sightings.withColumn("container", F.explode(F.array("container", F.lit(ANYWHERE))))
@@ -96,27 +111,23 @@ def learn_weights(labelled: DataFrame, most_features: int = MOST_FEATURES) -> We
         return SplitWeights(weights, stored(counts.join(frequent, _FEATURE, "left_anti"), "rare-features"))
 
 
-def main_text(html: Column, weights: Weights) -> Column:
-    """A page's main text on one line, with references decoded and white space collapsed. Null gives empty text."""
-    if isinstance(weights, SplitWeights):
-        raise ValueError("Some of these weights need a join, which a column cannot make. Use extract_main_text.")
+def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
+    """For every row, repeated or without an id too: `page_id`, `url`, its main `text` on one line, and `n_chars`.
+
+    References are decoded and white space is collapsed. Of regions that tie, the first is taken. Pages of any length
+    are read whole; a null one, or one without words outside its furniture, has empty text. Other columns are ignored,
+    whatever their names. An empty table gives no rows. The model may be of any size.
+    """
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:
-        return pa.array([_main_text(page.as_py() or "", weights) for page in htmls], pa.string())
-
-    return extract(html)
-
+        return pa.array([_main_text(page.as_py(), weights) for page in htmls], pa.string())
 
-def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
-    """For every row, repeated or without an id too: `page_id`, `url`, its `main_text` as `text`, and `n_chars`.
-
-    A page without words outside its furniture has empty text. Of regions that tie, the first is taken.
-    """
+    pages = pages.select("page_id", "url", whole_text("html").alias("html"))
     if isinstance(weights, SplitWeights):
-        extracted = _extracted_by_join(pages.select("page_id", "url", whole_text("html").alias("html")), weights)
+        extracted = _extracted_by_join(pages, weights)
     else:
-        extracted = pages.select("page_id", "url", main_text(whole_text("html"), weights).alias("text"))
+        extracted = pages.select("page_id", "url", extract("html").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -147,7 +158,9 @@ def _extracted_by_join(pages: DataFrame, weights: SplitWeights) -> DataFrame:
     frequent = dict(weights)
 
     def rare_in(page: str) -> list[tuple[str, str]]:
-        seen = {(kind, token.container) for token in tokens(page) for kind in (token.kind, TEXT)}
+        sequence = tokens(page)
+        seen = {(kind, token.container) for token in sequence for kind in (token.kind, TEXT, FURNITURE)}
+        seen |= {(FURNITURE_TEXT, token.region.furniture) for token in sequence}
         return sorted(feature for feature in seen | {(kind, ANYWHERE) for kind, _ in seen} if feature not in frequent)
 
     @F.arrow_udf("array<struct<kind: string, container: string>>")
@@ -170,8 +183,17 @@ def _extracted_by_join(pages: DataFrame, weights: SplitWeights) -> DataFrame:
     )
 
 
+def _without_furniture(sequence: Iterable[Token], weights: Weights) -> Iterator[Token]:
+    """One token stands for each piece of furniture whose words the weights don't take for main text."""
+    for name, run in groupby(sequence, lambda token: token.region.furniture):
+        if name and _log_odds(weights, FURNITURE_TEXT, name) <= 0:
+            yield Token(FURNITURE, *next(run)[1:4])
+        else:
+            yield from run
+
+
 def _main_text(page: str, weights: Weights) -> str:
-    sequence = list(tokens(page))
+    sequence = list(_without_furniture(tokens(page), weights))
     # Beside a marked article, a container without a name holds only clutter. Elsewhere it may hold the article.
     if not any(token.kind in _MARKS for token in sequence):
         sequence = [token if "." in token.container else token._replace(container=ANYWHERE) for token in sequence]
@@ -183,30 +205,25 @@ def _score(token: Token, weights: Weights) -> float:
         return min(max(sign * _log_odds(weights, kind, token.container), _LEAST_WEIGHT), most)
 
     if token.kind in (TEXT, LINK_TEXT):
-        return _size(token) * weight(token.kind, 1, _MOST_WORD_WEIGHT)
+        return token.size * weight(token.kind, 1, _MOST_WORD_WEIGHT)
     if (name := token.kind.lstrip("/")) in INLINE or name in PROSE:
         return -weight(token.kind, -1, weight(TEXT, 1, _MOST_WORD_WEIGHT) / _PROSE_TAGS_PER_WORD)
     return -weight(token.kind, -1, _MOST_TAG_WEIGHT)
 
 
-def _size(token: Token) -> int:
-    """A tag counts once and a text once per word. Scripts without spaces count a word per twelve characters."""
-    if token.kind not in (TEXT, LINK_TEXT):
-        return 1
-    words = token.text.split()
-    return max(len(words), sum(map(len, words)) // 12)
-
-
 def _log_odds(weights: Weights, kind: str, container: str) -> float:
     """A word's share on the labelled pages says how cluttered they are, and nothing about an unseen container."""
     prior = _PRIORS.get(kind.lstrip("/"), _LAYOUT_PRIOR)
-    general = prior if kind == TEXT else weights.get((kind, ANYWHERE), prior)
+    general = prior if kind in (TEXT, FURNITURE_TEXT) else weights.get((kind, ANYWHERE), prior)
+    if kind == LINK_TEXT:
+        # Links inside the labelled articles must not make a case for the lists of links on other pages.
+        general = min(general, prior)
     return general if container == ANYWHERE else weights.get((kind, container), general)
 
 
 def _marked_regions(page: str) -> list[tuple[int, int]]:
     """The one region that a page marks, or none."""
-    sequence = list(tokens(page))
+    sequence = [token for token in tokens(page) if not token.region.furniture]
     for name in _MARKS:
         starts = [token.offset for token in sequence if token.kind == name]
         if starts:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 TEXT, LINK_TEXT, FURNITURE = "#text", "#link", "#furniture"
@@ -24,20 +26,34 @@ _SELF_CLOSING = frozenset(["/", " /", '"/', "'/"])
 _IN_HEAD = frozenset("base link meta noscript template".split())
 _ENDED_BY_ITS_LIKE = frozenset("a dd dt li option p td th tr".split())
 
+# Elements whose content is never read as part of a page.
+_UNREAD = frozenset("button head noscript select svg template".split())
+
 # Page furniture, by element and by the words that sites use for it in class, id and role.
-_FURNITURE_ELEMENTS = frozenset("aside button dialog footer form head menu nav noscript select svg template".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+_FURNITURE_ELEMENTS = frozenset("aside dialog footer menu nav".split())
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary consent "
+    "contentinfo cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar topbar".split()
 )
 _HEADER_WORDS = frozenset("head header".split())
+# Words that give only a shape or a place, so that "ad-slot" is still an ad, whereas "related-work" is work.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content inner item items left links list panel posts "
+    "right section slot stories text thread top unit widget wrap wrapper".split()
+)
 # Names with these words describe content or its surroundings, as in "has-sidebar" or "entry-header".
 _MODIFIER_WORDS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _NEVER_FURNITURE = frozenset("body html main".split())
-# Names that agree in this many characters share a weight, which bounds the size of a model.
+_INSIDE_PARAGRAPHS = INLINE | _VOID | _UNREAD | _FURNITURE_ELEMENTS | {"form"}
+
+# How much an element looks like furniture: a part of its name hints at it, its name says so, or it is beyond doubt.
+_PLAIN, _HINTED, _NAMED, _CERTAIN = range(4)
+# A hinted element with fewer words than this is not taken for running text.
+_LEAST_PROSE_WORDS = 20
+# A longer name is replaced by its digest.
 _NAME_CHARS = 64
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -48,31 +64,54 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
+_LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+@dataclass(eq=False)
+class Region:
+    """The page, or an element that marks content or looks like furniture, with the words that lie in it.
+
+    `furniture` names the piece of furniture that it is presumed to be or to lie in, if any.
+    """
+
+    parent: Region | None
+    tag: str = ""
+    name: str = ""
+    suspicion: int = _PLAIN
+    words: int = 0
+    link_words: int = 0
+    furniture: str = ""
+
+
 class Token(NamedTuple):
     """A tag such as `p` or `/p`, a run of `TEXT` or `LINK_TEXT`, or a whole piece of `FURNITURE`.
 
-    `container` names the innermost container around it, and `offset` is where it starts in the page.
+    `container` names the innermost container around it, and `offset` is where it starts in the page. The `size` of a
+    text is its number of words, or for scripts without spaces a twelfth of its characters.
     """
 
     kind: str
     container: str
     offset: int
+    region: Region
     text: str = ""
+    size: int = 1
 
 
 class _Element(NamedTuple):
     name: str
     container: str
-    furniture: bool
-    in_article: bool
+    region: Region
+    unread: bool = False
+    in_article: bool = False
 
 
-def tokens(page: str) -> Iterator[Token]:
-    """The page in order. Comments, scripts and styles vanish, and furniture counts as markup, words and all."""
-    stack, open_count = [_Element("", "", False, False)], Counter()
+def tokens(page: str) -> list[Token]:
+    """The page in order. Comments, scripts and styles vanish, and what is hidden or never read is one token."""
+    regions, found = [Region(None)], []
+    stack, open_count = [_Element("", "", regions[0])], Counter()
 
     def close(name: str) -> _Element:
         while True:
@@ -81,33 +120,45 @@ def tokens(page: str) -> Iterator[Token]:
             if element.name == name:
                 return element
 
-    def words(start: int, end: int) -> Token:
-        return Token(LINK_TEXT if open_count["a"] else TEXT, stack[-1].container, start, _decoded(page[start:end]))
+    def add_words(start: int, end: int) -> None:
+        (_, container, region, *_), text = stack[-1], _decoded(page[start:end])
+        words = text.split()
+        size = max(len(words), len("".join(words)) // 12)
+        if open_count["a"]:
+            region.link_words += size
+        else:
+            region.words += size
+        found.append(Token(LINK_TEXT if open_count["a"] else TEXT, container, start, region, text, size))
 
     position = 0
     for match in _MARKUP.finditer(page):
-        if position < match.start() and not stack[-1].furniture:
-            yield words(position, match.start())
-        position, name = match.end(), (match["name"] or "")[:_NAME_CHARS].lower()
-        if match["slash"]:
-            if not (close(name) if open_count[name] else stack[-1]).furniture:
-                yield Token(f"/{name}", stack[-1].container, match.start())
+        start, (slash, name, attributes) = match.start(), match.group("slash", "name", "attributes")
+        if position < start and not stack[-1].unread:
+            add_words(position, start)
+        position, name = match.end(), name and _shortened(name.lower())
+        if slash:
+            if not (closed := close(name) if open_count[name] else stack[-1]).unread:
+                found.append(Token(f"/{name}", stack[-1].container, start, closed.region))
         elif name:
             if open_count["head"] and name not in _IN_HEAD:
                 close("head")
-            if open_count["p"] and name not in INLINE and name not in _VOID and name not in _FURNITURE_ELEMENTS:
+            if open_count["p"] and name not in _INSIDE_PARAGRAPHS:
                 close("p")
             if name in _ENDED_BY_ITS_LIKE and stack[-1].name == name:
                 close(name)
             parent = stack[-1]
-            element = _element(name, match["attributes"], parent)
-            if not parent.furniture:
-                yield Token(FURNITURE if element.furniture else name, parent.container, match.start())
-            if name not in _VOID and match["attributes"][-2:] not in _SELF_CLOSING:
+            element = _element(name, attributes, parent)
+            if element.region is not parent.region:
+                regions.append(element.region)
+            if not parent.unread:
+                found.append(Token(FURNITURE if element.unread else name, parent.container, start, element.region))
+            if name not in _VOID and attributes[-2:] not in _SELF_CLOSING:
                 stack.append(element)
                 open_count[name] += 1
-    if position < len(page) and not stack[-1].furniture:
-        yield words(position, len(page))
+    if position < len(page) and not stack[-1].unread:
+        add_words(position, len(page))
+    _presume_furniture(regions)
+    return found
 
 
 def plain_text(run: Iterable[Token]) -> str:
@@ -121,22 +172,68 @@ def _decoded(text: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
 
 
+def _shortened(name: str) -> str:
+    return name if len(name) <= _NAME_CHARS else hashlib.sha256(name.encode()).hexdigest()
+
+
 def _element(name: str, attribute_text: str, parent: _Element) -> _Element:
-    is_plain = not attribute_text and name != "header" and (name in INLINE or name in PROSE)
-    if is_plain or (parent.furniture and name not in _NEVER_FURNITURE):
+    is_running_text = name in INLINE or name in PROSE
+    is_plain = is_running_text and name != "header" and not _TELLING_ATTRIBUTE.search(attribute_text)
+    if is_plain or (parent.unread and name not in _NEVER_FURNITURE):
         return _Element(name, *parent[1:])
-    attributes = {key: "".join(values) for key, *values in _ATTRIBUTE.findall(attribute_text)}
-    attributes = {key.lower(): value for key, value in attributes.items()}
+    attributes = {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(attribute_text)}
     labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    named = [[word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)] for label in labels]
-    words = {word for label in named if _MODIFIER_WORDS.isdisjoint(label) for word in label}
+    named = [[word.lower() for word in _LABEL_WORD.findall(label)] for label in labels]
+    own_name = f"{name}.{_shortened('-'.join(named[0]))}" if named else name
+    container = parent.container if is_running_text else own_name
+    if name in _NEVER_FURNITURE:
+        return _Element(name, container, Region(parent.region, name), False, parent.in_article)
 
-    in_article = parent.in_article or name == "article" or not _ARTICLE_WORDS.isdisjoint(words)
-    page_header = not in_article and (name == "header" or not _HEADER_WORDS.isdisjoint(words))
+    named = [label for label in named if _MODIFIER_WORDS.isdisjoint(label)]
+    in_article = parent.in_article or name == "article" or not all(map(_ARTICLE_WORDS.isdisjoint, named))
+    suspicion = _suspicion(name, named, in_article)
+    region = Region(parent.region, name, own_name, suspicion) if suspicion or name == "article" else parent.region
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    furniture = name in _FURNITURE_ELEMENTS or page_header or hidden or not _FURNITURE_WORDS.isdisjoint(words)
-    own_name = f"{name}.{'-'.join(named[0])}" if named else name
-    container = parent.container if name in INLINE or name in PROSE else own_name[:_NAME_CHARS]
-    if name in _NEVER_FURNITURE:
-        return _Element(name, container, False, parent.in_article)
-    return _Element(name, container, furniture, in_article)
+    return _Element(name, container, region, hidden or name in _UNREAD, in_article)
+
+
+def _suspicion(name: str, labels: Sequence[Sequence[str]], in_article: bool) -> int:
+    """A label says what its last word says, not counting those for layout. Its other words only hint."""
+    words = {word for label in labels for word in label}
+    heads = {next((word for word in label[::-1] if word not in _LAYOUT_WORDS), "") for label in labels}
+    if name in _FURNITURE_ELEMENTS or not _COMMENT_WORDS.isdisjoint(heads):
+        return _CERTAIN
+    out_of_place = name == "form" if in_article else name == "header" or not _HEADER_WORDS.isdisjoint(words)
+    if out_of_place or not _FURNITURE_WORDS.isdisjoint(heads):
+        return _NAMED
+    may_wrap_content = not in_article and (name == "form" or "widget" in words)
+    return _HINTED if may_wrap_content or not _FURNITURE_WORDS.isdisjoint(words) else _PLAIN
+
+
+def _presume_furniture(regions: Sequence[Region]) -> None:
+    """Whatever looks like furniture is presumed to be, but for the page's article and hinted running text.
+
+    The article is the longest that lies in no named furniture, or else one that does and rivals the rest of the page.
+    Running text counts inside the article; on a page without one, it must make up most of `main`, or of the page.
+    """
+    page, *inner = regions
+    for region in reversed(inner):
+        if region.suspicion < _NAMED:
+            region.parent.words += region.words
+            region.parent.link_words += region.link_words
+    worst = {page: _PLAIN}
+    for region in inner:
+        worst[region] = _PLAIN if region.tag in _NEVER_FURNITURE else max(region.suspicion, worst[region.parent])
+    articles = [region for region in inner if region.tag == "article" and worst[region] < _CERTAIN]
+    credible = [region for region in articles if worst[region] < _NAMED or 2 * region.words > page.words]
+    article = max(credible, key=lambda region: (worst[region] < _NAMED, region.words), default=None)
+
+    home = article or next((region for region in inner if region.tag == "main"), page)
+    at_home = {home}
+    for region in inner:
+        if region.parent in at_home:
+            at_home.add(region)
+        belongs = region in at_home and (home is article or 3 * region.words > 2 * home.words)
+        is_content = region.suspicion == _HINTED and belongs and region.words >= _LEAST_PROSE_WORDS + region.link_words
+        if region is not article and region.tag not in _NEVER_FURNITURE:
+            region.furniture = region.name if region.suspicion and not is_content else region.parent.furniture

@@ -40,6 +40,14 @@ CASES = [
     (f"<div><a>Home</a></div><div><a>News</a></div><div><p>{STORY}</p></div><div>Imprint</div>", STORY),
     (f"<div><ul>{'<li><a href=/>More news</a>' * 9}</ul></div><div><h1>Hi</h1><p>{STORY}<p>Bye", f"Hi {STORY} Bye"),
     (f"<form><div><p>{FILLER}</p></div><main><p>{STORY} <a href=/>more</a></main></form>", f"{STORY} more"),
+    (f"<div class=content-sidebar-wrap><article><p>{STORY}</article><div class=sidebar>{FILLER}</div></div>", STORY),
+    (f"<article class='post comments-open'><p>{STORY}</article><article class=user-comment>{FILLER}</article>", STORY),
+    (f"<article><div class=elementor-widget-container><p>{STORY}</div></article><div class=widget>{FILLER}", STORY),
+    (f"<form><article><p>{STORY}</p></article></form>", STORY),
+    (f"<article><p>{STORY}</p><section id=related-work><p>{STORY}</p></section></article>", f"{STORY} {STORY}"),
+    (f"<article><p>{STORY}<div class=related-reading>See {'<a href=/>more news</a>' * 20}</div></article>", STORY),
+    (f"<form><nav>Home</nav><div><p>{STORY}</p></div></form>", STORY),
+    (f"<div><p>{STORY}</p></div><div id=comments><article>{FILLER}</article></div><aside><article>{FILLER}", STORY),
     (f"<article>{f'<p>{STORY}</p>' * 5000}</article>", " ".join([STORY] * 5000)),
 ]
 
@@ -90,6 +98,18 @@ def test_labelled_pages_teach_what_no_name_gives_away(spark):
     assert texts_of(extract_main_text(held_out, weights)) == stories[30:] != texts_of(extract_main_text(held_out, {}))
 
 
+@pytest.mark.parametrize("most_features", [0, 1000])
+def test_labelled_pages_overrule_a_furniture_word_and_tell_long_names_apart(spark, most_features):
+    long_name = "x" * 64
+    befores = [f"<div class=menu>{FILLER}</div><div class=notice>"]
+    befores.append(f"<div class={long_name}a>{FILLER}</div><div class={long_name}b>")
+    rows = [(f"{before}{STORY}</div>", len(before), len(before + STORY)) for before in befores]
+    weights = learn_weights(spark.createDataFrame(rows * 10, "html string, start long, end long"), most_features)
+    frame = pages(spark, [row[0] for row in rows])
+    assert texts_of(extract_main_text(frame, {})) == ["", f"{FILLER} {STORY}"]
+    assert texts_of(extract_main_text(frame, weights)) == [STORY, STORY]
+
+
 @pytest.mark.parametrize("most_features", [0, 3])
 def test_features_beyond_those_held_in_memory_keep_their_weight(spark, most_features):
     sides = [(f"<div class=x{name}><p>{FILLER}</p></div><div class=y{name}>", "</div>") for name in "abc"]
