@@ -59,6 +59,8 @@ def score_ppm(docs: DataFrame, model: ContextTrie, most_broadcast: int = MOST_BR
 
     A null or empty text is just the end mark, and a model trained on nothing finds all bytes equally likely.
     Rows without an id are left out, and a repeated id counts once. `most_broadcast` affects only the speed.
+
+    Texts of any length are scored whole. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
 
     def code_lengths(grams: DataFrame) -> DataFrame:

@@ -42,6 +42,8 @@ def dedup_lines(docs: DataFrame, percent: int = 80, rarity_bits: int = RARITY_BI
     `percent` or more. Earlier means a smaller id, or higher up in the same text. Lines without words always
     stay, and a null text stays null with no lines. Rows without an id are left out, and a repeated id counts
     once. `rarity_bits` sizes the table that orders the words, which affects only the speed.
+
+    Texts of any length are read whole. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     docs = unique_documents(docs).select("doc_id", "text")
     return _rewritten(docs, Jaccard(percent), rarity_bits).select("doc_id", "text", "n_lines", "removed_lines")

@@ -33,6 +33,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, most_epoch
 
     Null is a source of its own. A source without a positive weight gives nothing, and repeated weights add up.
     A null text has no words. Rows without an id are left out, a repeated id counts once, and ids break ties.
+
+    Texts of any length are sized whole. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     return _plan(unique_documents(docs), weights, share, most_epochs, seed)
 

@@ -37,6 +37,8 @@ def near_duplicate_classes(
     is one shingle. Two documents link when their Jaccard similarity is `percent` or more. A text that is
     null or has no words links with nothing. Rows without an id are left out, and a repeated id counts once.
     `rarity_bits` sizes the table that orders the shingles, which affects only the speed.
+
+    Texts of any length are read whole. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     return _classes(texts(unique_documents(docs)), shingle_words, Jaccard(percent), rarity_bits)
 

@@ -57,7 +57,8 @@ def top_inner_products(
 
     Both tables have `vec_id` and an integer `vector`. Ties go to the smaller id. Rows with a null id, vector or
     component take no part, and a repeated id counts once. Shorter vectors are padded with zeros. A score
-    beyond 64 bits becomes the nearest one that fits. If either side is empty, so is the result.
+    beyond 64 bits becomes the nearest one that fits. If either side is empty, so is the result. Vectors of any
+    length are used whole, and other columns are ignored, whatever their names.
     """
     spark = data.sparkSession
     with Scratch(spark) as scratch:

@@ -79,13 +79,14 @@ def calibrate(docs: DataFrame, labels: DataFrame, policy: QualityPolicy = Qualit
 def assess_quality(docs: DataFrame, calibration: Calibration) -> DataFrame:
     """For every row: `doc_id`, the `signals.COUNTS`, `base_failed`, the calibrated `failed_rules`, and `kept`.
 
-    A null or empty text has no words and fails the base rules. A signal exactly on its cutoff passes.
+    A null or empty text has no words and fails the base rules. A signal exactly on its cutoff passes. Texts of any
+    length are counted whole. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     return _assessed(docs, calibration).select("doc_id", "counts.*", "base_failed", "failed_rules", "kept")
 
 
 def drop_low_quality(docs: DataFrame, calibration: Calibration) -> DataFrame:
-    """The rows that `assess_quality` keeps, with all their columns."""
+    """The rows that `assess_quality` keeps, with all their columns, whatever their names."""
     return _assessed(docs, calibration).where("kept").select("row.*")
 
 

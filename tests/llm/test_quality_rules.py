@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import string
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
 from hiremart.llm import queries
 from hiremart.llm.binomial import upper_bound
-from hiremart.llm.quality import assess_quality, calibrate, drop_low_quality
+from hiremart.llm.quality import GRID, LADDER, assess_quality, calibrate, drop_low_quality
 from tests.comparison import assert_same_rows
 from tests.llm.samples import by_id, frame, odd_rows, prose, table_rows, words_of
 
@@ -66,6 +68,43 @@ def test_only_proven_strata_get_cutoffs_and_the_bound_is_corrected_for_all_four(
         assert row.risk_bound <= 0.05
 
 
+def steps_by_brute_force(text: str) -> dict[str, int]:
+    _, words, characters, symbols, repeated_lines, repeated_words, _ = base_by_brute_force(None, text)
+    classes = {"punctuation": string.punctuation, "capitals": string.ascii_uppercase, "digits": string.digits}
+    counts = {name: sum(map(text.count, own)) for name, own in classes.items()}
+    counts |= {"symbols": symbols, "short_words": words, "long_words": characters - words}
+    shares = {name: count / characters for name, count in counts.items()}
+    shares |= {"repeated_lines": repeated_lines / len(text.splitlines()), "repeated_words": repeated_words / words}
+    return {name: math.ceil(share * GRID) for name, share in shares.items()}
+
+
+def test_cutoffs_and_rungs_equal_a_plain_version(spark, calibration):
+    docs, labels = labelled_corpus()
+    held_out = {doc_id for (doc_id,) in spark.range(len(docs)).where("pmod(xxhash64(id), 100) < 70").collect()}
+    proposing, testing = [], {lang: [] for _, _, lang in docs}
+    for (doc_id, text, lang), (_, good, _) in zip(docs, labels):
+        if doc_id != 1 and not base_by_brute_force(doc_id, text)[-1]:
+            (testing[lang] if doc_id in held_out else proposing).append((steps_by_brute_force(text), good))
+
+    def best_cutoff(signal: str, price: int) -> int:
+        seen = Counter((steps[signal], good) for steps, good in proposing).items()
+        gains = [sum(n * (-price if good else 1) for (step, good), n in seen if step > at) for at in range(GRID + 1)]
+        best = [at for at, gain in enumerate(gains) if 0 < gain == max(gains)]
+        return best[len(best) // 2] if best else GRID
+
+    cutoffs = {name: [*accumulate((best_cutoff(name, price) for price in LADDER), min)] for name in proposing[0][0]}
+    assert calibration.cutoffs == cutoffs
+    errors = {lang: [] for lang in testing}
+    for lang, rows in testing.items():
+        for rung in range(len(LADDER)):
+            fates = Counter((good, any(steps[name] > cutoffs[name][rung] for name in steps)) for steps, good in rows)
+            if upper_bound(fates[1, True], fates[1, True] + fates[1, False], 0.05 / len(testing)) > 0.05:
+                break
+            errors[lang].append(fates[1, True] + fates[0, False])
+    rungs = {lang: passed.index(min(passed)) for lang, passed in errors.items() if passed}
+    assert {row.stratum: row.rung for row in calibration.strata.collect()} == rungs
+
+
 def test_junk_goes_only_where_that_is_proven_to_spare_good_documents(spark, calibration):
     rows, _ = labelled_corpus()
     docs = frame(spark, rows)
