@@ -1,143 +1,107 @@
-"""Exact alignment of a text with one source, and the bounds that say where it is worth trying.
-
-An edit spoils at most q runs of q words, so a passage of n words with e edits shares n - q * e - (q - 1) such runs
-with its source (Jokinen and Ukkonen, 1991). Every filter here follows from that, and none can lose a passage.
-"""
+"""What counts as a passage, and the exact search for the best one through each of many exact matches at once."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 
-from hiremart.llm.chaining import Match
-
-# The hashes of a text's runs of words, in reading order, by the length of the run.
-Runs = dict[int, np.ndarray]
+# A score that no alignment falls to, and that can still be doubled and packed above an index of 32 bits.
+_HOPELESS = -(2**29)
 
 
 @dataclass(frozen=True)
-class Agreement:
-    """The rule: `least_words` or more, first and last word as in the source, and `percent` of the longer unedited."""
+class PassageRules:
+    """A passage has `least_words` or more, of which `percent` agree with its source in an alignment.
 
-    least_words: int
-    percent: int
+    Its first and last words agree, and no more than `longest_gap` words in a row lie outside unedited runs of
+    `seed_words`. Every passage has runs of four at 80 percent; longer seeds are cheaper and overlook dense edits.
+    """
 
-    @cached_property
-    def anchor_words(self) -> int:
-        """The length of the unedited run that every passage is sure to have."""
-        return max(width for width in range(1, self.least_words + 1) if self.fewest_shared(width) > 0)
+    least_words: int = 50
+    percent: int = 80
+    seed_words: int = 4
+    longest_gap: int = 40
 
-    @property
-    def probe_words(self) -> int:
-        """A shorter run, of which a passage keeps so many that the most frequent need not be looked up."""
-        return max(self.anchor_words - 1, 1)
+    def __post_init__(self) -> None:
+        if not 0 < self.percent <= 100:
+            raise ValueError("The agreement must be above 0 and at most 100 percent.")
+        if not 1 < self.seed_words <= self.least_words:
+            raise ValueError("A seed has at least two words, and no more than a passage.")
 
     @property
-    def filter_words(self) -> int:
-        """A still shorter run, which rules out more between two given texts."""
-        return min(self.anchor_words, 2)
+    def reach(self) -> int:
+        """How far from an exact match agreement can make up for edits, so that a long copy cannot pay for any text."""
+        return self.least_words + self.longest_gap
 
     def fewest_shared(self, width: int) -> int:
-        return -(-self.least_words * self._share(width) // 100) - (width - 1)
-
-    def possible(self, shared: np.ndarray, width: int, in_source: bool = False) -> np.ndarray:
-        """Which runs of `width` words lie in a stretch with enough `shared` ones to be a passage, or its source."""
-        least = self.least_words * self.percent // 100 if in_source else self.least_words
-        share, at = self._share(width), np.arange(len(shared))
-        credit = np.concatenate(([0], np.cumsum(100 * shared - share)))
-        needed = credit[:-1] - (100 - share) * (width - 1)
-        ends = len(shared) - np.maximum.accumulate(credit[::-1]).searchsorted(needed)
-        return np.maximum.accumulate(np.where(ends - at > least - width, ends, 0)) > at
-
-    def passages(self, text: Runs, source: Runs, gone: np.ndarray) -> Iterator[Match]:
-        """The best passage through each shared anchor that has a word not yet `gone`. Marks their words as gone."""
-        width, short = self.anchor_words, self.filter_words
-        inside = self.possible(among(text[short], source[short]), short)
-        wanted = np.flatnonzero(inside[: len(text[width])] & open_runs(gone, width))
-        if not len(wanted) or not len(wanted := wanted[among(text[width][wanted], source[width])]):
-            return
-        source_inside = self.possible(among(source[short], text[short][inside]), short, in_source=True)
-        if not source_inside.any():
-            return
-        failed: set[tuple[int, int]] = set()
-        for at in wanted.tolist():
-            for source_at in np.flatnonzero(source[width] == text[width][at]).tolist():
-                if gone[at : at + width].all():
-                    break
-                if source_inside[source_at] and (at - 1, source_at - 1) not in failed:
-                    sides = _sides(text[1], inside, at, short), _sides(source[1], source_inside, source_at, short)
-                    if passage := self._best_through(at, source_at, *sides):
-                        gone[passage.start : passage.end] = True
-                        yield passage
-                        break
-                failed.add((at, source_at))
-
-    def _share(self, width: int) -> int:
-        return 100 - width * (100 - self.percent)
-
-    def _best_through(self, at: int, source_at: int, sides: tuple, source_sides: tuple) -> Match | None:
-        """Of the alignments through an anchor that are long enough, the one that most exceeds the share."""
-        reach = min(sum(map(len, sides)), sum(map(len, source_sides))) * 100 // self.percent
-        left, right = (self._ends(own[:reach], other[:reach]) for own, other in zip(sides, source_sides))
-        for before, after in zip(left, right):
-            best_from = list(accumulate(after[::-1], max))[::-1]
-            fitting = [
-                (first[0] + best_from[rest][0], first, best_from[rest])
-                for first in before
-                if (rest := max(self.least_words + 1 - first[1], self.anchor_words)) < len(best_from)
-            ]
-            if fitting and (best := max(fitting))[0] >= 100 - self.percent:
-                _, (_, back, source_back, edits), (_, on, source_on, more) = best
-                return Match(at + 1 - back, at + on, source_at + 1 - source_back, source_at + source_on, edits + more)
-        return None
-
-    def _ends(self, words: np.ndarray, others: np.ndarray) -> list[list[tuple]]:
-        """By number of words, the best alignment of the beginnings that ends in an agreeing word.
-
-        Each has its score, both lengths and its edits. The first list scores by the length in the text, the second
-        by that in the source. A row of the edit table is held as the bits where it rises and falls (Myers, 1999).
-        """
-        places, bits = defaultdict(list), defaultdict(int)
-        for place, other in enumerate(others.tolist()):
-            places[other].append(place)
-            bits[other] |= 1 << place
-        by_text, by_source = ([(-np.inf, 0, 0, 0)] * (len(words) + 1) for _ in range(2))
-        rises = whole = (1 << len(others)) - 1
-        falls, allowance = 0, 100 - self.percent
-        for length, word in enumerate(words.tolist(), 1):
-            for place in places.get(word, ()):
-                earlier = (1 << place) - 1
-                edits = length - 1 + (rises & earlier).bit_count() - (falls & earlier).bit_count()
-                if (score := allowance * length - 100 * edits) > by_text[length][0]:
-                    by_text[length] = score, length, place + 1, edits
-                if (score := allowance * (place + 1) - 100 * edits) > by_source[length][0]:
-                    by_source[length] = score, length, place + 1, edits
-            equal = bits.get(word, 0)
-            level = (((equal & rises) + rises) ^ rises) | equal | falls
-            up, down = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
-            rises, falls = (down | ~(level | up)) & whole, up & level & whole
-        return [by_text, by_source]
-
-
-def among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """`np.isin` without its fixed cost, for `others` that are not empty."""
-    others = np.sort(others)
-    return others.take(others.searchsorted(keys), mode="clip") == keys
-
-
-def open_runs(gone: np.ndarray, width: int) -> np.ndarray:
-    """Which runs of `width` words have a word that is not gone."""
-    left = np.concatenate(([0], np.cumsum(~gone)))
-    return left[width:] > left[:-width]
-
-
-def _sides(words: np.ndarray, inside: np.ndarray, at: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words from `at` backwards and forwards, as far as the runs of `width` words are `inside`."""
-    outside = np.concatenate(([-1], np.flatnonzero(~inside), [len(inside)]))
-    following = outside.searchsorted(at)
-    return words[outside[following - 1] + 1 : at + 1][::-1], words[at : outside[following] + width - 1]
+        """How many runs of `width` words a passage keeps: an edit spoils that many (Jokinen and Ukkonen, 1991)."""
+        share = 100 - width * (100 - self.percent)
+        return max(-(-self.least_words * share // 100) - (width - 1), 1)
+
+
+class Flanked(NamedTuple):
+    """Stretches of `words`, each of which may grow back to its `floor` and on to its `ceiling`."""
+
+    words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    floor: np.ndarray | int
+    ceiling: np.ndarray | int
+
+    def flanks(self, reach: int, filler: int) -> np.ndarray:
+        """One column for the words before each stretch, read backwards, and then one for those after each."""
+        steps = np.arange(reach)[:, None]
+        back, on = self.starts - 1 - steps, self.ends + steps
+        inside = np.hstack((back >= self.floor, on < self.ceiling))
+        flanks = np.where(inside, self.words.take(np.hstack((back, on)), mode="clip"), filler)
+        return flanks[: max(inside.any(axis=1).sum(), 1)]
+
+
+def best_through(text: Flanked, source: Flanked, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the exact matches lie in a passage, and for each the one that most exceeds the share of agreement.
+
+    A passage is a row of its start and end, those in the source, and its edits.
+    """
+    count, allowance, matched = len(text.starts), 100 - rules.percent, text.ends - text.starts
+    source_reach = rules.reach * 100 // rules.percent
+    flank, length, source_length, edits = _ends(text.flanks(rules.reach, 0), source.flanks(source_reach, 1))
+
+    # The share is of the longer side, so every end is scored by its length in the text and by that in the source.
+    best = np.full((2, 2 * count, rules.reach + 1), _HOPELESS << 32)
+    for by_length, measured in zip(best, (length, source_length)):
+        scored = (allowance * measured - 100 * edits) << 32 | np.arange(len(flank))
+        np.maximum.at(by_length.ravel(), flank * (rules.reach + 1) + length, scored)
+    from_length_on = np.maximum.accumulate(best[:, count:, ::-1], axis=2)[:, :, ::-1]
+    lacking = np.maximum(rules.least_words - matched[:, None] - np.arange(rules.reach + 1), 0)
+    before, after = np.hstack(best[:, :count]), np.hstack(np.take_along_axis(from_length_on, lacking[None], axis=2))
+
+    totals = (before >> 32) + (after >> 32) + allowance * matched[:, None]
+    found = np.flatnonzero(totals.max(axis=1) >= 0)
+    back, on = (ends[found, totals[found].argmax(axis=1)] & (2**32 - 1) for ends in (before, after))
+    own = text.starts[found] - length[back], text.ends[found] + length[on]
+    other = source.starts[found] - source_length[back], source.ends[found] + source_length[on]
+    return found, np.column_stack((*own, *other, edits[back] + edits[on]))
+
+
+def _ends(words: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The beginnings of each pair of columns that are empty or end in the same word: column, both lengths, edits.
+
+    All edit tables are filled together, one antidiagonal at a time.
+    """
+    height, width, count = len(words) + 1, len(others) + 1, words.shape[1]
+    differ = np.ones((height, width, count), bool)
+    differ[0, 0] = False
+    np.not_equal(words[:, None], others, out=differ[1:, 1:])
+    edits = np.empty(differ.shape, np.min_scalar_type(height + width))
+    edits[:, 0], edits[0] = np.arange(height)[:, None], np.arange(width)[:, None]
+    cells, costs, step = edits.reshape(-1, count), differ.reshape(-1, count).view(np.uint8), width - 1
+    for total in range(2, height + width - 1):
+        start, stop = total + max(total - step, 1) * step, total + min(total - 1, height - 1) * step + 1
+        skipped = np.minimum(cells[start - 1 : stop - 1 : step], cells[start - width : stop - width : step]) + 1
+        paired = cells[start - width - 1 : stop - width - 1 : step] + costs[start:stop:step]
+        np.minimum(skipped, paired, out=cells[start:stop:step])
+    agreeing = np.flatnonzero(~differ)
+    length, source_length, column = np.unravel_index(agreeing, differ.shape)
+    return column, length, source_length, edits.take(agreeing).astype(np.int64)

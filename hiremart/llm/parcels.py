@@ -11,54 +11,39 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hiremart.llm.arrays import run_starts
 
-PARCELS = "bucket long, width long, length long, data binary"
-_ROWS_HELD = 2**19
+PARCELS = pa.schema({"bucket": pa.int64(), "width": pa.int64(), "length": pa.int64(), "data": pa.binary()})
 
 
-def parcel(bucket: int, table: np.ndarray) -> dict:
-    """Bytes of the same significance are put side by side, where they compress well."""
-    planes = np.ascontiguousarray(table, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    data = pa.compress(planes, "zstd", asbytes=True)
-    return {"bucket": bucket, "width": table.shape[0], "length": table.shape[1], "data": data}
-
+def dealt(table: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """The rows in one parcel for each of their buckets, which are numbers of 32 bits."""
+    order = np.sort(buckets << 32 | np.arange(len(buckets)))
+    firsts = np.flatnonzero(run_starts(order >> 32))
+    parts = np.split(table.take(order & (2**32 - 1), axis=1), firsts[1:], axis=1)
+    return pa.RecordBatch.from_pylist(list(map(_parcel, (order[firsts] >> 32).tolist(), parts)), PARCELS)
 
-def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
-    """Each parcel's row, and its table."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            planes = np.frombuffer(pa.decompress(row["data"], 8 * row["width"] * row["length"], "zstd"), np.uint8)
-            yield row, np.stack(planes.reshape(8, -1), axis=1).view("<i8").reshape(row["width"], -1)
 
+def by_bucket(parcels: DataFrame, work: Callable[[int, np.ndarray], pa.RecordBatch], schema: pa.Schema) -> DataFrame:
+    """What `work` makes of each bucket and the table of all its rows."""
 
-def dealt(tables: Iterable[np.ndarray], bucket_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """The rows of the tables in parcels, by the bucket of their first column."""
-
-    def wrapped(table: np.ndarray) -> pa.RecordBatch:
-        order = np.sort(bucket_of(table[0]) << 32 | np.arange(table.shape[1]))
-        firsts = np.flatnonzero(run_starts(order >> 32))
-        parts = np.split(table.take(order & (2**32 - 1), axis=1), firsts[1:], axis=1)
-        return pa.RecordBatch.from_pylist(list(map(parcel, (order[firsts] >> 32).tolist(), parts)))
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for bucket, parts in groupby(rows, key=lambda row: row["bucket"]):
+            yield work(bucket, np.hstack(list(map(_opened, parts))))
 
-    held, rows = [], 0
-    for table in tables:
-        held.append(table)
-        if (rows := rows + table.shape[1]) >= _ROWS_HELD:
-            yield wrapped(np.hstack(held))
-            held, rows = [], 0
-    if rows:
-        yield wrapped(np.hstack(held))
+    return parcels.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(gather, from_arrow_schema(schema))
 
 
-def by_bucket(
-    parcels: DataFrame, work: Callable[[int, np.ndarray], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """What `work` makes of each bucket and the table of all its rows."""
+def _parcel(bucket: int, table: np.ndarray) -> dict:
+    """Bytes of the same significance are put side by side, where they compress well."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(table, "<i8").view(np.uint8).reshape(-1, 8).T)
+    data = pa.compress(planes.ravel(), "zstd", asbytes=True)
+    return {"bucket": bucket, "width": table.shape[0], "length": table.shape[1], "data": data}
 
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, parts in groupby(opened(batches), key=lambda part: part[0]["bucket"]):
-            yield from work(bucket, np.hstack([table for _, table in parts]))
 
-    return parcels.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(gather, schema)
+def _opened(parcel: dict) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(parcel["data"], 8 * parcel["width"] * parcel["length"], "zstd"), np.uint8)
+    return np.stack(planes.reshape(8, -1), axis=1).view("<i8").reshape(parcel["width"], -1)

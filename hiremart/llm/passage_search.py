@@ -1,233 +1,263 @@
-"""The exhaustive search for repeated passages, among the words that known passages leave.
+"""Searching excerpts for the passages that they share with earlier excerpts of the same origin.
 
-Every run of a few words is counted. A document then probes with those of its runs that could be the rarest that
-some passage shares with its source, so a stock phrase is looked up only where stock phrases alone could make a
-passage. The holders of the probes are dealt to blocks, and a document visits each block that has one of its own.
+The excerpts of an origin meet in tiles of bounded size. There a visitor counts the seeds and word pairs that it shares
+with every source at once, which rules out nearly all of them. Its matches with the most promising source are chained
+and aligned. Every match that still covers a new word, with any source, then has its surroundings aligned exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pandas.util import hash_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hiremart.llm.alignment import Agreement, Runs, among, open_runs
-from hiremart.llm.arrays import bounds_of, list_array, ragged, run_starts, text_chunks
-from hiremart.llm.chaining import Match
-from hiremart.llm.parcels import PARCELS, by_bucket, dealt, opened, parcel
+from hiremart.llm.alignment import Flanked, PassageRules, best_through
+from hiremart.llm.arrays import bounds_of, portions, ragged, run_starts, text_chunks
+from hiremart.llm.chaining import Match, aligned, chains
+from hiremart.llm.passage_seeds import seeds_among
 from hiremart.llm.scratch import Scratch
-from hiremart.llm.spreading import salted_join
+from hiremart.llm.spreading import tiled
 from hiremart.llm.words import Words, windows
 
 PASSAGES = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), **dict.fromkeys(Match._fields, pa.int32())})
-BYTES_PER_BLOCK = 2**22
-FEWEST_BLOCKS = 12
-_BUCKET_BITS = 2**32 - 1
-_PROBES = pa.schema({"doc_id": pa.int64(), "probes": pa.list_(pa.int64())})
-# Probing with a run that fewer documents have costs little. This affects only the speed.
-_CHEAP_LEVEL = 64
-
-
-def remaining_passages(corpus: DataFrame, known: DataFrame, rule: Agreement, scratch: Scratch) -> DataFrame:
-    """Passages that, with each document's `known` ones, cover every anchor of every stretch that meets the rule."""
-    buckets = FEWEST_BLOCKS + _text_bytes(corpus) // BYTES_PER_BLOCK
-    shared = scratch.store(_shared_runs(corpus, rule.probe_words, buckets))
-    repeated = scratch.store(_repeated_runs(shared, buckets))
-    listed = corpus.join(known.hint("shuffle_hash"), "doc_id", "left")
-    probing = scratch.store(_with_probes(listed.join(repeated.hint("shuffle_hash"), "doc_id"), rule, buckets))
-    probes = probing.select("doc_id", F.explode("probes").alias("run"))
-    probes = probes.selectExpr("doc_id", f"(run & {~_BUCKET_BITS}) | pmod(run, {buckets}) AS key")
-
-    holders = scratch.store(_holders(shared, probes))
-    sources = scratch.store(corpus.join(holders.select("doc_id").distinct(), "doc_id", "left_semi"))
-    blocks = FEWEST_BLOCKS + _text_bytes(sources) // BYTES_PER_BLOCK
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
-    routes = holders.groupBy("key", block).agg(F.min("doc_id").alias("first_id"))
-    visits = salted_join(probes, routes, ["key"]).where("first_id < doc_id")
-    visits = visits.groupBy("doc_id").agg(F.collect_set("block").alias("block"))
-    visitors = scratch.store(listed.join(probing.join(visits, "doc_id").hint("shuffle_hash"), "doc_id"))
-
-    # A visitor is copied for each of its blocks, so the blocks take turns, each with about a corpus' worth of copies.
-    turns = 1 + _text_bytes(visitors, F.size("block")) // (buckets * BYTES_PER_BLOCK)
-    visitors, found = visitors.withColumn("block", F.explode("block")), []
-    everyone = visitors.unionByName(sources.select("*", block), allowMissingColumns=True)
-    for turn in range(turns):
-        met = everyone.where(F.col("block") % turns == turn).repartition(1 + 2 * blocks // turns, "block")
-        met = met.sortWithinPartitions("block", F.col("probes").isNotNull(), "doc_id")
-        found.append(scratch.store(_searched(met, rule)))
-    return reduce(lambda first, second: first.union(second), found)
-
-
-class _Block:
-    """Some sources in order of id, with the holders of each of their runs."""
-
-    def __init__(self, sources: list[tuple[int, Runs]], rule: Agreement) -> None:
-        self.sources, self.rule, self.index = sources, rule, {}
-        self.ids = np.array([source_id for source_id, _ in sources])
-        for width in {rule.probe_words, rule.anchor_words}:
-            distinct = [_distinct(runs[width]) for _, runs in sources]
-            keys, owners = np.concatenate(distinct), ragged(np.array(list(map(len, distinct))))[0]
-            order = np.argsort(keys)
-            self.index[width] = keys[order], owners[order]
-
-    def passages(self, doc_id: int, text: Runs, probes: np.ndarray, gone: np.ndarray) -> Iterator[tuple]:
-        short, long = self.rule.probe_words, self.rule.anchor_words
-        fitting = (self.ids < doc_id) & (self._held(probes, short) > 0)
-        fitting &= self._held(text[long][open_runs(gone, long)], long) > 0
-        if fitting.any():
-            fitting &= self._held(text[short], short) >= self.rule.fewest_shared(short)
-        for number in np.flatnonzero(fitting):
-            source_id, source = self.sources[number]
-            yield from ((doc_id, source_id, *passage) for passage in self.rule.passages(text, source, gone))
-
-    def _held(self, runs: np.ndarray, width: int) -> np.ndarray:
-        """How many of the runs each source has."""
-        (keys, owners), (runs, times) = self.index[width], np.unique_counts(runs)
-        firsts = keys.searchsorted(runs)
-        run, place = ragged(keys.searchsorted(runs, "right") - firsts)
-        return np.bincount(owners[firsts[run] + place], times[run], len(self.sources))
-
-
-def _distinct(keys: np.ndarray) -> np.ndarray:
-    keys = np.sort(keys)
-    return keys[run_starts(keys)]
-
-
-def _text_bytes(corpus: DataFrame, copies: Column | int = 1) -> int:
-    return corpus.agg(F.sum(F.octet_length("text").cast("long") * copies)).first()[0] or 0
-
-
-def _level_of(holders: np.ndarray) -> np.ndarray:
-    """The number of holders while it is small, which tells a family of copies from one with a chance holder."""
-    return np.minimum(holders, _CHEAP_LEVEL + 4 * np.log2(np.maximum(holders / _CHEAP_LEVEL, 1))).astype(np.int64)
-
-
-def _key_of(runs: np.ndarray, buckets: int) -> np.ndarray:
-    """Half of a run's hash, and its bucket. Runs that share a key by chance only add to the sources that are tried."""
-    return (runs & ~_BUCKET_BITS) | (runs % buckets)
-
-
-def _shared_runs(corpus: DataFrame, width: int, buckets: int) -> DataFrame:
-    """One parcel per bucket, with each key that several documents have and each of those documents, in order of key."""
-
-    def held_in(chunk: pa.RecordBatch) -> np.ndarray:
-        runs = windows(Words(chunk["text"], lower=True).tokens(), width)
-        keys = list(map(_distinct, np.split(_key_of(runs.keys, buckets), bounds_of(runs.counts)[1:-1])))
-        return np.stack((np.concatenate(keys), chunk["doc_id"].to_numpy().repeat(list(map(len, keys)))))
-
-    def list_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return dealt(map(held_in, text_chunks(batches)), lambda keys: keys & _BUCKET_BITS)
-
-    def keep_shared(bucket: int, held: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(held[0])
-        opens = run_starts(held[0][order])
-        if len(order := order[~(opens & np.roll(opens, -1))]):
-            yield pa.RecordBatch.from_pylist([parcel(bucket, held.take(order, axis=1))])
-
-    return by_bucket(corpus.mapInArrow(list_runs, PARCELS), keep_shared, PARCELS)
-
-
-def _repeated_runs(shared: DataFrame, buckets: int) -> DataFrame:
-    """Each `doc_id` with those of its `keys` that an earlier document has, and their `levels`."""
-
-    def later_in(held: np.ndarray) -> np.ndarray:
-        (keys, ids), firsts = held, np.flatnonzero(run_starts(held[0]))
-        counts = np.diff(firsts, append=len(keys))
-        later = ids > np.minimum.reduceat(ids, firsts).repeat(counts)
-        return np.stack((ids[later], keys[later], _level_of(counts).repeat(counts)[later]))
-
-    def list_later(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = (later_in(held) for _, held in opened(batches))
-        return dealt(tables, lambda ids: hash_array(ids).view(np.int64) % buckets)
-
-    def by_document(_: int, later: np.ndarray) -> Iterator[pa.RecordBatch]:
-        ids, keys, levels = later.take(np.argsort(later[0]), axis=1)
-        bounds = np.append(np.flatnonzero(run_starts(ids)), len(ids))
-        lists = list_array(keys, bounds), list_array(levels.astype(np.int16), bounds)
-        yield pa.record_batch([ids[bounds[:-1]], *lists], ["doc_id", "keys", "levels"])
-
-    later = shared.mapInArrow(list_later, PARCELS)
-    return by_bucket(later, by_document, "doc_id long, keys array<long>, levels array<short>")
-
-
-def _holders(shared: DataFrame, probes: DataFrame) -> DataFrame:
-    """Every `doc_id` that has the `key` of some probe."""
-
-    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, (keys, ids) in opened(batches):
-            wanted = among(keys, np.array(row["wanted"]))
-            yield pa.record_batch({"key": keys[wanted], "doc_id": ids[wanted]})
-
-    wanted = probes.groupBy(F.col("key").bitwiseAND(_BUCKET_BITS).alias("bucket"))
-    wanted = wanted.agg(F.collect_set("key").alias("wanted"))
-    return shared.join(wanted.hint("shuffle_hash"), "bucket").mapInArrow(look_up, "key long, doc_id long")
-
-
-def _documents(batches: Iterable[pa.RecordBatch], widths: set[int]) -> Iterator[tuple[pa.StructScalar, Runs]]:
-    """Each row with the runs of its text."""
+WORDS_PER_TILE = 2**20
+
+_WORDS_AT_ONCE = 2**13
+_HITS_AT_ONCE = 2**18
+_MATCHES_AT_ONCE = 64
+_OWNER_BITS = 2**24 - 1
+
+
+def search(visitors: DataFrame, sources: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
+    """Passages that, with a visitor's `known` ones, cover every seed that it shares with a source in any passage.
+
+    Both sides have an `origin`, `doc_id`, the `text` of an excerpt, its `size` in words and the `offset` of its first.
+    """
+
+    def search_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple] = []
+        for _, rows in groupby(_excerpts(batches, rules), lambda row: (row[0]["origin"], row[0]["tile"])):
+            tile = _Tile(rules)
+            for row, excerpt in rows:
+                if row["known"] is None:
+                    tile.sources.append(excerpt)
+                elif tile.sources:
+                    found += tile.passages(_Visitor(excerpt, row["known"], rules))
+                if len(found) > _WORDS_AT_ONCE:
+                    yield pa.record_batch(list(zip(*found)), PASSAGES)
+                    found = []
+        if found:
+            yield pa.record_batch(list(zip(*found)), PASSAGES)
+
+    columns = ["origin", "doc_id", "offset", "size", "text"]
+    sides = visitors.select(*columns, "known"), sources.select(*columns)
+    visiting, visited = tiled(*sides, "origin", WORDS_PER_TILE, scratch, weight="size")
+    tasks = int(visitors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = visiting.unionByName(visited, allowMissingColumns=True).repartition(tasks, "origin", "tile")
+    sources_first = met.sortWithinPartitions("origin", "tile", F.isnotnull("known"), "doc_id", "offset")
+    return sources_first.mapInArrow(search_tiles, from_arrow_schema(PASSAGES))
+
+
+class _Excerpt(NamedTuple):
+    """The hashes of some words, of their `pairs` and of their `runs`; and each seed's key, start and end as rows."""
+
+    doc_id: int
+    offset: int
+    words: np.ndarray
+    pairs: np.ndarray
+    runs: np.ndarray
+    seeds: np.ndarray
+
+
+def _excerpts(batches: Iterable[pa.RecordBatch], rules: PassageRules) -> Iterator[tuple[dict, _Excerpt]]:
     for chunk in text_chunks(batches):
         words = Words(chunk["text"], lower=True).tokens()
-        runs = [windows(words, width) for width in widths]
-        by_text = zip(*(np.split(keys, bounds_of(counts)[1:-1]) for keys, counts in runs))
-        yield from zip(chunk.drop_columns("text").to_struct_array(), (dict(zip(widths, own)) for own in by_text))
-
-
-def _gone(row: pa.StructScalar, text: Runs) -> np.ndarray:
-    gone = np.zeros(len(text[1]), bool)
-    for passage in row["passages"].as_py() or ():
-        gone[passage["start"] : passage["end"]] = True
-    return gone
-
-
-def _with_probes(listed: DataFrame, rule: Agreement, buckets: int) -> DataFrame:
-    """Each document that may have a further passage, with `probes`, of which every such passage's source has one."""
-    width = rule.probe_words
-
-    def probes_of(row: pa.StructScalar, text: Runs) -> np.ndarray:
-        runs, gone = text[width], _gone(row, text)
-        is_open, anchors = open_runs(gone, width), open_runs(gone, rule.anchor_words)
-        keys, levels = (row[name].values.to_numpy() for name in ("keys", "levels"))
-        order, own = np.argsort(keys), _key_of(runs, buckets)
-        slots = order.take(keys[order].searchsorted(own), mode="clip")
-        levels = np.where(keys[slots] == own, levels[slots], 0)
-        # A further passage has an open anchor, so the frequent runs of known passages count without being probes.
-        free, chosen = ~is_open & (levels >= _CHEAP_LEVEL), np.zeros(len(runs), bool)
-        for level in _distinct(levels[~free & (levels > 0)]):
-            usable = free | (levels >= level)
-            usable &= rule.possible(usable, width)
-            if not (anchors & usable[: len(anchors)] & usable[rule.anchor_words - width :]).any():
-                break
-            chosen |= usable & ~free & (levels == level)
-        return _distinct(runs[chosen])
-
-    def choose_probes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = ((row["doc_id"].as_py(), probes_of(row, text)) for row, text in _documents([batch], {1, width}))
-            if found := [row for row in rows if len(row[1])]:
-                yield pa.record_batch(list(map(list, zip(*found))), schema=_PROBES)
-
-    return listed.mapInArrow(choose_probes, from_arrow_schema(_PROBES))
-
-
-def _searched(met: DataFrame, rule: Agreement) -> DataFrame:
-    """Aligns each block's visitors with its sources, which come first and have no `probes`."""
-
-    def search_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _documents(batches, {1, rule.filter_words, rule.probe_words, rule.anchor_words})
-        for (_, visiting), rows in groupby(documents, lambda doc: (doc[0]["block"].as_py(), doc[0]["probes"].is_valid)):
-            if not visiting:
-                block = _Block([(row["doc_id"].as_py(), text) for row, text in rows], rule)
-                continue
-            for row, text in rows:
-                probes = row["probes"].values.to_numpy()
-                if found := list(block.passages(row["doc_id"].as_py(), text, probes, _gone(row, text))):
-                    yield pa.record_batch(list(zip(*found)), schema=PASSAGES)
-
-    return met.mapInArrow(search_blocks, from_arrow_schema(PASSAGES))
+        runs = windows(words, rules.seed_words)
+        keys, owners, starts, lengths = seeds_among(words, runs, rules)
+        seeds = np.stack((keys, starts, starts + lengths)), np.bincount(owners, minlength=len(chunk))
+        flat = [(values, bounds_of(counts).tolist()) for values, counts in (words, windows(words, 2), runs, seeds)]
+        for at, row in enumerate(chunk.drop_columns("text").to_pylist()):
+            own = (values[..., bounds[at] : bounds[at + 1]] for values, bounds in flat)
+            yield row, _Excerpt(row["doc_id"], row["offset"], *own)
+
+
+class _Holders:
+    """Which sources hold each key, and how often. The low bits of a key give way to the number of its source."""
+
+    def __init__(self, held: Sequence[np.ndarray]) -> None:
+        owners = np.arange(len(held)).repeat(list(map(len, held)))
+        self._entries, self._times = _counted(np.concatenate(held) & ~_OWNER_BITS | owners)
+        self._sources = len(held)
+
+    def shared(self, keys: np.ndarray) -> np.ndarray:
+        """At most how many of the keys each source has. One that most sources have is granted to all, unread."""
+        keys, times = _counted(keys & ~_OWNER_BITS)
+        firsts = self._entries.searchsorted(keys)
+        holders = self._entries.searchsorted(keys | _OWNER_BITS, "right") - firsts
+        granted = (times == 1) & (holders > self._sources // 2 + _MATCHES_AT_ONCE)
+        key, place = ragged(np.where(granted, 0, holders))
+        at = firsts[key] + place
+        both = np.minimum(times[key], self._times[at])
+        return granted.sum() + np.bincount(self._entries[at] & _OWNER_BITS, both, self._sources)
+
+
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(keys)
+    firsts = np.flatnonzero(run_starts(keys))
+    return keys[firsts], np.append(firsts[1:], len(keys))[: len(firsts)] - firsts
+
+
+class _Tile:
+    """Some `sources` in order of id, which are indexed when the first visitor comes."""
+
+    def __init__(self, rules: PassageRules) -> None:
+        self.sources: list[_Excerpt] = []
+        self._enough_pairs = rules.fewest_shared(2)
+
+    def passages(self, visitor: _Visitor) -> list[tuple]:
+        pairs = self._pairs.shared(visitor.text.pairs)[: self._ids.searchsorted(visitor.text.doc_id)]
+        candidates = np.flatnonzero(pairs >= self._enough_pairs)
+        candidates = self._promising(candidates[np.argsort(-pairs[candidates], kind="stable")], visitor)
+        while len(candidates) and visitor.chain_with(self.sources[candidates[0]]):
+            candidates = self._promising(candidates, visitor)
+        for some in portions(self._sizes[candidates], _WORDS_AT_ONCE) if len(candidates) else ():
+            visitor.align_with([self.sources[number] for number in candidates[some]])
+        return visitor.found
+
+    def _promising(self, candidates: np.ndarray, visitor: _Visitor) -> np.ndarray:
+        """The candidates that may share a seed which covers a new word, those with the most first."""
+        if not len(candidates) or not len(wanted := visitor.open_seeds()):
+            return candidates[:0]
+        shared = self._seeds.shared(wanted)[candidates]
+        return candidates[np.argsort(-shared, kind="stable")[: np.count_nonzero(shared)]]
+
+    @cached_property
+    def _ids(self) -> np.ndarray:
+        return np.array([source.doc_id for source in self.sources])
+
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        return np.array([len(source.words) for source in self.sources])
+
+    @cached_property
+    def _pairs(self) -> _Holders:
+        return _Holders([source.pairs for source in self.sources])
+
+    @cached_property
+    def _seeds(self) -> _Holders:
+        return _Holders([source.seeds[0] for source in self.sources])
+
+
+class _Visitor:
+    """An excerpt with the passages `found` in it so far. A stretch is open while one of its words is in none."""
+
+    def __init__(self, text: _Excerpt, known: Iterable[dict], rules: PassageRules) -> None:
+        self.text, self.found, self._rules = text, [], rules
+        self._gone, self._chained = np.zeros(len(text.words), bool), set()
+        for passage in known:
+            self._gone[max(passage["start"] - text.offset, 0) : max(passage["end"] - text.offset, 0)] = True
+
+    def open_seeds(self) -> np.ndarray:
+        (keys, starts, ends), left = self.text.seeds, bounds_of(~self._gone)
+        return keys[left[ends] > left[starts]]
+
+    def chain_with(self, source: _Excerpt) -> bool:
+        """Chains and aligns the exact matches with a source, once. Says whether that covered a new word."""
+        if (source.doc_id, source.offset) in self._chained:
+            return False
+        self._chained.add((source.doc_id, source.offset))
+        words, others, before = memoryview(self.text.words), memoryview(source.words), len(self.found)
+        gap = self._rules.longest_gap
+        for chain in chains(list(self._long_matches(source)), gap):
+            around = _words_around(words, [edge for match in chain for edge in match[:2]], gap)
+            source_around = _words_around(others, [edge for match in chain for edge in match[2:4]], gap)
+            for passage in aligned(chain, around, source_around, self._rules.percent):
+                self._take(passage, source)
+        return len(self.found) > before
+
+    def align_with(self, sources: Sequence[_Excerpt]) -> None:
+        """Tries every open match with any of the sources. A source that holds a passage is chained first."""
+        words, bounds = self.text.words, bounds_of([len(source.words) for source in sources])
+        others = np.concatenate([source.words for source in sources])
+        for owners, starts, source_starts, lengths in self._open_matches(sources):
+            floor, ceiling = bounds[owners], bounds[owners + 1]
+            own = Flanked(words, starts, starts + lengths, 0, len(words))
+            other = Flanked(others, floor + source_starts, floor + source_starts + lengths, floor, ceiling)
+            for match, passage in zip(*best_through(own, other, self._rules)):
+                source, matched = sources[owners[match]], self._gone[own.starts[match] : own.ends[match]]
+                passage[2:4] -= floor[match]
+                if not matched.all():
+                    self.chain_with(source)
+                if not matched.all():
+                    self._take(Match(*passage.tolist()), source)
+
+    def _take(self, passage: Match, source: _Excerpt) -> None:
+        start, end, source_start, source_end, edits = passage
+        if end - start >= self._rules.least_words and not self._gone[start:end].all():
+            self._gone[start:end] = True
+            own, other = self.text.offset, source.offset
+            places = own + start, own + end, other + source_start, other + source_end
+            self.found.append((self.text.doc_id, source.doc_id, *places, edits))
+
+    def _long_matches(self, source: _Excerpt) -> Iterator[Match]:
+        """Exact matches that don't overlap in the text. A run that the source repeats is matched with its next copy."""
+        order = np.argsort(source.runs, kind="stable")
+        keys, runs = source.runs[order], self.text.runs
+        firsts = keys.searchsorted(runs)
+        shared = np.flatnonzero(keys.take(firsts, mode="clip") == runs)
+        words, others, end, source_end = memoryview(self.text.words), memoryview(source.words), 0, 0
+        while (following := shared.searchsorted(end)) < len(shared):
+            start = int(shared[following])
+            places = order[firsts[start] : keys.searchsorted(runs[start], "right")]
+            source_start = int(places[places.searchsorted(source_end) % len(places)])
+            length = _common_length(words[start:], others[source_start:])
+            end, source_end = start + max(length, 1), source_start + length
+            if length:
+                yield Match(start, end, source_start, source_end)
+
+    def _open_matches(self, sources: Sequence[_Excerpt]) -> Iterator[np.ndarray]:
+        """All matches made of open runs, a few at a time and the longest first: source, both starts, length."""
+        width, left = self._rules.seed_words, bounds_of(~self._gone)
+        wanted = np.flatnonzero(left[width:] > left[:-width])
+        wanted = wanted[np.argsort(self.text.runs[wanted])]
+        keys, offered = self.text.runs[wanted], np.concatenate([source.runs for source in sources])
+        owners, places = ragged(np.array([len(source.runs) for source in sources]))
+        firsts = keys.searchsorted(offered)
+        hits = keys.searchsorted(offered, "right") - firsts
+        for some in portions(hits, _HITS_AT_ONCE):
+            run, nth = ragged(hits[some])
+            matches = _fused(owners[some][run], wanted[firsts[some][run] + nth], places[some][run], width)
+            while len((matches := self._still_open(matches)).T):
+                yield matches[:, :_MATCHES_AT_ONCE]
+                matches = matches[:, _MATCHES_AT_ONCE:]
+
+    def _still_open(self, matches: np.ndarray) -> np.ndarray:
+        (_, starts, _, lengths), left = matches, bounds_of(~self._gone)
+        return matches.compress(left[starts + lengths] > left[starts], axis=1)
+
+
+def _fused(owners: np.ndarray, starts: np.ndarray, source_starts: np.ndarray, width: int) -> np.ndarray:
+    """Joins the runs that follow each other in both texts into matches, the longest first."""
+    order = np.lexsort((starts, source_starts - starts, owners))
+    runs, steps = np.stack((owners, starts, source_starts)).take(order, axis=1), np.arange(len(order))
+    firsts = np.flatnonzero(run_starts(runs[0], runs[1] - steps, runs[2] - steps))
+    lengths = np.diff(firsts, append=len(order)) + width - 1
+    return np.vstack((runs.take(firsts, axis=1), lengths)).take(np.argsort(-lengths, kind="stable"), axis=1)
+
+
+def _common_length(words: Sequence[int], others: Sequence[int]) -> int:
+    differing = (at for at, (word, other) in enumerate(zip(words, others)) if word != other)
+    return next(differing, min(len(words), len(others)))
+
+
+def _words_around(words: memoryview, edges: Sequence[int], margin: int) -> list[list[int]]:
+    """The words before, between and after the stretches that these starts and ends mark."""
+    cuts = [max(edges[0] - margin, 0), *edges, edges[-1] + margin]
+    return [words[start:end].tolist() for start, end in zip(cuts[::2], cuts[1::2])]

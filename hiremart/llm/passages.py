@@ -1,61 +1,32 @@
 """Removing passages that repeat an earlier document, word for word or nearly, by seeding, chaining and aligning.
 
-Short seeds are the minimizers among the runs of a few words, so edited copies still share some. Each is matched
-with its first occurrence in the corpus, which keeps the join linear however often it recurs. Wherever shared
-short seeds lie close together without already proving a copy, every run of a full passage's length is then
-matched in the same way, so that no verbatim repeat can be missed. The matches between two documents are
-chained, and only the words around a chain's anchors are fetched to align it.
-
-That settles most repeats cheaply. An exhaustive search then finds the passages that it has missed.
+Every run of a few words is a seed. The seeds that documents share mark the islands in which a passage can lie, and
+only excerpts around those travel. Each is first searched against its origin alone, which settles a family of copies
+in linear time. An excerpt that still has an uncovered seed is then searched against all earlier ones of its origin.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hiremart.llm.alignment import Agreement
-from hiremart.llm.arrays import bounds_of, list_array, ragged, run_starts, text_chunks, whole_groups
-from hiremart.llm.chaining import Match, aligned, chains, covering
+from hiremart.llm.alignment import PassageRules
+from hiremart.llm.arrays import CHUNK_BYTES, bounds_of, portions, ragged, text_chunks
 from hiremart.llm.corpus import texts, unique_documents
-from hiremart.llm.passage_search import PASSAGES, remaining_passages
+from hiremart.llm.passage_search import search
+from hiremart.llm.passage_seeds import shared_seeds
 from hiremart.llm.scratch import Scratch, stored
-from hiremart.llm.spreading import broadcast_if_small, salted, salted_join
-from hiremart.llm.words import Tokens, Words, windows
-
-_ANCHOR = pa.struct(dict.fromkeys(Match._fields, pa.int32()))
-_CHAINS = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), "chain": pa.int32(), "anchors": pa.list_(_ANCHOR)})
-_CHAIN_KEY = ["doc_id", "source_id", "chain"]
-_CHAINS_AT_ONCE = 256
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """A passage has `least_words` or more, of which `percent` agree with its source in an alignment.
-
-    Its first and last words agree. The other settings say only what is settled before the exhaustive search: of
-    any `seed_window` neighbouring runs of `seed_words` one is a short seed, and a chain bridges `longest_gap` words.
-    """
-
-    least_words: int = 50
-    percent: int = 80
-    seed_words: int = 6
-    seed_window: int = 12
-    longest_gap: int = 40
+from hiremart.llm.spreading import spread_join
+from hiremart.llm.words import Words
 
-    def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100:
-            raise ValueError("The agreement must be above 0 and at most 100 percent.")
-        if self.seed_words + self.seed_window - 1 > self.least_words:
-            raise ValueError("A passage must be long enough to hold a whole window of seeds.")
+_ISLAND = ["doc_id", "origin", "start"]
+_EXCERPTS = pa.schema({**dict.fromkeys([*_ISLAND, "seeds", "offset", "size"], pa.int64()), "text": pa.string()})
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -63,204 +34,70 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
     A passage has `start`, `end`, `source_id`, `source_start`, `source_end` and `edits`, in words from 0 with the
     end excluded; passages may overlap. Words are compared with A-Z in lower case. The document with the smallest
-    id keeps a passage, and repeats inside one document are left alone. A null text becomes empty. Rows without
-    an id are left out, and a repeated id counts once.
+    id keeps a passage, and repeats inside one document are left alone.
+
+    Texts of any length are searched whole, and a null one becomes empty. Rows without an id are left out, and a
+    repeated id counts once. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     corpus = texts(unique_documents(docs))
     with Scratch(docs.sparkSession) as scratch:
-        short = _with_first_occurrence(_short_seeds(corpus, rules), rules.seed_words, rules, scratch)
-        long = _with_first_occurrence(_long_seeds(corpus, short, rules, scratch), rules.least_words, rules, scratch)
-        chained = scratch.store(_chained(short.union(long).where("doc_id != source_id"), rules), narrow=True)
-        known = scratch.store(_aligned(_with_words_around(chained, corpus, rules.longest_gap), rules))
-        rest = remaining_passages(corpus, _by_document(known), Agreement(rules.least_words, rules.percent), scratch)
-        passages = stored(_by_document(known.union(rest)), "passages")
-    listed = corpus.join(passages.hint("shuffle_hash"), "doc_id", "left")
+        shared = scratch.store(shared_seeds(corpus, rules))
+        excerpts = scratch.store(_excerpts(corpus.join(shared.drop("runs"), "doc_id"), rules.longest_gap))
+        later = excerpts.where((F.col("origin") < F.col("doc_id")) & (F.col("size") >= rules.least_words))
+
+        nothing = F.array().cast("array<struct<start: int, end: int>>")
+        likely = later.where(2 * F.col("seeds") >= rules.least_words).withColumn("known", nothing)
+        known = scratch.store(search(likely, excerpts.where("origin = doc_id"), rules, scratch))
+
+        unsettled = scratch.store(later.join(_unsettled_islands(shared, _by_document(known)), _ISLAND))
+        visited = scratch.store(unsettled.groupBy("origin").agg(F.max("doc_id").alias("last_visitor")))
+        earlier = spread_join(excerpts, visited, ["origin"]).where("doc_id < last_visitor")
+        passages = stored(_by_document(known.union(search(unsettled, earlier, rules, scratch))), "passages")
+    listed = corpus.join(passages, "doc_id", "left")
     return _cut_out(listed.withColumn("passages", F.coalesce("passages", F.array())))
 
 
-def _by_document(passages: DataFrame) -> DataFrame:
-    """Each `doc_id` with its `passages` in order, less those inside another. Of equal ones the first source's stays."""
-    passage = F.struct("start", "end", "source_id", "source_start", "source_end", "edits")
-    before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), passage)
-    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    outermost = passages.withColumn("reached", reached).where("reached IS NULL OR reached < end")
-    return outermost.groupBy("doc_id").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
-
-
-def _seeds(
-    rows: DataFrame, width: int, reach: int, choose: Callable[[pa.RecordBatch, Tokens], np.ndarray]
-) -> DataFrame:
-    """The chosen runs of `width` words: `key`, `doc_id`, `position`, and whether it is the document's `first`.
+def _excerpts(listed: DataFrame, margin: int) -> DataFrame:
+    """The `text` of each island with a margin of words around it, which starts at word `offset` and has `size`."""
 
-    Where a run is shorter than `reach` words and that many are left, `onward` is a hash of them.
-    """
-
-    def list_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            words = Words(chunk["text"], lower=True).tokens()
-            runs = windows(words, width)
-            chosen, bounds = np.flatnonzero(choose(chunk, runs)), bounds_of(runs.counts)
-            keys, owners = runs.keys[chosen], np.searchsorted(bounds, chosen, "right") - 1
-            order, first = np.argsort(keys, kind="stable"), np.empty(len(keys), bool)
-            first[order] = run_starts(keys[order], owners[order])
-
-            positions, longer = chosen - bounds[owners], windows(words, reach)
-            fits = (positions < longer.counts[owners]) & (width < reach)
-            at = pa.array(bounds_of(longer.counts)[owners] + positions, mask=~fits)
-            columns = [keys, chunk["doc_id"].take(owners), positions, first, pc.take(longer.keys.astype(np.int32), at)]
-            yield pa.record_batch(columns, ["key", "doc_id", "position", "first", "onward"])
+            words, owners = Words(chunk["text"]), ragged(chunk["islands"].value_lengths().to_numpy())[0]
+            origins, starts, ends, seeds = (field.to_numpy() for field in chunk["islands"].flatten().flatten())
+            offsets, limits = np.maximum(starts - margin, 0), np.minimum(ends + margin, words.counts[owners])
+            firsts, lasts = words.starts[words.bounds[owners] + offsets], words.ends[words.bounds[owners] + limits - 1]
+            numbers = np.stack((chunk["doc_id"].to_numpy()[owners], origins, starts, seeds, offsets, limits - offsets))
+            for some in portions(lasts - firsts, CHUNK_BYTES):
+                excerpts = [words.data[first:last].tobytes() for first, last in zip(firsts[some], lasts[some])]
+                yield pa.record_batch([*numbers[:, some], excerpts], _EXCERPTS)
 
-    return rows.mapInArrow(list_seeds, "key long, doc_id long, position long, first boolean, onward int")
+    return listed.mapInArrow(cut_excerpts, from_arrow_schema(_EXCERPTS))
 
 
-def _short_seeds(corpus: DataFrame, rules: PassageRules) -> DataFrame:
-    def minimizers(_: pa.RecordBatch, runs: Tokens) -> np.ndarray:
-        count, owners = max(len(runs.keys) - rules.seed_window + 1, 0), runs.owners()
-        shifted = [slice(step, step + count) for step in range(rules.seed_window)]
-        in_one_text = owners[shifted[0]] == owners[shifted[-1]]
-        lowest, chosen = runs.keys[:count].copy(), np.zeros(len(runs.keys), bool)
-        for shift in shifted:
-            np.minimum(lowest, runs.keys[shift], out=lowest)
-        for shift in shifted:
-            chosen[shift] |= in_one_text & (runs.keys[shift] == lowest)
-        return chosen
-
-    return _seeds(corpus, rules.seed_words, rules.seed_window, minimizers)
-
-
-def _long_seeds(corpus: DataFrame, shared: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
-    """The runs of a passage's length that have a shared short seed in every window, as all repeated ones do.
-
-    One that lies in an exact match with an earlier document is left out: it is found, and is nobody's source.
-    """
-
-    def in_doubt(chunk: pa.RecordBatch, runs: Tokens) -> np.ndarray:
-        chosen, seeds = np.zeros(len(runs.keys), bool), chunk["seeds"].flatten()
+def _unsettled_islands(shared: DataFrame, known: DataFrame) -> DataFrame:
+    """The islands that hold a run of seeds which no known passage covers, with the `known` passages in them."""
 
-        def mark(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, wanted: bool) -> None:
-            starts, ends = np.maximum(starts, 0), np.minimum(ends - rules.least_words + 1, runs.counts[owners])
-            stretch, place = ragged(np.maximum(ends - starts, 0))
-            chosen[(bounds_of(runs.counts)[owners] + starts)[stretch] + place] = wanted
+    def within(inner: Column, outer: Column) -> Column:
+        return (outer["start"] <= inner["start"]) & (inner["end"] <= outer["end"])
 
-        rows = {field.name: seeds.field(field.name).to_numpy() for field in seeds.type}
-        owners, at = ragged(chunk["seeds"].value_lengths().to_numpy())[0], rows["position"]
-        opens, slack = run_starts(owners) | (np.diff(at, prepend=0) > rules.seed_window), rules.seed_window - 1
-        mark(owners[opens], at[opens] - slack, at[np.roll(opens, -1)] + slack + rules.seed_words, True)
-        exact = _exact_runs({**rows, "doc_id": owners})
-        copied = exact[exact[:, 1] != chunk["doc_id"].to_numpy()[exact[:, 0]]]
-        mark(copied[:, 0], copied[:, 2], copied[:, 3], False)
-        return chosen
+    def is_unsettled(island: Column) -> Column:
+        return F.exists("runs", lambda run: (run["origin"] <= island["origin"]) & within(run, island))
 
-    seed = F.struct("position", "source_id", "source_position", "length")
-    enough = (rules.least_words - rules.seed_words + 1) // rules.seed_window
-    listed = shared.repartition("doc_id").groupBy("doc_id").agg(F.sort_array(F.collect_list(seed)).alias("seeds"))
-    listed = scratch.store(listed.where(F.size("seeds") >= enough))
-    involved = corpus.join(broadcast_if_small(listed.select("doc_id")), "doc_id", "left_semi")
-    return _seeds(involved.join(listed.hint("shuffle_hash"), "doc_id"), rules.least_words, rules.seed_window, in_doubt)
+    listed = shared.join(known, "doc_id", "left").withColumn("passages", F.coalesce("passages", F.array()))
+    uncovered = F.filter("runs", lambda run: ~F.exists("passages", lambda passage: within(run, passage)))
+    unsettled = F.inline(F.filter("islands", is_unsettled))
+    islands = listed.withColumn("runs", uncovered).select("doc_id", "passages", unsettled)
+    inside = F.filter("passages", lambda known: (known["start"] < F.col("end")) & (F.col("start") < known["end"]))
+    return islands.select(*_ISLAND, inside.alias("known"))
 
 
-def _with_first_occurrence(seeds: DataFrame, width: int, rules: PassageRules, scratch: Scratch) -> DataFrame:
-    """The seeds that several documents have: `doc_id`, `position`, and the first `source_id` and `source_position`.
-
-    `length` words agree from there. That reaches to the next seed where it can, so that copies fuse into one run.
-    """
-    with Scratch(seeds.sparkSession) as own:
-        seeds, first_in = own.store(seeds), F.when(F.col("first"), F.col("doc_id"))
-        sources = seeds.groupBy("key").agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by("position", first_in).alias("source_position"),
-            F.min_by("onward", first_in).alias("source_onward"),
-            F.max("doc_id").alias("last_id"),
-            F.count("*").alias("count"),
-        )
-        sources = own.store(sources.where("source_id < last_id").drop("last_id"))
-        matched = salted_join(seeds.drop("first"), sources.drop("count"), ["key"], counts=sources)
-        length = F.when(F.col("onward") == F.col("source_onward"), rules.seed_window).otherwise(width)
-        anchors = matched.select("doc_id", "position", "source_id", "source_position", length.alias("length"))
-        return scratch.store(anchors)
-
-
-def _chained(anchors: DataFrame, rules: PassageRules) -> DataFrame:
-    """The chains that may become passages. A document has no more anchors than twice its words."""
-
-    def chain_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, "doc_id"):
-            found = []
-            for pair, runs in groupby(_exact_runs(rows).tolist(), key=lambda run: run[:2]):
-                matches = [Match(*run[2:]) for run in runs]
-                # Thinning the long matches apart keeps short ones from standing in for a verbatim passage.
-                long = covering([match for match in matches if match.span() >= rules.least_words])
-                for number, chain in enumerate(chains(list({*long, *covering(matches)}), rules.longest_gap)):
-                    if 2 * (chain[-1].end - chain[0].start) >= rules.least_words:
-                        found.append((*pair, number, chain))
-            if found:
-                yield pa.record_batch(list(zip(*found)), schema=_CHAINS)
-
-    by_document = anchors.repartition("doc_id").sortWithinPartitions("doc_id")
-    return by_document.mapInArrow(chain_anchors, from_arrow_schema(_CHAINS))
-
-
-def _exact_runs(rows: dict[str, np.ndarray]) -> np.ndarray:
-    """Fuses the seeds that touch on one diagonal. Each row has the two ids, then the fields of a `Match`."""
-    columns = (rows["doc_id"], rows["source_id"], rows["source_position"] - rows["position"], rows["position"])
-    order = np.lexsort(columns[::-1])
-    doc, source, diagonal, start = (column[order] for column in columns)
-    opens = run_starts(doc, source, diagonal)
-    apart = np.cumsum(opens) << 32
-    end = np.maximum.accumulate(apart + start + rows["length"][order]) - apart
-    opens |= start > np.roll(end, 1)
-    start, end, diagonal = start[opens], end[np.roll(opens, -1)], diagonal[opens]
-    return np.column_stack((doc[opens], source[opens], start, end, start + diagonal, end + diagonal))
-
-
-def _with_words_around(chained: DataFrame, corpus: DataFrame, margin: int) -> DataFrame:
-    """Adds the hashes of the words before, between and after the anchors, as `around` and `source_around`."""
-
-    def fetch_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words, requests = Words(chunk["text"], lower=True), chunk["requests"].flatten()
-            stretches = requests.field("edges").value_lengths().to_numpy() // 2
-            owners = np.repeat(ragged(chunk["requests"].value_lengths().to_numpy())[0], stretches)
-            starts, ends = requests.field("edges").flatten().to_numpy().reshape(-1, 2).T.clip(0, words.counts[owners])
-            stretch, place = ragged(ends - starts)
-            hashes = words.tokens().keys[(words.bounds[owners] + starts)[stretch] + place].astype(np.int32)
-            around = list_array(list_array(hashes, bounds_of(ends - starts)), bounds_of(stretches))
-            yield pa.RecordBatch.from_struct_array(requests).drop_columns("edges").append_column("around", around)
-
-    def requests_to(holder: str, start: str, end: str) -> DataFrame:
-        inner = F.flatten(F.transform("anchors", lambda anchor: F.array(anchor[start], anchor[end])))
-        edges = F.concat(F.array(F.array_min(inner) - margin), inner, F.array(F.array_max(inner) + margin))
-        request = F.struct(*_CHAIN_KEY, F.lit(holder == "doc_id").alias("own"), edges.alias("edges"))
-        return chained.select(F.col(holder).alias("doc_id"), request.alias("request"))
-
-    requests = requests_to("doc_id", "start", "end").union(requests_to("source_id", "source_start", "source_end"))
-    involved = corpus.join(broadcast_if_small(requests.select("doc_id")), "doc_id", "left_semi")
-    requests, holders = salted(requests, involved, ["doc_id"])
-    bundles = requests.groupBy("doc_id", "salt").agg(F.collect_list("request").alias("requests"))
-    fetched = holders.join(bundles.hint("shuffle_hash"), ["doc_id", "salt"]).mapInArrow(
-        fetch_words, "doc_id long, source_id long, chain int, own boolean, around array<array<int>>"
-    )
-    both = fetched.groupBy(*_CHAIN_KEY).agg(
-        F.max_by("around", "own").alias("around"), F.min_by("around", "own").alias("source_around")
-    )
-    return both.join(chained, _CHAIN_KEY)
-
-
-def _aligned(chained: DataFrame, rules: PassageRules) -> DataFrame:
-    def passages_in(row: dict) -> Iterator[tuple]:
-        chain = [Match(**anchor) for anchor in row["anchors"]]
-        for passage in aligned(chain, row["around"], row["source_around"], rules.percent):
-            if passage.end - passage.start >= rules.least_words:
-                yield row["doc_id"], row["source_id"], *passage
-
-    def align_chains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _CHAINS_AT_ONCE):
-                rows = batch.slice(start, _CHAINS_AT_ONCE).to_pylist()
-                if found := [passage for row in rows for passage in passages_in(row)]:
-                    yield pa.record_batch(list(zip(*found)), schema=PASSAGES)
-
-    return chained.mapInArrow(align_chains, from_arrow_schema(PASSAGES))
+def _by_document(passages: DataFrame) -> DataFrame:
+    """Each `doc_id` with its `passages` in order, less those inside another. Of equal ones the first source's stays."""
+    passage = F.struct("start", "end", "source_id", "source_start", "source_end", "edits")
+    before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), passage)
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    outermost = passages.withColumn("reached", reached).where("reached IS NULL OR reached < end")
+    return outermost.groupBy("doc_id").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
 
 
 def _cut_out(listed: DataFrame) -> DataFrame:

@@ -73,12 +73,14 @@ def in_blocks(rows: DataFrame, key: str, block: int, scratch: Scratch) -> DataFr
     )
 
 
-def tiled(left: DataFrame, right: DataFrame, key: str, block: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def tiled(
+    left: DataFrame, right: DataFrame, key: str, block: int, scratch: Scratch, weight: str = "1"
+) -> tuple[DataFrame, DataFrame]:
     """Both sides with a `tile`, such that a left and a right row of one key meet in exactly one tile.
 
-    A tile holds about `block` rows of each side at most, however many rows the key has.
+    A tile holds about `block` rows of each side at most, or that much of their `weight`, however many the key has.
     """
-    sides = left.selectExpr(key, "1 AS height", "0 AS width").union(right.selectExpr(key, "0", "1"))
+    sides = left.selectExpr(key, f"{weight} AS height", "0 AS width").union(right.selectExpr(key, "0", weight))
     grids = sides.groupBy(key).agg(*(F.ceil(F.sum(side) / block).alias(side) for side in ("height", "width")))
     plan = broadcast_if_small(scratch.store(grids.where("height * width > 1")))
     tile = (F.col("down") * _parts("width").cast("long") + F.col("across")).alias("tile")

@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hiremart.llm import queries
+from hiremart.llm import passage_search, passage_seeds, queries
+from hiremart.llm.alignment import Flanked, PassageRules, best_through
 from hiremart.llm.chaining import GAP_COST, Match, chains, covering, edit_distance
-from hiremart.llm.passages import PassageRules, remove_repeated_passages
+from hiremart.llm.passage_seeds import Stretch, islands_of
+from hiremart.llm.passages import remove_repeated_passages
 from tests.llm.samples import by_id, edited, frame, odd_rows, one_per_id, prose, table_rows, words_of
 
 POSITIONS = st.tuples(st.integers(0, 60), st.integers(0, 60), st.integers(1, 8))
@@ -142,6 +144,54 @@ def anchored_by_brute_force(source: list, words: list, least_words: int = 50, wi
     return anchored
 
 
+@given(st.lists(st.integers(2, 4), min_size=6, max_size=14), st.lists(st.integers(2, 4), min_size=6, max_size=14))
+def test_the_matches_that_lie_in_a_passage_equal_brute_force(words, source):
+    places = product(range(len(words) - 1), range(len(source) - 1))
+    shared = [(at, other) for at, other in places if words[at : at + 2] == source[other : other + 2]]
+    sides = zip((words, source), np.array(shared, int).reshape(-1, 2).T)
+    text, other = (Flanked(np.array(own), starts, starts + 2, 0, len(own)) for own, starts in sides)
+    found, passages = best_through(text, other, PassageRules(6, seed_words=2)) if shared else ([], [])
+    assert {at + step for at in text.starts[found] for step in (0, 1)} == anchored_by_brute_force(source, words, 6, 2)
+    for start, end, source_start, source_end, edits in passages:
+        assert levenshtein(words[start:end], source[source_start:source_end]) <= edits
+
+
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 80), st.integers(1, 9)), max_size=12))
+def test_an_island_is_all_that_its_origin_reaches_over_earlier_ones(places):
+    runs, expected = [Stretch(origin, start, start + length, length) for origin, start, length in places], set()
+    for origin, start, end, _ in runs:
+        for _ in runs:
+            near = [run for run in runs if run.origin <= origin and run.start <= end + 5 and start <= run.end + 5]
+            start, end = min(run.start for run in near), max(run.end for run in near)
+        expected.add((origin, start, end, sum(run.seeds for run in near)))
+    assert sorted(islands_of(runs, longest_gap=5)) == sorted(expected)
+
+
+def test_a_long_copy_does_not_pay_for_original_words_and_a_very_long_one_is_aligned(spark):
+    # The copies are corrupted on purpose, and made up for the test.
+    chance, footer = random.Random(14), "all rights are reserved".split()
+    copied, long = [f"c{at}" for at in range(1000)], prose(chance, 100_000)
+    own = [[f"{name}{at}" for at in range(200)] for name in "ab"]
+    texts = [*(copied + words + footer for words in own), long, edited(chance, long, 8000)]
+    found = by_id(remove_repeated_passages(frame(spark, enumerate(map(" ".join, texts)))))
+    assert words_of(found[1].text) == own[1] + footer
+    assert found[3].removed_words > 0.999 * len(texts[3]) and found[2].removed_words == 0
+
+
+def test_a_source_is_found_among_all_holders_of_a_stock_phrase(spark, monkeypatch):
+    # The copies are corrupted on purpose, and made up for the test.
+    monkeypatch.setattr(passage_search, "WORDS_PER_TILE", 15_000)
+    monkeypatch.setattr(passage_seeds, "BYTES_PER_BUCKET", 40_000)
+    stock = [f"stock{at}" for at in range(18)]
+    texts = [stock + [f"w{number}x{at}" for at in range(32)] for number in range(900)]
+    for source in texts[100::100]:
+        texts.append([f"new{len(texts)}" if at >= 18 and at % 4 == 2 else word for at, word in enumerate(source)])
+    found = by_id(remove_repeated_passages(frame(spark, enumerate(map(" ".join, texts))).repartition(5)))
+    assert {doc_id: list(map(tuple, row.passages)) for doc_id, row in found.items() if row.passages} == {
+        899 + number: [(0, 50, 100 * number, 0, 50, 8)] for number in range(1, 9)
+    }
+
+
 def test_copies_with_up_to_a_fifth_edited_are_all_found(spark):
     # The copies are corrupted on purpose, and made up for the test.
     chance, pairs = random.Random(12), []
@@ -185,7 +235,7 @@ def test_every_earlier_document_counts_as_a_source(spark):
 def test_texts_of_very_few_different_words(spark):
     chance = random.Random(11)
     rows = [(number, " ".join(prose(chance, chance.randint(0, 300), vocabulary=4))) for number in range(60)]
-    found = remove_repeated_passages(frame(spark, rows), PassageRules(12, seed_words=4, seed_window=5, longest_gap=8))
+    found = remove_repeated_passages(frame(spark, rows), PassageRules(12, seed_words=4, longest_gap=8))
     assert_sound_and_complete(by_id(found), dict(rows), least_words=12)
 
 
