@@ -35,6 +35,10 @@ class PassageRules:
         """How far from an exact match agreement can make up for edits, so that a long copy cannot pay for any text."""
         return self.least_words + self.longest_gap
 
+    @property
+    def source_reach(self) -> int:
+        return self.reach * 100 // self.percent
+
     def fewest_shared(self, width: int) -> int:
         """How many runs of `width` words a passage keeps: an edit spoils that many (Jokinen and Ukkonen, 1991)."""
         share = 100 - width * (100 - self.percent)
@@ -65,8 +69,7 @@ def best_through(text: Flanked, source: Flanked, rules: PassageRules) -> tuple[n
     A passage is a row of its start and end, those in the source, and its edits.
     """
     count, allowance, matched = len(text.starts), 100 - rules.percent, text.ends - text.starts
-    source_reach = rules.reach * 100 // rules.percent
-    flank, length, source_length, edits = _ends(text.flanks(rules.reach, 0), source.flanks(source_reach, 1))
+    flank, length, source_length, edits = _ends(text.flanks(rules.reach, 0), source.flanks(rules.source_reach, 1))
 
     # The share is of the longer side, so every end is scored by its length in the text and by that in the source.
     best = np.full((2, 2 * count, rules.reach + 1), _HOPELESS << 32)

@@ -7,6 +7,7 @@ and aligned. Every match that still covers a new word, with any source, then has
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import groupby
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hiremart.llm.alignment import Flanked, PassageRules, best_through
-from hiremart.llm.arrays import bounds_of, portions, ragged, run_starts, text_chunks
+from hiremart.llm.arrays import CHUNK_BYTES, bounds_of, portions, ragged, run_starts, text_chunks
 from hiremart.llm.chaining import Match, aligned, chains
-from hiremart.llm.passage_seeds import seeds_among
+from hiremart.llm.passage_seeds import ODD_MULTIPLIER, seeds_among
 from hiremart.llm.scratch import Scratch
-from hiremart.llm.spreading import tiled
-from hiremart.llm.words import Words, windows
+from hiremart.llm.spreading import spread_join, tiled
+from hiremart.llm.words import Tokens, Words, windows
+from hiremart.operators.rows import schema_of, stack
 
 PASSAGES = pa.schema({"doc_id": pa.int64(), "source_id": pa.int64(), **dict.fromkeys(Match._fields, pa.int32())})
 WORDS_PER_TILE = 2**20
@@ -32,13 +34,17 @@ WORDS_PER_TILE = 2**20
 _WORDS_AT_ONCE = 2**13
 _HITS_AT_ONCE = 2**18
 _MATCHES_AT_ONCE = 64
-_OWNER_BITS = 2**24 - 1
+# In an index, a key gives up so many of its bits to the number of its holder. Fewer bits only loosen a filter.
+_HOLDER_BITS = 24
+_HOLDER_MASK = 2**_HOLDER_BITS - 1
 
 
-def search(visitors: DataFrame, sources: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
+def search(
+    corpus: DataFrame, visitors: DataFrame, sources: DataFrame, rules: PassageRules, scratch: Scratch
+) -> DataFrame:
     """Passages that, with a visitor's `known` ones, cover every seed that it shares with a source in any passage.
 
-    Both sides have an `origin`, `doc_id`, the `text` of an excerpt, its `size` in words and the `offset` of its first.
+    Both sides are excerpts of the corpus: `doc_id`, `origin`, and their `start` and `end` in words.
     """
 
     def search_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,62 +62,91 @@ def search(visitors: DataFrame, sources: DataFrame, rules: PassageRules, scratch
         if found:
             yield pa.record_batch(list(zip(*found)), PASSAGES)
 
-    columns = ["origin", "doc_id", "offset", "size", "text"]
-    sides = visitors.select(*columns, "known"), sources.select(*columns)
-    visiting, visited = tiled(*sides, "origin", WORDS_PER_TILE, scratch, weight="size")
-    tasks = int(visitors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = visiting.unionByName(visited, allowMissingColumns=True).repartition(tasks, "origin", "tile")
-    sources_first = met.sortWithinPartitions("origin", "tile", F.isnotnull("known"), "doc_id", "offset")
-    return sources_first.mapInArrow(search_tiles, from_arrow_schema(PASSAGES))
+    with Scratch(corpus.sparkSession) as own:
+        tasks = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        met = _with_text(_in_tiles(visitors, sources, own), corpus).repartition(tasks, "origin", "tile")
+        sources_first = met.sortWithinPartitions("origin", "tile", F.isnotnull("known"), "doc_id", "start")
+        return scratch.store(sources_first.mapInArrow(search_tiles, from_arrow_schema(PASSAGES)))
+
+
+def _in_tiles(visitors: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
+    """The visitors that have an earlier source and the sources that have a later visitor, once for each `tile`."""
+    columns = ["doc_id", "origin", "start", "end"]
+    visitors, sources = visitors.select(*columns, "known"), sources.select(*columns)
+    latest = visitors.groupBy("origin").agg(F.max("doc_id").alias("last_visitor"))
+    earliest = sources.groupBy("origin").agg(F.min("doc_id").alias("first_source"))
+    meetings = scratch.store(latest.join(earliest, "origin").where("first_source < last_visitor"))
+    everyone = spread_join(stack([visitors, sources]), meetings, ["origin"])
+    needed = scratch.store(everyone.where("IF(known IS NULL, doc_id < last_visitor, doc_id > first_source)"))
+    sides = needed.where("known IS NOT NULL").select(*columns, "known"), needed.where("known IS NULL").select(*columns)
+    return stack(tiled(*sides, "origin", WORDS_PER_TILE, scratch, weight="`end` - start"))
+
+
+def _with_text(excerpts: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Adds each excerpt's `text`. A document is split into words once, however many excerpts it has."""
+
+    def cut_excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            words, wanted = Words(chunk["text"]), pa.RecordBatch.from_struct_array(chunk["excerpts"].flatten())
+            owners = ragged(chunk["excerpts"].value_lengths().to_numpy())[0]
+            starts, ends = wanted["start"].to_numpy(), np.minimum(wanted["end"].to_numpy(), words.counts[owners])
+            firsts, lasts = words.starts[words.bounds[owners] + starts], words.ends[words.bounds[owners] + ends - 1]
+            for some in portions(lasts - firsts, CHUNK_BYTES):
+                cut = [words.data[first:last].tobytes() for first, last in zip(firsts[some], lasts[some])]
+                yield wanted[some].append_column("text", pa.array(cut, pa.string()))
+
+    listed = corpus.join(excerpts.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("excerpts")), "doc_id")
+    return listed.mapInArrow(cut_excerpts, f"{schema_of(excerpts)}, text string")
 
 
 class _Excerpt(NamedTuple):
-    """The hashes of some words, of their `pairs` and of their `runs`; and each seed's key, start and end as rows."""
+    """The hashes of some `words` from `offset` on, keys for their `pairs`, and each seed's key, start and end."""
 
     doc_id: int
     offset: int
     words: np.ndarray
     pairs: np.ndarray
-    runs: np.ndarray
     seeds: np.ndarray
 
 
 def _excerpts(batches: Iterable[pa.RecordBatch], rules: PassageRules) -> Iterator[tuple[dict, _Excerpt]]:
     for chunk in text_chunks(batches):
         words = Words(chunk["text"], lower=True).tokens()
-        runs = windows(words, rules.seed_words)
-        keys, owners, starts, lengths = seeds_among(words, runs, rules)
+        keys, owners, starts, lengths = seeds_among(words, rules)
         seeds = np.stack((keys, starts, starts + lengths)), np.bincount(owners, minlength=len(chunk))
-        flat = [(values, bounds_of(counts).tolist()) for values, counts in (words, windows(words, 2), runs, seeds)]
+        flat = [(values, bounds_of(counts).tolist()) for values, counts in (words, _numbered(windows(words, 2)), seeds)]
         for at, row in enumerate(chunk.drop_columns("text").to_pylist()):
-            own = (values[..., bounds[at] : bounds[at + 1]] for values, bounds in flat)
-            yield row, _Excerpt(row["doc_id"], row["offset"], *own)
+            own = [values[..., bounds[at] : bounds[at + 1]] for values, bounds in flat]
+            yield row, _Excerpt(row["doc_id"], row["start"], *own)
+
+
+def _numbered(tokens: Tokens) -> Tokens:
+    """Another key for each repeat within a text, so that two texts share a token as often as both have it."""
+    kept_bits = 64 - _HOLDER_BITS
+    by_text = np.sort(tokens.owners() << kept_bits | tokens.keys & (2**kept_bits - 1))
+    at = np.arange(len(by_text))
+    repeats = at - np.maximum.accumulate(at * run_starts(by_text))
+    return Tokens((by_text + repeats * ODD_MULTIPLIER) << _HOLDER_BITS, tokens.counts)
 
 
 class _Holders:
-    """Which sources hold each key, and how often. The low bits of a key give way to the number of its source."""
+    """Which sources hold each key."""
 
     def __init__(self, held: Sequence[np.ndarray]) -> None:
-        owners = np.arange(len(held)).repeat(list(map(len, held)))
-        self._entries, self._times = _counted(np.concatenate(held) & ~_OWNER_BITS | owners)
-        self._sources = len(held)
+        entries = np.sort(np.concatenate(held) & ~_HOLDER_MASK | np.arange(len(held)).repeat(list(map(len, held))))
+        entries = entries[run_starts(entries)]
+        self._keys, self._holders, self._sources = entries & ~_HOLDER_MASK, entries & _HOLDER_MASK, len(held)
 
     def shared(self, keys: np.ndarray) -> np.ndarray:
         """At most how many of the keys each source has. One that most sources have is granted to all, unread."""
-        keys, times = _counted(keys & ~_OWNER_BITS)
-        firsts = self._entries.searchsorted(keys)
-        holders = self._entries.searchsorted(keys | _OWNER_BITS, "right") - firsts
-        granted = (times == 1) & (holders > self._sources // 2 + _MATCHES_AT_ONCE)
-        key, place = ragged(np.where(granted, 0, holders))
-        at = firsts[key] + place
-        both = np.minimum(times[key], self._times[at])
-        return granted.sum() + np.bincount(self._entries[at] & _OWNER_BITS, both, self._sources)
-
-
-def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(keys)
-    firsts = np.flatnonzero(run_starts(keys))
-    return keys[firsts], np.append(firsts[1:], len(keys))[: len(firsts)] - firsts
+        keys = keys & ~_HOLDER_MASK
+        ends = self._keys.searchsorted(keys, "right")
+        counts = ends - self._keys.searchsorted(keys)
+        granted = counts > self._sources // 2 + _MATCHES_AT_ONCE
+        counts[granted] = 0
+        entries = (ends - counts.cumsum()).repeat(counts)
+        entries += np.arange(len(entries))
+        return np.count_nonzero(granted) + np.bincount(self._holders[entries], minlength=self._sources)
 
 
 class _Tile:
@@ -122,8 +157,13 @@ class _Tile:
         self._enough_pairs = rules.fewest_shared(2)
 
     def passages(self, visitor: _Visitor) -> list[tuple]:
+        if len(self.sources) == 1 and self.sources[0].doc_id < visitor.text.doc_id:
+            visitor.chain_with(self.sources[0])
+            if not len(self._promising(np.arange(1), visitor)):
+                return visitor.found
         pairs = self._pairs.shared(visitor.text.pairs)[: self._ids.searchsorted(visitor.text.doc_id)]
-        candidates = np.flatnonzero(pairs >= self._enough_pairs)
+        if not len(candidates := np.flatnonzero(pairs >= self._enough_pairs)):
+            return visitor.found
         candidates = self._promising(candidates[np.argsort(-pairs[candidates], kind="stable")], visitor)
         while len(candidates) and visitor.chain_with(self.sources[candidates[0]]):
             candidates = self._promising(candidates, visitor)
@@ -133,7 +173,7 @@ class _Tile:
 
     def _promising(self, candidates: np.ndarray, visitor: _Visitor) -> np.ndarray:
         """The candidates that may share a seed which covers a new word, those with the most first."""
-        if not len(candidates) or not len(wanted := visitor.open_seeds()):
+        if not len(candidates) or not len(wanted := visitor.open_seeds()[0]):
             return candidates[:0]
         shared = self._seeds.shared(wanted)[candidates]
         return candidates[np.argsort(-shared, kind="stable")[: np.count_nonzero(shared)]]
@@ -165,8 +205,8 @@ class _Visitor:
             self._gone[max(passage["start"] - text.offset, 0) : max(passage["end"] - text.offset, 0)] = True
 
     def open_seeds(self) -> np.ndarray:
-        (keys, starts, ends), left = self.text.seeds, bounds_of(~self._gone)
-        return keys[left[ends] > left[starts]]
+        (_, starts, ends), left = self.text.seeds, bounds_of(~self._gone)
+        return self.text.seeds.compress(left[ends] > left[starts], axis=1)
 
     def chain_with(self, source: _Excerpt) -> bool:
         """Chains and aligns the exact matches with a source, once. Says whether that covered a new word."""
@@ -207,49 +247,52 @@ class _Visitor:
             self.found.append((self.text.doc_id, source.doc_id, *places, edits))
 
     def _long_matches(self, source: _Excerpt) -> Iterator[Match]:
-        """Exact matches that don't overlap in the text. A run that the source repeats is matched with its next copy."""
-        order = np.argsort(source.runs, kind="stable")
-        keys, runs = source.runs[order], self.text.runs
-        firsts = keys.searchsorted(runs)
-        shared = np.flatnonzero(keys.take(firsts, mode="clip") == runs)
+        """Seeds grown into exact matches that don't overlap in the text. One that repeats takes its next copy."""
+        keys, places, _ = source.seeds.take(np.argsort(source.seeds[0], kind="stable"), axis=1)
+        firsts = keys.searchsorted(self.text.seeds[0])
+        shared = keys.take(firsts, mode="clip") == self.text.seeds[0]
+        starts, firsts, places = memoryview(self.text.seeds[1][shared]), firsts[shared], memoryview(places)
         words, others, end, source_end = memoryview(self.text.words), memoryview(source.words), 0, 0
-        while (following := shared.searchsorted(end)) < len(shared):
-            start = int(shared[following])
-            places = order[firsts[start] : keys.searchsorted(runs[start], "right")]
-            source_start = int(places[places.searchsorted(source_end) % len(places)])
+        while (following := bisect_left(starts, end)) < len(starts):
+            start, first = starts[following], firsts[following]
+            copies = places[first : keys.searchsorted(keys[first], "right")]
+            source_start = copies[bisect_left(copies, source_end) % len(copies)]
             length = _common_length(words[start:], others[source_start:])
             end, source_end = start + max(length, 1), source_start + length
             if length:
                 yield Match(start, end, source_start, source_end)
 
     def _open_matches(self, sources: Sequence[_Excerpt]) -> Iterator[np.ndarray]:
-        """All matches made of open runs, a few at a time and the longest first: source, both starts, length."""
-        width, left = self._rules.seed_words, bounds_of(~self._gone)
-        wanted = np.flatnonzero(left[width:] > left[:-width])
-        wanted = wanted[np.argsort(self.text.runs[wanted])]
-        keys, offered = self.text.runs[wanted], np.concatenate([source.runs for source in sources])
-        owners, places = ragged(np.array([len(source.runs) for source in sources]))
-        firsts = keys.searchsorted(offered)
-        hits = keys.searchsorted(offered, "right") - firsts
+        """All matches made of open seeds, a few at a time and the longest first: source, both starts, length."""
+        wanted, offered = self.open_seeds(), [source.seeds for source in sources]
+        keys, starts, ends = wanted.take(np.argsort(wanted[0]), axis=1)
+        owners, (other_keys, places, _) = ragged(np.array([len(own.T) for own in offered]))[0], np.hstack(offered)
+        firsts = keys.searchsorted(other_keys)
+        hits = keys.searchsorted(other_keys, "right") - firsts
         for some in portions(hits, _HITS_AT_ONCE):
-            run, nth = ragged(hits[some])
-            matches = _fused(owners[some][run], wanted[firsts[some][run] + nth], places[some][run], width)
+            other, nth = ragged(hits[some])
+            own = firsts[some][other] + nth
+            matches = _fused(np.stack((owners[some][other], starts[own], places[some][other], ends[own] - starts[own])))
             while len((matches := self._still_open(matches)).T):
-                yield matches[:, :_MATCHES_AT_ONCE]
-                matches = matches[:, _MATCHES_AT_ONCE:]
+                # One that is a passage by itself is likely to settle the rest.
+                count = 1 if matches[3, 0] >= self._rules.least_words else _MATCHES_AT_ONCE
+                yield matches[:, :count]
+                matches = matches[:, count:]
 
     def _still_open(self, matches: np.ndarray) -> np.ndarray:
         (_, starts, _, lengths), left = matches, bounds_of(~self._gone)
         return matches.compress(left[starts + lengths] > left[starts], axis=1)
 
 
-def _fused(owners: np.ndarray, starts: np.ndarray, source_starts: np.ndarray, width: int) -> np.ndarray:
-    """Joins the runs that follow each other in both texts into matches, the longest first."""
-    order = np.lexsort((starts, source_starts - starts, owners))
-    runs, steps = np.stack((owners, starts, source_starts)).take(order, axis=1), np.arange(len(order))
-    firsts = np.flatnonzero(run_starts(runs[0], runs[1] - steps, runs[2] - steps))
-    lengths = np.diff(firsts, append=len(order)) + width - 1
-    return np.vstack((runs.take(firsts, axis=1), lengths)).take(np.argsort(-lengths, kind="stable"), axis=1)
+def _fused(matches: np.ndarray) -> np.ndarray:
+    """Joins the matches of one length that follow each other in both texts, and puts the longest first."""
+    owners, starts, source_starts, lengths = matches
+    matches = matches.take(np.lexsort((starts, source_starts - starts, lengths, owners)), axis=1)
+    steps = np.arange(len(starts))
+    firsts = np.flatnonzero(run_starts(matches[0], matches[1] - steps, matches[2] - steps, matches[3]))
+    fused = matches.take(firsts, axis=1)
+    fused[3] += np.diff(firsts, append=len(steps)) - 1
+    return fused.take(np.argsort(-fused[3], kind="stable"), axis=1)
 
 
 def _common_length(words: Sequence[int], others: Sequence[int]) -> int:

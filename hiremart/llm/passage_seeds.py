@@ -2,15 +2,16 @@
 
 A seed's origin is the first document that has it. An island of some origin is a stretch of seeds of that origin or
 earlier ones, without a gap too long for a passage. Take the latest origin among a passage's seeds: the passage lies
-in an island of that origin, and so does its source. Only islands of one origin therefore need to meet.
+in an island of that origin, and so does its source. Only islands of one origin therefore need to meet, and of those
+only the excerpts within reach of that origin's own seeds.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
-from operator import attrgetter
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,8 @@ from hiremart.llm.words import Tokens, Words, windows
 
 BYTES_PER_BUCKET = 2**22
 SEEDS_PER_PORTION = 2**19
+# The multiplier of a common 64-bit linear congruential generator.
+ODD_MULTIPLIER = 6364136223846793005
 
 _BUCKET_BITS = 2**31 - 1
 _NO_ORIGIN = 2**63 - 1
@@ -52,28 +55,32 @@ class Seeds(NamedTuple):
 
 
 _STRETCHES = pa.list_(pa.struct(dict.fromkeys(Stretch._fields, pa.int64())))
-_SHARED = pa.schema({"doc_id": pa.int64(), "runs": _STRETCHES, "islands": _STRETCHES})
+_SHARED = pa.schema({"doc_id": pa.int64(), "runs": _STRETCHES, "excerpts": _STRETCHES})
 
 
-def seeds_among(words: Tokens, runs: Tokens, rules: PassageRules) -> Seeds:
+def seeds_among(words: Tokens, rules: PassageRules) -> Seeds:
     """Every run of `seed_words` is a seed, unless it stutters: half its words repeat the one before.
 
     Unrelated texts stutter alike, so there the seeds are all runs of a passage's length that hold such a run.
     """
-    (owners, starts), width = ragged(runs.counts), rules.seed_words
+    runs, width = windows(words, rules.seed_words), rules.seed_words
+    owners, starts = ragged(runs.counts)
     echoes, at = bounds_of(words.keys[1:] == words.keys[:-1]), bounds_of(words.counts)[owners] + starts
     stutters = 2 * (echoes[at + width - 1] - echoes[at]) >= width
-    span, stuttered, sums = rules.least_words - width + 1, bounds_of(stutters), bounds_of(runs.keys)
+    span, stuttered = rules.least_words - width + 1, bounds_of(stutters)
     short, long = np.flatnonzero(~stutters), np.flatnonzero(stuttered[span:] > stuttered[:-span])
     long = long[starts[long] + span <= runs.counts[owners[long]]]
+    long_keys = runs.keys[long + span - 1]
+    for step in range(0, span, width):
+        long_keys = long_keys * ODD_MULTIPLIER + runs.keys[long + step]
 
     order = np.argsort(chosen := np.concatenate((short, long)), kind="stable")
-    keys, chosen = np.concatenate((runs.keys[short], sums[long + span] - sums[long]))[order], chosen[order]
+    keys, chosen = np.concatenate((runs.keys[short], long_keys))[order], chosen[order]
     return Seeds(keys, owners[chosen], starts[chosen], np.where(order < len(short), width, rules.least_words))
 
 
 def shared_seeds(corpus: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each `doc_id` that has `islands` with enough seeds for a passage, and its unbroken `runs` of shared seeds.
+    """Each `doc_id` with the `excerpts` of its islands that have seeds enough for a passage, and its `runs` of seeds.
 
     Each portion of the corpus asks for the origin of a seed only once, so a seed that is everywhere makes no bucket
     large. The answers then return to their portions.
@@ -88,28 +95,35 @@ def shared_seeds(corpus: DataFrame, rules: PassageRules) -> DataFrame:
     return by_bucket(answers, lambda _, answered: _by_document(_runs(answered), rules), _SHARED)
 
 
-def islands_of(runs: Iterable[Stretch], longest_gap: int) -> Iterator[Stretch]:
+def islands_of(runs: Iterable[Stretch], longest_gap: int, least_seeds: int = 1) -> Iterator[Stretch]:
     """The islands of every origin that one document's runs have. They grow together as later origins join."""
-    islands: list[Stretch] = []
-    start_of, end_of = attrgetter("start"), attrgetter("end")
-    for origin, own in groupby(sorted(runs), attrgetter("origin")):
+    starts, ends, sizes = [], [], []
+    for origin, own in groupby(sorted(runs), itemgetter(0)):
         grown: dict[int, Stretch] = {}
         for _, start, end, seeds in own:
-            first = bisect_left(islands, start - longest_gap, key=end_of)
-            last = bisect_right(islands, end + longest_gap, key=start_of)
-            for near in islands[first:last]:
-                start, end, seeds = min(start, near.start), max(end, near.end), seeds + near.seeds
-            grown[start] = Stretch(origin, start, end, seeds)
-            islands[first:last] = [grown[start]]
+            first, last = bisect_left(ends, start - longest_gap), bisect_right(starts, end + longest_gap)
+            if first < last:
+                start, end, seeds = min(start, starts[first]), max(end, ends[last - 1]), seeds + sum(sizes[first:last])
+            starts[first:last], ends[first:last], sizes[first:last] = [start], [end], [seeds]
+            if seeds >= least_seeds:
+                grown[start] = Stretch(origin, start, end, seeds)
         yield from grown.values()
 
 
+def excerpts_of(runs: Sequence[Stretch], rules: PassageRules) -> Iterator[Stretch]:
+    """The parts of one document in which a passage can hold a seed of each origin, and their number of such seeds."""
+    runs, reach, gap = sorted(runs), rules.source_reach, rules.longest_gap
+    for origin, first, last, _ in islands_of(runs, gap, rules.fewest_shared(rules.seed_words)):
+        own = runs[bisect_left(runs, (origin, first)) : bisect_left(runs, (origin, last))]
+        for _, start, end, seeds in islands_of(own, 2 * reach) if len(own) > 1 else own:
+            yield Stretch(origin, max(start - reach, first - gap, 0), min(end + reach, last + gap), seeds)
+
+
 def _portions(batches: Iterable[pa.RecordBatch], rules: PassageRules) -> Iterator[np.ndarray]:
     """The key, document and place of all seeds of some whole documents."""
     held: list[np.ndarray] = []
     for chunk in text_chunks(batches):
-        words = Words(chunk["text"], lower=True).tokens()
-        keys, owners, starts, lengths = seeds_among(words, windows(words, rules.seed_words), rules)
+        keys, owners, starts, lengths = seeds_among(Words(chunk["text"], lower=True).tokens(), rules)
         if len(keys):
             held.append(np.stack((keys, chunk["doc_id"].to_numpy()[owners], lengths << _START_BITS | starts)))
         if sum(table.shape[1] for table in held) >= SEEDS_PER_PORTION:
@@ -157,11 +171,11 @@ def _runs(answers: np.ndarray) -> np.ndarray:
 
 
 def _by_document(runs: np.ndarray, rules: PassageRules) -> pa.RecordBatch:
-    enough, rows = rules.fewest_shared(rules.seed_words), []
-    for doc_id, own in groupby(runs.tolist(), lambda run: run[0]):
-        own = [Stretch(origin, start, end, end - start - rules.seed_words + 1) for _, origin, start, end in own]
-        if islands := [island for island in islands_of(own, rules.longest_gap) if island.seeds >= enough]:
-            rows.append({"doc_id": doc_id, "runs": own, "islands": islands})
+    rows = []
+    for doc_id, own in groupby(runs.tolist(), itemgetter(0)):
+        own = [(origin, start, end, end - start - rules.seed_words + 1) for _, origin, start, end in own]
+        if excerpts := list(excerpts_of(own, rules)):
+            rows.append({"doc_id": doc_id, "runs": own, "excerpts": excerpts})
     return pa.RecordBatch.from_pylist(rows, _SHARED)
 
 

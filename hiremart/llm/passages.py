@@ -1,8 +1,8 @@
 """Removing passages that repeat an earlier document, word for word or nearly, by seeding, chaining and aligning.
 
-Every run of a few words is a seed. The seeds that documents share mark the islands in which a passage can lie, and
-only excerpts around those travel. Each is first searched against its origin alone, which settles a family of copies
-in linear time. An excerpt that still has an uncovered seed is then searched against all earlier ones of its origin.
+Every run of a few words is a seed. The seeds that documents share mark the excerpts in which a passage can lie, and
+only those travel. Each is first searched against the origin of its seeds alone, which settles a family of copies in
+linear time. An excerpt that still has an uncovered seed is then searched against all earlier ones of its origin.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from hiremart.llm.alignment import PassageRules
-from hiremart.llm.arrays import CHUNK_BYTES, bounds_of, portions, ragged, text_chunks
+from hiremart.llm.arrays import bounds_of, ragged, text_chunks
 from hiremart.llm.corpus import texts, unique_documents
 from hiremart.llm.passage_search import search
 from hiremart.llm.passage_seeds import shared_seeds
@@ -25,8 +24,7 @@ from hiremart.llm.scratch import Scratch, stored
 from hiremart.llm.spreading import spread_join
 from hiremart.llm.words import Words
 
-_ISLAND = ["doc_id", "origin", "start"]
-_EXCERPTS = pa.schema({**dict.fromkeys([*_ISLAND, "seeds", "offset", "size"], pa.int64()), "text": pa.string()})
+_NOTHING_KNOWN = "CAST(array() AS array<struct<start: int, end: int>>)"
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -42,53 +40,38 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     corpus = texts(unique_documents(docs))
     with Scratch(docs.sparkSession) as scratch:
         shared = scratch.store(shared_seeds(corpus, rules))
-        excerpts = scratch.store(_excerpts(corpus.join(shared.drop("runs"), "doc_id"), rules.longest_gap))
-        later = excerpts.where((F.col("origin") < F.col("doc_id")) & (F.col("size") >= rules.least_words))
-
-        nothing = F.array().cast("array<struct<start: int, end: int>>")
-        likely = later.where(2 * F.col("seeds") >= rules.least_words).withColumn("known", nothing)
-        known = scratch.store(search(likely, excerpts.where("origin = doc_id"), rules, scratch))
-
-        unsettled = scratch.store(later.join(_unsettled_islands(shared, _by_document(known)), _ISLAND))
-        visited = scratch.store(unsettled.groupBy("origin").agg(F.max("doc_id").alias("last_visitor")))
-        earlier = spread_join(excerpts, visited, ["origin"]).where("doc_id < last_visitor")
-        passages = stored(_by_document(known.union(search(unsettled, earlier, rules, scratch))), "passages")
+        excerpts = shared.select("doc_id", F.inline("excerpts"))
+        likely = excerpts.where(2 * F.col("seeds") >= rules.least_words).withColumn("known", F.expr(_NOTHING_KNOWN))
+        known = search(corpus, likely, excerpts.where("origin = doc_id"), rules, scratch)
+        rest = search(corpus, scratch.store(_unsettled(shared, _by_document(known), rules)), excerpts, rules, scratch)
+        passages = stored(_by_document(known.union(rest)), "passages")
     listed = corpus.join(passages, "doc_id", "left")
     return _cut_out(listed.withColumn("passages", F.coalesce("passages", F.array())))
 
 
-def _excerpts(listed: DataFrame, margin: int) -> DataFrame:
-    """The `text` of each island with a margin of words around it, which starts at word `offset` and has `size`."""
-
-    def cut_excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words, owners = Words(chunk["text"]), ragged(chunk["islands"].value_lengths().to_numpy())[0]
-            origins, starts, ends, seeds = (field.to_numpy() for field in chunk["islands"].flatten().flatten())
-            offsets, limits = np.maximum(starts - margin, 0), np.minimum(ends + margin, words.counts[owners])
-            firsts, lasts = words.starts[words.bounds[owners] + offsets], words.ends[words.bounds[owners] + limits - 1]
-            numbers = np.stack((chunk["doc_id"].to_numpy()[owners], origins, starts, seeds, offsets, limits - offsets))
-            for some in portions(lasts - firsts, CHUNK_BYTES):
-                excerpts = [words.data[first:last].tobytes() for first, last in zip(firsts[some], lasts[some])]
-                yield pa.record_batch([*numbers[:, some], excerpts], _EXCERPTS)
-
-    return listed.mapInArrow(cut_excerpts, from_arrow_schema(_EXCERPTS))
-
-
-def _unsettled_islands(shared: DataFrame, known: DataFrame) -> DataFrame:
-    """The islands that hold a run of seeds which no known passage covers, with the `known` passages in them."""
+def _unsettled(shared: DataFrame, known: DataFrame, rules: PassageRules) -> DataFrame:
+    """The parts of excerpts within reach of a run of seeds that no passage covers yet, and the `known` ones in them."""
 
-    def within(inner: Column, outer: Column) -> Column:
-        return (outer["start"] <= inner["start"]) & (inner["end"] <= outer["end"])
+    def in_excerpt(stretch: Column) -> Column:
+        return (stretch["start"] < F.col("end")) & (F.col("start") < stretch["end"])
 
-    def is_unsettled(island: Column) -> Column:
-        return F.exists("runs", lambda run: (run["origin"] <= island["origin"]) & within(run, island))
+    def is_uncovered(run: Column) -> Column:
+        return ~F.exists("passages", lambda known: (known["start"] <= run["start"]) & (run["end"] <= known["end"]))
 
     listed = shared.join(known, "doc_id", "left").withColumn("passages", F.coalesce("passages", F.array()))
-    uncovered = F.filter("runs", lambda run: ~F.exists("passages", lambda passage: within(run, passage)))
-    unsettled = F.inline(F.filter("islands", is_unsettled))
-    islands = listed.withColumn("runs", uncovered).select("doc_id", "passages", unsettled)
-    inside = F.filter("passages", lambda known: (known["start"] < F.col("end")) & (F.col("start") < known["end"]))
-    return islands.select(*_ISLAND, inside.alias("known"))
+    narrowed = {
+        "start": F.greatest("start", F.array_min("runs.start") - rules.reach),
+        "end": F.least("end", F.array_max("runs.end") + rules.reach),
+    }
+    return (
+        listed.withColumn("runs", F.filter("runs", lambda run: (run["origin"] < F.col("doc_id")) & is_uncovered(run)))
+        .select("doc_id", "passages", "runs", F.inline("excerpts"))
+        .withColumn("runs", F.filter("runs", lambda run: in_excerpt(run) & (run["origin"] <= F.col("origin"))))
+        .where(F.size("runs") > 0)
+        .withColumns(narrowed)
+        .withColumn("known", F.filter("passages", in_excerpt))
+        .select("doc_id", "origin", "start", "end", "known")
+    )
 
 
 def _by_document(passages: DataFrame) -> DataFrame:
