@@ -50,6 +50,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in text_portions(batch["text"]):
             yield batch[portion]
+    release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[dict[str, np.ndarray]]:
@@ -69,6 +70,13 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[dict[s
         waiting.append(batch[last:])
     if waiting:
         yield columns()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Gives freed memory back to the system. A worker outlives its task, and would otherwise keep it while it idles."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def list_array(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:

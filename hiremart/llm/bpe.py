@@ -12,13 +12,12 @@ boundary, and widens it until the pairs at its two edges hold. All tokens outsid
 from __future__ import annotations
 
 import base64
-import gc
 import heapq
 import os
+import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.llm.arrays import bounds_of, list_array, portions, ragged
+from hiremart.llm.arrays import bounds_of, list_array, portions, ragged, release_memory
 from hiremart.llm.corpus import whole_text
 from hiremart.llm.words import utf8
 
@@ -35,9 +34,11 @@ from hiremart.llm.words import utf8
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-_BYTES_AT_ONCE = 2**21
+_BYTES_AT_ONCE = 2**20
 _TOKENS_AT_ONCE = 2**18
-_REMEMBERED = 2**17
+# What one task may spend on remembering whole words, their boundary windows and their halves.
+_STRETCH_BYTES, _WINDOW_BYTES, _HALF_BYTES = 32 * 2**20, 24 * 2**20, 8 * 2**20
+_BYTES_PER_ENTRY = 64
 _SHORT = 64
 _CHILDREN = 64
 
@@ -94,28 +95,44 @@ class Tokenizer:
 
 
 def tokenize(docs: DataFrame, tokenizer: Tokenizer, verify: bool = False) -> DataFrame:
-    """For every row, repeated or without an id too: `doc_id`, its token `ids` and `n_tokens`. Null text is empty."""
+    """For every row, repeated or without an id too: `doc_id`, its token `ids` and `n_tokens`.
+
+    Texts of any length are encoded whole, and a null one is empty. Other columns are ignored, whatever their names.
+    An empty table gives no rows.
+    """
     encoded = docs.select("doc_id", tokenizer.encode(whole_text(), verify).alias("ids"))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
+class _Memo(dict):
+    """The results of a function, which are all forgotten whenever they outgrow a budget of bytes."""
+
+    def __init__(self, function: Callable, budget: int) -> None:
+        super().__init__()
+        self._function, self._budget, self._spent = function, budget, 0
+
+    def __missing__(self, key: str | bytes) -> bytes | Encoding:
+        result = self[key] = self._function(key)
+        self._spent += sys.getsizeof(key) + sys.getsizeof(result) + _BYTES_PER_ENTRY
+        if self._spent > self._budget:
+            self.clear()
+            self._spent = 0
+        return result
+
+
 class TreeEncoder:
-    """One task's encoder. Subtrees recur all the time in text, so the most recent ones are remembered."""
+    """One task's encoder. Subtrees recur all the time in text, so the recent ones are remembered."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._ranks = ranks
+        self._ranks, self._shared_token = ranks, dict(zip(ranks, ranks))
         self._pieces = regex.compile(SPLIT_PATTERN).findall
-        self._stretch_ids = lru_cache(2 * _REMEMBERED)(self._stretch_ids)
-        self._window = lru_cache(_REMEMBERED)(self.merged)
-        self._holds = lru_cache(_REMEMBERED)(self._holds)
-        self._half = lru_cache(_REMEMBERED)(self.encoding)
+        self._stretches = _Memo(self._stretch_ids, _STRETCH_BYTES)
+        self._windows, self._halves = _Memo(self.merged, _WINDOW_BYTES), _Memo(self.encoding, _HALF_BYTES)
 
     def close(self) -> None:
-        """Forgets all subtrees and gives their memory back, which a worker would otherwise keep while it idles."""
-        for remembered in (self._stretch_ids, self._window, self._holds, self._half):
-            remembered.cache_clear()
-        gc.collect()
-        pa.default_memory_pool().release_unused()
+        for remembered in (self._stretches, self._windows, self._halves, self._shared_token):
+            remembered.clear()
+        release_memory()
 
     def ids(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text, joined from those of the distinct stretches between sure starts of pieces."""
@@ -123,7 +140,7 @@ class TreeEncoder:
         cuts = _sure_piece_starts(data, offsets)
         stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         stretches = stretches.dictionary_encode()
-        packed = list(map(self._stretch_ids, stretches.dictionary.to_numpy(zero_copy_only=False)))
+        packed = list(map(self._stretches.__getitem__, stretches.dictionary.to_numpy(zero_copy_only=False)))
         distinct = list_array(np.frombuffer(b"".join(packed), np.int32), bounds_of(list(map(len, packed))) // 4)
         joined = distinct.take(stretches.indices)
         return list_array(joined.values, joined.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
@@ -131,16 +148,16 @@ class TreeEncoder:
     def encoding(self, data: bytes) -> Encoding:
         """The tokens of a piece or part of one."""
         if len(data) <= 3:
-            return self._window(data)
+            return self._windows[data]
         middle = len(data) // 2
-        encode = self._half if middle < _SHORT else self.encoding
+        encode = self._halves.__getitem__ if middle < _SHORT else self.encoding
         return self.join(encode(data[:middle]), encode(data[middle:]))
 
     def join(self, left: Encoding, right: Encoding) -> Encoding:
         """The encoding of two neighbours' bytes together."""
         if not left or not right:
             return left + right
-        window = self._window(left[-1] + right[0])
+        window = self._windows[left[-1] + right[0]]
         back = ahead = 1
         while True:
             left_holds = back >= len(left) or self._holds(left[-back - 1], window[0])
@@ -149,7 +166,7 @@ class TreeEncoder:
                 return left[:-back] + window + right[ahead:]
             back, ahead = back if left_holds else 2 * back, ahead if right_holds else 2 * ahead
             data = b"".join(left[-back:] + right[:ahead])
-            window = self._window(data) if len(data) < _SHORT else self.merged(data)
+            window = self._windows[data] if len(data) < _SHORT else self.merged(data)
 
     def merged(self, data: bytes) -> Encoding:
         """Encodes a window from its bytes: always the merge of the lowest rank, and the leftmost in a tie."""
@@ -167,10 +184,10 @@ class TreeEncoder:
                 heapq.heappush(queue, (rank, start_before[start], start, end))
             if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
                 heapq.heappush(queue, (rank, start, end, end_of[end]))
-        return tuple([data[start:end] for start, end in zip(range(size), end_of) if end])
+        return tuple([self._shared_token[data[start:end]] for start, end in zip(range(size), end_of) if end])
 
     def _holds(self, first: bytes, second: bytes) -> bool:
-        return self._window(first + second) == (first, second)
+        return self._windows[first + second] == (first, second)
 
     def _stretch_ids(self, stretch: str) -> bytes:
         tokens: list[bytes] = []

@@ -18,6 +18,14 @@ _FOR_NARROW_ROWS = {**_WHILE_WRITING, _BATCH_BYTES: str(2**31 - 1)}
 _PARQUET = {"parquet.block.size": str(32 * 2**20), "parquet.enable.dictionary": "false"}
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on the session sends rows to Python a few megabytes at a time, also when the caller writes a result.
+
+    An executor holds each batch three times outside its heap, and keeps the buffers of the largest.
+    """
+    spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Computes `rows` now and reads them back from a new table, which stays for the caller to use."""
     return _written(rows, work_folder(rows.sparkSession, purpose), _WHILE_WRITING)
