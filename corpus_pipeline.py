@@ -1,8 +1,10 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and encode.
 
 Every stage's result is written to the shared folder and read back, so a lost executor costs no finished stage.
-All stages take null, empty and very long texts, empty tables and extra columns; each operator says how. The first
-stage drops texts without words, and the second keeps one row per id.
+
+Every stage reads texts of any length whole and takes a null one as empty. An empty table gives an empty one. Extra
+columns pass through whatever their names, until the last stage drops them. The first stage drops texts without words.
+The second and third drop rows without an id, keep one row per id, and of equal lines or texts keep the smallest id's.
 """
 
 from __future__ import annotations
@@ -15,16 +17,18 @@ from hiremart.llm.mixing import mix, repeating_weights
 from hiremart.llm.near_duplicates import drop_near_duplicates
 from hiremart.llm.quality import calibrate, drop_low_quality
 from hiremart.llm.queries import SOURCE_WEIGHTS, read_table
-from hiremart.llm.scratch import stored
+from hiremart.llm.scratch import Scratch, stored, use_small_batches
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that fail the base rules or the cutoffs proven on the folder's `labels`."""
+    use_small_batches(spark)
     return drop_low_quality(docs, calibrate(docs, read_table(spark, sf_dir, "labels")))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes the lines that repeat an earlier one, and the documents that this leaves without words."""
+    use_small_batches(spark)
     return drop_repeated_lines(docs)
 
 
@@ -40,6 +44,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Gives every row's `doc_id`, token `ids` and `n_tokens`, and decodes the ids to prove them."""
+    use_small_batches(spark)
     return tokenize(docs, Tokenizer.from_file(spark), verify=True)
 
 
@@ -53,8 +58,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the folder's `documents`."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Applies all stages to the folder's `documents`. Only the last one's result stays in the shared folder."""
+    docs, (*earlier, (name, last)) = read_table(spark, sf_dir, "documents"), STAGES
+    with Scratch(spark) as scratch:
+        for _, stage in earlier:
+            docs = scratch.store(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir), name)
