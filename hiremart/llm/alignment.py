@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -41,8 +42,15 @@ class PassageRules:
 
     def fewest_shared(self, width: int) -> int:
         """How many runs of `width` words a passage keeps: an edit spoils that many (Jokinen and Ukkonen, 1991)."""
-        share = 100 - width * (100 - self.percent)
-        return max(-(-self.least_words * share // 100) - (width - 1), 1)
+        return max(-(-self.least_words * self._unspoilt_percent(width) // 100) - (width - 1), 1)
+
+    def longest_with(self, seeds: int) -> float:
+        """By the same bound, the most words that a passage or its source can have with only so many seeds."""
+        share = self._unspoilt_percent(self.seed_words)
+        return (seeds + self.seed_words - 1) * 100 // share if share > 0 else inf
+
+    def _unspoilt_percent(self, width: int) -> int:
+        return 100 - width * (100 - self.percent)
 
 
 class Flanked(NamedTuple):

@@ -110,13 +110,38 @@ def islands_of(runs: Iterable[Stretch], longest_gap: int, least_seeds: int = 1)
         yield from grown.values()
 
 
-def excerpts_of(runs: Sequence[Stretch], rules: PassageRules) -> Iterator[Stretch]:
-    """The parts of one document in which a passage can hold a seed of each origin, and their number of such seeds."""
-    runs, reach, gap = sorted(runs), rules.source_reach, rules.longest_gap
-    for origin, first, last, _ in islands_of(runs, gap, rules.fewest_shared(rules.seed_words)):
-        own = runs[bisect_left(runs, (origin, first)) : bisect_left(runs, (origin, last))]
-        for _, start, end, seeds in islands_of(own, 2 * reach) if len(own) > 1 else own:
-            yield Stretch(origin, max(start - reach, first - gap, 0), min(end + reach, last + gap), seeds)
+class _Excerpter:
+    """Finds the parts of a document in which a passage can hold a seed of each origin."""
+
+    def __init__(self, rules: PassageRules) -> None:
+        self._reach, self._gap = rules.source_reach, rules.longest_gap
+        self._enough = rules.fewest_shared(rules.seed_words)
+        self._longest_with = [rules.longest_with(seeds) for seeds in range(rules.least_words // 2)]
+
+    def excerpts(self, runs: Sequence[Stretch]) -> Iterator[Stretch]:
+        """Each has the number of its origin's own seeds."""
+        runs, in_order = sorted(runs), sorted(runs, key=itemgetter(1))
+        starts = [start for _, start, _, _ in in_order]
+        for origin, first, last, all_seeds in islands_of(runs, self._gap, self._enough):
+            low, high = max(first - self._gap, 0), last + self._gap
+            if all_seeds < len(self._longest_with):
+                if not (spans := self._spans(in_order[bisect_left(starts, first) : bisect_left(starts, last)], origin)):
+                    continue
+                low, high = max(low, min(spans)), min(high, max(spans))
+            own = runs[bisect_left(runs, (origin, max(first, low))) : bisect_left(runs, (origin, min(last, high)))]
+            for _, start, end, seeds in islands_of(own, 2 * self._reach) if len(own) > 1 else own:
+                yield Stretch(origin, max(start - self._reach, low), min(end + self._reach, high), seeds)
+
+    def _spans(self, in_order: Sequence[Stretch], origin: int) -> list[float]:
+        """Few seeds allow only a short passage: both ends of wherever some neighbouring runs could make one."""
+        in_order, spans = [run for run in in_order if run[0] <= origin], []
+        for at, (_, first, last, _) in enumerate(in_order):
+            total, has_own = 0, False
+            for other, _, end, seeds in in_order[at:]:
+                total, has_own, last = total + seeds, has_own or other == origin, max(last, end)
+                if has_own and total >= self._enough and last - first <= (longest := self._longest_with[total]):
+                    spans += last - longest, first + longest
+        return spans
 
 
 def _portions(batches: Iterable[pa.RecordBatch], rules: PassageRules) -> Iterator[np.ndarray]:
@@ -171,10 +196,10 @@ def _runs(answers: np.ndarray) -> np.ndarray:
 
 
 def _by_document(runs: np.ndarray, rules: PassageRules) -> pa.RecordBatch:
-    rows = []
+    excerpter, rows = _Excerpter(rules), []
     for doc_id, own in groupby(runs.tolist(), itemgetter(0)):
         own = [(origin, start, end, end - start - rules.seed_words + 1) for _, origin, start, end in own]
-        if excerpts := list(excerpts_of(own, rules)):
+        if excerpts := list(excerpter.excerpts(own)):
             rows.append({"doc_id": doc_id, "runs": own, "excerpts": excerpts})
     return pa.RecordBatch.from_pylist(rows, _SHARED)
 

@@ -21,7 +21,7 @@ from hiremart.llm.corpus import texts, unique_documents
 from hiremart.llm.passage_search import search
 from hiremart.llm.passage_seeds import shared_seeds
 from hiremart.llm.scratch import Scratch, stored
-from hiremart.llm.spreading import spread_join
+from hiremart.llm.spreading import broadcast_if_small
 from hiremart.llm.words import Words
 
 _NOTHING_KNOWN = "CAST(array() AS array<struct<start: int, end: int>>)"
@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
         known = search(corpus, likely, excerpts.where("origin = doc_id"), rules, scratch)
         rest = search(corpus, scratch.store(_unsettled(shared, _by_document(known), rules)), excerpts, rules, scratch)
         passages = stored(_by_document(known.union(rest)), "passages")
-    listed = corpus.join(passages, "doc_id", "left")
+    listed = corpus.join(broadcast_if_small(passages), "doc_id", "left")
     return _cut_out(listed.withColumn("passages", F.coalesce("passages", F.array())))
 
 

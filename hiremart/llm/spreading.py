@@ -93,11 +93,12 @@ def tiled(
 
 
 def _bytes_in(value: Column, data_type: DataType) -> Column:
-    """Eight for each number, also inside structs and flat arrays, and their length for strings."""
+    """Eight for each number, also inside structs and arrays, and their length for strings."""
     if isinstance(data_type, StructType):
         return sum(_bytes_in(value[field.name], field.dataType) for field in data_type)
     if isinstance(data_type, ArrayType):
-        return 8 + 8 * F.zeroifnull(F.array_size(value)).cast("long")
+        numbers = len(data_type.elementType) if isinstance(data_type.elementType, StructType) else 1
+        return 8 + 8 * numbers * F.zeroifnull(F.array_size(value)).cast("long")
     return 8 + F.zeroifnull(F.octet_length(value)) if isinstance(data_type, StringType | BinaryType) else F.lit(8)
 
 
