@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from hiremart.functions.keys import or_unknown_key
 from hiremart.model.selection import Model
+from hiremart.operators.lookups import distinct_keys
 from hiremart.star.definitions import FACT_COLUMNS, PLACEMENTS
 from hiremart.star.keys import with_consultant_key, with_vacancy_keys
 from hiremart.tables import Needs, Tables
@@ -39,6 +40,11 @@ _OWNED: dict[str, tuple[tuple[str, ...], Callable[[DataFrame, Tables], DataFrame
     ),
     "clean_transactions": (("placement_ref",), _of_placement),
 }
+# Candidates and clients belong to nobody. Each is seen by those who see a row of another table that has its key.
+_SHARED = {
+    "clean_candidates": ("status_events", "candidate_id"),
+    "clean_companies": ("clean_job_orders", "company_id"),
+}
 # Tables that say nothing about anyone's work.
 _PUBLIC = ("dim_date", "dim_stage", "fx_monthly_rates")
 
@@ -54,14 +60,19 @@ def visible_tables(model: Model) -> Tables:
     viewing = Model(whole, viewers=model.viewers)
     visible = viewing.members("consultant", OWNER)
 
-    def secured(name: str, _: Tables, needs: Needs) -> DataFrame:
+    def secured(name: str, seen: Tables, needs: Needs) -> DataFrame:
         rows = whole.get(name, *needs.columns)
         if name in _PUBLIC:
             return rows
+        if name in _SHARED:
+            through, key = _SHARED[name]
+            met = distinct_keys(seen.get(through, key), [key])
+            return whole.get(name, *rows.columns, key).join(met, key, "left_semi").select(*rows.columns)
         links, with_owner = _OWNED[name]
         owned = with_owner(whole.get(name, *rows.columns, *links), whole)
         if name in FACT_COLUMNS and whole.is_stored(name):
             owned = owned.where(viewing.near_selected_consultants)
         return owned.join(visible, OWNER, "left_semi").select(*rows.columns)
 
-    return Tables(whole.spark, {}, {name: partial(secured, name) for name in (*_OWNED, *_PUBLIC)}, whole.settings)
+    offered = {name: partial(secured, name) for name in (*_OWNED, *_SHARED, *_PUBLIC)}
+    return Tables(whole.spark, {}, offered, whole.settings)

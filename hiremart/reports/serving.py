@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from hiremart.analyses import activity, billing, conversion, exits, refunds, targets, vacancies, workforce
 from hiremart.functions.money import TOTAL
-from hiremart.model import Model
+from hiremart.model import Model, subjects
 from hiremart.model.attributes import attribute, links_of
 from hiremart.model.security import visible_tables
+from hiremart.model.subjects import Subject, selected_tables
 from hiremart.operators.rows import stack
 from hiremart.reports import detail, funnel, income, performance, slicers
 from hiremart.reports.funnel import MetricChoice
@@ -24,15 +25,24 @@ PACK_KEYS = 3
 
 @dataclass(frozen=True)
 class Report:
-    """`facts` are those that slicers can reach. A report that has an opening `metric` also takes another."""
+    """Slicers reach a report's `facts`, or else its `subject`. One with an opening `metric` also takes another."""
 
     run: Callable[..., DataFrame]
     facts: tuple[str, ...] = ()
     metric: str | None = None
+    subject: Subject | None = None
 
+    @property
+    def links(self) -> Collection[str]:
+        return self.subject.links if self.subject else {link for fact in self.facts for link in links_of(fact)}
 
-def _unsliced(analysis: Callable[..., DataFrame]) -> Report:
-    return Report(lambda model: analysis(visible_tables(model)))
+
+def _about(subject: Subject, analysis: Callable[..., DataFrame]) -> Report:
+    return Report(lambda model: analysis(selected_tables(model, subject)), subject=subject)
+
+
+def _working_days_to_fill(model: Model) -> DataFrame:
+    return vacancies.working_days_to_fill(model.tables, selected_tables(model, subjects.BOOKINGS))
 
 
 def _drilling(hierarchy: str, metric: str) -> Report:
@@ -77,20 +87,21 @@ REPORTS = {
     "approx_stage_dwell": Report(activity.stage_dwell, (LINES,)),
     "attainment_distribution": Report(targets.attainment_distribution, (FEES, TARGETS)),
     "reporting_line_income": Report(workforce.reporting_line_income, (FEES,)),
-    "ramp_up_curve": _unsliced(workforce.ramp_up_curve),
-    "exit_reasons": _unsliced(exits.exit_reasons),
-    "fill_rate": _unsliced(vacancies.fill_rate),
-    "vacancy_status": _unsliced(vacancies.vacancy_status),
-    "working_days_to_fill": Report(lambda model: vacancies.working_days_to_fill(model.tables, visible_tables(model))),
-    "rebate_audit": _unsliced(refunds.rebate_audit),
-    "billing_audit": _unsliced(billing.billing_audit),
-    "refund_fx_residue": _unsliced(refunds.refund_fx_residue),
-    "headcount": _unsliced(workforce.headcount),
-    "tenure_bands": _unsliced(workforce.tenure_bands),
-    "settled_productivity": _unsliced(workforce.settled_productivity),
-    "plan_targets": _unsliced(targets.plan_targets),
-    "application_backlog": _unsliced(activity.application_backlog),
-    "approx_candidate_reach": _unsliced(activity.candidate_reach),
+    "ramp_up_curve": _about(subjects.STAFF, workforce.ramp_up_curve),
+    "exit_reasons": _about(subjects.WHOLE_APPLICATIONS, exits.exit_reasons),
+    "fill_rate": _about(subjects.VACANCIES, vacancies.fill_rate),
+    "vacancy_status": _about(subjects.VACANCIES, vacancies.vacancy_status),
+    "working_days_to_fill": Report(_working_days_to_fill, subject=subjects.BOOKINGS),
+    "rebate_audit": _about(subjects.BOOKINGS, refunds.rebate_audit),
+    "billing_audit": _about(subjects.BOOKED_FEES, billing.billing_audit),
+    "refund_fx_residue": _about(subjects.DOCUMENTS, refunds.refund_fx_residue),
+    "headcount": _about(subjects.STAFF, workforce.headcount),
+    "tenure_bands": _about(subjects.STAFF, workforce.tenure_bands),
+    "settled_productivity": _about(subjects.STAFF, workforce.settled_productivity),
+    "plan_targets": _about(subjects.STAFF, targets.plan_targets),
+    "application_backlog": _about(subjects.WHOLE_APPLICATIONS, activity.application_backlog),
+    "approx_candidate_reach": _about(subjects.STATUS_CHANGES, activity.candidate_reach),
+    "last_activity": Report(lambda model: activity.last_activity(visible_tables(model))),
 }
 
 
@@ -119,8 +130,7 @@ def serve(
     if name not in REPORTS:
         raise ValueError(f"{name!r} cannot be limited to a viewer, sliced or given a metric.")
     report, choices = REPORTS[name], choices or {}
-    reached = {link for fact in report.facts for link in links_of(fact)}
-    if idle := [slicer for slicer in choices if attribute(slicer).link not in reached]:
+    if idle := [slicer for slicer in choices if attribute(slicer).link not in report.links]:
         raise ValueError(f"{name} cannot be sliced by {', '.join(idle)}.")
     if metric and not report.metric:
         raise ValueError(f"{name} has no choice of metric.")

@@ -45,6 +45,41 @@ def test_each_row_goes_to_the_team_that_it_belongs_to(model):
     assert serve(model, "fill_rate", "b@example.com").where("level = 0").collect() == [(0, None, 1, 0, 0.0)]
 
 
+def test_a_viewer_sees_only_their_own_dealings_with_candidates_and_clients(model):
+    def seen_by(viewer: str) -> list[tuple]:
+        return rows_of(serve(model, "last_activity", viewer), "entity", "entity_id", "event_count")
+
+    assert seen_by("b@example.com") == [("candidate", 2, 1), ("client", 7, 1), ("job", 11, 1)]
+    of_candidates = [("candidate", 1, 4), ("candidate", 2, 2), ("candidate", 3, 1)]
+    assert seen_by(MANAGER) == [*of_candidates, ("client", 7, 7), ("job", 10, 7)]
+
+
+def test_a_chosen_placement_is_audited_against_its_later_documents(model):
+    march, april = {"month_name": "March"}, {"month_name": "April"}
+    assert rows_of(serve(model, "rebate_audit", choices=march), "credited_local", "verdict") == [(10000, "ok")]
+    assert rows_of(serve(model, "rebate_audit", choices=april)) == []
+    assert rows_of(serve(model, "refund_fx_residue", choices=april), "doc_no") == [("C1",)]
+    assert rows_of(serve(model, "billing_audit", choices={"currency": "GBP"}), "placement_ref") == [("P2",)]
+
+
+def test_a_chosen_vacancy_is_filled_by_any_placement_that_the_viewer_sees(model):
+    def filled(viewer: str | None) -> dict:
+        chosen = {"team": "B", "month_name": "January"}
+        return keyed(serve(model, "vacancy_status", viewer, chosen), "joborder_id", "placements")
+
+    assert (filled(None), filled("b@example.com"), filled(MANAGER)) == ({11: 1}, {11: 0}, {})
+
+
+def test_a_chosen_application_keeps_all_its_events(model):
+    sent_on_monday = serve(model, "application_backlog", choices={"day_name": "Monday", "month_name": "January"})
+    assert [(day.month, status) for day, status in rows_of(sent_on_monday, "report_date", "current_status")] == [
+        (2, 600),
+        (3, 600),
+    ]
+    reach = serve(model, "approx_candidate_reach", choices={"day_name": "Monday"}).where("breakdown = 'all'")
+    assert rows_of(reach, "event_count", "candidates") == [(3, 1)]
+
+
 def test_slicers_and_the_metric_are_applied(model):
     def total(**choices):
         return serve(model, "metric_by_team", MANAGER, **choices).where("level = 0").first().metric_value
@@ -55,7 +90,9 @@ def test_slicers_and_the_metric_are_applied(model):
 @pytest.mark.parametrize(
     ("name", "asked", "complaint"),
     [
-        ("last_activity", {"viewer": MANAGER}, "cannot be limited"),
+        ("merge_chain_closure", {"viewer": MANAGER}, "cannot be limited"),
+        ("last_activity", {"choices": {"team": "A"}}, "cannot be sliced by team"),
+        ("fill_rate", {"choices": {"funnel_stage": "Offer"}}, "cannot be sliced by funnel_stage"),
         ("headcount", {"choices": {"fiscal_year": "FY24/25"}}, "cannot be sliced by fiscal_year"),
         ("team_kpis", {"choices": {"funnel_stage": "Offer"}}, "cannot be sliced by funnel_stage"),
         ("team_kpis", {"metric": "Open"}, "no choice of metric"),
