@@ -66,7 +66,8 @@ def _deliver(rows: DataFrame, args: Namespace, status: int = SUCCESS, in_order:
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Load, clean, build, check and publish. Run it again to resume after a stop."""
-    outcome = refresh(spark, args.sources, args.warehouse, args.export, locations=dict(args.location))
+    folders = args.sources, args.warehouse, args.export
+    outcome = refresh(spark, *folders, locations=dict(args.location), with_totals=args.totals)
     status = SUCCESS if outcome.published else BLOCKED
     return _deliver(outcome.summary(), args, status) if outcome.tables else status
 
@@ -209,7 +210,8 @@ def _parser() -> ArgumentParser:
             sub.add_argument("--location", help="where a source's export is, if not under its own name", **pairs)
         return sub
 
-    command("refresh", _refresh, "sources", "warehouse", "export")
+    whole_job = command("refresh", _refresh, "sources", "warehouse", "export")
+    whole_job.add_argument("--totals", action="store_true", help="also store the export's monthly totals")
     command("load", _load, "sources", "warehouse")
     command("clean", _clean, "warehouse")
     command("build", _build, "warehouse")

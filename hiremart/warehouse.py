@@ -66,12 +66,12 @@ def open_export(spark: SparkSession, folder: str, settings: Settings | None = No
     return _with_totals(exported_tables(release.wherever_it_stands(), settings), folder, release)
 
 
-def open_star(spark: SparkSession, folder: str) -> tuple[Release, Tables]:
+def open_star(spark: SparkSession, folder: str, settings: Settings | None = None) -> tuple[Release, Tables]:
     """The current star of an export or a warehouse, and its tables without any totals."""
     if export := latest_release(spark, folder):
-        return export, exported_tables(export.wherever_it_stands())
+        return export, exported_tables(export.wherever_it_stands(), settings)
     gold = current_release(spark, f"{folder}/{GOLD}")
-    return gold, tables_over(spark, gold.readers())
+    return gold, tables_over(spark, gold.readers(), settings)
 
 
 def totals_stamp(star: Release, settings: Settings) -> list:

@@ -8,6 +8,7 @@ import pytest
 
 from hiremart.cli import SUCCESS, main
 from hiremart.model import MEASURES, Model, open_model, summarise
+from hiremart.plans import refresh as refreshing
 from hiremart.plans.export import export_warehouse
 from hiremart.plans.layers import build_gold
 from hiremart.plans.totals import build_totals
@@ -16,6 +17,7 @@ from hiremart.session import concurrently
 from hiremart.settings import FunnelCodes, Settings
 from hiremart.warehouse import open_star
 from tests.comparison import assert_same_rows
+from tests.firm import small_firm
 
 ANSWERED = {
     "headline figures": lambda model: serve(model, "performance_kpis"),
@@ -56,6 +58,23 @@ def test_totals_are_used_exactly_where_they_give_the_same_rows(spark, warehouse)
     assert routes == dict.fromkeys(ANSWERED, False) | dict.fromkeys(UNANSWERED, True)
 
 
+def test_a_refresh_that_stopped_before_its_totals_adds_them_to_the_same_export(spark, tmp_path, monkeypatch):
+    def power_cut(*args, **kwargs):
+        raise InterruptedError
+
+    def income():
+        rows = summarise(open_model(spark, folders[2]), ["income_gbp"])
+        return rows.first()[0], reads_a_fact(rows)
+
+    folders = (small_firm().write_exports(tmp_path / "in"), f"{tmp_path}/warehouse", f"{tmp_path}/export")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refreshing, "build_totals", power_cut)
+        refreshing.refresh(spark, *folders, with_totals=True)
+    assert income() == (5500, True)
+    assert main(["refresh", *folders, "--totals"]) == SUCCESS
+    assert income() == (5500, False) and open_star(spark, folders[2])[0].number == 1
+
+
 def test_totals_are_ignored_once_they_could_be_stale(spark, warehouse, tmp_path):
     def uses_totals(model: Model) -> bool:
         return not reads_a_fact(summarise(model, ["interview_events"]))
