@@ -38,7 +38,7 @@ def with_surviving_candidate(rows: DataFrame, merges: DataFrame, row_id: str) ->
     if rows.isStreaming:
         linked = salted_lookup(rows, links, "source_candidate_id", row_id, STREAM_SPREAD)
     else:
-        linked = sparse_lookup(rows, links, "source_candidate_id")
+        linked = sparse_lookup(rows, links, "source_candidate_id", row_id)
     return linked.withColumn("candidate_id", F.coalesce("candidate_id", "source_candidate_id"))
 
 

@@ -11,6 +11,7 @@ from hiremart.functions.keys import or_unknown_key
 from hiremart.model.selection import Model
 from hiremart.operators.lookups import distinct_keys
 from hiremart.star.definitions import FACT_COLUMNS, PLACEMENTS
+from hiremart.star.finance import with_placement_columns
 from hiremart.star.keys import with_consultant_key, with_vacancy_keys
 from hiremart.tables import Needs, Tables
 
@@ -23,7 +24,7 @@ def _of_job(rows: DataFrame, tables: Tables, spread_by: str | None = None) -> Da
 
 def _of_placement(rows: DataFrame, tables: Tables) -> DataFrame:
     owners = tables.get(PLACEMENTS, "placement_ref", OWNER)
-    return rows.join(owners, "placement_ref", "left").withColumn(OWNER, or_unknown_key(OWNER))
+    return with_placement_columns(rows, owners, tables).withColumn(OWNER, or_unknown_key(OWNER))
 
 
 # For each table that belongs to consultants: the columns that lead to a row's owner, and the way there.
@@ -38,7 +39,7 @@ _OWNED: dict[str, tuple[tuple[str, ...], Callable[[DataFrame, Tables], DataFrame
         ("consultant_user_id",),
         lambda rows, tables: with_consultant_key(rows, "consultant_user_id", tables),
     ),
-    "clean_transactions": (("placement_ref",), _of_placement),
+    "clean_transactions": (("placement_ref", "doc_no"), _of_placement),
 }
 # Candidates and clients belong to nobody. Each is seen by those who see a row of another table that has its key.
 _SHARED = {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.operators.rows import stack
-from hiremart.operators.skew import fits_in_broadcast, is_broadcast_by_spark
+from hiremart.operators.skew import balanced_lookup, crowded_keys, fits_in_broadcast, is_broadcast_by_spark
 
 WORDS_PER_BLOCK = 16
 # At sixteen bits for each key, about one row in two hundred passes the filter in vain.
@@ -26,17 +26,21 @@ SATURATED_FROM = 512
 _BIT_FIELDS = (36, 42, 48, 54)
 
 
-def sparse_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A left join to a table of integers, by the cheapest way that the table's size allows. All give the same rows."""
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join to a table of integers, by the cheapest way that the table's size allows. All give the same rows.
+
+    Where rows are shuffled, those of a crowded key are dealt to all tasks by their `spread_by`.
+    """
     if is_broadcast_by_spark(table):
         return rows.join(table, key, "left")
     keys = table.count()
     if fits_in_broadcast(table, keys):
         return rows.join(F.broadcast(table), key, "left")
+    crowded = crowded_keys(rows, [key])
     if keys > MOST_BLOCKS * SATURATED_FROM:
-        return rows.join(table, key, "left")
+        return balanced_lookup(rows, table, [key], spread_by, crowded)
     possible, unmatched = split_by_filter(rows, table, key, min(math.ceil(keys / KEYS_PER_BLOCK) or 1, MOST_BLOCKS))
-    return stack([possible.join(table, key, "left"), unmatched])
+    return stack([balanced_lookup(possible, table, [key], spread_by, crowded), unmatched])
 
 
 def split_by_filter(rows: DataFrame, table: DataFrame, key: str, blocks: int) -> tuple[DataFrame, DataFrame]:

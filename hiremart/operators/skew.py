@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # A key with more rows than this is not left to one task.
@@ -13,6 +15,8 @@ CROWDED_ABOVE = 100_000
 MOST_CROWDED_KEYS = 1_000
 # How often a key at the threshold is expected to show up in the size estimate.
 SIGHTINGS_AT_THRESHOLD = 100
+# Salts land on tasks at random, so it takes several for each task to even the load.
+SALTS_PER_TASK = 8
 # The most that a table of keys may weigh to be copied to every executor.
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
@@ -45,14 +49,27 @@ def fits_in_broadcast(integers: DataFrame, row_count: int) -> bool:
     return allowed and row_count * 8 * (len(integers.columns) + 1) <= BROADCAST_LIMIT_BYTES
 
 
+def balanced_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, crowded: Sequence[Row]
+) -> DataFrame:
+    """A left join to one row per key, in which the `crowded` keys, a blank one included, are spread over all tasks."""
+    if not crowded:
+        return rows.join(table, list(keys), "left")
+    is_crowded = reduce(and_, (F.col(key).isin([row[key] for row in crowded]) | F.isnull(key) for key in keys))
+    ways = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _salted(rows, table, keys, spread_by, F.when(is_crowded, ways).otherwise(1))
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, ways: int, only: Sequence[object] | None = None
 ) -> DataFrame:
-    """A left join that spreads the keys in `only`, or else every key, over `ways` tasks.
-
-    The salt is a hash of `spread_by`, so a task that is run again sends its rows to the same place.
-    """
+    """A left join that spreads the keys in `only`, or else every key, over `ways` tasks."""
     spread = F.lit(ways) if only is None else F.when(F.col(key).isin(list(only)), ways).otherwise(1)
+    return _salted(rows, table, [key], spread_by, spread)
+
+
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, spread: Column) -> DataFrame:
+    """The salt is a hash of `spread_by`, so a task that is run again sends its rows to the same place."""
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), spread))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

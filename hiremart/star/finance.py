@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hiremart.cleaning.crowds import crowded_in
 from hiremart.cleaning.lanes import application_keys, with_stored_lanes
 from hiremart.functions.dates import date_key, weeks_worked
 from hiremart.functions.keys import APPLICATION, application_id, indicator, or_unknown_key
 from hiremart.functions.money import INVOICE, percent_of, to_pennies
 from hiremart.operators.lookups import one_per_key
 from hiremart.operators.rows import stack
-from hiremart.star.keys import (
-    DIMENSION_KEYS,
-    JOB_KEYS,
-    STAFF_KEYS,
-    with_consultant_key,
-    with_office_key,
-    with_relocation,
-    with_vacancy_keys,
-)
+from hiremart.operators.skew import balanced_lookup
+from hiremart.star.keys import DIMENSION_KEYS, JOB_KEYS, STAFF_KEYS, keys_by_job, relocation_flags, with_office_key
 from hiremart.star.rates import convert_currency
 from hiremart.tables import LANE, Needs, Tables
 
@@ -63,12 +59,27 @@ _AS_BOOKED = (
 ).split()
 
 
+def _looked_up(placements: DataFrame, table: DataFrame, tables: Tables, *keys: str) -> DataFrame:
+    """A standing vacancy, a house account or a deal that is booked again and again can hold many of the placements."""
+    return balanced_lookup(placements, table, keys, "placement_ref", crowded_in(tables, "clean_placements", *keys))
+
+
+def with_placement_columns(documents: DataFrame, placements: DataFrame, tables: Tables) -> DataFrame:
+    """A left join of ledger documents to one row per `placement_ref`, however many documents share one or have none."""
+    return balanced_lookup(documents, placements, ["placement_ref"], "doc_no", _crowded_refs(tables))
+
+
+def _crowded_refs(tables: Tables) -> list[Row]:
+    return crowded_in(tables, "clean_transactions", "placement_ref")
+
+
 def with_fill_dates(placements: DataFrame, tables: Tables) -> DataFrame:
     """Adds `created_date`, when the vacancy opened, and `offer_date`, the candidate's first offer."""
     offers = with_stored_lanes(tables, "status_events").where(F.col("status_to") == tables.settings.codes.offer)
     first_offers = one_per_key(offers, application_keys(offers), F.min(F.to_date("event_at")).alias("offer_date"))
     opened = tables.get("clean_job_orders").selectExpr("joborder_id", "to_date(created_at) AS created_date")
-    return placements.join(first_offers.drop(LANE), APPLICATION, "left").join(opened, "joborder_id", "left")
+    offered = _looked_up(placements, first_offers.drop(LANE), tables, *APPLICATION)
+    return _looked_up(offered, opened, tables, "joborder_id")
 
 
 def fact_placement(tables: Tables, needs: Needs) -> DataFrame:
@@ -78,12 +89,15 @@ def fact_placement(tables: Tables, needs: Needs) -> DataFrame:
     if needs("days_to_fill"):
         rows = with_fill_dates(rows, tables).withColumn("days_to_fill", F.datediff("offer_date", "created_date"))
     if needs("can_relocate"):
-        rows = with_relocation(rows, tables)
+        rows = _looked_up(rows, relocation_flags(tables), tables, "candidate_id")
     if needs("consultant_key"):
-        rows = with_consultant_key(rows, "consultant_user_id", tables)
+        users = tables.get("clean_users").selectExpr("user_id AS consultant_user_id", "user_id AS consultant_key")
+        rows = _looked_up(rows, users, tables, "consultant_user_id")
     if needs("office_key"):
         rows = with_office_key(rows, "booking_office", tables)
-    rows = with_vacancy_keys(rows, needs.among(JOB_KEYS), tables)
+    if needs(*JOB_KEYS):
+        rows = _looked_up(rows, keys_by_job(tables, needs.among(JOB_KEYS)), tables, "joborder_id")
+    rows = rows.withColumns({key: or_unknown_key(key) for key in needs.among((*JOB_KEYS, "consultant_key"))})
     if needs("salary_gbp", "booked_fee_gbp"):
         amounts = {"salary_gbp": F.col("salary"), "booked_fee_gbp": _exact_fee()}
         rows = convert_currency(rows, tables.get("fx_monthly_rates"), "placed_date", amounts)
@@ -106,7 +120,7 @@ def _exact_fee() -> Column:
     return percent_of(F.col("salary"), F.col("fee_pct"))
 
 
-def with_original_invoice(documents: DataFrame, *inherited: DataFrame) -> DataFrame:
+def with_original_invoice(documents: DataFrame, *inherited: DataFrame, crowded: Sequence[Row] = ()) -> DataFrame:
     """Adds `original_invoice_date_key`, by which a refund can be moved back to the income it undoes.
 
     An invoice keeps its own `document_date_key`. Any other document takes that of its placement's
@@ -116,7 +130,7 @@ def with_original_invoice(documents: DataFrame, *inherited: DataFrame) -> DataFr
     known = stack([documents.where(is_invoice).selectExpr("placement_ref", f"document_date_key AS {key}"), *inherited])
     per_placement = one_per_key(known, ["placement_ref"], *(F.min(name).alias(name) for name in known.columns[1:]))
     dated = F.when(is_invoice, F.col("document_date_key")).otherwise(or_unknown_key(key))
-    return documents.join(per_placement, "placement_ref", "left").withColumn(key, dated)
+    return balanced_lookup(documents, per_placement, ["placement_ref"], "doc_no", crowded).withColumn(key, dated)
 
 
 def with_amount_in_pounds(documents: DataFrame, rates: DataFrame) -> DataFrame:
@@ -131,9 +145,9 @@ def fact_fee_transaction(tables: Tables, needs: Needs) -> DataFrame:
     inherited = needs.among(("application_id", *APPLICATION, *DIMENSION_KEYS))
     placements = [tables.get("fact_placement", "placement_ref", *inherited)] if inherited else []
     if needs("original_invoice_date_key"):
-        rows = with_original_invoice(rows, *placements)
+        rows = with_original_invoice(rows, *placements, crowded=_crowded_refs(tables))
     elif inherited:
-        rows = rows.join(*placements, "placement_ref", "left")
+        rows = with_placement_columns(rows, *placements, tables)
     rows = rows.withColumns({key: or_unknown_key(key) for key in needs.among(DIMENSION_KEYS)})
     if needs("net_amount_gbp"):
         rows = with_amount_in_pounds(rows, tables.get("fx_monthly_rates"))

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from hiremart.cleaning.crowds import crowded_in
 from hiremart.cleaning.lanes import with_candidate_column
 from hiremart.functions.keys import or_unknown_key
 from hiremart.operators.lookups import resolve_key
-from hiremart.operators.skew import crowded_keys, fits_in_broadcast, salted_lookup
+from hiremart.operators.skew import balanced_lookup, crowded_keys, fits_in_broadcast
 from hiremart.settings import UNKNOWN_KEY
 from hiremart.star.dimensions import keyed_offices
 from hiremart.tables import Needs, Tables
@@ -23,9 +24,6 @@ JOB_KEYS = ("vacancy_key", "client_key", "industry_key", "discipline_key")
 STAFF_KEYS = ("consultant_key", "office_key")
 DIMENSION_KEYS = (*JOB_KEYS, *STAFF_KEYS)
 
-# Salts land on tasks at random, so it takes several for each task to even the load.
-SALTS_PER_TASK = 8
-
 
 def with_consultant_key(rows: DataFrame, user_id: str, tables: Tables) -> DataFrame:
     return resolve_key(rows, user_id, tables.get("clean_users"), "user_id", "user_id", "consultant_key")
@@ -54,7 +52,9 @@ def vacancy_keys(tables: Tables, needs: Needs) -> DataFrame:
         "owning_office",
     )
     if needs("industry_key"):
-        jobs = jobs.join(tables.get("clean_companies", "company_id", "sub_sector"), "company_id", "left")
+        companies = tables.get("clean_companies", "company_id", "sub_sector")
+        largest = crowded_in(tables, "clean_job_orders", "company_id")
+        jobs = balanced_lookup(jobs, companies, ["company_id"], "vacancy_key", largest)
         industries = tables.get("clean_industries")
         jobs = resolve_key(jobs, "sub_sector", industries, "sub_sector", "sub_sector_id", "industry_key")
     if needs("discipline_key"):
@@ -67,6 +67,11 @@ def vacancy_keys(tables: Tables, needs: Needs) -> DataFrame:
     return needs.finish(jobs, DIMENSION_KEYS)
 
 
+def keys_by_job(tables: Tables, keys: Sequence[str]) -> DataFrame:
+    """The given keys of each `joborder_id`."""
+    return tables.get("vacancy_keys", "vacancy_key", *keys).selectExpr("vacancy_key AS joborder_id", *keys)
+
+
 def with_vacancy_keys(rows: DataFrame, keys: Sequence[str], tables: Tables, spread_by: str | None = None) -> DataFrame:
     """Adds the given keys of each row's `joborder_id`; all are -1 for a job that the CRM lacks.
 
@@ -76,7 +81,7 @@ def with_vacancy_keys(rows: DataFrame, keys: Sequence[str], tables: Tables, spre
     """
     if not keys:
         return rows
-    resolved = tables.get("vacancy_keys", "vacancy_key", *keys).selectExpr("vacancy_key AS joborder_id", *keys)
+    resolved = keys_by_job(tables, keys)
     if spread_by is None:
         matched = rows.join(resolved, "joborder_id", "left")
     elif fits_in_broadcast(resolved, tables.measured(_vacancy_count)):
@@ -88,16 +93,15 @@ def with_vacancy_keys(rows: DataFrame, keys: Sequence[str], tables: Tables, spre
 
 def salted_by_vacancy(events: DataFrame, jobs: DataFrame, tables: Tables, spread_by: str) -> DataFrame:
     """A left join of rows from the status log to one row per `joborder_id`, with the busiest vacancies salted."""
-    ways = SALTS_PER_TASK * int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
-    return salted_lookup(events, jobs, "joborder_id", spread_by, ways, only=tables.measured(_busiest_vacancies))
+    return balanced_lookup(events, jobs, ["joborder_id"], spread_by, tables.measured(_busiest_vacancies))
 
 
 def _vacancy_count(tables: Tables) -> int:
     return tables.get("vacancy_keys", "vacancy_key").count()
 
 
-def _busiest_vacancies(tables: Tables) -> list[int]:
-    return [job for (job,) in crowded_keys(tables.get("status_events", "joborder_id"), ["joborder_id"])]
+def _busiest_vacancies(tables: Tables) -> list[Row]:
+    return crowded_keys(tables.get("status_events", "joborder_id"), ["joborder_id"])
 
 
 def relocation_flags(tables: Tables) -> DataFrame:
