@@ -61,12 +61,21 @@ class AdditiveModel:
 
         @F.arrow_udf("double")
         def add_up_bins(structs: pa.Array) -> pa.Array:
-            bins = _binned(_values(structs, self.features), self.edges)
-            lookups = (table[tuple(bins[list(term)])] for term, table in self.tables.items())
-            return pa.array(_logistic(sum(lookups, np.full(len(structs), self.intercept))))
+            return pa.array(_logistic(sum(self._lookups(structs), np.full(len(structs), self.intercept))))
 
         return add_up_bins(features)
 
+    def contributions(self, features: Column) -> Column:
+        """A map from each term to the log-odds that it adds to the intercept. A pair is named `first & second`."""
+
+        @F.arrow_udf("array<double>")
+        def look_up_bins(structs: pa.Array) -> pa.Array:
+            offsets = np.arange(len(structs) + 1, dtype=np.int32) * len(self.tables)
+            return pa.ListArray.from_arrays(offsets, np.column_stack(list(self._lookups(structs))).ravel())
+
+        names = [" & ".join(self.features[position] for position in term) for term in self.tables]
+        return F.map_from_arrays(F.lit(names), look_up_bins(features))
+
     def shapes(self, spark: SparkSession) -> DataFrame:
         """What each `feature` alone adds to the `log_odds`, for values `up_to` each edge; null is for missing ones."""
         rows = [
@@ -81,6 +90,10 @@ class AdditiveModel:
         pairs = sorted((term for term in self.tables if len(term) == 2), key=lambda term: -np.ptp(self.tables[term]))
         return [(self.features[first], self.features[second]) for first, second in pairs]
 
+    def _lookups(self, structs: pa.Array) -> Iterator[np.ndarray]:
+        bins = _binned(_values(structs, self.features), self.edges)
+        return (table[tuple(bins[list(term)])] for term, table in self.tables.items())
+
 
 def bounded_sample(rows: DataFrame, key: str, most_rows: int) -> DataFrame:
     """The rows whose keys hash lowest, which are the same in every run."""

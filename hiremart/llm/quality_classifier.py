@@ -40,6 +40,18 @@ def classify_quality(docs: DataFrame, model: AdditiveModel, good_from: float = G
     return scored.withColumn("predicted", (F.col("score") >= good_from).cast("int"))
 
 
+def explain_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Why each row scores as it does: `doc_id`, the `contributions` of all terms, and its `main_fault`.
+
+    With the model's intercept the contributions add up to the log-odds of the score. The main fault is the term that
+    lowers them most, in a tie the first by name, and null if none does. Odd rows fare as in `classify_quality`.
+    """
+    counted = docs.select("doc_id", text_counts(whole_text()).alias("counts"))
+    explained = counted.select("doc_id", model.contributions(_features()).alias("contributions"))
+    lowest = F.expr("array_min(transform(map_entries(contributions), term -> struct(term.value, term.key)))")
+    return explained.withColumn("main_fault", F.when(lowest["value"] < 0, lowest["key"]))
+
+
 def _features() -> Column:
     counts = F.col("counts")
     sizes = {"words": counts["n_words"], "words_per_line": F.try_divide(counts["n_words"], counts["n_lines"])}

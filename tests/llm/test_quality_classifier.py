@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hiremart.llm import queries
 from hiremart.llm.additive import Boosting, fit_additive_model
-from hiremart.llm.quality_classifier import classify_quality, train_quality_classifier
+from hiremart.llm.quality_classifier import classify_quality, explain_quality, train_quality_classifier
 from tests.llm.samples import by_id, frame, odd_rows, prose, table_rows
 
 
@@ -66,6 +66,23 @@ def test_junk_is_told_from_prose_and_odd_rows_get_a_score(spark):
     assert scores[1000].score == scores[1001].score
 
 
+def test_an_explanation_adds_up_to_the_score_and_names_the_fault(spark):
+    # Every other text is put in capitals on purpose. All are made up for the test.
+    chance = random.Random(4)
+    rows = [(n, " ".join(map(str.upper if n % 2 else str, prose(chance, 80)))) for n in range(200)]
+    docs = frame(spark, [*rows, (200, None), (201, "")])
+    model = train_quality_classifier(docs, labels_of(spark, [(n, 1 - n % 2) for n in range(200)]))
+    scores, explained = by_id(classify_quality(docs, model)), by_id(explain_quality(docs, model))
+    for doc_id, row in scores.items():
+        log_odds = model.intercept + sum(explained[doc_id].contributions.values())
+        assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(row.score)
+    assert {explained[n].main_fault for n in range(1, 200, 2)} == {"capitals"}
+
+    odd, untrained = frame(spark, odd_rows(1000)), train_quality_classifier(docs, labels_of(spark, []))
+    assert [row.main_fault for row in explain_quality(odd, untrained).collect()] == [None] * odd.count()
+    assert explain_quality(frame(spark, []), model).collect() == []
+
+
 @pytest.mark.parametrize("labels, predicted", [([], 0), ([(n, 1) for n in range(20)], 1)], ids=["none", "all good"])
 def test_labels_of_one_kind_or_none_still_give_a_model(spark, labels, predicted):
     docs = frame(spark, [(n, "some words " * n) for n in range(20)])
