@@ -60,12 +60,9 @@ def balanced_lookup(
     return _salted(rows, table, keys, spread_by, F.when(is_crowded, ways).otherwise(1))
 
 
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, ways: int, only: Sequence[object] | None = None
-) -> DataFrame:
-    """A left join that spreads the keys in `only`, or else every key, over `ways` tasks."""
-    spread = F.lit(ways) if only is None else F.when(F.col(key).isin(list(only)), ways).otherwise(1)
-    return _salted(rows, table, [key], spread_by, spread)
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, ways: int) -> DataFrame:
+    """A left join that spreads every key over `ways` tasks, for a stream, whose crowded keys are not known ahead."""
+    return _salted(rows, table, [key], spread_by, F.lit(ways))
 
 
 def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, spread: Column) -> DataFrame:

@@ -42,7 +42,7 @@ def test_the_vacancies_of_one_client_or_of_none(spark, as_if_large, client):
 
 
 @pytest.mark.parametrize("ref", ["3", "NULL"])
-@pytest.mark.parametrize("columns", [["client_key"], ["client_key", "original_invoice_date_key"]], ids=["keys", "dated"])
+@pytest.mark.parametrize("columns", [[], ["original_invoice_date_key"]], ids=["keys", "dated"])
 def test_the_documents_of_one_placement_or_of_none(spark, as_if_large, ref, columns):
     documents = spark.range(ROWS).selectExpr(
         "string(id) AS doc_no",
@@ -54,7 +54,7 @@ def test_the_documents_of_one_placement_or_of_none(spark, as_if_large, ref, colu
     )
     placements = spark.range(50_000).selectExpr("string(id) AS placement_ref", "id * 10 AS client_key")
     tables = from_dataframes(spark, {"clean_transactions": documents, "fact_placement": placements})
-    ledger = tables.get("fact_fee_transaction", "placement_ref", *columns)
+    ledger = tables.get("fact_fee_transaction", "placement_ref", "client_key", *columns)
     assert_right_and_even(ledger, "client_key = IF(int(placement_ref) < 50000, int(placement_ref) * 10, -1)")
 
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from itertools import groupby
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from hiremart.operators.chains import follow_links, total_below
@@ -14,7 +15,7 @@ from hiremart.operators.grouping import aggregate_by_each, levels
 from hiremart.operators.ranking import with_position
 from hiremart.operators.rows import literal_rows
 from hiremart.operators.sequences import days_since_previous
-from hiremart.operators.skew import salted_lookup
+from hiremart.operators.skew import balanced_lookup, salted_lookup
 from tests.comparison import assert_same_rows
 
 
@@ -113,9 +114,12 @@ def test_a_null_group_is_told_apart_from_the_total(spark):
     assert_same_rows(totals(rows.where("n > 5")), [(0, None, None)])
 
 
-@pytest.mark.parametrize("only", [None, [], [1, 6]])
+@pytest.mark.parametrize("only", [None, [], [1, 6], [None]])
 def test_a_salted_lookup_equals_a_plain_one(spark, only):
     rows = spark.range(200).selectExpr("id", "nullif(IF(id < 100, 1, id % 7), 0) AS key")
     table = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
-    salted = salted_lookup(rows, table, "key", "id", ways=4, only=only)
+    if only is None:
+        salted = salted_lookup(rows, table, "key", "id", ways=4)
+    else:
+        salted = balanced_lookup(rows, table, ["key"], "id", [Row(key=key) for key in only])
     assert_same_rows(salted.collect(), rows.join(table, "key", "left").collect())
