@@ -25,7 +25,7 @@ from hiremart.plans.totals import build_totals, summarise_totals
 from hiremart.quality.gate import run_checks, violations
 from hiremart.reports.requests import Request, answer
 from hiremart.reports.serving import serve
-from hiremart.session import build_session
+from hiremart.session import SMALL_JOB_SETTINGS, build_session
 from hiremart.sources.csv_exports import read_csv_export
 from hiremart.sources.files import find_exports
 from hiremart.sources.layout import RECORD_SOURCES
@@ -193,6 +193,7 @@ def _parser() -> ArgumentParser:
     pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     common = ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    common.add_argument("--small", action="store_true", help="tune Java for a short job on one machine")
     common.add_argument("--conf", help="a Spark setting, such as spark.hiremart.as_of=2026-10-31", **pairs)
     common.add_argument("--output", help="write the whole result to this new Parquet folder")
     common.add_argument("--rows", type=int, default=50, help="how many rows to print")
@@ -260,9 +261,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return SUCCESS
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("hiremart").setLevel(logging.INFO)
+    overrides = (SMALL_JOB_SETTINGS if args.small else {}) | dict(args.conf)
     try:
         with naming_bad_data():
-            return args.run(build_session(args.master, dict(args.conf)), args)
+            return args.run(build_session(args.master, overrides), args)
     except (UnreadableSource, ValueError, LookupError, FileNotFoundError) as error:
         print(f"hiremart: {error}", file=sys.stderr)
         return BLOCKED if isinstance(error, UnreadableSource) else MISUSED

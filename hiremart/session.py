@@ -26,10 +26,22 @@ SPARK_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh generates several hundred classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Stages are numbered as they start. With that number in its name, the same class would be compiled again.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # With a class loader per session, executors ask the driver for every class name that the compiler tries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A plan is described anew after each of its stages, whether or not anyone reads that.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a job of a minute or so on one machine, where Java's optimising compiler takes more processor time than the tasks
+# that it would speed up. Long jobs run slower without it. Under spark-submit, pass these as --driver-java-options.
+SMALL_JOB_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+}
+
 CONCURRENT_JOBS = 8
 
 

@@ -6,13 +6,14 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from hiremart.session import build_session
+from hiremart.session import SMALL_JOB_SETTINGS, build_session
 from tests.firm import Firm, awkward_firm, small_firm
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
+        **SMALL_JOB_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",

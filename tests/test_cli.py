@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 
+from hiremart import cli
 from hiremart.cli import BLOCKED, MISUSED, SUCCESS, main, named_queries
+from hiremart.session import SMALL_JOB_SETTINGS
 from hiremart.streaming.totals import TeamIncome
 from hiremart.warehouse import open_tables
 from tests.comparison import rows_of
@@ -30,6 +32,14 @@ def test_a_blocked_refresh_says_so_in_its_exit_status(spark, tmp_path):
     assert main(["refresh", sources, f"{tmp_path}/wh", f"{tmp_path}/out"]) == BLOCKED
 
 
+def test_java_is_tuned_for_a_small_job_only_on_request(spark, small_folder, monkeypatch):
+    asked = []
+    monkeypatch.setattr(cli, "build_session", lambda master, overrides: asked.append(overrides) or spark)
+    for options in ([], ["--small"], ["--small", "--conf", "spark.driver.extraJavaOptions=-Xss4m"]):
+        assert main(["query", "bank_holidays", small_folder, *options]) == SUCCESS
+    assert asked == [{}, SMALL_JOB_SETTINGS, {"spark.driver.extraJavaOptions": "-Xss4m"}]
+
+
 def test_queries_and_violations_are_printed(spark, small_folder, capsys):
     assert main(["query", "funnel_steps", small_folder]) == SUCCESS
     assert main(["violations", small_folder, "check_source_references", "document_placement"]) == SUCCESS
