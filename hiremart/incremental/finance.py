@@ -11,6 +11,7 @@ from hiremart.cleaning.records import signed_documents
 from hiremart.cleaning.schemas import SCHEMAS, conform
 from hiremart.functions.dates import date_key
 from hiremart.operators.rows import stack
+from hiremart.operators.skew import crowded_keys
 from hiremart.session import checkpointed
 from hiremart.sources.batches import BatchTable
 from hiremart.star.finance import with_amount_in_pounds, with_original_invoice
@@ -52,7 +53,8 @@ class FeeLedger:
         # Only a stored row has a `stored_key`, so it wins over any copy of it in the batch.
         one_copy = F.max(F.struct("stored_key", *stored.drop("doc_no", "stored_key").columns)).alias("kept")
         together = stack([with_amount_in_pounds(posted, rates), stored]).groupBy("doc_no").agg(one_copy)
-        dated = with_original_invoice(checkpointed(together.select("doc_no", "kept.*")))
+        documents = checkpointed(together.select("doc_no", "kept.*"))
+        dated = with_original_invoice(documents, crowded=crowded_keys(documents, ["placement_ref"]))
         changed = dated.where("NOT original_invoice_date_key <=> stored_key")
         first_key = F.coalesce("first_invoice_date_key", "original_invoice_date_key")
         self.table.commit(changed.withColumn("first_invoice_date_key", first_key), batches=[*finished, batch])

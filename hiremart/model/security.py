@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from hiremart.functions.keys import or_unknown_key
 from hiremart.model.selection import Model
 from hiremart.operators.lookups import distinct_keys
+from hiremart.operators.skew import balanced_semi_join
 from hiremart.star.definitions import FACT_COLUMNS, PLACEMENTS
-from hiremart.star.finance import with_placement_columns
-from hiremart.star.keys import with_consultant_key, with_vacancy_keys
+from hiremart.star.finance import with_credited_consultant, with_placement_columns
+from hiremart.star.keys import with_vacancy_keys
 from hiremart.tables import Needs, Tables
 
 OWNER = "consultant_key"
@@ -35,10 +36,7 @@ _OWNED: dict[str, tuple[tuple[str, ...], Callable[[DataFrame, Tables], DataFrame
         (("joborder_id", "history_id"), partial(_of_job, spread_by="history_id")),
     ),
     "clean_job_orders": (("joborder_id",), _of_job),
-    "clean_placements": (
-        ("consultant_user_id",),
-        lambda rows, tables: with_consultant_key(rows, "consultant_user_id", tables),
-    ),
+    "clean_placements": (("consultant_user_id", "placement_ref"), with_credited_consultant),
     "clean_transactions": (("placement_ref", "doc_no"), _of_placement),
 }
 # Candidates and clients belong to nobody. Each is seen by those who see a row of another table that has its key.
@@ -73,7 +71,7 @@ def visible_tables(model: Model) -> Tables:
         owned = with_owner(whole.get(name, *rows.columns, *links), whole)
         if name in FACT_COLUMNS and whole.is_stored(name):
             owned = owned.where(viewing.near_selected_consultants)
-        return owned.join(visible, OWNER, "left_semi").select(*rows.columns)
+        return balanced_semi_join(owned, visible, OWNER).select(*rows.columns)
 
     offered = {name: partial(secured, name) for name in (*_OWNED, *_SHARED, *_PUBLIC)}
     return Tables(whole.spark, {}, offered, whole.settings)

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremart.cleaning.crowds import crowded_in
 from hiremart.functions.dates import FiscalCalendar, date_key, date_of, key_of
 from hiremart.model.attributes import attribute, links_of
 from hiremart.operators.lookups import distinct_keys
 from hiremart.operators.ranges import near_keys
 from hiremart.operators.rows import with_row
+from hiremart.operators.skew import balanced_filter, is_broadcast_by_spark
 from hiremart.settings import UNKNOWN_KEY, Settings
 from hiremart.star.calendar import HOLIDAY_ATTRIBUTES, with_date_attributes
 from hiremart.star.definitions import FACT_COLUMNS, FACT_DATES
@@ -97,14 +99,21 @@ class Model:
         return rows.select(*attributes)
 
     def fact(self, name: str, *columns: str) -> DataFrame:
-        """The selected and visible rows of a fact."""
+        """The selected and visible rows of a fact.
+
+        A client, vacancy or consultant with much of a stored fact is chosen or refused once, so its rows never meet.
+        """
         columns = columns or FACT_COLUMNS[name]
         links = {link: key for link, key in links_of(name, self.roles).items() if link in self.filtered_links}
         rows = self.scan(name, [*columns, *links.values()], [links_of(name, self.roles)["date_key"]])
         if not links:
             return rows
-        linked = rows.withColumns({link: F.col(key) for link, key in links.items()})
-        return self.restrict(linked, links).select(*columns)
+        rows = rows.withColumns({link: F.col(key) for link, key in links.items()})
+        for link, key in links.items():
+            searched = self.tables.is_stored(name) and self._shuffles_by(link)
+            crowded = crowded_in(self.tables, name, key) if searched else []
+            rows = balanced_filter(rows, link, partial(self.restrict, links=[link]), crowded)
+        return rows.select(*columns)
 
     def scan(self, fact: str, columns: Sequence[str], date_keys: Collection[str]) -> DataFrame:
         """Columns of a fact that is about to be restricted through `date_keys`, less the rows that a scan can skip."""
@@ -143,6 +152,13 @@ class Model:
                 rows = rows.join(self.members("consultant", link), link, "left_semi")
         return rows
 
+    def _shuffles_by(self, link: str) -> bool:
+        """Whether `restrict` joins a dimension that is too large for Spark to broadcast."""
+        looked_up = [name for name, _ in self._tests_on(link) if name != link]
+        if link == "date_key" or not (looked_up or (link == "consultant_key" and self.viewers)):
+            return False
+        return not is_broadcast_by_spark(self._dimension(attribute(link).dimension, [link, *looked_up]))
+
     def _passing(self, rows: DataFrame, link: str, tests: Sequence[tuple[str, Test]]) -> DataFrame:
         """A key without a member is tested as blank, which is how `label` shows it."""
         members = self._dimension(attribute(link).dimension, [link, *(name for name, _ in tests)])

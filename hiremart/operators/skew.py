@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hiremart.operators.rows import literal_rows, schema_of
+
 # A key with more rows than this is not left to one task.
 CROWDED_ABOVE = 100_000
 # A key beyond the largest thousand holds under a thousandth of the rows, and takes the ordinary way.
@@ -60,11 +62,40 @@ def balanced_lookup(
     return _salted(rows, table, keys, spread_by, F.when(is_crowded, ways).otherwise(1))
 
 
+def balanced_filter(
+    rows: DataFrame, key: str, keep: Callable[[DataFrame], DataFrame], crowded: Sequence[Row]
+) -> DataFrame:
+    """Applies `keep`, a filter that goes by the `key` alone and joins to do so, without moving `crowded` keys' rows.
+
+    Each of those keys, and the blank one, is put through the filter once. Its rows then stay or go where they lie.
+    """
+    if not crowded:
+        return keep(rows)
+    values = dict.fromkeys([None, *(value for (value,) in crowded)])
+    one_each = literal_rows(rows.sparkSession, ({key: value} for value in values), schema_of(rows.select(key)))
+    passing = [row[key] for row in keep(one_each).collect()]
+    return keep(rows.where(~_is_among(key, values))).unionByName(rows.where(_is_among(key, passing)))
+
+
+def balanced_semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer `key` is `wanted`. Those keys are broadcast while they fit; beyond, crowds stay put."""
+    if is_broadcast_by_spark(wanted):
+        return rows.join(wanted, key, "left_semi")
+    if fits_in_broadcast(wanted, wanted.count()):
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+    return balanced_filter(rows, key, lambda some: some.join(wanted, key, "left_semi"), crowded_keys(rows, [key]))
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, ways: int) -> DataFrame:
     """A left join that spreads every key over `ways` tasks, for a stream, whose crowded keys are not known ahead."""
     return _salted(rows, table, [key], spread_by, F.lit(ways))
 
 
+def _is_among(key: str, values: Collection[object]) -> Column:
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return listed | F.isnull(key) if None in values else listed
+
+
 def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, spread: Column) -> DataFrame:
     """The salt is a hash of `spread_by`, so a task that is run again sends its rows to the same place."""
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))

@@ -15,7 +15,15 @@ from hiremart.functions.money import INVOICE, percent_of, to_pennies
 from hiremart.operators.lookups import one_per_key
 from hiremart.operators.rows import stack
 from hiremart.operators.skew import balanced_lookup
-from hiremart.star.keys import DIMENSION_KEYS, JOB_KEYS, STAFF_KEYS, keys_by_job, relocation_flags, with_office_key
+from hiremart.star.keys import (
+    DIMENSION_KEYS,
+    JOB_KEYS,
+    STAFF_KEYS,
+    keys_by_job,
+    relocation_flags,
+    with_consultant_key,
+    with_office_key,
+)
 from hiremart.star.rates import convert_currency
 from hiremart.tables import LANE, Needs, Tables
 
@@ -64,6 +72,11 @@ def _looked_up(placements: DataFrame, table: DataFrame, tables: Tables, *keys: s
     return balanced_lookup(placements, table, keys, "placement_ref", crowded_in(tables, "clean_placements", *keys))
 
 
+def with_credited_consultant(placements: DataFrame, tables: Tables) -> DataFrame:
+    """Adds the `consultant_key` of whoever finance credited with each placement."""
+    return with_consultant_key(placements, "consultant_user_id", tables, "clean_placements", "placement_ref")
+
+
 def with_placement_columns(documents: DataFrame, placements: DataFrame, tables: Tables) -> DataFrame:
     """A left join of ledger documents to one row per `placement_ref`, however many documents share one or have none."""
     return balanced_lookup(documents, placements, ["placement_ref"], "doc_no", _crowded_refs(tables))
@@ -91,13 +104,12 @@ def fact_placement(tables: Tables, needs: Needs) -> DataFrame:
     if needs("can_relocate"):
         rows = _looked_up(rows, relocation_flags(tables), tables, "candidate_id")
     if needs("consultant_key"):
-        users = tables.get("clean_users").selectExpr("user_id AS consultant_user_id", "user_id AS consultant_key")
-        rows = _looked_up(rows, users, tables, "consultant_user_id")
+        rows = with_credited_consultant(rows, tables)
     if needs("office_key"):
         rows = with_office_key(rows, "booking_office", tables)
     if needs(*JOB_KEYS):
         rows = _looked_up(rows, keys_by_job(tables, needs.among(JOB_KEYS)), tables, "joborder_id")
-    rows = rows.withColumns({key: or_unknown_key(key) for key in needs.among((*JOB_KEYS, "consultant_key"))})
+    rows = rows.withColumns({key: or_unknown_key(key) for key in needs.among(JOB_KEYS)})
     if needs("salary_gbp", "booked_fee_gbp"):
         amounts = {"salary_gbp": F.col("salary"), "booked_fee_gbp": _exact_fee()}
         rows = convert_currency(rows, tables.get("fx_monthly_rates"), "placed_date", amounts)

@@ -25,8 +25,11 @@ STAFF_KEYS = ("consultant_key", "office_key")
 DIMENSION_KEYS = (*JOB_KEYS, *STAFF_KEYS)
 
 
-def with_consultant_key(rows: DataFrame, user_id: str, tables: Tables) -> DataFrame:
-    return resolve_key(rows, user_id, tables.get("clean_users"), "user_id", "user_id", "consultant_key")
+def with_consultant_key(rows: DataFrame, user_id: str, tables: Tables, source: str, spread_by: str) -> DataFrame:
+    """For rows of the cleaned table `source`, of which a house account or a blank `user_id` can hold many."""
+    users = tables.get("clean_users").selectExpr(f"user_id AS {user_id}", "user_id AS consultant_key")
+    matched = balanced_lookup(rows, users, [user_id], spread_by, crowded_in(tables, source, user_id))
+    return matched.withColumn("consultant_key", or_unknown_key("consultant_key"))
 
 
 def with_office_key(rows: DataFrame, office_name: str, tables: Tables) -> DataFrame:
@@ -61,7 +64,7 @@ def vacancy_keys(tables: Tables, needs: Needs) -> DataFrame:
         disciplines = tables.get("clean_disciplines")
         jobs = resolve_key(jobs, "discipline", disciplines, "discipline", "discipline_id", "discipline_key")
     if needs("consultant_key"):
-        jobs = with_consultant_key(jobs, "recruiter_id", tables)
+        jobs = with_consultant_key(jobs, "recruiter_id", tables, "clean_job_orders", "vacancy_key")
     if needs("office_key"):
         jobs = with_office_key(jobs, "owning_office", tables)
     return needs.finish(jobs, DIMENSION_KEYS)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hiremart.cleaning import crowds
 from hiremart.cleaning.records import with_surviving_candidate
+from hiremart.incremental import finance
+from hiremart.model import Model
+from hiremart.model.security import visible_tables
 from hiremart.operators import bloom, skew
 from hiremart.session import concurrently
 from hiremart.warehouse import from_dataframes, open_tables
@@ -22,10 +25,14 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr(crowds, "BYTES_PER_TASK", 0)
 
 
-def assert_right_and_even(rows: DataFrame, is_right: str) -> None:
+def every_key(rows: DataFrame, keys: list[str]) -> list[Row]:
+    return rows.select(*keys).distinct().collect()
+
+
+def assert_right_and_even(rows: DataFrame, is_right: str, expected: int = ROWS) -> None:
     per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.expr(is_right)))
     _, sizes, right = zip(*per_task.collect())
-    assert sizes == right and sum(sizes) == ROWS and max(sizes) < 0.2 * ROWS
+    assert sizes == right and sum(sizes) == expected and max(sizes) < 0.2 * ROWS
 
 
 @pytest.mark.parametrize("client", ["1", "NULL"])
@@ -41,6 +48,60 @@ def test_the_vacancies_of_one_client_or_of_none(spark, as_if_large, client):
     assert_right_and_even(keys, "industry_key = IF(client_key BETWEEN 0 AND 49999, client_key % 7, -1)")
 
 
+@pytest.mark.parametrize("recruiter", ["1", "NULL"])
+def test_the_vacancies_of_one_recruiter_or_of_none(spark, as_if_large, recruiter):
+    unused = "'' AS discipline", "0 AS company_id", "'' AS owning_office"
+    owner = f"IF(id % 3 = 0, {recruiter}, id DIV 10)"
+    frames = {
+        "clean_job_orders": spark.range(ROWS).selectExpr("id AS joborder_id", f"{owner} AS recruiter_id", *unused),
+        "clean_users": spark.range(50_000).selectExpr("id AS user_id"),
+    }
+    keys = from_dataframes(spark, frames).get("vacancy_keys", "vacancy_key", "consultant_key")
+    assert_right_and_even(keys.toDF("id", "found"), f"found = IF({owner} < 50000, {owner}, -1)")
+
+
+@pytest.mark.parametrize("route", ["slicer", "viewer", "analysis"])
+def test_the_selected_rows_of_one_consultant(spark, as_if_large, route):
+    targets = spark.range(0, ROWS, 1, 8).selectExpr("IF(id % 3 = 0, 2, id DIV 10) AS consultant_key")
+    frames = {
+        "fact_target": targets,
+        "dim_consultant": spark.range(50_000).selectExpr("id AS consultant_key", "string(id % 2) AS team"),
+        "access_list": spark.range(1).selectExpr("'a@example.com' AS email", "'0' AS team"),
+    }
+    model = Model(from_dataframes(spark, frames))
+    model = model.where(team="0") if route == "slicer" else model.for_viewer("a@example.com")
+    read = visible_tables(model).get if route == "analysis" else model.fact
+    is_chosen = "consultant_key % 2 = 0 AND consultant_key < 50000"
+    assert_right_and_even(read("fact_target", "consultant_key"), is_chosen, targets.where(is_chosen).count())
+
+
+@pytest.mark.parametrize(
+    ("teams", "chosen"), [(["A"], [1, 1, 3]), ([None], [8, 9, None]), (["B", None], [2, 8, 9, None]), ([], [])]
+)
+def test_a_crowded_key_is_selected_like_any_other(spark, as_if_large, monkeypatch, teams, chosen):
+    monkeypatch.setattr(crowds, "crowded_keys", lambda rows, keys: [(1,), (2,), (9,)])
+    frames = {
+        "fact_target": spark.sql("VALUES 1, 1, 2, 3, 8, 9, NULL").toDF("consultant_key"),
+        "dim_consultant": spark.sql("VALUES (1, 'A'), (2, 'B'), (3, 'A')").toDF("consultant_key", "team"),
+    }
+    rows = Model(from_dataframes(spark, frames)).where(team=teams).fact("fact_target", "consultant_key")
+    assert_same_rows(rows.collect(), zip(chosen))
+
+
+def test_few_wanted_keys_of_a_large_table_are_broadcast(spark):
+    wanted = spark.range(10**7).where("id < 3")
+    rows = skew.balanced_semi_join(spark.range(10**7), wanted, "id")
+    assert not skew.is_broadcast_by_spark(wanted) and "BroadcastHashJoin" in plan_of(rows) and rows.count() == 3
+
+
+def test_a_ledger_batch_with_crowded_placements_equals_the_full_build(spark, monkeypatch, small_folder, tmp_path):
+    monkeypatch.setattr(finance, "crowded_keys", every_key)
+    tables, ledger = open_tables(spark, small_folder), finance.FeeLedger(spark, str(tmp_path))
+    ledger.merge(tables.get("fin_transactions"), tables.get("fx_monthly_rates"), 1)
+    columns = ("doc_no", "original_invoice_date_key", "net_amount_gbp")
+    assert_same_rows(ledger.read().select(*columns).collect(), tables.get("fact_fee_transaction", *columns).collect())
+
+
 @pytest.mark.parametrize("ref", ["3", "NULL"])
 @pytest.mark.parametrize("columns", [[], ["original_invoice_date_key"]], ids=["keys", "dated"])
 def test_the_documents_of_one_placement_or_of_none(spark, as_if_large, ref, columns):
