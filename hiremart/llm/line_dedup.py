@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hiremart.llm.arrays import bounds_of, portions, ragged, run_starts, text_chunks, whole_groups
 from hiremart.llm.corpus import packed, texts, unique_documents, unpacked_with_text
 from hiremart.llm.scratch import Scratch, stored
-from hiremart.llm.spreading import broadcast_if_small, in_blocks, tiled
+from hiremart.llm.spreading import broadcast_if_small, hash_join, in_blocks, tiled
 from hiremart.llm.token_sets import RARITY_BITS, Jaccard, as_lists, count_rarity, digests, ordered_sets
 from hiremart.llm.words import Tokens, Words, lines
 from hiremart.operators.ranking import top
@@ -29,6 +29,8 @@ from hiremart.operators.ranking import top
 LINES_PER_BLOCK = 2048
 _FEW_CANDIDATES = 4
 _PAIRS_AT_ONCE = 2**19
+# The most that a pair adds to the lists of wanted lines: twice an id, a list and a line number.
+_LISTED_BYTES_PER_PAIR = 48
 _BITS = ("low_bits", "high_bits")
 
 # What a posting does in its bucket: it looks for earlier lines, it may be found, it sees only part of its token.
@@ -57,7 +59,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def _rewritten(docs: DataFrame, rule: Jaccard, rarity_bits: int) -> DataFrame:
     removed = _removed_lines(texts(docs), rule, rarity_bits)
-    joined = packed(docs, "doc_id").join(removed.hint("shuffle_hash"), "doc_id", "left")
+    joined = hash_join(packed(docs, "doc_id"), removed, "doc_id", "left")
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), number -> lines[number])"
     return joined.withColumn("lines", F.split("row.text", "\n")).selectExpr(
         "doc_id",
@@ -214,8 +216,7 @@ def _matched(candidates: DataFrame, corpus: DataFrame, rule: Jaccard, rarity: Br
     wanted = pairs.select(F.inline(F.array("a", "b")))
     involved = corpus.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")
     numbers = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    sets = involved.join(numbers.hint("shuffle_hash"), "doc_id").mapInArrow(
-        list_words, "doc_id long, line long, tokens array<long>"
-    )
+    listed = hash_join(involved, numbers, "doc_id", table_bytes=_LISTED_BYTES_PER_PAIR * pairs.count())
+    sets = listed.mapInArrow(list_words, "doc_id long, line long, tokens array<long>")
     sets = scratch.store(sets.selectExpr("struct(doc_id, line) AS id", "tokens"))
     return scratch.store(rule.verified(pairs, sets, scratch).select("a.*").distinct())

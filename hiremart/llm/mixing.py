@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hiremart.llm.corpus import WORD, packed, unique_documents, unpacked_with_text, whole_text
 from hiremart.llm.scratch import Scratch, stored
-from hiremart.llm.spreading import spread_join
+from hiremart.llm.spreading import hash_join, spread_join
 from hiremart.operators.ranking import with_position
 
 
@@ -43,7 +43,7 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, most_epochs: in
     """The documents that `plan_mix` takes, with all their columns, once per epoch. A cut one ends at its cut."""
     docs = unique_documents(docs)
     taken = _plan(docs, weights, share, most_epochs, seed).where("taken > 0").select("doc_id", "size", "taken")
-    copies = packed(docs, "doc_id").join(taken.hint("shuffle_hash"), "doc_id")
+    copies = hash_join(packed(docs, "doc_id"), taken, "doc_id")
     copies = copies.withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
     text = F.col("row.text")
     return unpacked_with_text(copies, F.when(F.expr("left < size"), _first_words(text, F.col("left"))).otherwise(text))

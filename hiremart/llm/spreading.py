@@ -5,6 +5,7 @@ Every salt is a hash of the row, so a task that is run again sends its rows to t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,18 @@ ROWS_PER_SALT = 128
 # A key beyond this many larger ones holds under a ten-thousandth of the rows, and is joined without salt.
 MOST_SALTED_KEYS = 10_000
 MOST_BROADCAST_BYTES = 8 * 2**20
+MOST_HASHED_BYTES = 32 * 2**20
 
 
-def is_small(table: DataFrame) -> bool:
-    """Measures whether a table may be copied to every executor. It should be stored, or it is computed twice."""
+def measured_bytes(table: DataFrame) -> int:
+    """What a table's values weigh. It should be stored, or it is computed once more for this."""
     sizes = (_bytes_in(table[field.name], field.dataType) for field in table.schema)
-    return (table.agg(F.sum(sum(sizes))).first()[0] or 0) <= MOST_BROADCAST_BYTES
+    return table.agg(F.sum(sum(sizes))).first()[0] or 0
+
+
+def is_small(table: DataFrame) -> bool:
+    """Measures whether a table may be copied to every executor."""
+    return measured_bytes(table) <= MOST_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -30,6 +37,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def hash_join(
+    docs: DataFrame, table: DataFrame, key: str, how: str = "inner", table_bytes: int | None = None
+) -> DataFrame:
+    """A join on a unique key that spares whole documents a sort.
+
+    A task's part of the table cannot spill, so there are as many tasks as it takes for each part to fit.
+    `table_bytes` is an upper bound on the table's size, where one costs less than measuring it.
+    """
+    tasks = math.ceil((measured_bytes(table) if table_bytes is None else table_bytes) / MOST_HASHED_BYTES)
+    if tasks > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        docs, table = docs.repartition(tasks, key), table.repartition(tasks, key)
+    return docs.join(table.hint("shuffle_hash"), key, how)
+
+
 def salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ from hiremart.llm.arrays import whole_groups
 from hiremart.llm.components import connected_components
 from hiremart.llm.corpus import texts, unique_documents
 from hiremart.llm.scratch import Scratch
-from hiremart.llm.spreading import salted, spread_join, tiled
+from hiremart.llm.spreading import hash_join, salted, spread_join, tiled
 from hiremart.llm.words import Words, windows
 from hiremart.session import shared_folder
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.llm.samples import frame, odd_rows, one_per_id, words_of
 
 TEXTS = st.lists(st.text("aAb é\n\x0b\x00 ", max_size=40) | st.sampled_from(["a" * 8, "a" * 9, "a" * 17]))
@@ -97,3 +98,15 @@ def test_components_of_a_long_chain_and_of_stars(spark):
     with Scratch(spark) as scratch:
         found = dict(connected_components(spark.createDataFrame(links, "a long, b long"), scratch).collect())
     assert found == {**dict.fromkeys(range(1, 300), 0), **dict.fromkeys([*range(1001, 1400), 2000], 1000), 6001: 6000}
+
+
+@pytest.mark.parametrize("id_type", ["long", "int"])
+def test_a_hash_join_has_as_many_tasks_as_its_table_needs(spark, monkeypatch, id_type):
+    monkeypatch.setattr(spreading, "MOST_HASHED_BYTES", 16 * 250)
+    docs = spark.range(10_000).select(F.col("id").cast(id_type))
+    joined = hash_join(docs, spark.range(0, 10_000, 2).withColumn("mark", -F.col("id")), "id", "left")
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(n, None if n % 2 else -n) for n in range(10_000)]
+    hashed = Counter(row.task for row in rows if row.mark is not None)
+    assert len(hashed) == 20 and max(hashed.values()) < 320
+    assert "ShuffledHashJoin" in plan_of(joined)
