@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hiremart.llm import passage_search, passage_seeds, queries
+from hiremart.llm import passage_search, passage_seeds, passage_sieve, queries
 from hiremart.llm.alignment import Flanked, PassageRules, best_through
 from hiremart.llm.chaining import GAP_COST, Match, chains, covering, edit_distance
 from hiremart.llm.passage_seeds import Stretch, islands_of
@@ -247,3 +247,24 @@ def test_the_query_is_sound_and_complete(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     found = by_id(queries.repeated_passages(spark, folder))
     assert_sound_and_complete(found, one_per_id(table_rows(folder, "documents")))
+
+
+@pytest.mark.parametrize("corpora_per_turn", [100, 1], ids=["at_once", "in_turns"])
+def test_excerpts_that_share_only_a_phrase_never_travel_as_text(spark, monkeypatch, corpora_per_turn):
+    monkeypatch.setattr(passage_sieve, "LEAST_WORDS_PER_TURN", 1)
+    monkeypatch.setattr(passage_sieve, "CORPORA_PER_TURN", corpora_per_turn)
+    travelled, with_text = [], passage_search._with_text
+
+    def watched(excerpts, *rest):
+        travelled.append({row.doc_id for row in excerpts.collect()})
+        return with_text(excerpts, *rest)
+
+    monkeypatch.setattr(passage_search, "_with_text", watched)
+    texts = [[f"stock{number % 2}x{at}" if at < 14 else f"w{number}x{at}" for at in range(50)] for number in range(300)]
+    # The copy is corrupted on purpose, and made up for the test.
+    texts.append(["changed" if at >= 14 and at % 4 == 2 else word for at, word in enumerate(texts[77])])
+    found = by_id(remove_repeated_passages(frame(spark, enumerate(map(" ".join, texts)))))
+    assert [(doc_id, *passage) for doc_id, row in found.items() for passage in row.passages] == [
+        (300, 0, 50, 77, 0, 50, 9)
+    ]
+    assert travelled[-1] == {77, 300}
