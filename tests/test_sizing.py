@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from hiremart import sizing
+from hiremart.plans.layers import build_gold
 from hiremart.sizing import partitions_for, sized_for, stored_if_large
+from hiremart.star.definitions import LINES
+from hiremart.warehouse import open_tables
 from tests.comparison import rows_of
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -41,3 +47,20 @@ def test_settings_return_when_the_last_of_overlapping_blocks_ends(spark, raised,
 def test_an_input_of_unknown_size_is_left_to_the_session(spark, raised):
     rows = spark.createDataFrame([(1,)], "id long")
     assert partitions_for(rows) == 0 and stored_if_large(rows, "rows") is rows
+
+
+def codecs_in(folder: Path) -> set[str]:
+    footers = map(pq.read_metadata, folder.rglob("part-*.parquet"))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_a_build_leaves_compact_tables_and_no_shuffle_of_the_log(spark, raised, sample_folder, tmp_path):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    build_gold(open_tables(spark, sample_folder), str(tmp_path), [LINES])
+    # Only the counts that choose a plan may leave theirs.
+    assert sum(file.stat().st_size for file in shuffle_files() - before if file.exists()) < 2000
+    assert codecs_in(tmp_path) == {"ZSTD"} and set(raised) == {11}
