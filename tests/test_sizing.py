@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hiremart import sizing
+from hiremart.plans.comparison import changed_rows
 from hiremart.plans.layers import build_gold
 from hiremart.sizing import partitions_for, sized_for, stored_if_large
 from hiremart.star.definitions import LINES
@@ -64,3 +65,9 @@ def test_a_build_leaves_compact_tables_and_no_shuffle_of_the_log(spark, raised,
     # Only the counts that choose a plan may leave theirs.
     assert sum(file.stat().st_size for file in shuffle_files() - before if file.exists()) < 2000
     assert codecs_in(tmp_path) == {"ZSTD"} and set(raised) == {11}
+
+
+def test_large_tables_are_compared_in_more_tasks(spark, raised, tmp_path):
+    spark.range(100).write.parquet(f"{tmp_path}/ids")
+    ids = spark.read.parquet(f"{tmp_path}/ids")
+    assert rows_of(changed_rows(ids.where("id >= 3"), ids.where("id < 95"))) == [(3, 5)] and raised == [11]
