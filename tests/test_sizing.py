@@ -9,7 +9,7 @@ import pytest
 
 from hiremart import sizing
 from hiremart.plans.comparison import changed_rows
-from hiremart.plans.layers import build_gold
+from hiremart.plans.layers import build_gold, load_bronze
 from hiremart.sizing import partitions_for, sized_for, stored_if_large
 from hiremart.star.definitions import LINES
 from hiremart.warehouse import open_tables
@@ -71,3 +71,9 @@ def test_large_tables_are_compared_in_more_tasks(spark, raised, tmp_path):
     spark.range(100).write.parquet(f"{tmp_path}/ids")
     ids = spark.read.parquet(f"{tmp_path}/ids")
     assert rows_of(changed_rows(ids.where("id >= 3"), ids.where("id < 95"))) == [(3, 5)] and raised == [11]
+
+
+def test_landed_exports_are_stored_compactly(spark, tmp_path):
+    (tmp_path / "fin_targets.csv").write_text("user_id,target_month\n1,2025-01\n")
+    landed = load_bronze(spark, str(tmp_path), f"{tmp_path}/warehouse").read("fin_targets")
+    assert rows_of(landed) == [("1", "2025-01")] and codecs_in(tmp_path) == {"ZSTD"}
