@@ -9,7 +9,8 @@ import pytest
 
 from hiremart import sizing
 from hiremart.plans.comparison import changed_rows
-from hiremart.plans.layers import build_gold, load_bronze
+from hiremart.plans.layers import build_gold, build_silver, load_bronze
+from hiremart.plans.totals import build_totals, summarise_totals
 from hiremart.sizing import partitions_for, sized_for, stored_if_large
 from hiremart.star.definitions import LINES
 from hiremart.warehouse import open_tables
@@ -77,3 +78,17 @@ def test_landed_exports_are_stored_compactly(spark, tmp_path):
     (tmp_path / "fin_targets.csv").write_text("user_id,target_month\n1,2025-01\n")
     landed = load_bronze(spark, str(tmp_path), f"{tmp_path}/warehouse").read("fin_targets")
     assert rows_of(landed) == [("1", "2025-01")] and codecs_in(tmp_path) == {"ZSTD"}
+
+
+@pytest.fixture(scope="module")
+def warehouse(spark, small_folder, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    build_silver(open_tables(spark, small_folder), folder)
+    build_gold(open_tables(spark, folder), folder)
+    return folder
+
+
+def test_the_totals_of_a_large_star_are_summed_in_more_tasks(spark, warehouse, raised):
+    lines = open_tables(spark, warehouse).get(LINES).count()
+    assert rows_of(summarise_totals(build_totals(spark, warehouse)), "status_changes") == [(lines,)] * 2
+    assert set(raised) == {11}
