@@ -13,6 +13,7 @@ from hiremart.llm.alignment import Flanked, PassageRules, best_through
 from hiremart.llm.chaining import GAP_COST, Match, chains, covering, edit_distance
 from hiremart.llm.passage_seeds import Stretch, islands_of
 from hiremart.llm.passages import remove_repeated_passages
+from tests.comparison import metric_totals
 from tests.llm.samples import by_id, edited, frame, odd_rows, one_per_id, prose, table_rows, words_of
 
 POSITIONS = st.tuples(st.integers(0, 60), st.integers(0, 60), st.integers(1, 8))
@@ -268,3 +269,12 @@ def test_excerpts_that_share_only_a_phrase_never_travel_as_text(spark, monkeypat
         (300, 0, 50, 77, 0, 50, 9)
     ]
     assert travelled[-1] == {77, 300}
+
+
+def test_documents_without_excerpts_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    corpus = spark.range(1000).selectExpr("id AS doc_id", "concat('a b ', id) AS text")
+    excerpts = spark.range(5, 7).selectExpr("id AS doc_id", "1L AS start", "3L AS `end`")
+    cut = passage_search._with_text(excerpts, corpus)
+    assert sorted(row.text for row in cut.collect()) == ["b 5", "b 6"]
+    assert max(metric_totals(cut, "Exchange", "shuffleRecordsWritten")) == 2
