@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from hiremart.operators.rows import stack
 from hiremart.operators.skew import fits_in_broadcast
 from hiremart.session import concurrently
+from hiremart.sizing import sized_for
 from hiremart.tables import Tables
 
 # What cells are summed by. Of up to two integers the last becomes a word and a bit, and any other key is text.
@@ -77,9 +78,10 @@ class Tally(NamedTuple):
 def tally(tables: Tables, probes: Iterable[Probe]) -> dict[Probe, Tally]:
     """Exact figures for every probe. Only those leave the cluster."""
     probes = list(dict.fromkeys(probes))
-    counted = {probes[number]: figures for number, figures in _summed(words_of(tables, probes), probes).items()}
-    in_doubt = {probe: words for probe, (_, words) in counted.items() if words}
-    more = concurrently(tables.spark, lambda probe: _failures_in_doubt(tables, probe, in_doubt[probe]), in_doubt)
+    with sized_for(sums := words_of(tables, probes)):
+        counted = {probes[number]: figures for number, figures in _summed(sums, probes).items()}
+        in_doubt = {probe: words for probe, (_, words) in counted.items() if words}
+        more = concurrently(tables.spark, lambda probe: _failures_in_doubt(tables, probe, in_doubt[probe]), in_doubt)
     found = {probe: sure._replace(failures=sure.failures + more.get(probe, 0)) for probe, (sure, _) in counted.items()}
     return {probe: found.get(probe, Tally()) for probe in probes}
 

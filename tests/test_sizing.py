@@ -11,10 +11,11 @@ from hiremart import sizing
 from hiremart.plans.comparison import changed_rows
 from hiremart.plans.layers import build_gold, build_silver, load_bronze
 from hiremart.plans.totals import build_totals, summarise_totals
+from hiremart.quality.queries import check_unique
 from hiremart.sizing import partitions_for, sized_for, stored_if_large
 from hiremart.star.definitions import LINES
 from hiremart.warehouse import open_tables
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -92,3 +93,8 @@ def test_the_totals_of_a_large_star_are_summed_in_more_tasks(spark, warehouse, r
     lines = open_tables(spark, warehouse).get(LINES).count()
     assert rows_of(summarise_totals(build_totals(spark, warehouse)), "status_changes") == [(lines,)] * 2
     assert set(raised) == {11}
+
+
+def test_the_keys_of_large_tables_are_checked_in_more_tasks(spark, raised, awkward_folder):
+    assert_matches_sql(check_unique(spark, awkward_folder), "check_unique", awkward_folder)
+    assert raised == [11]
