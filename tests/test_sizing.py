@@ -9,13 +9,14 @@ import pytest
 
 from hiremart import sizing
 from hiremart.plans.comparison import changed_rows
+from hiremart.plans.export import clustered
 from hiremart.plans.layers import build_gold, build_silver, load_bronze
 from hiremart.plans.totals import build_totals, summarise_totals
 from hiremart.quality.queries import check_unique
 from hiremart.sizing import partitions_for, sized_for, stored_if_large
-from hiremart.star.definitions import LINES
+from hiremart.star.definitions import FACT_DATES, LINES
 from hiremart.warehouse import open_tables
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, plan_of, rows_of
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -98,3 +99,10 @@ def test_the_totals_of_a_large_star_are_summed_in_more_tasks(spark, warehouse, r
 def test_the_keys_of_large_tables_are_checked_in_more_tasks(spark, raised, awkward_folder):
     assert_matches_sql(check_unique(spark, awkward_folder), "check_unique", awkward_folder)
     assert raised == [11]
+
+
+@pytest.mark.parametrize("fact", FACT_DATES)
+def test_a_fact_is_exported_without_a_shuffle(spark, warehouse, fact):
+    tables = open_tables(spark, warehouse)
+    rows = clustered(tables, fact)
+    assert "Exchange" not in plan_of(rows) and rows_of(rows) == rows_of(tables.get(fact))
