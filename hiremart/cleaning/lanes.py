@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hiremart.cleaning.records import HISTORY_COLUMNS
 from hiremart.functions.keys import APPLICATION
 from hiremart.operators.skew import crowded_keys, estimated_bytes
+from hiremart.sizing import partitions_for
 from hiremart.tables import LANE, Tables
 
 HISTORY = "clean_status_history"
@@ -55,8 +56,8 @@ def dealt_to_lanes(tables: Tables, partitions: int | None = None) -> DataFrame |
 
 
 def bucket_count(tables: Tables) -> int:
-    """As many buckets as the session has shuffle partitions, unless the log is too small to fill them."""
-    partitions = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
+    """As many buckets as the session has shuffle partitions, unless the log is too small or too large for them."""
+    partitions = max(int(tables.spark.conf.get("spark.sql.shuffle.partitions")), partitions_for(_log(tables)))
     return min(math.ceil(_log_bytes(tables) / LEAST_BYTES_PER_BUCKET) or 1, partitions, MOST_BUCKETS)
 
 
@@ -73,5 +74,9 @@ def with_candidate_column(rows: DataFrame, candidates: DataFrame, column: str) -
     return joined.withColumn(column, F.when(is_busy, F.col("_of_busy")).otherwise(F.col(column))).drop("_of_busy")
 
 
+def _log(tables: Tables) -> DataFrame:
+    return tables.get(HISTORY if tables.is_stored(HISTORY) else "crm_status_history")
+
+
 def _log_bytes(tables: Tables) -> int:
-    return estimated_bytes(tables.get(HISTORY if tables.is_stored(HISTORY) else "crm_status_history"))
+    return estimated_bytes(_log(tables))

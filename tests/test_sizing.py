@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hiremart import sizing
+from hiremart.cleaning import lanes
 from hiremart.plans.comparison import changed_rows
 from hiremart.plans.export import clustered
 from hiremart.plans.layers import build_gold, build_silver, load_bronze
@@ -106,3 +107,8 @@ def test_a_fact_is_exported_without_a_shuffle(spark, warehouse, fact):
     tables = open_tables(spark, warehouse)
     rows = clustered(tables, fact)
     assert "Exchange" not in plan_of(rows) and rows_of(rows) == rows_of(tables.get(fact))
+
+
+def test_a_large_log_gets_more_buckets_than_the_session_has_partitions(spark, monkeypatch, raised, small_folder):
+    monkeypatch.setattr(lanes, "LEAST_BYTES_PER_BUCKET", 1)
+    assert lanes.bucket_count(open_tables(spark, small_folder)) == 11
