@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.keys import APPLICATION
 from hiremart.operators.rows import stack
 from hiremart.quality.checks import repeated_keys
+from hiremart.sizing import stored_if_large
 from hiremart.star.definitions import APPLICATIONS, FEES, LINES, PLACEMENTS, TARGETS
 from hiremart.star.keys import STAFF_KEYS
 from hiremart.tables import Tables
@@ -42,12 +43,13 @@ def reconcile_facts(tables: Tables) -> DataFrame:
         measured(TARGETS, "repeated", repeated_keys(targets, "consultant_key", "date_key"), "count(*) AS defects"),
     ]
     figures = ("source_rows", "fact_rows", "source_amount", "fact_amount")
-    return (
+    reconciled = (
         stack(measurements)
         .groupBy("fact_name")
         .agg(*(F.max(name).alias(name) for name in figures), F.zeroifnull(F.max("defects")).alias("defects"))
         .withColumn("matches", F.expr("source_rows = fact_rows AND source_amount <=> fact_amount AND defects = 0"))
     )
+    return stored_if_large(reconciled, "reconciliation")
 
 
 def reconcile_fees(tables: Tables) -> DataFrame:

@@ -14,6 +14,7 @@ from hiremart.plans.export import clustered
 from hiremart.plans.layers import build_gold, build_silver, load_bronze
 from hiremart.plans.totals import build_totals, summarise_totals
 from hiremart.quality.queries import check_unique
+from hiremart.quality.reconciliation import reconcile_facts
 from hiremart.sizing import partitions_for, sized_for, stored_if_large
 from hiremart.star.definitions import FACT_DATES, LINES
 from hiremart.warehouse import open_tables
@@ -112,3 +113,8 @@ def test_a_fact_is_exported_without_a_shuffle(spark, warehouse, fact):
 def test_a_large_log_gets_more_buckets_than_the_session_has_partitions(spark, monkeypatch, raised, small_folder):
     monkeypatch.setattr(lanes, "LEAST_BYTES_PER_BUCKET", 1)
     assert lanes.bucket_count(open_tables(spark, small_folder)) == 11
+
+
+def test_large_facts_are_reconciled_in_more_tasks(spark, warehouse, raised, small_folder):
+    assert_matches_sql(reconcile_facts(open_tables(spark, warehouse)), "reconcile_facts", small_folder)
+    assert raised == [11]
