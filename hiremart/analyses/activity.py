@@ -11,6 +11,7 @@ from hiremart.functions.keys import APPLICATION, or_unknown
 from hiremart.model import Model
 from hiremart.operators.grouping import aggregate_by_each
 from hiremart.operators.rows import stack
+from hiremart.sizing import stored_if_large
 from hiremart.star.funnel import latest_event
 from hiremart.star.keys import salted_by_vacancy, with_vacancy_keys
 from hiremart.tables import Tables
@@ -56,7 +57,8 @@ def last_activity(tables: Tables) -> DataFrame:
     rows = per_listed_entity(passed_up, records("client", "clean_companies", "company_id")).selectExpr(
         "entity", "entity_id", "zeroifnull(events) AS event_count", "coalesce(event_at, created_at) AS last_active_at"
     )
-    return rows.withColumn("idle_days", F.datediff(F.lit(tables.settings.as_of), "last_active_at"))
+    idle_days = F.datediff(F.lit(tables.settings.as_of), "last_active_at")
+    return stored_if_large(rows.withColumn("idle_days", idle_days), "last-activity")
 
 
 def application_backlog(tables: Tables) -> DataFrame:

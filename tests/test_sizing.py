@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hiremart import sizing
+from hiremart.analyses.queries import last_activity
 from hiremart.cleaning import lanes
 from hiremart.plans.comparison import changed_rows
 from hiremart.plans.export import clustered
@@ -118,3 +119,8 @@ def test_a_large_log_gets_more_buckets_than_the_session_has_partitions(spark, mo
 def test_large_facts_are_reconciled_in_more_tasks(spark, warehouse, raised, small_folder):
     assert_matches_sql(reconcile_facts(open_tables(spark, warehouse)), "reconcile_facts", small_folder)
     assert raised == [11]
+
+
+def test_the_last_activity_in_a_large_log_is_found_in_more_tasks(spark, raised, awkward_folder):
+    assert_matches_sql(last_activity(spark, awkward_folder), "last_activity", awkward_folder)
+    assert raised == [11]
