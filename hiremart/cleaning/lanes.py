@@ -27,6 +27,8 @@ MOST_BUCKETS = 100_000
 
 # The lane column lists the busy candidates in its metadata, and so takes them wherever it is stored.
 _BUSY = "busy_candidates"
+# Columns that usually repeat another one, in the order in which they can be filled in again.
+_REPEATS = {"candidate_id": LANE, "source_candidate_id": "candidate_id", "modified_at": "event_at"}
 
 
 def application_keys(events: DataFrame) -> list[str]:
@@ -52,7 +54,7 @@ def dealt_to_lanes(tables: Tables, partitions: int | None = None) -> DataFrame |
         return None
     lane = F.when(candidate.isin(busy), F.xxhash64(*APPLICATION)).otherwise(candidate)
     laned = events.select("*", lane.alias(LANE, metadata={_BUSY: busy}))
-    return laned.repartition(partitions, LANE) if partitions else laned.repartition(LANE)
+    return _shuffled_by_lane(laned, partitions)
 
 
 def bucket_count(tables: Tables) -> int:
@@ -74,6 +76,19 @@ def with_candidate_column(rows: DataFrame, candidates: DataFrame, column: str) -
     return joined.withColumn(column, F.when(is_busy, F.col("_of_busy")).otherwise(F.col(column))).drop("_of_busy")
 
 
+def _shuffled_by_lane(events: DataFrame, partitions: int | None) -> DataFrame:
+    """A value that only repeats another column travels as a flag, which takes far less room in a shuffle."""
+    types = dict(events.dtypes)
+    repeats = {name: other for name, other in _REPEATS.items() if name in types and types[name] == types.get(other)}
+    flags = {name: f"_repeats_{name}" for name in repeats}
+    rows = events.withColumns({flags[name]: F.col(name).eqNullSafe(F.col(other)) for name, other in repeats.items()})
+    rows = rows.withColumns({name: F.when(~F.col(flags[name]), F.col(name)) for name in repeats})
+    rows = rows.repartition(partitions, LANE) if partitions else rows.repartition(LANE)
+    for name, other in repeats.items():
+        rows = rows.withColumn(name, F.when(F.col(flags[name]), F.col(other)).otherwise(F.col(name)))
+    return rows.drop(*flags.values())
+
+
 def _log(tables: Tables) -> DataFrame:
     return tables.get(HISTORY if tables.is_stored(HISTORY) else "crm_status_history")
 

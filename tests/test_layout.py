@@ -129,3 +129,14 @@ def test_a_report_on_one_year_or_one_team_reads_little_of_the_export(spark, data
 
     visible = visible_tables(exported.for_viewer(manager)).get("fact_application_line", "history_id")
     assert visible.collect() and share_read(visible) < 0.2
+
+
+def test_repeated_values_of_the_log_take_little_room_in_its_shuffle(spark, data_dir):
+    def shuffled_bytes(rows) -> int:
+        return max(metric_totals(rows, "Exchange", "shuffleBytesWritten"))
+
+    tables = open_tables(spark, f"{data_dir}/sf0.01")
+    plain = tables.get("status_events").withColumn(LANE, F.col("candidate_id")).repartition(4, LANE)
+    dealt = lanes.dealt_to_lanes(tables, 4)
+    assert sorted(dealt.collect(), key=repr) == sorted(plain.collect(), key=repr)
+    assert shuffled_bytes(dealt) < 0.9 * shuffled_bytes(plain)

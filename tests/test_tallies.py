@@ -61,3 +61,14 @@ def test_values_are_counted_again_only_where_a_bitmap_leaves_doubt(spark, monkey
 
     assert failures_with(5, 20_000, 20_000, 20_000) == [2, 4] and recounted == []
     assert failures_with(5, 70, 70, 71) == [3, 3] and dict(recounted) == {UNIQUE_IDS: 1, LISTED_IDS: 1}
+
+
+def test_checks_with_the_same_parent_shuffle_its_keys_once(spark):
+    key, pairs = ("a", "b"), spark.range(0, 5000, 1, 2).selectExpr("id AS a", "id * 1000 AS b")
+    frames = {"parents": pairs, "sons": pairs.where("a < 10"), "daughters": pairs.where("a < 5").toDF("b", "a")}
+    children = [References("", name, key, "parents", key).probes[0] for name in ("sons", "daughters")]
+    tables, probes = from_dataframes(spark, frames), [*children, Unique("", "parents", key).probes[0]]
+    words = words_of(tables, probes)
+    words.collect()
+    assert metric_totals(words, "Exchange", "shuffleRecordsWritten") == [5015]
+    assert [found[:3] for found in tally(tables, probes).values()] == [(10, 10, 0), (5, 5, 4), (5000, 5000, 0)]
