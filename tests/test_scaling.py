@@ -15,7 +15,7 @@ from hiremart.operators import skew
 from hiremart.operators.sequences import days_since_previous
 from hiremart.session import concurrently
 from hiremart.warehouse import from_dataframes, open_tables
-from tests.comparison import plan_of
+from tests.comparison import metric_totals, plan_of
 
 # Makes a test table behave like a large one: nothing is broadcast, and a few kilobytes count as a lot.
 AS_IF_LARGE = {
@@ -136,3 +136,27 @@ def test_an_application_with_a_third_of_the_log_is_split(spark, configure, days)
         f"CAST(DATE '2024-01-01' + int(id % {days}) AS timestamp_ntz) AS at",
     )
     assert largest_task_share(days_since_previous(log, ["key"], "at", "id", "gap", crowded_above=1000)) < 0.1
+
+
+@pytest.mark.parametrize("standing_job", ["10", "id DIV 20"], ids=["salted", "even"])
+def test_one_shuffle_of_the_log_serves_both_the_waits_and_the_vacancy_keys(spark, configure, standing_job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Each application has four events, two days apart. The first thousand are delivered twice.
+    log = spark.range(300_000).union(spark.range(1000)).selectExpr(
+        "id AS history_id",
+        "id DIV 4 AS candidate_id",
+        f"IF(id < 200000, {standing_job}, id DIV 20) AS joborder_id",
+        "CAST(DATE '2025-01-01' + int(id % 4 * 2) AS timestamp_ntz) AS event_at",
+        "0 AS status_from",
+        "400 AS status_to",
+    )
+    keys = spark.range(12_000).selectExpr("id AS vacancy_key", "id * 10 AS client_key")
+    tables = from_dataframes(spark, {"status_events": log, "vacancy_keys": keys})
+    lines = tables.get("fact_application_line", "history_id", "joborder_id", "client_key", "days_in_previous_stage")
+    counted = lines.selectExpr(
+        "count(*)",
+        "count_if(client_key = IF(joborder_id < 12000, joborder_id * 10, -1))",
+        "count_if(days_in_previous_stage <=> IF(history_id % 4 = 0, NULL, 2))",
+    )
+    assert counted.collect() == [(300_000,) * 3]
+    assert [rows for rows in metric_totals(counted, "Exchange", "shuffleRecordsWritten") if rows > 20_000] == [301_000]
