@@ -14,6 +14,7 @@ from hiremart.session import configured, work_folder
 
 # Compressed rows take some twenty times their size once a task sorts or groups them.
 BYTES_PER_PARTITION = 8 * 2**20
+ROWS_PER_PARTITION = 500_000
 BYTES_PER_SCAN = 32 * 2**20
 MOST_PARTITIONS = 100_000
 
@@ -36,13 +37,15 @@ def partitions_for(rows: DataFrame) -> int:
 
 
 @contextmanager
-def sized_for(rows: DataFrame) -> Iterator[None]:
+def sized_for(rows: DataFrame, streamed_rows: int = 0) -> Iterator[None]:
     """Jobs in the block get tasks enough for `rows`, and give back the disk space of their shuffles as they end.
 
     A session that already has smaller tasks keeps them. Blocks may overlap, also in several threads: the largest
-    need holds, and the session's own settings return when the last block ends.
+    need holds, and the session's own settings return when the last block ends. A micro-batch has no files to go by,
+    so its size is given as `streamed_rows`.
     """
-    spark, partitions = rows.sparkSession, partitions_for(rows)
+    spark = rows.sparkSession
+    partitions = min(partitions_for(rows) + streamed_rows // ROWS_PER_PARTITION, MOST_PARTITIONS)
     in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     with _lock:
         settings = {name: str(BYTES_PER_SCAN) for name in _SIZES if in_bytes(spark.conf.get(name)) > BYTES_PER_SCAN}

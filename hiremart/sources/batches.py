@@ -65,16 +65,27 @@ class BatchTable:
         """The current rows that agree with some of `rows` in columns that never change, `bucket_by` among them."""
         versions = self._versions(self._parts)
         if self._parts:
-            wanted = distinct_keys(rows, on)
-            buckets = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
-            # Parts that were written without buckets can hold any key.
-            versions = versions.where(F.col("_bucket").isin(buckets) | F.isnull("_bucket"))
+            versions, wanted = self._in_buckets_of(rows), distinct_keys(rows, on)
             versions = versions.join(wanted, _same(versions, wanted, on), "left_semi")
         return self._live(self._newest(versions))
 
-    def commit(self, rows: DataFrame, **notes: Any) -> None:
-        """Stores a batch of new, changed and deleted rows. A note may be a function, called after the write."""
-        self._publish(rows, self._parts, notes)
+    def history(self, few_keys: DataFrame | None = None) -> DataFrame:
+        """Every stored version of the rows, replaced ones too, without a shuffle.
+
+        `few_keys` narrows them to some keys, which are broadcast and may repeat.
+        """
+        versions = self._versions(self._parts)
+        if self._parts and few_keys is not None:
+            versions, wanted = self._in_buckets_of(few_keys), F.broadcast(few_keys.select(*self.key))
+            versions = versions.join(wanted, _same(versions, wanted, self.key), "left_semi")
+        return self._live(versions)
+
+    def commit(self, rows: DataFrame, combine_files: bool = True, **notes: Any) -> None:
+        """Stores a batch of new, changed and deleted rows. A note may be a function, called after the write.
+
+        It takes a shuffle to `combine_files`, which a batch that comes in large partitions can do without.
+        """
+        self._publish(rows, self._parts, notes, combine_files)
         if len(self._parts) > COMPACT_AFTER:
             self._compact()
 
@@ -91,13 +102,18 @@ class BatchTable:
         """Hashed as text, so that it doesn't matter how wide a batch's integers are."""
         return F.pmod(F.hash(F.col(self._bucket_by).cast("string")), F.lit(self._buckets))
 
-    def _publish(self, rows: DataFrame, earlier: list[str], notes: dict[str, Any]) -> None:
+    def _in_buckets_of(self, rows: DataFrame) -> DataFrame:
+        buckets = [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+        # Parts that were written without buckets can hold any key.
+        return self._versions(self._parts).where(F.col("_bucket").isin(buckets) | F.isnull("_bucket"))
+
+    def _publish(self, rows: DataFrame, earlier: list[str], notes: dict[str, Any], combine_files: bool = True) -> None:
         release = release_after(self.spark, self.path, self._release)
         layout = {}
         if self.key:
             deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
             rows = rows.withColumns({DELETED: deleted, "_release": F.lit(release.number), "_bucket": self._bucket})
-            rows, layout = rows.hint("rebalance", "_bucket"), {"partitionBy": "_bucket"}
+            rows, layout = rows.hint("rebalance", "_bucket") if combine_files else rows, {"partitionBy": "_bucket"}
             notes = {**notes, "buckets": self._buckets}
         release.write(_ROWS, rows.to(StructType.fromDDL(self._schema)), **layout)
         notes = {name: note() if callable(note) else note for name, note in notes.items()}

@@ -1,4 +1,8 @@
-"""Every application's current status, from status changes that arrive late, twice or out of order."""
+"""Every application's current status, from status changes that arrive late, twice or out of order.
+
+The stream holds no state of its own. Each micro-batch drops the events whose ids are on record, and merges the rest
+with the stored rows. So it gets as many tasks as its size calls for, and a restart has nothing to load.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hiremart.cleaning.records import status_events
+from hiremart.cleaning.schemas import conform
 from hiremart.functions.keys import APPLICATION, indicator
+from hiremart.operators.rows import stack
+from hiremart.operators.skew import crowded_keys
+from hiremart.sizing import sized_for
 from hiremart.sources.batches import BatchTable
-from hiremart.star.funnel import latest_event
+from hiremart.star.funnel import event_order
 from hiremart.streaming import runner
 from hiremart.streaming.runner import CATCH_UP, Pace
 from hiremart.tables import Tables
 
+# A batch of up to this many rows sends its keys to the stored table, so that only their rows are shuffled.
+SMALL_BATCH = 500_000
+
+# Ids are recorded as bitmaps, 64 neighbours to a word. A missing id has a word that no other can have.
+_BITMAP = (
+    f"coalesce(shiftright(history_id, 6), {2**62}L) AS word",
+    "coalesce(shiftleft(1L, int(history_id & 63)), 1L) AS bit",
+)
+
 
 class ApplicationStates:
     """A stored table with one row per application. Each micro-batch writes only the rows it changed."""
@@ -24,26 +41,78 @@ class ApplicationStates:
     )
 
     def __init__(self, tables: Tables, path: str) -> None:
-        self.tables, self.table = tables, BatchTable(tables.spark, path, self.SCHEMA, APPLICATION)
+        # A row also names the event behind its current status, whose time is left out where it is `last_event_at`.
+        stored = f"{self.SCHEMA}, latest_history_id bigint, latest_event_at timestamp_ntz"
+        self.tables, self.table = tables, BatchTable(tables.spark, path, stored, APPLICATION)
+        self.ids = BatchTable(tables.spark, f"{path}/ids", "word bigint, bits bigint, arrivals bigint, batch_id bigint")
 
     def follow(self, raw_history: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Starts or resumes following a stream of raw log rows."""
-        codes, status = self.tables.settings.codes, F.col("status_to")
-        states = (
-            status_events(raw_history, self.tables.get("clean_merges"))
-            .select("history_id", *APPLICATION, "event_at", "status_to")
-            .dropDuplicates(["history_id"])
-            .groupBy(*APPLICATION)
-            .agg(
-                F.count("*").alias("event_count"),
-                F.min("event_at").alias("first_event_at"),
-                latest_event(),
-                F.max(F.when(status.isin(*codes), status)).alias("furthest_status"),
-                F.min(indicator(status.isin(codes.submitted, codes.interview, codes.offer))).alias("is_open"),
-            )
-            .withColumns({"last_event_at": F.col("latest.event_at"), "current_status": F.col("latest.status_to")})
-        )
-        return runner.start(states, self.table, lambda rows, number: self.table.commit(rows, batch_id=number), pace)
+        if self.table.notes.get("batch_id", -1) > self.ids.notes.get("batch_id", -1):
+            raise ValueError(f"{self.table.path} lacks the ids of its events. Follow the log into a new folder.")
+        return runner.start(raw_history, self.table, self._merge, pace)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("latest_history_id", "latest_event_at")
+
+    def _merge(self, raw: DataFrame, batch_id: int) -> None:
+        """Ids are recorded first, under their batch. One that is repeated after a stop ignores its own."""
+        typed = conform(raw, "crm_status_history")
+        if batch_id > self.ids.notes.get("batch_id", -1):
+            self._record_ids(typed, batch_id)
+        ids, batch = self.ids.read(), F.col("batch_id")
+        own = ids.where(batch == batch_id)
+        arrivals, first, last = own.selectExpr("zeroifnull(sum(arrivals))", "min(word)", "max(word)").first()
+        earlier = ids.where((batch < batch_id) & F.col("word").between(first, last))
+
+        events, is_small = status_events(raw, self.tables.get("clean_merges")), arrivals <= SMALL_BATCH
+        is_crowded = not is_small and bool(crowded_keys(typed, ["source_candidate_id", "joborder_id"]))
+        stored = self.table.history(events if is_small else None)
+        changed = self._changed_states(_unseen(events, earlier), stored, is_crowded)
+        with sized_for(changed, arrivals):
+            self.table.commit(changed, combine_files=is_small, batch_id=batch_id)
+
+    def _record_ids(self, events: DataFrame, batch_id: int) -> None:
+        by_word = events.selectExpr(*_BITMAP).groupBy("word")
+        words = by_word.agg(F.bit_or("bit").alias("bits"), F.count("*").alias("arrivals"))
+        self.ids.commit(words.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("word"), batch_id=batch_id)
+
+    def _changed_states(self, events: DataFrame, stored: DataFrame, is_crowded: bool) -> DataFrame:
+        """A later version of a stored row covers all events of an earlier one, so the earlier one changes nothing.
+
+        Events are smaller than their partial sums and travel as they are, unless one application has a crowd of them.
+        """
+        codes, status, is_new = self.tables.settings.codes, F.col("current_status"), F.isnull("event_count")
+        arrived = events.selectExpr(
+            *APPLICATION, "event_at AS last_event_at", "status_to AS current_status", "history_id AS latest_history_id"
+        )
+        rows = stack([arrived, stored])
+        rows = rows if is_crowded else rows.repartition(*APPLICATION)
+        of_event = {
+            "first_event_at": F.col("last_event_at"),
+            "furthest_status": F.when(status.isin(*codes), status),
+            "is_open": indicator(status.isin(codes.submitted, codes.interview, codes.offer)),
+        }
+        rows = rows.withColumns({name: F.when(is_new, own).otherwise(F.col(name)) for name, own in of_event.items()})
+        rows = rows.withColumn("latest_event_at", F.coalesce("latest_event_at", "last_event_at"))
+        merged = (
+            "count_if(event_count IS NULL) AS added",
+            "count_if(event_count IS NULL) + zeroifnull(max(event_count)) AS event_count",
+            "min(first_event_at) AS first_event_at",
+            "max(last_event_at) AS last_event_at",
+            "max_by(current_status, position) AS current_status",
+            "max(furthest_status) AS furthest_status",
+            "min(is_open) AS is_open",
+            "max_by(latest_history_id, position) AS latest_history_id",
+            "nullif(max(nvl2(latest_history_id, latest_event_at, NULL)), max(last_event_at)) AS latest_event_at",
+        )
+        states = rows.withColumn("position", event_order("latest_")).groupBy(*APPLICATION).agg(*map(F.expr, merged))
+        return states.where("added > 0")
+
+
+def _unseen(events: DataFrame, ids: DataFrame) -> DataFrame:
+    """One event for each id that the bitmaps lack. A single shuffle serves both the lookup and the copies."""
+    seen = ids.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    by_word = events.selectExpr("history_id", *APPLICATION, "event_at", "status_to", _BITMAP[0]).repartition("word")
+    fresh = by_word.join(seen, "word", "left").selectExpr("*", _BITMAP[1]).where("(zeroifnull(bits) & bit) = 0")
+    return fresh.dropDuplicates(["word", "history_id"])

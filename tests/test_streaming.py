@@ -12,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from hiremart.model import Model, summarise
 from hiremart.sources.releases import Release
+from hiremart.streaming import applications as streamed
 from hiremart.streaming.applications import ApplicationStates
 from hiremart.streaming.runner import STATE_ON_DISK, Pace, read_stream
 from hiremart.streaming.totals import TeamIncome, WeeklyActivity
 from hiremart.warehouse import open_tables
-from tests.comparison import assert_same_rows
-from tests.firm import awkward_firm
+from tests.comparison import assert_same_rows, rows_of
+from tests.firm import Firm, awkward_firm
 
 PROGRESS = (400, 500, 600, 800)
 
@@ -102,3 +103,47 @@ def test_a_micro_batch_writes_only_the_totals_that_it_changes(spark, tables, tmp
         job = WeeklyActivity(tables, path)
         job.follow(read_stream(spark, str(inbox), source), Pace(state_partitions=2)).awaitTermination()
     assert spark.read.parquet(f"{path}/00000002-*/rows").count() == 1 < job.read().count()
+
+
+@pytest.mark.parametrize("batches", ["small", "large", "crowded"])
+def test_application_states_need_no_state_store_and_survive_stops(spark, tables, tmp_path, monkeypatch, batches):
+    if batches != "small":
+        monkeypatch.setattr(streamed, "SMALL_BATCH", 0)
+    if batches == "crowded":
+        monkeypatch.setattr(streamed, "crowded_keys", lambda rows, keys: [(701, 5)])
+    # Id, candidate, day and status. Ids recur within and between deliveries, and on both sides of a word's edge.
+    deliveries = [
+        [(64, 701, 3, 600), (-1, 701, 1, 400), (-1, 701, 1, 400), (2**63 - 1, 702, 1, 400)],
+        [(63, 701, 3, 700), (64, 701, 3, 600), (0, 701, 2, 500), (2**63 - 1, 702, 1, 400)],
+    ]
+    source, inbox, path = "crm_status_history", tmp_path / "inbox", f"{tmp_path}/table"
+    inbox.mkdir()
+
+    def follow(number: int):
+        firm = Firm()
+        for event, candidate, day, status in deliveries[number]:
+            firm.event(event, candidate, 5, f"2025-01-0{day} 09:00:00", 0, status)
+        pq.write_table(firm.arrow(source), inbox / f"{number}.parquet")
+        query = ApplicationStates(tables, path).follow(read_stream(spark, str(inbox), source))
+        query.awaitTermination()
+        return query
+
+    assert follow(0).lastProgress["stateOperators"] == []
+    publish, stops = Release.publish, iter(["before", "after"])
+
+    def unreliable(release, **notes):
+        stop = next(stops) if release.folder.path == path else None
+        if stop != "before":
+            publish(release, **notes)
+        if stop:
+            raise InterruptedError
+        return release
+
+    monkeypatch.setattr(Release, "publish", unreliable)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            follow(1)
+    follow(1)
+    figures = "candidate_id", "event_count", "current_status", "furthest_status", "is_open"
+    assert rows_of(ApplicationStates(tables, path).read(), *figures) == [(701, 4, 600, 600, 0), (702, 1, 400, 400, 1)]
+    assert spark.read.parquet(f"{path}/{ApplicationStates(tables, path).table.notes['parts'][1]}/rows").count() == 1
