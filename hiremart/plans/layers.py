@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from hiremart.cleaning.definitions import CLEANED_FROM
 from hiremart.cleaning.lanes import HISTORY, bucket_count, dealt_to_lanes
 from hiremart.errors import naming_bad_data
+from hiremart.functions.keys import application_id
 from hiremart.session import concurrently, work_folder
-from hiremart.sizing import sized_for
+from hiremart.sizing import adjusted, sized_for
 from hiremart.sources.buckets import Buckets
 from hiremart.sources.csv_exports import read_csv_export
 from hiremart.sources.files import find_exports, read_document
 from hiremart.sources.layout import DOCUMENT_SOURCES, SOURCES
-from hiremart.sources.releases import Release, begin_release, latest_release, release_after
-from hiremart.star.definitions import FACT_DATES, STAR_TABLES
+from hiremart.sources.releases import OPEN_FILES, Release, begin_release, latest_release, release_after
+from hiremart.star.definitions import APPLICATIONS, FACT_DATES, LINES, STAR_TABLES
 from hiremart.tables import LANE, Tables
 from hiremart.warehouse import BRONZE, GOLD, SILVER
 
@@ -31,6 +32,8 @@ LOADED, KEPT, ABSENT = "loaded", "kept", "absent"
 
 # Ids and times mostly rise from row to row, and Parquet's second version stores only their differences.
 COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
+# A task keeps a file open for this many years of a fact. Spark sorts the rows of any further years by folder.
+MOST_OPEN_YEARS = 16
 
 
 @naming_bad_data()
@@ -73,7 +76,7 @@ def build_silver(sources: Tables, warehouse_dir: str, **notes: Any) -> Release:
 def build_gold(cleaned: Tables, warehouse_dir: str, only: Sequence[str] = STAR_TABLES, **notes: Any) -> Release:
     """Stores the 15 tables of the star, and the vacancy keys that four of its facts share.
 
-    Facts are partitioned by year and sorted by date, so that a report on a date range reads only that range.
+    Facts are partitioned by year and sorted by month, so that a report on a date range skips the other months.
     """
     release = begin_release(cleaned.spark, f"{warehouse_dir}/{GOLD}")
     return _store(cleaned, ["vacancy_keys", *only], release).publish(**notes)
@@ -111,7 +114,8 @@ def _store(tables: Tables, names: Sequence[str], release: Release) -> Release:
             if name not in release.schemas:
                 _write(tables.building(name, {other: partial(stored, other) for other in names}), name, release)
 
-    concurrently(tables.spark, write, names)
+    with adjusted(tables.spark, {OPEN_FILES: str(MOST_OPEN_YEARS)}):
+        concurrently(tables.spark, write, names)
     return release
 
 
@@ -120,5 +124,7 @@ def _write(tables: Tables, name: str, release: Release) -> None:
         rows, layout = events.distinct(), {"buckets": Buckets(LANE, buckets)}
     else:
         rows, layout = tables.get(name), {"by_date": FACT_DATES.get(name)}
+    if name in (APPLICATIONS, LINES):
+        layout["computed_last"] = {"application_id": application_id()}
     with sized_for(rows):
         release.write(name, rows, **layout, **COMPACT_PARQUET)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,7 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_lock = Lock()
+_lock = RLock()
 _open_blocks: Counter[SparkSession] = Counter()
 _changes: dict[SparkSession, ExitStack] = {}
 
@@ -47,11 +47,20 @@ def sized_for(rows: DataFrame, streamed_rows: int = 0) -> Iterator[None]:
     spark = rows.sparkSession
     partitions = min(partitions_for(rows) + streamed_rows // ROWS_PER_PARTITION, MOST_PARTITIONS)
     in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    with ExitStack() as block:
+        with _lock:
+            large = (name for name in _SIZES if in_bytes(spark.conf.get(name)) > BYTES_PER_SCAN)
+            settings = {**dict.fromkeys(large, str(BYTES_PER_SCAN)), _RELEASE_SHUFFLES: "true"}
+            if partitions > int(spark.conf.get(_PARTITIONS)):
+                settings[_PARTITIONS] = str(partitions)
+            block.enter_context(adjusted(spark, settings))
+        yield
+
+
+@contextmanager
+def adjusted(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Changes settings until this block and all that overlap with it, in any thread, have ended."""
     with _lock:
-        settings = {name: str(BYTES_PER_SCAN) for name in _SIZES if in_bytes(spark.conf.get(name)) > BYTES_PER_SCAN}
-        if partitions > int(spark.conf.get(_PARTITIONS)):
-            settings[_PARTITIONS] = str(partitions)
-        settings[_RELEASE_SHUFFLES] = "true"
         _changes.setdefault(spark, ExitStack()).enter_context(configured(spark, settings))
         _open_blocks[spark] += 1
     try:

@@ -19,11 +19,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hiremart.sources.buckets import Buckets
@@ -36,6 +38,8 @@ CURRENT, SUPERSEDED = "current", "superseded"
 _NAME_FILE = "_name"
 # The note under which a release lists the release folders that its tables consist of.
 PARTS = "parts"
+# The setting that lets a task write to several folders without first sorting its rows by folder.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass
@@ -55,12 +59,22 @@ class Release:
         return self.folder / f"{self.homes.get(table, self.name)}/{table}"
 
     def write(
-        self, table: str, rows: DataFrame, by_date: str | None = None, buckets: Buckets | None = None, **options: str
+        self,
+        table: str,
+        rows: DataFrame,
+        by_date: str | None = None,
+        buckets: Buckets | None = None,
+        computed_last: Mapping[str, Column] | None = None,
+        **options: str,
     ) -> None:
-        """Stores a table, in `buckets` or not. With the date key `by_date`, each year gets a folder in date order."""
+        """Stores a table, in `buckets` or not. With the date key `by_date`, each year gets a folder in month order.
+
+        Columns that are `computed_last` follow from the others, and so don't weigh on that sort.
+        """
         if by_date:
-            rows = rows.selectExpr("*", f"int({by_date} DIV 10000) AS {YEAR}").sortWithinPartitions(YEAR, by_date)
-            options["partitionBy"] = YEAR
+            rows, options["partitionBy"] = in_month_order(rows, by_date), YEAR
+        if computed_last:
+            rows = rows.withColumns(dict(computed_last))
         # The release's marker says when a table is complete, so the table needs none of its own.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         if buckets:
@@ -111,6 +125,16 @@ class Release:
         return self if self.folder.has(self.name) else replace(self, homes=dict.fromkeys(self.schemas, CURRENT))
 
 
+def in_month_order(rows: DataFrame, date_key: str) -> DataFrame:
+    """Adds the `YEAR` and orders each partition by month, within which related rows stay together and compress well.
+
+    Spark sorts by a single integer without comparing rows, so the year is named only if the writer insists on it.
+    """
+    month = F.expr(f"{date_key} DIV 100")
+    order = [month] if int(rows.sparkSession.conf.get(OPEN_FILES)) else [YEAR, month]
+    return rows.selectExpr("*", f"int({date_key} DIV 10000) AS {YEAR}").sortWithinPartitions(*order)
+
+
 def latest_release(spark: SparkSession, path: str) -> Release | None:
     """The current release in a folder, or None if nothing was ever published there."""
     folder = Folder(spark, path)

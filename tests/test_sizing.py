@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from hiremart.plans.totals import build_totals, summarise_totals
 from hiremart.quality.queries import check_unique
 from hiremart.quality.reconciliation import reconcile_facts
 from hiremart.sizing import partitions_for, sized_for, stored_if_large
+from hiremart.sources import releases
 from hiremart.star.definitions import FACT_DATES, LINES
 from hiremart.warehouse import open_tables
 from tests.comparison import assert_matches_sql, plan_of, rows_of
@@ -124,3 +126,21 @@ def test_large_facts_are_reconciled_in_more_tasks(spark, warehouse, raised, smal
 def test_the_last_activity_in_a_large_log_is_found_in_more_tasks(spark, raised, awkward_folder):
     assert_matches_sql(last_activity(spark, awkward_folder), "last_activity", awkward_folder)
     assert raised == [11]
+
+
+def test_a_stored_fact_is_ordered_by_one_integer_and_gets_its_wide_id_afterwards(
+    spark, monkeypatch, sample_folder, tmp_path
+):
+    plans, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(plan_of(rows)) or writer(rows)))
+    tables = open_tables(spark, sample_folder)
+    gold = build_gold(tables, str(tmp_path), [LINES])
+    above, order, below = re.split(r"Sort \[(.*)\]", plans[-1], maxsplit=1)
+    assert order.count("ASC") == 1 and "application_id" in above and "application_id" not in below
+    assert spark.conf.get(releases.OPEN_FILES) == "0"
+
+    assert rows_of(gold.read(LINES).drop("year")) == rows_of(tables.get(LINES))
+    for file in Path(gold.location(LINES)).rglob("part-*.parquet"):
+        months = [day // 100 for day in pq.read_table(file)["event_date_key"].to_pylist()]
+        assert months == sorted(months)
